@@ -1,0 +1,72 @@
+"""Distributions and outliers of numeric features. Each function covers all its features in one job."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablecraft.functions.columns import recode
+from tablecraft.functions.numbers import shifted_log
+from tablecraft.operators import quantiles
+from tablecraft.operators.aggregates import labelled
+from tablecraft.operators.association import for_every_feature
+from tablecraft.operators.cleaning import melt
+from tablecraft.operators.quantiles import QUARTILES, Distribution
+from tablecraft.operators.scaling import column_statistics
+from tablecraft.sources.tables import constant_table
+from tablecraft.sources.workspace import materialize
+
+_FENCES = (*QUARTILES, "low_fence", "high_fence")
+
+
+class Outliers(NamedTuple):
+    """Fences and counts per feature and scale, and the values that lie outside them."""
+
+    report: DataFrame
+    rows: DataFrame
+
+
+def describe(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, range and exact quartiles of each feature."""
+    summary = Distribution(melt(df, features), group_by=["feature"]).summary().drop("null_rows")
+    return for_every_feature(summary, features).fillna({"filled_rows": 0})
+
+
+def find_outliers(df: DataFrame, features: Sequence[str], key: str) -> Outliers:
+    """Outliers of each feature on the ``linear`` and the shifted ``log`` scale.
+
+    A feature whose outliers vanish on the log scale is merely skewed and is better transformed than cut.
+    """
+    minima = {name: low for name, (low,) in column_statistics(df, features, ["min"]).items()}
+    scales = {"linear": F.col("value"), "log": shifted_log("value", recode("feature", minima, "double"))}
+    values = melt(df, features, keep=[key]).select(key, "feature", labelled("scale_name", "value", scales))
+    keys = ["feature", "scale_name"]
+    boxes = materialize(Distribution(values, group_by=keys).box_stats())
+
+    every_row = [{"feature": feature, "scale_name": scale} for feature in features for scale in scales]
+    report = (
+        constant_table(df.sparkSession, every_row, "feature string, scale_name string")
+        .join(F.broadcast(boxes), keys, "left")
+        .select(*keys, "null_rows", *_FENCES, "rows_below", "rows_above")
+        .fillna(0, ["null_rows", "rows_below", "rows_above"])
+    )
+    return Outliers(report, quantiles.outlying_rows(values, boxes, keys))
+
+
+def sketched_fences(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Sketched quartiles and the exact number of values outside their fences; no values are shuffled."""
+    values = melt(df, features)
+    fences = quantiles.with_fences(quantiles.approximate_quartiles(values, ["feature"]))
+    counted = quantiles.count_outliers(values.withColumn("rows", F.lit(1)), fences, ["feature"])
+    report = for_every_feature(counted.select("feature", "filled_rows", *_FENCES, "outlier_rows"), features)
+    return report.fillna(0, ["filled_rows", "outlier_rows"])
+
+
+def box_stats_by_group(df: DataFrame, features: Sequence[str], group_columns: Sequence[str]) -> DataFrame:
+    """Box-plot numbers of each feature for each non-null value of each grouping column."""
+    groups = labelled("group_column", "group_value", {name: F.col(name).cast("string") for name in group_columns})
+    values = melt(df.select(*features, groups), features, keep=["group_column", "group_value"]).dropna()
+    keys = ["group_column", "group_value", "feature"]
+    boxes = Distribution(values, group_by=keys).box_stats()
+    return boxes.select(*keys, "filled_rows", *QUARTILES, "low_whisker", "high_whisker", "outlier_rows")
