@@ -24,7 +24,7 @@ venues AS (
 _PLACES = """
 places AS (
     SELECT city_ascii AS city, country, coalesce(capital = 'primary', false)::INT AS city_is_the_capital,
-           trunc(IF(isnan(population), NULL, population))::BIGINT AS population_city,
+           try_cast(trunc(population) AS BIGINT) AS population_city,
            IF(isnan(tourists), NULL, tourists) AS count_city_tourists, local_cuisines
     FROM gazetteer QUALIFY row_id = min(row_id) OVER (PARTITION BY city_ascii)
 )"""
