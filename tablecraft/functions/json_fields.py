@@ -20,7 +20,7 @@ _READERS = {
     "int": "IF(schema_of_variant({0}) = 'BIGINT', try_cast({0} AS int), NULL)",
     "bigint": "IF(schema_of_variant({0}) = 'BIGINT', try_cast({0} AS bigint), NULL)",
     "double": "IF(schema_of_variant({0}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({0} AS double))",
-    "object": "IF(startswith(to_json({0}), '{{'), to_json({0}), NULL)",
+    "object": "IF(try_cast({0} AS struct<any_key:variant>) IS NULL, NULL, try_cast({0} AS string))",
 }
 _END_MARK = "end of document"
 

@@ -10,6 +10,8 @@ from tablecraft.functions.columns import ColumnLike, column
 # What exports write into a list cell that has no value.
 MISSING_LIST_TEXTS = ("", "nan", "empty")
 
+_LIST_WITH_AN_ITEM = r"\A\[[^']*+(?:''[^']*+)*+'[^']++'"
+
 
 def split_names(text: ColumnLike, separator: str = "|", distinct: bool = True) -> Column:
     """The non-empty parts of separated text, in order and untrimmed; null gives an empty array."""
@@ -25,7 +27,5 @@ def printed_list(text: ColumnLike) -> Column:
     """
     text = column(text)
     items = F.array_remove(F.regexp_extract_all(text, F.lit("'([^']*)'"), 1), "")
-    return (
-        F.when(text.startswith("["), F.nullif(items, F.array().cast("array<string>")))
-        .when(~text.isin(*MISSING_LIST_TEXTS), F.array(text))
-    )
+    is_single_item = ~text.startswith("[") & ~text.isin(*MISSING_LIST_TEXTS)
+    return F.when(text.rlike(_LIST_WITH_AN_ITEM), items).when(is_single_item, F.array(text))

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from tablecraft.functions.columns import column, double_literal, quoted, text_literal
 from tablecraft.models.features import feature_vector, training_tasks
 from tablecraft.operators.evaluation import ScoreRanking
-from tablecraft.operators.scaling import Scaler
+from tablecraft.operators.scaling import MOMENTS, Scaler, column_statistics
 from tablecraft.session import run_concurrently
-from tablecraft.sources.workspace import materialize
 
 # Each penalty as its strength beside the summed loss, and the share of it that is L1.
 PENALTIES = {"l1": (1.0, 1.0), "l2": (1.0, 0.0), "none": (0.0, 0.0)}
@@ -45,22 +44,22 @@ class LogisticModel:
 
 
 class BalancedSample:
-    """Rows with a 0/1 label and no gaps, standardised, weighted and stored once for any number of fits."""
+    """Rows with a 0/1 label and no gaps, standardised and weighted for any number of fits."""
 
     def __init__(self, df: DataFrame, features: Sequence[str], label: str):
-        spark, outcome = df.sparkSession, column(label)
-        self._scaler, (self.rows, positives) = run_concurrently(
-            spark, [lambda: Scaler.standard(df, features), df.agg(F.count("*"), F.count_if(outcome == 1)).first]
-        )
+        statistics = column_statistics(df, [*features, label], [*MOMENTS, "count", "sum"])
+        *_, rows, positives = statistics.pop(label)
+        self.rows = int(rows)
+        self._scaler = Scaler.from_moments(statistics)
         self._vectors = None
-        if 0 < positives < self.rows:
-            class_size = F.when(outcome == 1, positives).otherwise(self.rows - positives)
+        if rows and 0 < positives < rows:
+            class_size = F.when(column(label) == 1, positives).otherwise(rows - positives)
             weighted = self._scaler.transform(df).select(
                 feature_vector(features, "features"),
-                outcome.cast("double").alias("label"),
-                (self.rows / 2 / class_size).alias("weight"),
+                column(label).cast("double").alias("label"),
+                (rows / 2 / class_size).alias("weight"),
             )
-            self._vectors = materialize(weighted.coalesce(training_tasks(spark, self.rows)))
+            self._vectors = weighted.coalesce(training_tasks(df.sparkSession, self.rows))
 
     def fit(self, penalty: str = "l2") -> LogisticModel | None:
         """Minimise the weighted sum of losses plus the penalty; ``None`` with fewer than two classes.

@@ -3,13 +3,13 @@
 from collections.abc import Collection, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, constant, nan_to_null, quoted
-from tablecraft.operators.cleaning import melt
+from tablecraft.operators.reshaping import for_every, melt
 from tablecraft.operators.scaling import column_statistics
-from tablecraft.sources.tables import constant_table
 from tablecraft.sources.workspace import materialize
 
 _PAIR_SUMS = """
@@ -29,9 +29,6 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     centres = [mean or 0.0 for (mean,) in column_statistics(df, names, ["avg"]).values()]
 
     def pair_sums(batches):
-        import numpy as np
-        import pyarrow as pa
-
         width = len(centres)
         # Cell [i, j] of each matrix describes column i on the rows where column j is present too.
         rows, sums, squares, products = np.zeros((4, width, width))
@@ -140,7 +137,7 @@ def anova_scores(df: DataFrame, features: Sequence[str], label: str) -> DataFram
             F.expr(f"try_divide({between}, try_divide(sum(within), sum(rows) - count(*))) AS f_score"),
         )
     )
-    return for_every_feature(scores, features).fillna({"used_rows": 0})
+    return for_every(scores, feature=features).fillna({"used_rows": 0})
 
 
 def mutual_information(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -175,10 +172,4 @@ def mutual_information(df: DataFrame, features: Sequence[str], label: str) -> Da
         "categories",
         "IF(categories = 1, 0D, greatest((before - after) / used_rows, 0D)) AS mutual_information",
     )
-    return for_every_feature(scores, features).fillna({"used_rows": 0, "categories": 0})
-
-
-def for_every_feature(per_feature: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add a row of nulls for each ``feature`` that a table of at most one row per feature lacks."""
-    listed = constant_table(per_feature.sparkSession, [{"feature": name} for name in features], "feature string")
-    return listed.join(F.broadcast(per_feature), "feature", "left")
+    return for_every(scores, feature=features).fillna({"used_rows": 0, "categories": 0})

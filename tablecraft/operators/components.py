@@ -1,5 +1,7 @@
 """Connected components of an undirected graph."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,9 +54,6 @@ def _stars_within_partitions(links: DataFrame) -> DataFrame:
     """Replace each partition's edges by edges from its nodes to the smallest node they reach there."""
 
     def reduce_to_stars(batches):
-        import numpy as np
-        import pandas as pd
-
         frames = list(batches)
         if not frames:
             return

@@ -11,22 +11,31 @@ from tablecraft.functions.columns import ColumnLike, column, quoted
 from tablecraft.operators.joins import lookup_join
 from tablecraft.sources.workspace import materialize, materialize_observing
 
+ROWS_PER_WINDOW = 1_000_000
+
 _SLICE, _GROUP = "_slice", "_group"
 _CUT_ACCURACY = 10_000
 
 
 def running_totals(
-    df: DataFrame, order_by: Sequence[ColumnLike], amounts: Sequence[str], group_by: Sequence[str] = ()
+    df: DataFrame,
+    order_by: Sequence[ColumnLike],
+    amounts: Sequence[str],
+    group_by: Sequence[str] = (),
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add ``<amount>_through``, the sum up to and including each row, and its group's ``<amount>_total``.
 
     ``order_by`` must leave no ties within a group, and the amounts must not be null.
 
-    A plain window would sort a whole group in one task. Here the order is cut into slices of even
-    size, whatever the size of the groups. Each slice sums its own rows and adds what came before it,
-    which takes one number per slice and group.
+    A plain window sorts a whole group in one task, so it is used only if the caller can vouch for a
+    small ``largest_group``. Otherwise the order is cut into slices of even size. Each slice sums its
+    own rows and adds what came before it, which takes one number per slice and group.
     """
     groups, order = [column(name) for name in group_by], [column(key) for key in order_by]
+    if largest_group is not None and largest_group <= ROWS_PER_WINDOW:
+        return df.withColumns(_sums(amounts, groups, order))
+
     ranged = df.repartitionByRange(*groups, *order).withColumns(
         {_SLICE: F.spark_partition_id(), _GROUP: F.struct(F.lit(0).alias("_"), *groups)}
     )
@@ -51,7 +60,7 @@ def running_totals(
     return joined.select(*map(quoted, [*df.columns, *within_slice]))
 
 
-def _sums(amounts: Sequence[str], partition: list[str], order: list[Column]) -> Mapping[str, Column]:
+def _sums(amounts: Sequence[str], partition: list[ColumnLike], order: list[Column]) -> Mapping[str, Column]:
     window = Window.partitionBy(*partition).orderBy(*order)
     frames = {
         "through": window.rowsBetween(Window.unboundedPreceding, Window.currentRow),

@@ -1,79 +1,111 @@
 """Exact quantiles and box-plot numbers for groups of any size.
 
-Spark's own ``percentile`` gathers every distinct value of a group in the memory of one task. Here
-equal values are counted first, the counts get distributed running totals, and a quantile is then an
-ordinary aggregate over them.
+Spark's own ``percentile`` gathers every distinct value of a group in the memory of one task, and a
+sort would shuffle them all. Here a first pass only counts the values in narrow bands. That tells
+which band holds each quantile, and a second pass orders the values of just those bands.
+
+Null and NaN values are skipped, and so are rows whose group is null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import ColumnLike, column, nan_to_null, quoted
-from tablecraft.operators.joins import Lookup
+from tablecraft.functions.columns import ColumnLike, nan_to_null, quoted
+from tablecraft.operators.joins import Lookup, row_bytes
 from tablecraft.operators.ordering import running_totals
+from tablecraft.sources.workspace import materialize_observing
 
 FENCE_WIDTH = 1.5
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
+MEDIAN = {"median_value": 0.5}
 
+# Bands are one percent wide and numbered in the order of their values. A double's logarithm lies
+# between -750 and 750, which bounds their number.
+_BAND = "signum(value) * (zeroifnull(rint(100 * ln(abs(value)))) + 75000)"
+_MAX_BANDS = 300_000
 
-class Distribution:
-    """The exact distribution of a number within each group, from one pass over the rows."""
 
-    def __init__(self, df: DataFrame, value: ColumnLike = "value", group_by: Sequence[str] = ()):
-        self.group_by = list(group_by)
-        counts = (
-            df.groupBy(*map(quoted, group_by), nan_to_null(value).alias("value"))
-            .agg(F.count("*").alias("rows"))
-            .selectExpr("*", "IF(value IS NULL, 0, rows) AS filled", "zeroifnull(value * rows) AS mass")
-        )
-        self._ranked = running_totals(counts, ["value"], ["filled", "mass"], group_by)
+def summarize(
+    df: DataFrame, value: ColumnLike = "value", group_by: Sequence[str] = (), quantiles: Mapping[str, float] = QUARTILES
+) -> DataFrame:
+    """One row per group with its counts, mean, sample standard deviation, range and exact quantiles.
 
-    def counts(self) -> DataFrame:
-        """The number of ``rows`` for each group and ``value``, null included."""
-        return self._ranked.select(*map(quoted, self.group_by), "value", "rows")
+    The columns are ``null_rows``, ``filled_rows``, ``mean_value``, ``std_value``, ``min_value``, one
+    per name in ``quantiles``, and ``max_value``. A quantile ``p`` is interpolated linearly at position
+    ``p * (n - 1)`` among the ``n`` sorted values.
+    """
+    groups = [quoted(name) for name in group_by]
+    values = _grouped_values(df, value, group_by).selectExpr("*", f"{_BAND} AS band")
+    ranks = [f"{end}({_position(share)})" for share in quantiles.values() for end in ("floor", "ceil")]
+    holds_a_rank = " OR ".join(f"{rank} BETWEEN filled_before AND filled_through - 1" for rank in ranks)
+    bands = _count_bands(values, group_by).selectExpr("*", f"low < high AND ({holds_a_rank}) AS is_open")
+
+    wanted = [*groups, "band", "filled_before", "filled_total"]
+    bands, open_bands = materialize_observing(
+        bands,
+        size=F.sum(F.when(F.col("is_open"), row_bytes(bands.select(*wanted).schema))),
+        largest=F.expr("max(IF(is_open, filled, NULL))"),
+    )
+    ranked = bands.selectExpr("*", "IF(is_open, NULL, low) AS value")
+    if open_bands["largest"]:
+        keys = [*group_by, "band"]
+        lookup = Lookup(bands.where("is_open").select(*wanted), keys, open_bands["size"])
+        counts = lookup.attach(values, "inner").groupBy(*wanted, "value").agg(F.count("*").alias("equal"))
+        within_bands = running_totals(counts, ["value"], ["equal"], keys, largest_group=open_bands["largest"])
+        exact = within_bands.selectExpr(*groups, "value", "filled_before + equal_through AS filled_through", "filled_total")
+        ranked = ranked.unionByName(exact, allowMissingColumns=True)
+
+    squares = "sum(filled * (variance + pow(try_divide(mass, filled) - try_divide(mass_total, filled_total), 2)))"
+    return ranked.groupBy(*groups).agg(
+        F.expr("zeroifnull(sum(rows - filled)) AS null_rows"),
+        F.expr("zeroifnull(sum(filled)) AS filled_rows"),
+        F.expr("try_divide(sum(mass), sum(filled)) AS mean_value"),
+        F.expr(f"sqrt(try_divide(IF(min(low) = max(high), 0, {squares}), sum(filled) - 1)) AS std_value"),
+        F.min("low").alias("min_value"),
+        *(_quantile(share).alias(name) for name, share in quantiles.items()),
+        F.max("high").alias("max_value"),
+    )
 
-    def summary(self) -> DataFrame:
-        """One row per group: counts, mean, sample standard deviation, range and quartiles.
 
-        The columns are ``null_rows``, ``filled_rows``, ``mean_value``, ``std_value``, ``min_value``,
-        ``q1``, ``median_value``, ``q3`` and ``max_value``. NaN counts as null.
-        """
-        squares = "sum(filled * pow(value - try_divide(mass_total, filled_total), 2))"
-        variance = f"try_divide(IF(min(value) = max(value), 0, {squares}), sum(filled) - 1)"
-        return self._ranked.groupBy(*map(quoted, self.group_by)).agg(
-            F.expr("zeroifnull(sum(rows - filled)) AS null_rows"),
-            F.expr("zeroifnull(sum(filled)) AS filled_rows"),
-            F.expr("try_divide(sum(mass), sum(filled)) AS mean_value"),
-            F.expr(f"sqrt({variance}) AS std_value"),
-            F.min("value").alias("min_value"),
-            *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
-            F.max("value").alias("max_value"),
-        )
+def _grouped_values(df: DataFrame, value: ColumnLike, group_by: Sequence[str]) -> DataFrame:
+    groups = [quoted(name) for name in group_by]
+    return df.select(*groups, nan_to_null(value).alias("value")).dropna(subset=groups)
 
-    def box_stats(self) -> DataFrame:
-        """``summary`` with the columns of ``with_fences`` and ``count_outliers``; groups must not be null."""
-        return count_outliers(self.counts(), with_fences(self.summary()), self.group_by)
+
+def _count_bands(values: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    bands = values.groupBy(*map(quoted, group_by), "band").agg(
+        F.expr("count(*) AS rows"),
+        F.expr("count(value) AS filled"),
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+        F.expr("zeroifnull(sum(value)) AS mass"),
+        F.expr("var_pop(value) AS variance"),
+    )
+    totalled = running_totals(bands, ["band"], ["filled", "mass"], group_by, largest_group=_MAX_BANDS)
+    return totalled.selectExpr("*", "filled_through - filled AS filled_before")
+
+
+def _position(share: float) -> str:
+    return f"{share!r}D * (filled_total - 1)"
 
 
 def _quantile(share: float) -> Column:
-    """Linear interpolation at position ``share * (n - 1)`` among the ``n`` sorted values."""
-    position = f"{share!r}D * (filled_total - 1)"
-    below = f"min(IF(filled_through > floor({position}), value, NULL))"
-    above = f"min(IF(filled_through > ceil({position}), value, NULL))"
-    return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")
+    position = _position(share)
+    below, above = (f"min(IF(filled_through > {end}({position}), value, NULL))" for end in ("floor", "ceil"))
+    interpolated = f"{below} + ({above} - {below}) * max({position} - floor({position}))"
+    return F.expr(f"IF({below} = {above}, {below}, {interpolated})")
 
 
 def median(df: DataFrame, value: ColumnLike) -> float | None:
-    """The exact median of the non-null values of a whole table."""
-    return Distribution(df, value).summary().select("median_value").first()[0]
+    """The exact median of a whole table."""
+    return summarize(df, value, quantiles=MEDIAN).select("median_value").first()[0]
 
 
 def group_medians(df: DataFrame, value: ColumnLike, group_by: Sequence[str], output: str) -> DataFrame:
     """The exact median of each group."""
-    summary = Distribution(df, value, group_by).summary()
-    return summary.select(*map(quoted, group_by), F.col("median_value").alias(output))
+    return summarize(df, value, group_by, {output: 0.5}).select(*map(quoted, [*group_by, output]))
 
 
 def approximate_quartiles(df: DataFrame, group_by: Sequence[str], accuracy: int = 10_000) -> DataFrame:
@@ -85,36 +117,30 @@ def approximate_quartiles(df: DataFrame, group_by: Sequence[str], accuracy: int
     )
 
 
-def with_fences(quartiles: DataFrame, width: float = FENCE_WIDTH) -> DataFrame:
-    """Add ``low_fence`` and ``high_fence``, ``width`` interquartile ranges outside ``q1`` and ``q3``."""
-    reach = (F.col("q3") - F.col("q1")) * width
-    return quartiles.withColumns({"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach})
+class Fences:
+    """Outlier fences per group, ``width`` interquartile ranges below ``q1`` and above ``q3``."""
 
+    def __init__(self, quartiles: DataFrame, group_by: Sequence[str], width: float = FENCE_WIDTH):
+        reach = (F.col("q3") - F.col("q1")) * width
+        fenced = quartiles.withColumns({"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach})
+        self._fences = Lookup.of(fenced, group_by)
 
-def count_outliers(counts: DataFrame, fences: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """Extend ``fences`` by ``rows_below``, ``rows_above``, ``outlier_rows`` and the two whiskers.
+    def box_stats(self, df: DataFrame) -> DataFrame:
+        """The quartile table with its fences and what lies either side of them among the ``value`` of ``df``.
 
-    ``counts`` holds each ``value`` and the number of ``rows`` that it stands for. The whiskers are
-    the outermost values within the fences, ends included.
-    """
-    inside = "IF(value BETWEEN low_fence AND high_fence, value, NULL)"
-    return (
-        Lookup.of(fences, group_by)
-        .attach(counts, "inner")
-        .groupBy(*map(quoted, group_by))
-        .agg(
-            *(F.first(column(name)).alias(name) for name in fences.columns if name not in group_by),
-            F.expr("sum(IF(value < low_fence, rows, 0)) AS rows_below"),
-            F.expr("sum(IF(value > high_fence, rows, 0)) AS rows_above"),
+        Adds ``rows_below``, ``rows_above`` and their sum ``outlier_rows``, and ``low_whisker`` and
+        ``high_whisker``, the outermost values within the fences, ends included.
+        """
+        inside = "IF(value BETWEEN low_fence AND high_fence, value, NULL)"
+        tallies = self._fences.attach(df, "inner").groupBy(*map(quoted, self._fences.on)).agg(
+            F.expr("count_if(value < low_fence) AS rows_below"),
+            F.expr("count_if(value > high_fence) AS rows_above"),
             F.expr(f"min({inside}) AS low_whisker"),
             F.expr(f"max({inside}) AS high_whisker"),
         )
-        .withColumn("outlier_rows", F.col("rows_below") + F.col("rows_above"))
-    )
-
+        return self._fences.attach(tallies, "inner").selectExpr("*", "rows_below + rows_above AS outlier_rows")
 
-def outlying_rows(df: DataFrame, fences: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """The rows whose ``value`` lies strictly outside the fences of their group."""
-    limits = Lookup.of(fences.select(*map(quoted, group_by), "low_fence", "high_fence"), group_by)
-    outside = limits.attach(df, "inner").where("value < low_fence OR value > high_fence")
-    return outside.select(*map(quoted, df.columns))
+    def outlying_rows(self, df: DataFrame) -> DataFrame:
+        """The rows whose ``value`` lies strictly outside the fences of their group."""
+        outside = self._fences.attach(df, "inner").where("value < low_fence OR value > high_fence")
+        return outside.select(*map(quoted, df.columns))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tablecraft.functions.columns import double_literal, nan_to_null, number_sql
 from tablecraft.functions.numbers import shifted_log
 
+MOMENTS = ("min", "max", "avg", "stddev_pop")
+
 
 def column_statistics(df: DataFrame, columns: Sequence[str], aggregates: Sequence[str]) -> dict[str, list]:
     """For each numeric column, the values of the named SQL aggregates, skipping null and NaN."""
@@ -37,10 +39,16 @@ class Scaler:
     @classmethod
     def standard(cls, df: DataFrame, columns: Sequence[str]) -> "Scaler":
         """Fit a scaler that gives each column of ``df`` mean 0 and population deviation 1."""
-        moments = column_statistics(df, columns, ["min", "max", "avg", "stddev_pop"])
-        return cls(
-            {name: (0.0, 0.0) if low == high else (mean, spread) for name, (low, high, mean, spread) in moments.items()}
-        )
+        return cls.from_moments(column_statistics(df, columns, MOMENTS))
+
+    @classmethod
+    def from_moments(cls, moments: Mapping[str, Sequence[float | None]]) -> "Scaler":
+        """``standard`` from ``column_statistics`` that start with the ``MOMENTS``."""
+        scales = {
+            name: (0.0, 0.0) if low == high else (mean, deviation)
+            for name, (low, high, mean, deviation, *_) in moments.items()
+        }
+        return cls(scales)
 
     def transform(self, df: DataFrame, output: str = "{}") -> DataFrame:
         """Put each scaled column in the column named by the template ``output``, by default in place."""

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.functions.columns import flag
 from tablecraft.functions.numbers import quadratic_terms
+from tablecraft.operators.association import anova_scores, mutual_information
 from tablecraft.operators.cleaning import collapse_unseen
 from tablecraft.operators.encoding import label_codes
+from tablecraft.operators.quantiles import QUARTILES, summarize
 from tablecraft.operators.scaling import Scaler
-from tablecraft.plans.cars.harmonize import CATEGORIES, FEATURES, KEYS, NUMBERS
+from tablecraft.plans.cars.harmonize import CATEGORIES, FEATURES, FLAGS, KEYS, NUMBERS
 from tablecraft.session import run_concurrently
 
 POLYNOMIAL_INPUTS = ("mileage", "model_date", "number_of_doors", "production_date")
@@ -24,6 +27,24 @@ def feature_matrix(listings_table: DataFrame) -> DataFrame:
     return codes.encode(scaler.transform(listings_table)).selectExpr(*KEYS, "is_train", "price", *FEATURES)
 
 
+def feature_scores(priced: DataFrame) -> DataFrame:
+    """How much each feature says about the price quartile that a listing falls in.
+
+    Measures get an ``anova_f`` score and discrete features their ``mutual_information``; scores
+    compare only within one ``method``.
+    """
+    quartiles = summarize(priced, "price").select(*QUARTILES).first()
+    rows = priced.withColumn("price_class", sum(flag(F.col("price") > F.lit(limit)) for limit in quartiles))
+    measures = [name for name in NUMBERS if name not in FLAGS]
+    by_variance = anova_scores(rows, measures, "price_class").selectExpr(
+        "feature", "'anova_f' AS method", "used_rows", "f_score AS score"
+    )
+    by_information = mutual_information(rows, [*CATEGORIES, *FLAGS], "price_class").selectExpr(
+        "feature", "'mutual_information' AS method", "used_rows", "mutual_information AS score"
+    )
+    return by_variance.unionByName(by_information)
+
+
 def polynomial_terms(cars: DataFrame, inputs: Sequence[str] = POLYNOMIAL_INPUTS) -> DataFrame:
     """Each car's scaled inputs and all their products of degree two, as the array ``terms``."""
     scaled = Scaler.min_max(cars, inputs).transform(cars)

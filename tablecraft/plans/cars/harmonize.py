@@ -22,12 +22,12 @@ CATEGORIES = (
     "brand", "model_name", "vendor", "body_type", "color", "fuel_type",
     "vehicle_transmission", "drive", "wheel", "owners", "title_doc",
 )
+FLAGS = ("hybrid", "private_seller", "showroom")
 NUMBERS = (
-    "engine", "engine_power", "mileage", "model_date", "production_date", "number_of_doors",
-    "ownership_months", "hybrid", "private_seller", "showroom",
+    "engine", "engine_power", "mileage", "model_date", "production_date", "number_of_doors", "ownership_months", *FLAGS
 )
 FEATURES = (*CATEGORIES, *NUMBERS)
-TEXT_FEATURES = ("engine", "engine_power", "hybrid", "private_seller", "showroom")
+TEXT_FEATURES = ("engine", "engine_power", *FLAGS)
 TEXT_SOURCES = ("trim_name", "engine_power", "description")
 
 _CRAWLED_SOURCES = (

@@ -1,6 +1,6 @@
 """Checks that the two listing sources really describe cars in the same way."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.numbers import percent
@@ -40,6 +40,13 @@ def flag_counts(comparison: DataFrame) -> dict[str, int]:
     return comparison.agg(*counts).first().asDict()
 
 
-def percent_without_ownership(listings_table: DataFrame) -> float | None:
-    """The percentage of rows that do not say how long the car has been owned."""
-    return listings_table.agg(percent(F.count_if(F.col("ownership_months") == 0), F.count("*"))).first()[0]
+def percent_without_ownership() -> Column:
+    """Aggregate: the percentage of rows that do not say how long the car has been owned."""
+    return percent(F.count_if(F.col("ownership_months") == 0), F.count("*")).alias("percent_without_ownership")
+
+
+def seller_mix(listings_table: DataFrame) -> DataFrame:
+    """For each source and kind of seller, the listings and their ``percent_without_ownership``."""
+    return listings_table.groupBy("is_train", "private_seller", "showroom").agg(
+        F.count("*").alias("listings"), percent_without_ownership()
+    )

@@ -108,8 +108,8 @@ def car_brand_collapse(spark: SparkSession, data_dir: str, output_dir: str | Non
 def car_listing_harmonize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both sources as one table with one vocabulary, derived features and filled gaps.
 
-    Beside it go the checks of the work, with sketched distinct counts: the sources compared before
-    and after, the columns profiled before and after filling, and the share of rows with no time owned.
+    Beside it go the checks of the work: the sources compared before (by sketches) and after, the
+    columns profiled before and after filling, and the share of rows with no time owned.
     """
     pages, cars = _pages(spark, data_dir), _cars(spark, data_dir)
     with publish(spark, output_dir, "harmonized_listings") as edition:
@@ -126,12 +126,12 @@ def car_listing_harmonize(spark: SparkSession, data_dir: str, output_dir: str |
         stored = edition.write_tables(
             {
                 "listings": filled,
-                "sources_after": inspection.compare_sources(inspection.stacked_sources(unfilled), exact=False),
-                "profile_before_filling": profile_columns(unfilled, exact=False),
-                "profile_after_filling": profile_columns(filled, exact=False),
+                "sources_after": inspection.compare_sources(inspection.stacked_sources(unfilled)),
+                "profile_before_filling": profile_columns(unfilled.drop(*KEYS)),
+                "profile_after_filling": profile_columns(filled.drop(*KEYS)),
             }
         )["listings"]
-        edition.write_report("percent_without_ownership", inspection.percent_without_ownership(stored))
+        edition.write_report("ownership", stored.agg(inspection.percent_without_ownership()).first().asDict())
     return stored
 
 
@@ -154,6 +154,16 @@ def car_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | Non
     return matrix
 
 
+def car_seller_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count private sellers and showrooms in each source, to see whether the two sources are alike."""
+    return inspection.seller_mix(_harmonized(spark, data_dir))
+
+
+def car_feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every feature by how well it separates cheap listings from dear ones."""
+    return features.feature_scores(_priced(spark, data_dir))
+
+
 def car_polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the cars' numeric features into all terms up to degree two."""
     return features.polynomial_terms(_cars(spark, data_dir))
@@ -248,7 +258,7 @@ def car_price_forest_search(
     """Cross-validate randomly drawn settings of the price forest, and report the best.
 
     Besides ``trees`` and ``depths`` it varies the leaf size, the features per split and the bootstrap.
-    The held-out fifth takes no part, so it can still judge the chosen forest fairly.
+    The held-out fifth takes no part, so it can still test the chosen forest fairly.
     """
     grid = {
         "trees": trees,

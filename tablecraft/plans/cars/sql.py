@@ -132,3 +132,9 @@ SELECT column_name, crawled_type, scored_type, crawled_distinct, scored_distinct
        crawled_type IS DISTINCT FROM scored_type AS types_differ,
        coalesce(scored_distinct > 0 AND crawled_distinct > 2 * scored_distinct, false) AS many_more_values
 FROM {_profile("crawled")} FULL JOIN {_profile("scored")} USING (column_name)"""
+
+CAR_SELLER_MIX = f"""
+WITH {_HARMONIZED}
+SELECT is_train, private_seller, showroom, count(*) AS listings,
+       round_even(1000 * count(*) FILTER (ownership_months = 0) / count(*), 0) / 10 AS percent_without_ownership
+FROM harmonized GROUP BY ALL"""

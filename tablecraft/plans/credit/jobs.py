@@ -6,13 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.operators.association import anova_scores, mutual_information
-from tablecraft.operators.cleaning import complete_rows, melt
+from tablecraft.operators import distributions
+from tablecraft.operators.association import anova_scores, correlations, mutual_information
+from tablecraft.operators.cleaning import complete_rows
 from tablecraft.operators.evaluation import ScoreRanking, regression_report
 from tablecraft.operators.histograms import histograms
 from tablecraft.operators.profiling import classify_columns
-from tablecraft.plans.credit import default_model, exploration, preparation
-from tablecraft.plans.credit.columns import DISCRETE, FEATURES, KEY, LABEL, NUMERIC
+from tablecraft.operators.reshaping import melt
+from tablecraft.plans.credit import default_model, preparation
+from tablecraft.plans.credit.columns import BINARY, DISCRETE, FEATURES, KEY, LABEL, NUMERIC
 from tablecraft.session import run_concurrently
 from tablecraft.sources.editions import publish
 from tablecraft.sources.tables import read_table
@@ -28,7 +30,7 @@ def _bureau_ranking(spark: SparkSession, data_dir: str) -> ScoreRanking:
 
 def credit_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each numeric feature by its count, mean, spread and exact quartiles."""
-    return exploration.describe(_applications(spark, data_dir), ["education", "form_version", *NUMERIC])
+    return distributions.describe(_applications(spark, data_dir), ["education", "form_version", *NUMERIC])
 
 
 def credit_column_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +45,7 @@ def credit_column_roles(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def credit_outlier_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each numeric feature's outliers on the linear and the log scale, and store the outlying rows."""
-    outliers = exploration.find_outliers(_applications(spark, data_dir), NUMERIC, KEY)
+    outliers = distributions.find_outliers(_applications(spark, data_dir), NUMERIC, KEY)
     with publish(spark, output_dir, "credit_outliers") as edition:
         edition.write_table("outlying_rows", outliers.rows)
     return outliers.report
@@ -51,12 +53,12 @@ def credit_outlier_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 def credit_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each numeric feature's quartiles and fences cheaply, to 0.01 percent in rank."""
-    return exploration.sketched_fences(_applications(spark, data_dir), NUMERIC)
+    return distributions.sketched_fences(_applications(spark, data_dir), NUMERIC)
 
 
 def credit_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each numeric feature differs by outcome, education and region, as box-plot numbers."""
-    return exploration.box_stats_by_group(_applications(spark, data_dir), NUMERIC, [LABEL, "education", "region_name"])
+    return distributions.box_stats_by_group(_applications(spark, data_dir), NUMERIC, [LABEL, "education", "region_name"])
 
 
 def credit_histograms(spark: SparkSession, data_dir: str, bins: int = 8) -> DataFrame:
@@ -65,6 +67,12 @@ def credit_histograms(spark: SparkSession, data_dir: str, bins: int = 8) -> Data
     return binned.withColumnRenamed("rows", "applications")
 
 
+def credit_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the numeric and binary features with each other and with default, over the training rows."""
+    training_rows = _applications(spark, data_dir).where("is_train = 1")
+    return correlations(training_rows, [*NUMERIC, "education", *BINARY, LABEL])
+
+
 def credit_anova_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score numeric features by how far their means differ between outcomes, on complete rows."""
     return anova_scores(complete_rows(_applications(spark, data_dir)), ["form_version", *NUMERIC], LABEL)
@@ -137,7 +145,7 @@ def credit_cross_validation(spark: SparkSession, data_dir: str, folds: int = 10)
 
 
 def credit_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the bureau's score against the real outcomes, as the bar for any model of our own."""
+    """Measure the bureau's score against the real outcomes, as the bar for any model of our own."""
     return _bureau_ranking(spark, data_dir).metrics()
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from tablecraft.plans.credit.columns import CATEGORICAL, DISCRETE, NUMERIC, SKEWED
+from tablecraft.plans.credit.columns import BINARY, CATEGORICAL, DISCRETE, NUMERIC, SKEWED
 
 _COMPLETE_ROWS = """(
     FROM credit_applications WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(balance) AND NOT isnan(bureau_score)
@@ -83,6 +83,12 @@ SELECT feature, bin_no, low + (bin_no - 1) * (high - low) / 8 AS bin_start,
        count(x) FILTER (bin_no = IF(low = high, 1, least(floor(8 * (x - low) / (high - low)) + 1, 8))) AS applications
 FROM bins JOIN cells USING (feature) GROUP BY ALL"""
 
+CREDIT_FEATURE_CORRELATIONS = f"""
+WITH {_cells([*NUMERIC, "education", *BINARY, "defaulted"])}
+SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.x + b.x) AS pair_rows,
+       nullif(corr(a.x, b.x), 'NaN') AS correlation
+FROM cells a JOIN cells b ON a.client_id = b.client_id AND a.feature <= b.feature WHERE a.is_train = 1 GROUP BY ALL"""
+
 CREDIT_ANOVA_SCORES = f"""
 WITH {_cells(["form_version", *NUMERIC], _COMPLETE_ROWS)},
 centred AS (

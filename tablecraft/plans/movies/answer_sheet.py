@@ -94,7 +94,7 @@ def _best_rated(films: DataFrame) -> Answer:
     """The list grows with the catalogue, so the sheet gives its size, its bar and its head."""
     summary = best_rated(films).selectExpr("count(*)", "min(vote_average)", "min_by(original_title, place)")
     how_many, bar, head = summary.first()
-    return Answer(f"{how_many} films rated {bar} or higher, led by {head}", how_many) if how_many else Answer()
+    return Answer(f"{how_many} rated {bar} or higher, led by {head}", how_many) if how_many else Answer()
 
 
 def _films_where(condition: str) -> str:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tablecraft.functions.dates import month_first_date, month_name, season
 from tablecraft.functions.lists import split_names
 from tablecraft.functions.text import with_bracketed
-from tablecraft.operators.aggregates import labelled
 from tablecraft.operators.cleaning import normalize_missing
+from tablecraft.operators.reshaping import labelled
 from tablecraft.sources.csv_files import read_csv
 from tablecraft.sources.tables import SCHEMAS, read_table
 

@@ -1,12 +1,19 @@
 """Totals and leaders among actors, directors, genres and studios."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.lists import split_names
-from tablecraft.operators.aggregates import all_leaders, best, is_above_mean, labelled, value_counts
+from tablecraft.operators.aggregates import all_leaders, best, is_above_mean, value_counts
+from tablecraft.operators.joins import lookup_join
 from tablecraft.operators.ordering import with_shared_place
+from tablecraft.operators.reshaping import labelled
+from tablecraft.operators.substrings import substring_matches
 from tablecraft.plans.movies.catalog import CREDIT_COLUMNS, names, per_name, per_subject
+from tablecraft.sources.tables import constant_table
+from tablecraft.sources.workspace import materialize
 
 
 def credit_totals(films: DataFrame) -> DataFrame:
@@ -53,7 +60,7 @@ def overall_leaders(films: DataFrame) -> DataFrame:
         per_subject(described, *CREDIT_COLUMNS, "year", "month", name="winner")
         .groupBy("subject", "winner")
         .agg(*(F.expr(f"double({measure}) AS {name}") for name, measure in measures.items()))
-        .select("subject", "winner", labelled("measure", "score", {name: name for name in measures}))
+        .select("subject", "winner", labelled("measure", "score", list(measures)))
     )
     return all_leaders(scores, ["subject", "measure"], "score").select("subject", "measure", "winner", "score")
 
@@ -69,7 +76,7 @@ def slice_leaders(films: DataFrame) -> DataFrame:
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .groupBy(*keys)
         .agg(*(best(F.struct("leader", F.col(name).alias("amount")), name, "leader").alias(name) for name in measures))
-        .select(*keys, labelled("measure", "leading", {name: name for name in measures}))
+        .select(*keys, labelled("measure", "leading", list(measures)))
         .where(F.col("leading").isNotNull())
         .select(*keys, "measure", "leading.*")
     )
@@ -92,3 +99,34 @@ def favourite_genres(films: DataFrame) -> DataFrame:
         )
         .where("genre IS NOT NULL")
     )
+
+
+def search_totals(films: DataFrame, subject: str, terms: Sequence[str] | None = None) -> DataFrame:
+    """For each search ``term``, the totals of the films with a name of the subject that contains it.
+
+    The terms are all the subject's names unless some are given; one that is never found has 0 films.
+    Containment is worked out once among the distinct names and then joined to the films.
+    """
+    line_ups = materialize(
+        films.groupBy(CREDIT_COLUMNS[subject]).agg(
+            F.count("*").alias("films"),
+            F.sum("profit").alias("profit"),
+            F.sum(F.length("original_title")).alias("title_chars"),
+            F.count("original_title").alias("titles"),
+        )
+    )
+    listed = line_ups.withColumn("text", F.explode(names(subject)))
+    given = constant_table(films.sparkSession, [{"term": term} for term in terms or ()], "term string")
+    matches = substring_matches(listed, listed.selectExpr("text AS term") if terms is None else given)
+    return (
+        lookup_join(listed, matches.groupBy("text").agg(F.collect_list("term").alias("terms")), "text", "inner")
+        .select(*line_ups.columns, F.explode("terms").alias("term"))
+        .distinct()
+        .unionByName(given, allowMissingColumns=True)
+        .groupBy("term")
+        .agg(
+            F.zeroifnull(F.sum("films")).alias("films"),
+            F.zeroifnull(F.sum("profit")).alias("total_profit"),
+            F.try_divide(F.sum("title_chars"), F.sum("titles")).alias("mean_title_length"),
+        )
+    )

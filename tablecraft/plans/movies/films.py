@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import nan_to_null
 from tablecraft.functions.text import space_tokens
-from tablecraft.operators.aggregates import best, extreme_rows, labelled, value_counts, with_overall
+from tablecraft.operators.aggregates import best, extreme_rows, value_counts, with_overall
 from tablecraft.operators.joins import set_containment
 from tablecraft.operators.ordering import top_fraction
 from tablecraft.operators.quantiles import median
+from tablecraft.operators.reshaping import labelled
 from tablecraft.plans.movies.catalog import names, per_listed_name, per_name
 
 TOP_SHARE = 0.01
@@ -47,7 +48,7 @@ def best_and_worst(films: DataFrame, first_year: int, last_year: int) -> DataFra
         per_listed_name(films, scopes, "scope", "scope_value")
         .groupBy("scope", "scope_value")
         .agg(*winners)
-        .select("scope", "scope_value", labelled("question", "winner", {name: name for name in questions}))
+        .select("scope", "scope_value", labelled("question", "winner", list(questions)))
         .where("winner IS NOT NULL")
         .select("scope", "scope_value", "question", "winner.*")
     )

@@ -1,7 +1,10 @@
 """Film jobs. ``source`` is the folder that holds the ``movies`` table, or a film file named ``*.csv``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.operators.distributions import describe
 from tablecraft.plans.movies import collaborations, credits, films, studios
 from tablecraft.plans.movies.answer_sheet import Focus, answer_sheet
 from tablecraft.plans.movies.catalog import read_films, typed_catalog, with_film_facts
@@ -21,6 +24,12 @@ def movie_summary(spark: SparkSession, source: str) -> DataFrame:
     return films.headline_numbers(_films(spark, source))
 
 
+def movie_describe(spark: SparkSession, source: str) -> DataFrame:
+    """Describe each number of the catalogue by its count, mean, spread and exact quartiles."""
+    numbers = ["budget", "revenue", "profit", "runtime", "release_year", "vote_average", "vote_count"]
+    return describe(_films(spark, source), numbers)
+
+
 def movie_extremes(spark: SparkSession, source: str) -> DataFrame:
     """Find the films that hold the records for budget, runtime and profit, at either end."""
     return films.record_holders(_films(spark, source))
@@ -91,9 +100,14 @@ def movie_studio_text_lengths(spark: SparkSession, source: str) -> DataFrame:
     return studios.text_lengths(read_films(spark, source))
 
 
-def movie_studio_search_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Total each studio together with every studio whose name contains its own."""
-    return studios.search_totals(_films(spark, source))
+def movie_studio_search_totals(spark: SparkSession, source: str, terms: Sequence[str] | None = None) -> DataFrame:
+    """Total each studio, or each of ``terms``, together with every studio whose name contains it."""
+    return credits.search_totals(_films(spark, source), "studio", terms)
+
+
+def movie_director_search_totals(spark: SparkSession, source: str, terms: Sequence[str] | None = None) -> DataFrame:
+    """Total the films found by searching the director text for each director, or for each of ``terms``."""
+    return credits.search_totals(_films(spark, source), "director", terms)
 
 
 def movie_actor_pairs(spark: SparkSession, source: str) -> DataFrame:

@@ -56,6 +56,15 @@ SELECT count(*) AS films, count(DISTINCT imdb_id) AS distinct_ids, avg(runtime)
        count(*) FILTER (profit > 0) AS profitable_films, count(*) FILTER (season = 'summer') AS summer_films
 FROM films"""
 
+MOVIE_DESCRIBE = f"WITH {FILMS}" + " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS feature, count(x) AS filled_rows, avg(x) AS mean_value, stddev_samp(x) AS std_value,
+       min(x) AS min_value, quantile_cont(x, 0.25) AS q1, median(x) AS median_value, quantile_cont(x, 0.75) AS q3,
+       max(x) AS max_value
+FROM (SELECT {name}::DOUBLE AS x FROM films) WHERE NOT isnan(x)"""
+    for name in ("budget", "revenue", "profit", "runtime", "release_year", "vote_average", "vote_count")
+)
+
 MOVIE_EXTREMES = f"""
 WITH {FILMS},
 amounts AS (
@@ -179,14 +188,19 @@ SELECT name AS studio, count(*) AS films, avg(length(original_title)) AS mean_ti
        avg(len(regexp_extract_all(overview, '[\pL\p{{Nd}}_]+'))) AS mean_overview_words
 FROM credited WHERE subject = 'studio' GROUP BY name"""
 
-MOVIE_STUDIO_SEARCH_TOTALS = f"""
+
+def _search_totals(subject: str, text: str) -> str:
+    return f"""
 WITH {_CREDITS}
 SELECT term, count(*) AS films, coalesce(sum(profit), 0)::BIGINT AS total_profit,
        avg(length(original_title)) AS mean_title_length
-FROM (SELECT DISTINCT name AS term FROM credits WHERE subject = 'studio')
-JOIN films ON contains(production_companies, term)
+FROM (SELECT DISTINCT name AS term FROM credits WHERE subject = '{subject}') JOIN films ON contains({text}, term)
 GROUP BY term"""
 
+
+MOVIE_STUDIO_SEARCH_TOTALS = _search_totals("studio", "production_companies")
+MOVIE_DIRECTOR_SEARCH_TOTALS = _search_totals("director", "director")
+
 MOVIE_ACTOR_PAIRS = f"WITH {_PAIRS} SELECT * FROM pairs"
 
 MOVIE_LISTED_PAIR_COUNTS = f"""

@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.text import word_count
 from tablecraft.operators.aggregates import best
-from tablecraft.operators.joins import lookup_join
-from tablecraft.operators.substrings import substring_matches
 from tablecraft.plans.movies.catalog import per_name
-from tablecraft.sources.workspace import materialize
 
 
 def best_years(films: DataFrame) -> DataFrame:
@@ -39,33 +36,3 @@ def text_lengths(films: DataFrame) -> DataFrame:
     """The mean length of each studio's titles and overviews."""
     means = [F.avg(length).alias(f"mean_{length}") for length in ("title_chars", "title_words", "overview_words")]
     return per_name(with_text_lengths(films), "studio").groupBy("studio").agg(F.count("*").alias("films"), *means)
-
-
-def search_totals(films: DataFrame) -> DataFrame:
-    """For each studio name as a search ``term``, the totals of the films whose company text holds it.
-
-    A name has no separator in it, so it can only lie inside one listed name. Containment is therefore
-    worked out once among the distinct names and then joined to the films.
-    """
-    line_ups = materialize(
-        films.groupBy("production_companies").agg(
-            F.count("*").alias("films"),
-            F.sum("profit").alias("profit"),
-            F.sum(F.length("original_title")).alias("title_chars"),
-            F.count("original_title").alias("titles"),
-        )
-    )
-    listed = per_name(line_ups, "studio")
-    matches = substring_matches(listed.selectExpr("studio AS text"), listed.selectExpr("studio AS term"))
-    terms_inside = matches.groupBy(F.col("text").alias("studio")).agg(F.collect_list("term").alias("terms"))
-    return (
-        lookup_join(listed, terms_inside, "studio", "inner")
-        .select(*line_ups.columns, F.explode("terms").alias("term"))
-        .distinct()
-        .groupBy("term")
-        .agg(
-            F.sum("films").alias("films"),
-            F.zeroifnull(F.sum("profit")).alias("total_profit"),
-            F.try_divide(F.sum("title_chars"), F.sum("titles")).alias("mean_title_length"),
-        )
-    )

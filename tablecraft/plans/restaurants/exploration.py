@@ -6,11 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import nan_to_null
-from tablecraft.operators.aggregates import labelled
-from tablecraft.operators.association import for_every_feature
-from tablecraft.operators.cleaning import melt
 from tablecraft.operators.histograms import histograms, largest_groups
-from tablecraft.operators.quantiles import Distribution
 
 SKEWED_MEASURES = ("ranking", "review_count")
 
@@ -20,26 +16,6 @@ def with_logs(restaurants: DataFrame, features: Sequence[str] = SKEWED_MEASURES)
     return restaurants.withColumns({f"log_{name}": F.log1p(nan_to_null(name)) for name in features})
 
 
-def linear_log_summary(restaurants: DataFrame, features: Sequence[str] = SKEWED_MEASURES) -> DataFrame:
-    """Range, mean and median of each feature and of its logarithm. Zeros are counted apart, like gaps."""
-    values = melt(restaurants, features)
-    left_out = values.groupBy("feature").agg(
-        F.count_if(F.col("value").isNull()).alias("null_rows"), F.count_if(F.col("value") == 0).alias("zero_rows")
-    )
-    scales = {"linear": F.col("value"), "log": F.log1p("value")}
-    scaled = values.where("value != 0").select("feature", labelled("scale_name", "value", scales))
-    keys = ["feature", "scale_name"]
-    summary = Distribution(scaled, group_by=keys).summary().selectExpr(
-        *keys, "filled_rows AS used_rows", "min_value", "max_value", "mean_value", "median_value"
-    )
-    return (
-        for_every_feature(left_out, features)
-        .withColumn("scale_name", F.explode(F.lit(list(scales))))
-        .join(F.broadcast(summary), keys, "left")
-        .fillna(0, ["null_rows", "zero_rows", "used_rows"])
-    )
-
-
 def top_city_histograms(restaurants: DataFrame, cities: int, bins: int) -> DataFrame:
     """The training rows' rankings in equal bins, for each of the cities with the most rows of any kind."""
     chosen = restaurants.where(F.col("city").isin(largest_groups(restaurants, "city", cities)))

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.functions.columns import recode
-from tablecraft.operators.association import correlations
+from tablecraft.operators.association import correlations, principal_weights, replace_by_component
+from tablecraft.operators.distributions import find_outliers, linear_log_summary
 from tablecraft.operators.evaluation import regression_report
 from tablecraft.operators.profiling import example_values, profile_columns
 from tablecraft.operators.vocabulary import rank_items
@@ -31,6 +32,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
     return read_table(spark, data_dir, "restaurants"), read_table(spark, data_dir, "gazetteer"), _lexicon(spark, data_dir)
 
 
+def _ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _restaurants(spark, data_dir)
+    return cities.fit_ranking_features(rows)(cities.with_city_facts(rows, read_table(spark, data_dir, "gazetteer")))
+
+
 def _locations(name: str, *folders: str | None) -> list[str]:
     return [f"{folder}/{name}" for folder in folders if folder]
 
@@ -124,15 +130,14 @@ def restaurant_city_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restaurant_ranking_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate each restaurant's place in its city so that large and small cities can be compared."""
-    rows = _restaurants(spark, data_dir)
-    step, located = run_concurrently(
-        spark,
-        [
-            partial(cities.fit_ranking_features, rows),
-            partial(cities.with_city_facts, rows, read_table(spark, data_dir, "gazetteer")),
-        ],
-    )
-    return step(located).select("row_id", "mean_ranking_on_city", *feature_table.RANKING_FEATURES)
+    return _ranked(spark, data_dir).select("row_id", "mean_ranking_on_city", *feature_table.RANKING_FEATURES)
+
+
+def restaurant_ranking_component(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold three nearly interchangeable forms of the ranking into one, weighted on the training rows."""
+    rows, forms = _ranked(spark, data_dir), ["total_ranking", "standard_ranking", "norm_ranking_on_max_rank"]
+    weights = principal_weights(rows.where("is_train = 1"), forms)
+    return replace_by_component(rows.select("row_id", *forms), forms, weights, "ranking_component")
 
 
 def restaurant_price_features(spark: SparkSession, data_dir: str, fill_level: int = prices.FILL_LEVEL) -> DataFrame:
@@ -181,7 +186,13 @@ def restaurant_linear_log_summary(spark: SparkSession, data_dir: str, output_dir
     rows = read_table(spark, data_dir, "restaurants")
     with publish(spark, output_dir, "restaurants_with_logs") as edition:
         edition.write_table("restaurants", exploration.with_logs(rows))
-    return exploration.linear_log_summary(rows.where("is_train = 1"))
+    return linear_log_summary(rows.where("is_train = 1"), exploration.SKEWED_MEASURES)
+
+
+def restaurant_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the training rows with an outlying ranking or review count, on the linear and the log scale."""
+    rows = read_table(spark, data_dir, "restaurants").where("is_train = 1")
+    return find_outliers(rows, exploration.SKEWED_MEASURES, "row_id").report
 
 
 def restaurant_top_city_histograms(spark: SparkSession, data_dir: str, top: int = 10, bins: int = 200) -> DataFrame:

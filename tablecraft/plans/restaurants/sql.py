@@ -209,6 +209,24 @@ FROM (SELECT IF(isnan({feature}::DOUBLE), NULL, {feature}::DOUBLE) AS x, CASE WH
     for scale, value in {"linear": "THEN x", "log": "AND x > -1 THEN ln(1 + x)"}.items()
 )
 
+RESTAURANT_OUTLIER_REPORT = """
+WITH cells AS (
+    SELECT unnest(['ranking', 'review_count']) AS feature, unnest([IF(isnan(ranking), NULL, ranking), review_count]) AS x
+    FROM restaurants WHERE is_train = 1
+),
+scaled AS (
+    SELECT feature, unnest(['linear', 'log']) AS scale_name, unnest([x, ln(1 + x - lift)]) AS x
+    FROM (SELECT *, least(floor(min(x) OVER (PARTITION BY feature)), 0) AS lift FROM cells)
+),
+fences AS (
+    SELECT feature, scale_name, count(*) - count(x) AS null_rows,
+           quantile_cont(x, 0.25) AS q1, median(x) AS median_value, quantile_cont(x, 0.75) AS q3,
+           q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence
+    FROM scaled GROUP BY feature, scale_name
+)
+SELECT fences.*, count(*) FILTER (x < low_fence) AS rows_below, count(*) FILTER (x > high_fence) AS rows_above
+FROM scaled JOIN fences USING (feature, scale_name) GROUP BY ALL"""
+
 RESTAURANT_TOP_CITY_HISTOGRAMS = f"""
 WITH {_ALL_ROWS},
 chosen AS (

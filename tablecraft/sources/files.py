@@ -37,6 +37,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder that is removed again when the application ends; an existing one is an error."""
+    file_system, path = _open(spark, folder)
+    if file_system.exists(path):
+        raise FileExistsError(folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+
+
 def write_json(spark: SparkSession, location: str, value: Any) -> None:
     """Write a small value as a new JSON file; an existing file is an error."""
     text = json.dumps(value, ensure_ascii=False, indent=2, default=str)

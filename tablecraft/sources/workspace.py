@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tablecraft.sources.files import make_temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,6 +35,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tablecraft/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``fresh_folder`` whose contents last only until the application ends."""
+    folder = fresh_folder(spark, purpose)
+    make_temporary_folder(spark, folder)
+    return f"{folder}/contents"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows now, once, and cut their lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)
@@ -54,4 +63,4 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 def stage(df: DataFrame) -> DataFrame:
     """``materialize`` for wide tables: as Parquet, later passes read only the columns they need."""
-    return write_table(df, fresh_folder(df.sparkSession, "staged"))
+    return write_table(df, scratch_folder(df.sparkSession, "staged"))

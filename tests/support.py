@@ -2,18 +2,22 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablecraft import build_session
+from tablecraft.sources.editions import Edition, Editions
 from tablecraft.sources.tables import SCHEMAS
 
 NAN = float("nan")
@@ -65,10 +69,6 @@ def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
-def table(spark: SparkSession, name: str, rows: Iterable) -> DataFrame:
-    return frame(spark, rows, SCHEMAS[name])
-
-
 def write_tables(folder: Path, **tables: Iterable) -> str:
     """A data folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -87,6 +87,11 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
+    columns, rows = run_sql(data_dir, statement)
+    return pd.DataFrame(rows, columns=columns)
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
@@ -118,10 +123,21 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+    """The job's result is the statement's, and was reached without a cross join or row-wise Python."""
     columns, rows = run_sql(data_dir, statement)
     assert result.columns == columns
     assert_rows(result, rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def current_edition(spark: SparkSession, output_dir: Path, name: str) -> Edition:
+    return Editions(spark, str(output_dir), name).current()
+
+
+def jobs_with_sql(statements: Mapping[Callable, str]):
+    """Runs a test for each ``job`` and the ``statement`` of its result."""
+    return pytest.mark.parametrize("job, statement", statements.items(), ids=[job.__name__ for job in statements])
