@@ -21,15 +21,42 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``correlation`` of each ``feature_a`` not after ``feature_b``, with its ``pair_rows``.
 
     A pair uses the rows in which both values are present. Its correlation is null where either
-    column is constant on those rows. Each task reduces its rows to one set of sums per pair by
-    matrix products, so the shuffle does not grow with the rows; values are centred first to keep
-    those sums accurate.
+    column is constant on those rows.
     """
     names = sorted(columns)
+
+    def comoment(products: str, x: str, y: str) -> str:
+        return f"(sum({products}) - try_divide(sum(sum_{x}) * sum(sum_{y}), sum(rows)))"
+
+    spreads = f"sqrt({comoment('squares_a', 'a', 'a')}) * sqrt({comoment('squares_b', 'b', 'b')})"
+    name_at = constant(names, "array<string>")
+    return (
+        _pair_sums(df, names)
+        .groupBy("a", "b")
+        .agg(
+            F.sum("rows").alias("pair_rows"),
+            F.expr("min(min_a) < max(max_a) AND min(min_b) < max(max_b) AS both_vary"),
+            F.expr(f"nanvl(try_divide({comoment('products', 'a', 'b')}, {spreads}), NULL) AS r"),
+        )
+        .select(
+            name_at[F.col("a")].alias("feature_a"),
+            name_at[F.col("b")].alias("feature_b"),
+            "pair_rows",
+            F.expr("IF(both_vary, IF(abs(r) > 1 OR a = b, signum(r), r), NULL) AS correlation"),
+        )
+    )
+
+
+def _pair_sums(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Sums for the columns at each two positions ``a`` and ``b``, in one row per task and pair.
+
+    Matrix products form them without expanding a row into its pairs. The values are centred first,
+    which keeps the sums of squares accurate.
+    """
     centres = [mean or 0.0 for (mean,) in column_statistics(df, names, ["avg"]).values()]
+    width = len(names)
 
-    def pair_sums(batches):
-        width = len(centres)
+    def reduce_task(batches):
         # Cell [i, j] of each matrix describes column i on the rows where column j is present too.
         rows, sums, squares, products = np.zeros((4, width, width))
         lows, highs = np.full((width, width), np.inf), np.full((width, width), -np.inf)
@@ -53,35 +80,12 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         figures |= {"min_a": lows[a, b], "max_a": highs[a, b], "min_b": lows[b, a], "max_b": highs[b, a]}
         yield pa.RecordBatch.from_pydict(figures)
 
-    def comoment(products: str, x: str, y: str) -> str:
-        return f"(sum({products}) - try_divide(sum(sum_{x}) * sum(sum_{y}), sum(rows)))"
-
-    spreads = f"sqrt({comoment('squares_a', 'a', 'a')}) * sqrt({comoment('squares_b', 'b', 'b')})"
-    name_at = constant(names, "array<string>")
-    return (
-        df.selectExpr(*(f"double({quoted(name)}) AS c{index}" for index, name in enumerate(names)))
-        .mapInArrow(pair_sums, _PAIR_SUMS)
-        .unionByName(_empty_pairs(df, len(names)), allowMissingColumns=True)
-        .groupBy("a", "b")
-        .agg(
-            F.sum("rows").alias("pair_rows"),
-            F.expr("min(min_a) < max(max_a) AND min(min_b) < max(max_b) AS both_vary"),
-            F.expr(f"nanvl(try_divide({comoment('products', 'a', 'b')}, {spreads}), NULL) AS r"),
-        )
-        .select(
-            name_at[F.col("a")].alias("feature_a"),
-            name_at[F.col("b")].alias("feature_b"),
-            "pair_rows",
-            F.expr("IF(both_vary, IF(abs(r) > 1 OR a = b, signum(r), r), NULL) AS correlation"),
-        )
-    )
-
-
-def _empty_pairs(df: DataFrame, width: int) -> DataFrame:
-    """Every pair with no rows, so that a table without partitions still lists them all."""
-    return df.sparkSession.range(0, width, 1, 1).selectExpr(
+    numbers = df.selectExpr(*(f"double({quoted(name)}) AS c{index}" for index, name in enumerate(names)))
+    # A table without partitions runs no task, so every pair is also listed once with no rows.
+    every_pair = df.sparkSession.range(0, width, 1, 1).selectExpr(
         "id AS a", f"explode(sequence(id, {width - 1})) AS b", "0L AS rows"
     )
+    return numbers.mapInArrow(reduce_task, _PAIR_SUMS).unionByName(every_pair, allowMissingColumns=True)
 
 
 def principal_weights(df: DataFrame, columns: Sequence[str]) -> dict[str, float] | None:

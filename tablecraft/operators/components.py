@@ -1,5 +1,7 @@
 """Connected components of an undirected graph."""
 
+from itertools import batched
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -8,20 +10,23 @@ from pyspark.sql import functions as F
 from tablecraft.operators.joins import Lookup
 from tablecraft.sources.workspace import materialize, materialize_observing
 
+# A million edges at the default size of an Arrow batch.
+BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``a``, ``b`` with its ``component``, named after its smallest node.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which never add edges
     and need a number of passes that is polylogarithmic in the size of a component, however long its
-    chains. Before each pass every partition reduces its own edges to stars, without a shuffle.
+    chains. Before each pass every task reduces its own edges to stars, a bounded chunk at a time.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:
-        reduced = _stars_within_partitions(links.distinct()).withColumn("part", F.spark_partition_id())
-        stored, seen = materialize_observing(reduced, first=F.min("part"), last=F.max("part"))
-        links = stored.drop("part")
-        if seen["first"] == seen["last"] or _is_star_forest(links):
+        reduced = _stars_within_chunks(links.distinct())
+        stored, chunks = materialize_observing(reduced, first=F.min("chunk"), last=F.max("chunk"))
+        links = stored.drop("chunk")
+        if chunks["first"] == chunks["last"] or _is_star_forest(links):
             roots = links.select(F.col("parent").alias("node"), "parent").distinct()
             return links.union(roots).withColumnRenamed("parent", "component")
         links = _small_star(materialize(_large_star(links)))
@@ -50,24 +55,23 @@ def _is_star_forest(links: DataFrame) -> bool:
     return roles.groupBy("name").agg(F.expr("sum(as_child) + max(as_parent) AS uses")).where("uses > 1").isEmpty()
 
 
-def _stars_within_partitions(links: DataFrame) -> DataFrame:
-    """Replace each partition's edges by edges from its nodes to the smallest node they reach there."""
+def _stars_within_chunks(links: DataFrame) -> DataFrame:
+    """Replace each chunk of edges by edges from its nodes to the smallest node that they reach in it."""
 
     def reduce_to_stars(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        part = pd.concat(frames)
-        codes, names = pd.factorize(pd.concat([part["node"], part["parent"]]), sort=True)
-        ends = codes.reshape(2, -1)
-        root = np.arange(len(names))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root[root], root):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        moved = root != np.arange(len(names))
-        yield pd.DataFrame({"node": names[moved], "parent": names[root[moved]]})
-
-    return links.mapInPandas(reduce_to_stars, links.schema)
+        for number, frames in enumerate(batched(batches, BATCHES_PER_CHUNK)):
+            chunk = pd.concat(frames)
+            codes, names = pd.factorize(pd.concat([chunk["node"], chunk["parent"]]), sort=True)
+            ends = codes.reshape(2, -1)
+            root = np.arange(len(names))
+            while ends.size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while not np.array_equal(root[root], root):
+                    root = root[root]
+                ends = root[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            moved = root != np.arange(len(names))
+            yield pd.DataFrame({"node": names[moved], "parent": names[root[moved]], "chunk": number})
+
+    reduced = links.mapInPandas(reduce_to_stars, links.selectExpr("*", "0L AS chunk").schema)
+    return reduced.withColumn("chunk", F.shiftleft("chunk", 32) + F.spark_partition_id())

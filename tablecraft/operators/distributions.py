@@ -37,13 +37,14 @@ def linear_log_summary(df: DataFrame, features: Sequence[str]) -> DataFrame:
         F.expr("count_if(value IS NULL) AS null_rows"), F.expr("count_if(value = 0) AS zero_rows")
     )
     scaled = values.where("value != 0").select("feature", labelled("scale_name", "value", scales))
-    summary = summarize(scaled, group_by=_FEATURE_AND_SCALE, quantiles=MEDIAN)
+    summary = summarize(scaled, group_by=_FEATURE_AND_SCALE, quantiles=MEDIAN).drop("null_rows")
+    counts = ["null_rows", "zero_rows", "used_rows"]
     return (
         for_every(summary, feature=features, scale_name=scales)
         .join(F.broadcast(left_out), "feature", "left")
         .withColumnRenamed("filled_rows", "used_rows")
-        .select(*_FEATURE_AND_SCALE, "null_rows", "zero_rows", "used_rows", "min_value", "max_value", "mean_value", *MEDIAN)
-        .fillna(0, ["null_rows", "zero_rows", "used_rows"])
+        .select(*_FEATURE_AND_SCALE, *counts, "min_value", "max_value", "mean_value", "median_value")
+        .fillna(0, counts)
     )
 
 

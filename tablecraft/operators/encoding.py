@@ -1,60 +1,56 @@
 """Replacing categories by numbers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import ColumnLike, column, quoted, text_literal
-from tablecraft.operators.joins import Lookup, row_bytes
+from tablecraft.functions.columns import ColumnLike, column, quoted, recode, text_literal
+from tablecraft.operators.joins import Lookup, fits_broadcast, row_bytes
 from tablecraft.operators.ordering import with_position
 from tablecraft.sources.workspace import materialize_observing
 
+# Codes up to this size, about a hundred categories, are quicker to look up inside the row than to join.
+INLINE_BYTES = 8192
+
 
 class CodeBook:
-    """A table of ``column_name``, ``value`` and ``code``, applied to rows by joining.
+    """A table of ``column_name``, ``value`` and ``code``, ready to be applied to rows.
 
-    The categories stay distributed, so a column may have any number of them. Each column is measured
-    on its own: small ones are broadcast even when another is huge.
+    The table stays distributed, so a column may have any number of categories. Each column is
+    measured on its own and is then looked up in place, by a broadcast join or by a salted join.
     """
 
-    def __init__(
-        self, table: DataFrame, columns: Sequence[str], fallback: float, keys_like: DataFrame | None = None
-    ):
+    def __init__(self, table: DataFrame, columns: Sequence[str], fallback: float, keys_like: DataFrame | None = None):
         """``fallback`` is the code of null and of values that the table lacks."""
-        size = row_bytes(table.schema)
-        sizes = {
-            f"bytes_{index}": F.sum(F.when(F.col("column_name") == name, size))
-            for index, name in enumerate(columns)
-        }
-        self.table, seen = materialize_observing(table, **sizes)
+        self.columns = list(columns)
         self.fallback = fallback
-        self._lookups: Mapping[str, Lookup] = {
-            name: Lookup(
-                self.table.where(f"column_name = {text_literal(name)}").selectExpr(
-                    f"value AS {quoted(name)}", f"code AS {_code_column(name)}"
-                ),
-                name,
-                seen[f"bytes_{index}"] or 0,
-                keys_like,
-            )
-            for index, name in enumerate(columns)
-        }
-
-    @property
-    def columns(self) -> list[str]:
-        """The columns that the book encodes."""
-        return list(self._lookups)
+        size = row_bytes(table.schema)
+        per_column = [F.sum(F.when(F.expr(f"column_name = {text_literal(name)}"), size)) for name in columns]
+        self.table, seen = materialize_observing(table, **{f"bytes_{i}": total for i, total in enumerate(per_column)})
+
+        self._inline: dict[str, dict[str, float]] = {}
+        self._lookups: dict[str, Lookup] = {}
+        for index, name in enumerate(columns):
+            measured = seen[f"bytes_{index}"] or 0
+            if measured <= INLINE_BYTES and fits_broadcast(table.sparkSession, measured):
+                self._inline[name] = {}
+            else:
+                codes = self.table.where(F.col("column_name") == name).select("value", "code")
+                self._lookups[name] = Lookup(codes.toDF(name, _code_column(name)), name, measured, keys_like)
+        for row in self.table.where(F.col("column_name").isin(list(self._inline))).collect():
+            self._inline[row["column_name"]][row["value"]] = row["code"]
 
     def encode(self, df: DataFrame, output: str = "{}") -> DataFrame:
         """Put each column's codes in the column named by the template ``output``, by default in place."""
+        code_type = self.table.schema["code"].dataType.simpleString()
+        codes = {name: recode(name, inline, code_type) for name, inline in self._inline.items()}
         joined = df
-        for lookup in self._lookups.values():
-            joined = lookup.attach(joined)
-        fallback = f"CAST('{self.fallback!r}' AS {self.table.schema['code'].dataType.simpleString()})"
-        selected = {name: quoted(name) for name in df.columns}
-        selected |= {output.format(name): f"coalesce({_code_column(name)}, {fallback})" for name in self.columns}
-        return joined.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in selected.items()))
+        for name, lookup in self._lookups.items():
+            joined, codes[name] = lookup.attach(joined), column(_code_column(name))
+        fallback = F.lit(self.fallback).cast(code_type)
+        encoded = {output.format(name): F.coalesce(codes[name], fallback) for name in self.columns}
+        return joined.withColumns(encoded).selectExpr(*map(quoted, dict.fromkeys([*df.columns, *encoded])))
 
 
 def label_codes(df: DataFrame, columns: Sequence[str], code_type: str = "int") -> CodeBook:
@@ -85,4 +81,4 @@ def _categories(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
 
 
 def _code_column(name: str) -> str:
-    return quoted(f"_code_of_{name}")
+    return f"_code_of_{name}"

@@ -110,7 +110,8 @@ class ScoreRanking:
             F.expr("sum(hits * (tp / (tp + fp))) AS precision_sum"),
         )
         counts = tallies.selectExpr("*", "tp + fn AS positives", "tn + fp AS negatives")
-        precision_at_one, precision_at_zero = "zeroifnull(try_divide(tp, tp + fp))", "positives / (positives + negatives)"
+        precision_at_one = "zeroifnull(try_divide(tp, tp + fp))"
+        precision_at_zero = "positives / (positives + negatives)"
         ranked = {
             "roc_auc": "pairs_won / positives / negatives",
             "average_precision": "precision_sum / positives",

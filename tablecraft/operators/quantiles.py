@@ -7,7 +7,7 @@ which band holds each quantile, and a second pass orders the values of just thos
 Null and NaN values are skipped, and so are rows whose group is null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,28 +37,12 @@ def summarize(
     ``p * (n - 1)`` among the ``n`` sorted values.
     """
     groups = [quoted(name) for name in group_by]
-    values = _grouped_values(df, value, group_by).selectExpr("*", f"{_BAND} AS band")
-    ranks = [f"{end}({_position(share)})" for share in quantiles.values() for end in ("floor", "ceil")]
-    holds_a_rank = " OR ".join(f"{rank} BETWEEN filled_before AND filled_through - 1" for rank in ranks)
-    bands = _count_bands(values, group_by).selectExpr("*", f"low < high AND ({holds_a_rank}) AS is_open")
-
-    wanted = [*groups, "band", "filled_before", "filled_total"]
-    bands, open_bands = materialize_observing(
-        bands,
-        size=F.sum(F.when(F.col("is_open"), row_bytes(bands.select(*wanted).schema))),
-        largest=F.expr("max(IF(is_open, filled, NULL))"),
-    )
-    ranked = bands.selectExpr("*", "IF(is_open, NULL, low) AS value")
-    if open_bands["largest"]:
-        keys = [*group_by, "band"]
-        lookup = Lookup(bands.where("is_open").select(*wanted), keys, open_bands["size"])
-        counts = lookup.attach(values, "inner").groupBy(*wanted, "value").agg(F.count("*").alias("equal"))
-        within_bands = running_totals(counts, ["value"], ["equal"], keys, largest_group=open_bands["largest"])
-        exact = within_bands.selectExpr(*groups, "value", "filled_before + equal_through AS filled_through", "filled_total")
-        ranked = ranked.unionByName(exact, allowMissingColumns=True)
+    values = df.select(*groups, nan_to_null(value).alias("value")).dropna(subset=groups)
+    values = values.selectExpr("*", f"{_BAND} AS band")
+    steps = _resolve_bands(_count_bands(values, group_by), values, group_by, quantiles.values())
 
     squares = "sum(filled * (variance + pow(try_divide(mass, filled) - try_divide(mass_total, filled_total), 2)))"
-    return ranked.groupBy(*groups).agg(
+    return steps.groupBy(*groups).agg(
         F.expr("zeroifnull(sum(rows - filled)) AS null_rows"),
         F.expr("zeroifnull(sum(filled)) AS filled_rows"),
         F.expr("try_divide(sum(mass), sum(filled)) AS mean_value"),
@@ -69,12 +53,8 @@ def summarize(
     )
 
 
-def _grouped_values(df: DataFrame, value: ColumnLike, group_by: Sequence[str]) -> DataFrame:
-    groups = [quoted(name) for name in group_by]
-    return df.select(*groups, nan_to_null(value).alias("value")).dropna(subset=groups)
-
-
 def _count_bands(values: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Each band's counts, ends and moments, and how many of its group's values lie before and through it."""
     bands = values.groupBy(*map(quoted, group_by), "band").agg(
         F.expr("count(*) AS rows"),
         F.expr("count(value) AS filled"),
@@ -87,6 +67,32 @@ def _count_bands(values: DataFrame, group_by: Sequence[str]) -> DataFrame:
     return totalled.selectExpr("*", "filled_through - filled AS filled_before")
 
 
+def _resolve_bands(bands: DataFrame, values: DataFrame, group_by: Sequence[str], shares: Iterable[float]) -> DataFrame:
+    """Give the bands a ``value``, such that the first value through each wanted rank is the exact one.
+
+    A band is open if it holds a wanted rank and more than one distinct value. It then has no value
+    itself but is followed by a row for each of its values. Any other band stands for its lowest.
+    """
+    ranks = [f"{end}({_position(share)})" for share in shares for end in ("floor", "ceil")]
+    holds_a_rank = " OR ".join(f"{rank} BETWEEN filled_before AND filled_through - 1" for rank in ranks)
+    keys = [*group_by, "band"]
+    placement = [*map(quoted, keys), "filled_before", "filled_total"]
+    bands, open_bands = materialize_observing(
+        bands.selectExpr("*", f"low < high AND ({holds_a_rank}) AS is_open"),
+        size=F.sum(F.when(F.col("is_open"), row_bytes(bands.select(*placement).schema))),
+        largest=F.expr("max(IF(is_open, filled, NULL))"),
+    )
+    closed = bands.selectExpr("*", "IF(is_open, NULL, low) AS value")
+    if not open_bands["largest"]:
+        return closed
+
+    lookup = Lookup(bands.where("is_open").select(*placement), keys, open_bands["size"])
+    counts = lookup.attach(values, "inner").groupBy(*placement, "value").agg(F.count("*").alias("equal"))
+    ordered = running_totals(counts, ["value"], ["equal"], keys, largest_group=open_bands["largest"])
+    opened = ordered.selectExpr(*placement, "value", "filled_before + equal_through AS filled_through")
+    return closed.unionByName(opened, allowMissingColumns=True)
+
+
 def _position(share: float) -> str:
     return f"{share!r}D * (filled_total - 1)"
 

@@ -25,9 +25,10 @@ class RangeIndex:
             F.least(column(end), F.lit(2**bits - 1)).alias("last"),
             (column(start) <= column(end)).alias("ordered"),
         ).where("label IS NOT NULL AND ordered AND first <= last")
-        zones = _cut_into_blocks(valid, (bits + block_bits) // 2).distinct()
+        # Merging inside coarse blocks first keeps many wide ranges from each being cut into fine ones.
+        merged = _merge_within_blocks(_cut_into_blocks(valid, (bits + block_bits) // 2))
         index = (
-            _cut_into_blocks(_merge_within_blocks(zones), block_bits)
+            _cut_into_blocks(merged, block_bits)
             .groupBy(F.col("block").alias("_block"))
             .agg(F.collect_list(F.struct("first", "last", "label")).alias("_pieces"))
         )
@@ -55,11 +56,16 @@ def _cut_into_blocks(ranges: DataFrame, block_bits: int) -> DataFrame:
 
 
 def _merge_within_blocks(pieces: DataFrame) -> DataFrame:
-    """Join the pieces of a label and block that overlap or touch."""
-    in_order = Window.partitionBy("label", "block").orderBy("first", "last")
+    """Join the pieces of a label and block that overlap or touch.
+
+    Only the longest piece from each start is sorted, so a task gets at most a block's size in rows.
+    """
+    in_order = Window.partitionBy("label", "block").orderBy("first")
     reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("after_gap", F.col("first") > reach + 1)
+        pieces.groupBy("label", "block", "first")
+        .agg(F.max("last").alias("last"))
+        .withColumn("after_gap", F.col("first") > reach + 1)
         .withColumn("stretch", F.count_if("after_gap").over(in_order))
         .groupBy("label", "block", "stretch")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))

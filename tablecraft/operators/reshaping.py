@@ -18,8 +18,8 @@ def labelled(label: str, value: str, cases: Mapping[str, ColumnLike] | Sequence[
 
 def melt(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Numeric columns as ``feature`` and double ``value`` rows, with NaN as null."""
-    cells = ", ".join(f"named_struct('feature', {text_literal(name)}, 'value', {number_sql(name)})" for name in features)
-    return df.selectExpr(*map(quoted, keep), f"inline(array({cells}))")
+    cells = [f"named_struct('feature', {text_literal(name)}, 'value', {number_sql(name)})" for name in features]
+    return df.selectExpr(*map(quoted, keep), f"inline(array({', '.join(cells)}))")
 
 
 def for_every(report: DataFrame, **labels: Iterable[str]) -> DataFrame:

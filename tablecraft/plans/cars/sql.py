@@ -46,7 +46,8 @@ crawled AS (
                (SELECT arg_min(term, priority) FROM body_types WHERE contains(lower(body_type), term)) AS body_type,
                coalesce(model_date, 0) AS model_date, coalesce(number_of_doors, 0) AS number_of_doors),
            page_id AS source_id, 1 AS is_train,
-           IF(ownership.year > 0, (2021 - ownership.year) * 12 - coalesce(ownership.month, 0) + 1, 0) AS ownership_months
+           IF(ownership.year > 0, (2021 - ownership.year) * 12 - coalesce(ownership.month, 0) + 1, 0)
+               AS ownership_months
     FROM listings
 ),
 both_sources AS (
@@ -112,10 +113,11 @@ GROUP BY ROLLUP (brand)"""
 
 def _profile(side: str) -> str:
     types = f"SELECT lower(regexp_extract(typeof(min(COLUMNS(*))), '^[A-Z]+')) FROM {side}"
+    counts = f"SELECT count(DISTINCT COLUMNS(*)) FROM {side}"
     return f"""(
     SELECT column_name, replace(replace(type, 'varchar', 'string'), 'integer', 'int') AS {side}_type, {side}_distinct
     FROM (FROM ({types}) UNPIVOT (type FOR column_name IN (COLUMNS(*))))
-    JOIN (FROM (SELECT count(DISTINCT COLUMNS(*)) FROM {side}) UNPIVOT ({side}_distinct FOR column_name IN (COLUMNS(*))))
+    JOIN (FROM ({counts}) UNPIVOT ({side}_distinct FOR column_name IN (COLUMNS(*))))
     USING (column_name)
 )"""
 

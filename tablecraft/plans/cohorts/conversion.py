@@ -139,7 +139,6 @@ def year_over_year(cohorts: Cohorts, carts: DataFrame, year: int, averaged_month
     Conversion counts purchases up to the end of the sign-up year, so that both cohorts have had
     equally long. ``mean_growth`` averages the ratio over the first ``averaged_months``.
     """
-    years = (year - 1, year)
     cells = cohorts.cells(monthly_purchases(distinct_paid_carts(carts).where(F.year("purch_month") <= year)))
     in_time = cells.where(F.year("purch_month") <= F.year("reg_month")).select("reg_month", "carts")
     calendar = carts.sparkSession.range(1, 13, 1, 1).selectExpr(f"make_date({year}, id, 1) AS reg_month")
@@ -150,11 +149,13 @@ def year_over_year(cohorts: Cohorts, carts: DataFrame, year: int, averaged_month
     def total(measure: str, of_year: int) -> Column:
         return F.sum(F.when(F.year("reg_month") == of_year, F.col(measure)))
 
-    conversions = [F.try_divide(F.zeroifnull(total("carts", y)), total("users", y)).alias(f"convers_{y}") for y in years]
+    def conversion(of_year: int) -> Column:
+        return F.try_divide(F.zeroifnull(total("carts", of_year)), total("users", of_year)).alias(f"convers_{of_year}")
+
     early_growth = F.when(F.col("month_no") <= averaged_months, F.col("growth"))
     return (
         tallies.groupBy(F.month("reg_month").alias("month_no"))
-        .agg(*conversions)
+        .agg(conversion(year - 1), conversion(year))
         .withColumn("growth", F.try_divide(f"convers_{year}", f"convers_{year - 1}"))
         .withColumn("mean_growth", F.avg(early_growth).over(Window.partitionBy()))
     )

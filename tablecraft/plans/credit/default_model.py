@@ -47,7 +47,9 @@ def scorecard_coefficients(applications: DataFrame) -> DataFrame:
     sample = BalancedSample(scorecard_rows(applications), SCORECARD, LABEL)
     model = sample.fit()
     values = {**model.coefficients, "intercept": model.intercept} if model else {}
-    terms = [{"term": term, "coefficient": values.get(term), "used_rows": sample.rows} for term in (*SCORECARD, "intercept")]
+    terms = [
+        {"term": term, "coefficient": values.get(term), "used_rows": sample.rows} for term in (*SCORECARD, "intercept")
+    ]
     return constant_table(applications.sparkSession, terms, "term string, coefficient double, used_rows bigint")
 
 
@@ -81,4 +83,5 @@ def scorecard_stability(applications: DataFrame, folds: int) -> DataFrame:
         F.max("train_auc").alias("train_auc"),
         F.max("test_auc").alias("test_auc"),
     )
-    return per_fold.withColumns({f"mean_{auc}": F.avg(auc).over(Window.partitionBy()) for auc in ("train_auc", "test_auc")})
+    all_folds = Window.partitionBy()
+    return per_fold.withColumns({f"mean_{auc}": F.avg(auc).over(all_folds) for auc in ("train_auc", "test_auc")})

@@ -58,7 +58,8 @@ def credit_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each numeric feature differs by outcome, education and region, as box-plot numbers."""
-    return distributions.box_stats_by_group(_applications(spark, data_dir), NUMERIC, [LABEL, "education", "region_name"])
+    group_columns = [LABEL, "education", "region_name"]
+    return distributions.box_stats_by_group(_applications(spark, data_dir), NUMERIC, group_columns)
 
 
 def credit_histograms(spark: SparkSession, data_dir: str, bins: int = 8) -> DataFrame:
@@ -110,7 +111,8 @@ def credit_holdout_split(spark: SparkSession, data_dir: str, output_dir: str | N
     rows = preparation.with_split(_applications(spark, data_dir))
     with publish(spark, output_dir, "credit_split") as edition:
         edition.write_table("features", rows.select(KEY, *FEATURES, "split_name"), ["split_name"])
-        edition.write_table("target", rows.where("split_name != 'score'").select(KEY, LABEL, "split_name"), ["split_name"])
+        labelled = rows.where("split_name != 'score'")
+        edition.write_table("target", labelled.select(KEY, LABEL, "split_name"), ["split_name"])
     return rows.select(KEY, "split_name")
 
 

@@ -34,7 +34,8 @@ _ROLES = {
 }
 CREDIT_COLUMN_ROLES = """
 WITH cells AS (
-    SELECT * REPLACE (IF(isnan(balance), NULL, balance) AS balance, IF(isnan(bureau_score), NULL, bureau_score) AS bureau_score)
+    SELECT * REPLACE (IF(isnan(balance), NULL, balance) AS balance,
+                      IF(isnan(bureau_score), NULL, bureau_score) AS bureau_score)
     FROM credit_applications
 )
 """ + " UNION ALL ".join(

@@ -56,11 +56,12 @@ def brand_catalog(
     the rule. ``kept_listings`` is the number of rows that a crawl of the kept brands should bring.
     """
     code = respell(F.translate(F.upper("brand_name"), " -", "__"), aliases or {})
+    is_domestic = F.col("vendor").eqNullSafe(DOMESTIC_VENDOR)
     brands = (
         listings(pages, ["brand_name", "vendor"])
         .where("brand_name IS NOT NULL")
         .groupBy(code.alias("brand"))
-        .agg(F.count("*").alias("listings"), F.bool_or(F.col("vendor").eqNullSafe(DOMESTIC_VENDOR)).alias("is_domestic"))
+        .agg(F.count("*").alias("listings"), F.bool_or(is_domestic).alias("is_domestic"))
         .withColumn("kept", (F.col("listings") >= min_listings) & ~F.col("is_domestic"))
     )
     return with_overall(brands, kept_listings=F.expr("sum(IF(kept, listings, 0))"))

@@ -63,6 +63,8 @@ def _latest_per_offer(sightings: DataFrame) -> DataFrame:
     state = F.struct("last_seen", "page_id", "offer_pos", "brand", "price", "hidden")
     return (
         sightings.groupBy("offer_id")
-        .agg(F.max(state).alias("latest"), F.sum("sightings").alias("sightings"), F.min("first_seen").alias("first_seen"))
+        .agg(
+            F.max(state).alias("latest"), F.sum("sightings").alias("sightings"), F.min("first_seen").alias("first_seen")
+        )
         .select("offer_id", "latest.*", "sightings", "first_seen")
     )

@@ -1,5 +1,6 @@
 """Two numbered sets of questions about the catalogue, answered from a few shared aggregates."""
 
+from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -193,7 +194,7 @@ def answer_sheet(films: DataFrame, focus: Focus = Focus()) -> DataFrame:
         lambda: _name_answers(described, [method for method in methods if isinstance(method, TopName)]),
         *(lambda method=method: {method: method(films)} for method in methods if callable(method)),
     ]
-    answers = {method: answer for part in run_concurrently(films.sparkSession, passes) for method, answer in part.items()}
+    answers = ChainMap(*run_concurrently(films.sparkSession, passes))
     rows = [
         {
             "question_set": question_set,

@@ -14,7 +14,9 @@ def best_years(films: DataFrame) -> DataFrame:
     return (
         per_name(films.where("release_year IS NOT NULL AND profit IS NOT NULL"), "studio")
         .groupBy("studio", "release_year")
-        .agg(F.count("*").alias("films"), F.sum("profit").alias("total_profit"), F.sum("revenue").alias("total_revenue"))
+        .agg(
+            F.count("*").alias("films"), F.sum("profit").alias("total_profit"), F.sum("revenue").alias("total_revenue")
+        )
         .groupBy("studio")
         .agg(best(totals, "total_profit", "release_year").alias("best_year"))
         .select("studio", "best_year.*")

@@ -29,7 +29,8 @@ def city_facts(gazetteer: DataFrame) -> Lookup:
 def with_city_facts(restaurants: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add the ``city_facts``, null for an unknown city, and whether the row serves a ``local_cuisine``."""
     located = city_facts(gazetteer).attach(restaurants)
-    return located.withColumn("local_cuisine", flag(F.arrays_overlap("cuisines", "local_cuisines"))).drop("local_cuisines")
+    is_local = flag(F.arrays_overlap("cuisines", "local_cuisines"))
+    return located.withColumn("local_cuisine", is_local).drop("local_cuisines")
 
 
 def fit_country_codes(located: DataFrame) -> Step:

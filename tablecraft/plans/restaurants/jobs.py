@@ -29,7 +29,8 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "restaurants"), read_table(spark, data_dir, "gazetteer"), _lexicon(spark, data_dir)
+    restaurants, gazetteer = (read_table(spark, data_dir, name) for name in ("restaurants", "gazetteer"))
+    return restaurants, gazetteer, _lexicon(spark, data_dir)
 
 
 def _ranked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +51,17 @@ def restaurant_load_dedup(
     """
     train, test = (_locations(name, files_dir, fallback_dir) for name in ("train.csv", "test.csv"))
     with publish(spark, output_dir, "venues") as edition:
-        venues = edition.write_table("venues", loading.distinct_venues(loading.read_restaurant_files(spark, train, test)))
+        restaurants = loading.read_restaurant_files(spark, train, test)
+        venues = edition.write_table("venues", loading.distinct_venues(restaurants))
         edition.write_report("shape", loading.table_shape(venues))
     return venues
 
 
 def lexicon_load(
-    spark: SparkSession, files_dir: str, fallback_dir: str | None = None, lists: Sequence[str] = ("positive", "negative")
+    spark: SparkSession,
+    files_dir: str,
+    fallback_dir: str | None = None,
+    lists: Sequence[str] = ("positive", "negative"),
 ) -> DataFrame:
     """Load the word lists ``<list>.txt``, in UTF-8 or Latin-1, into one table of distinct words.
 
@@ -230,5 +235,6 @@ def restaurant_rating_submission(spark: SparkSession, data_dir: str, output_dir:
         stored = edition.write_table("predictions", predicted)
         held_out = stored.where("split_name = 'holdout'")
         edition.write_report("holdout_errors", regression_report(held_out, "rating", "predicted_rating"))
-        edition.write_csv("submission", stored.where("is_train = 0").select("row_id", "restaurant_id", "predicted_rating"))
+        test_rows = stored.where("is_train = 0")
+        edition.write_csv("submission", test_rows.select("row_id", "restaurant_id", "predicted_rating"))
     return stored.select("row_id", "split_name", "rating", "predicted_rating")

@@ -47,7 +47,8 @@ parsed AS (
            try_strptime(opening, '%m/%d/%Y')::DATE AS opening_day,
            try_strptime(closing, '%m/%d/%Y')::DATE AS closing_day
     FROM (
-        SELECT * REPLACE (IF(city = 'Oporto', 'Porto', city) AS city, IF(isnan(ranking), NULL, ranking) AS ranking) FROM {source}
+        SELECT * REPLACE (IF(city = 'Oporto', 'Porto', city) AS city, IF(isnan(ranking), NULL, ranking) AS ranking)
+        FROM {source}
     ) LEFT JOIN places USING (city)
     WHERE {condition}
 ),
@@ -188,7 +189,10 @@ _COLUMN_TYPES = {
     **dict.fromkeys(["review_count", "is_train"], "int"),
 }
 RESTAURANT_COLUMN_PROFILE = """
-WITH cells AS (SELECT * REPLACE (IF(isnan(ranking), NULL, ranking) AS ranking, IF(isnan(rating), NULL, rating) AS rating) FROM restaurants)
+WITH cells AS (
+    SELECT * REPLACE (IF(isnan(ranking), NULL, ranking) AS ranking, IF(isnan(rating), NULL, rating) AS rating)
+    FROM restaurants
+)
 """ + " UNION ALL ".join(
     f"""
 SELECT '{name}' AS column_name, '{data_type}' AS data_type, count(*) AS total_rows,
@@ -204,14 +208,18 @@ RESTAURANT_LINEAR_LOG_SUMMARY = " UNION ALL ".join(
 SELECT '{feature}' AS feature, '{scale}' AS scale_name, count(*) FILTER (x IS NULL) AS null_rows,
        count(*) FILTER (x = 0) AS zero_rows, count(y) AS used_rows, min(y) AS min_value, max(y) AS max_value,
        avg(y) AS mean_value, median(y) AS median_value
-FROM (SELECT IF(isnan({feature}::DOUBLE), NULL, {feature}::DOUBLE) AS x, CASE WHEN x != 0 {value} END AS y FROM restaurants WHERE is_train = 1)"""
+FROM (
+    SELECT IF(isnan({feature}::DOUBLE), NULL, {feature}::DOUBLE) AS x, CASE WHEN x != 0 {value} END AS y
+    FROM restaurants WHERE is_train = 1
+)"""
     for feature in ("ranking", "review_count")
     for scale, value in {"linear": "THEN x", "log": "AND x > -1 THEN ln(1 + x)"}.items()
 )
 
 RESTAURANT_OUTLIER_REPORT = """
 WITH cells AS (
-    SELECT unnest(['ranking', 'review_count']) AS feature, unnest([IF(isnan(ranking), NULL, ranking), review_count]) AS x
+    SELECT unnest(['ranking', 'review_count']) AS feature,
+           unnest([IF(isnan(ranking), NULL, ranking), review_count]) AS x
     FROM restaurants WHERE is_train = 1
 ),
 scaled AS (

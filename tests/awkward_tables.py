@@ -147,7 +147,8 @@ LEXICON_LINES = [
     (number, name, line)
     for number, (name, line) in enumerate(
         [
-            *(("positive", line) for line in ["; soup", " ;there", "", None, "good", "good \r", "Soup", "mixed", "naïve"]),
+            *(("positive", line) for line in ["; soup", " ;there", "", None]),
+            *(("positive", line) for line in ["good", "good \r", "Soup", "mixed", "naïve"]),
             *(("negative", line) for line in ["\tbad", "mixed", "two words", "it's", "inner\rreturn", "inner\nfeed"]),
             ("neutral", "soup"),
         ]
@@ -229,13 +230,16 @@ UNREADABLE_BODIES = [
     page(offer("x")) + "}",
     page(offer("x")) + " trailing",
 ]
+_VAGUELY_DATED_OFFERS = [
+    offer(f"d{number}", 100_000 * number, documents={"year": 2000 + number, "purchase_date": bought})
+    for number, bought in enumerate([{}, {"year": 2020}, {"year": 0, "month": 3}, None], start=1)
+]
 _READABLE_PAGES = [
     ("2020-12-05", 1, page(offer("a"), offer("a", 400_000), offer("b", 0, "ХЭТЧБЕК 5 дв. седан"), indent=1)),
     ("2020-12-01", 1, page(offer("a", 900_000), offer(None, 250_000.5, brand="beta"), announced=7, ensure_ascii=False)),
     ("2020-12-05", 2, page(offer("b", additional_info={"hidden": True}), offer("c", **_WRONG_TYPES), announced="9")),
     ("2020-12-06", 3, page(None, 7, [], {}, offer(7, body="Лимузин", description="", lk_summary="one"))),
-    ("2020-12-06", 4, page(*(offer(f"d{n}", 100_000 * n, documents={"year": 2000 + n, "purchase_date": bought})
-                             for n, bought in enumerate([{}, {"year": 2020}, {"year": 0, "month": 3}, None], start=1)))),
+    ("2020-12-06", 4, page(*_VAGUELY_DATED_OFFERS)),
     ("2020-12-06", 5, page()),
 ]
 OFFER_PAGES = [
@@ -255,8 +259,9 @@ CARS_TO_SCORE = numbered(
         {"body_type": "Хэтчбек 5 дв.", "brand": "ALFA", "description": "😀" * 200, "ownership": f"8{NBSP}месяцев"},
         {"body_type": "седан", "brand": "BETA", "description": "", "ownership": "11 лет", "engine_power": "150 N12",
          "trim_name": "2.0 AT", "mileage": 10, "model_date": 2000, "number_of_doors": 4, "production_date": 2001},
-        {"body_type": "седан-хардтоп", "description": "У ДИЛЕРА " * 30, "ownership": "давно", "trim_name": "Electro HYB",
-         "engine_power": "undefined N12", "mileage": 40, "model_date": 2010, "number_of_doors": 4, "owners": "3 или более"},
+        {"body_type": "седан-хардтоп", "description": "У ДИЛЕРА " * 30, "ownership": "давно",
+         "trim_name": "Electro HYB", "engine_power": "undefined N12", "mileage": 40, "model_date": 2010,
+         "number_of_doors": 4, "owners": "3 или более"},
         {},
     ],
 )

@@ -1,7 +1,10 @@
+from functools import partial
+
 import pytest
 
+from tablecraft.session import run_concurrently
 from tests import awkward_tables
-from tests.support import AS_IF_LARGE, sample_tables, settings, start_session, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, sample_tables, settings, start_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +35,14 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.TABLES)
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request):
-    """Runs a test on the sample tables and on the hand-built awkward ones."""
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture
+def compare_with_sql(spark, sample_dir, awkward_dir):
+    """Checks a job against its statement on the sample tables and on the hand-built awkward ones."""
+
+    def compare(job, statement):
+        def check(data_dir):
+            assert_matches_sql(job(spark, data_dir), data_dir, statement)
+
+        run_concurrently(spark, [partial(check, awkward_dir), partial(check, sample_dir)])
+
+    return compare

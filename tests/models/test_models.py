@@ -92,7 +92,7 @@ def test_logistic_regression_reaches_the_true_minimum(spark, penalty):
     draw = np.random.default_rng(1)
     x = np.column_stack([draw.normal(5e4, 1e4, 120), draw.normal(size=120), np.full(120, 3.0)])
     y = (x[:, 0] + draw.normal(0, 1e4, 120) > 6e4).astype(int)
-    rows = frame(spark, [(*row, label) for row, label in zip(x.tolist(), y.tolist())], "a double, b double, flat double, y int")
+    rows = frame(spark, zip(*x.T.tolist(), y.tolist()), "a double, b double, flat double, y int")
 
     model = BalancedSample(rows, ["a", "b", "flat"], "y").fit(penalty)
     beta, margins = fit_balanced(x, y, penalty)

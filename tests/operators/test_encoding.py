@@ -21,7 +21,8 @@ def test_label_codes_follow_code_points_and_leave_no_gaps(spark, any_size):
 def test_target_codes_shrink_towards_the_prior(spark, any_size):
     train = frame(spark, [("a", 4.0), ("a", 6.0), ("b", 0.0), (None, 9.0)], "kind string, y double")
     codes = target_codes(train, ["kind"], "y", prior=3.0, smoothing=2.0)
-    assert_rows(codes.encode(frame(spark, [("a",), ("b",), ("c",), (None,)], "kind string")), [(4.0,), (2.0,), (3.0,), (3.0,)])
+    expected = [("a", 4.0), ("b", 2.0), ("c", 3.0), (None, 3.0)]
+    assert_rows(codes.encode(frame(spark, expected, "kind string"), "{}_code"), expected)
 
 
 def test_scalers_keep_gaps_and_flatten_constants(spark):
@@ -61,7 +62,8 @@ def test_too_many_indicators_are_refused_rather_than_cut(menus, monkeypatch):
 def test_marked_items_count_once_per_row(spark, monkeypatch, inline_items):
     monkeypatch.setattr(vocabulary, "INLINE_ITEMS", inline_items)
     marks = [("good", True, False, False), ("it's", True, True, False), ("plain", False, False, False)]
-    rows = frame(spark, enumerate([["good", "good", "it's"], ["plain", None], [], None]), "id long, words array<string>")
+    lists = [["good", "good", "it's"], ["plain", None], [], None]
+    rows = frame(spark, enumerate(lists), "id long, words array<string>")
     counted = ItemMarks(frame(spark, marks, "item string, up boolean, down boolean, never boolean"))
     expected = [(0, 2, 1, 0), (1, 0, 0, 0), (2, 0, 0, 0), (3, 0, 0, 0)]
     assert_rows(counted.with_counts(rows, "words", "id").drop("words"), expected)
@@ -73,7 +75,8 @@ def test_keep_first_treats_null_keys_as_equal(spark):
 
 
 def test_stacking_goes_by_name(spark):
-    stacked = stack_train_and_test(frame(spark, [("a", 1.5)], "name string, y double"), frame(spark, [("b",)], "name string"))
+    train, test = frame(spark, [("a", 1.5)], "name string, y double"), frame(spark, [("b",)], "name string")
+    stacked = stack_train_and_test(train, test)
     assert_rows(stacked, [("a", 1.5, 1), ("b", None, 0)])
     assert drop_non_numeric(stacked).columns == ["y", "is_train"]
 
@@ -85,7 +88,8 @@ def test_unseen_categories_collapse_without_multiplying_rows(spark, any_size):
 
 
 def test_extremes_and_leaders_keep_all_ties(spark):
-    rows = frame(spark, [("x", "a", 5), ("x", "b", 5), ("x", "c", 0), ("y", "d", None)], "team string, name string, n int")
+    scores = [("x", "a", 5), ("x", "b", 5), ("x", "c", 0), ("y", "d", None)]
+    rows = frame(spark, scores, "team string, name string, n int")
     assert_rows(extreme_rows(rows, ["n"]).select("name", "side"), [("a", "max"), ("b", "max"), ("c", "min")])
     assert_rows(all_leaders(rows, "team", "n"), [("x", "a", 5), ("x", "b", 5)])
     assert_rows(with_overall(rows, total=F.sum("n")).select("total"), [(10,)] * 4)

@@ -105,5 +105,5 @@ def test_holdout_and_folds_are_even_and_independent(spark):
 
 def test_stratified_folds_cut_each_class_in_key_order(spark, any_size):
     classes = {1: range(0, 100, 9), 0: [key for key in range(100) if key % 9]}
-    expected = [(key, label, 5 * index // len(keys)) for label, keys in classes.items() for index, key in enumerate(keys)]
+    expected = [(key, label, 5 * i // len(keys)) for label, keys in classes.items() for i, key in enumerate(keys)]
     assert_rows(with_stratified_fold(frame(spark, expected, "key long, label int"), "label", "key", 5), expected)

@@ -51,7 +51,8 @@ def test_mutual_information_by_hand(spark):
 
 
 def test_ranking_metrics_by_hand(spark):
-    rows = frame(spark, [(0, 0.2), (1, 0.3), (0, 0.6), (1, 0.9), (2, 0.1), (1, NAN), (None, 1.0)], "y int, score double")
+    scored, left_out = [(0, 0.2), (1, 0.3), (0, 0.6), (1, 0.9)], [(2, 0.1), (1, NAN), (None, 1.0)]
+    rows = frame(spark, scored + left_out, "y int, score double")
     found = ScoreRanking(rows, "y", "score").metrics(boundary=0.6)
     assert_rows(found, [(2, 2, 1, 2, 0, 1, 0.75, 1.0, 0.5, 2 / 3, 0.75, (1 + 2 / 3) / 2, 0.75)])
 
@@ -72,7 +73,8 @@ def test_regression_errors_agree_with_mllib_and_skip_gaps(spark):
     rows = frame(spark, [*pairs, (99.0, None), (NAN, 1.0)], "label double, prediction double")
     found = regression_report(rows, "label", "prediction")
     assert found.pop("mape") == pytest.approx(np.mean([0.5, 0.4]))
-    assert found == pytest.approx({name: RegressionEvaluator(metricName=name).evaluate(rows.dropna()) for name in found})
+    expected = {name: RegressionEvaluator(metricName=name).evaluate(rows.dropna()) for name in found}
+    assert found == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("exact", [True, False])
@@ -84,12 +86,13 @@ def test_profiles(spark, exact):
         ("none", "int", 3, 3, 0, 0.0, 0, False),
         ("list", "array", 3, 0, 3, 100.0, 2, False),
     ]
-    assert_rows(profile_columns(frame(spark, cells, "`a b` string, zero double, none int, list array<int>"), exact), expected)
+    rows = frame(spark, cells, "`a b` string, zero double, none int, list array<int>")
+    assert_rows(profile_columns(rows, exact), expected)
 
 
 def test_roles_follow_from_types_and_values(spark):
     rows = spark.range(3).selectExpr(
-        "id", "1 AS flat", "id % 2 AS two", "id AS many", "string(id % 2) AS word", "date_add(DATE'2020-01-01', int(id)) AS day"
+        "id", "1 AS flat", "id % 2 AS two", "id AS n", "string(id % 2) AS word", "date_from_unix_date(id) AS day"
     )
-    roles = {"id": "counter", "flat": "dropped", "two": "binary", "many": "numeric", "word": "categorical", "day": "time"}
+    roles = {"id": "counter", "flat": "dropped", "two": "binary", "n": "numeric", "word": "categorical", "day": "time"}
     assert_rows(classify_columns(rows, {"id": "counter"}).drop("distinct_values"), roles.items())

@@ -6,7 +6,7 @@ from tablecraft.plans.cars import jobs, sql
 from tablecraft.plans.cars.harmonize import FEATURES, harmonized
 from tablecraft.sources.csv_files import read_csv
 from tablecraft.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, current_edition, jobs_with_sql, physical_plan, sql_frame
+from tests.support import assert_rows, current_edition, jobs_with_sql, physical_plan, sql_frame
 
 
 @jobs_with_sql(
@@ -24,8 +24,8 @@ from tests.support import assert_matches_sql, assert_rows, current_edition, jobs
         jobs.car_price_error_metrics: sql.CAR_PRICE_ERROR_METRICS,
     }
 )
-def test_matches_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_matches_sql(compare_with_sql, job, statement):
+    compare_with_sql(job, statement)
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,8 @@ def share_of_naive_error(rows: pd.DataFrame, prediction: str) -> float:
 
 
 def test_harmonising_parses_each_page_once(spark, awkward_dir):
-    plan = physical_plan(harmonized(*(read_table(spark, awkward_dir, name) for name in ("offer_pages", "cars_to_score"))))
+    pages, cars = (read_table(spark, awkward_dir, name) for name in ("offer_pages", "cars_to_score"))
+    plan = physical_plan(harmonized(pages, cars))
     assert plan.count("parseJson") == 1
 
 

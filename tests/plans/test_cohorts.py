@@ -22,8 +22,8 @@ from tests.support import assert_matches_sql, assert_rows, current_edition, jobs
         jobs.cohort_matrix_stream: sql.COHORT_MATRIX,
     }
 )
-def test_matches_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_matches_sql(compare_with_sql, job, statement):
+    compare_with_sql(job, statement)
 
 
 def test_cohorts_come_best_first(spark, sample_dir):

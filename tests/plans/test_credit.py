@@ -15,6 +15,7 @@ from tests.support import assert_matches_sql, assert_rows, current_edition, jobs
     {
         jobs.credit_describe: sql.CREDIT_DESCRIBE,
         jobs.credit_column_roles: sql.CREDIT_COLUMN_ROLES,
+        jobs.credit_outlier_report: sql.CREDIT_OUTLIER_REPORT,
         jobs.credit_box_stats: sql.CREDIT_BOX_STATS,
         jobs.credit_histograms: sql.CREDIT_HISTOGRAMS,
         jobs.credit_feature_correlations: sql.CREDIT_FEATURE_CORRELATIONS,
@@ -26,8 +27,8 @@ from tests.support import assert_matches_sql, assert_rows, current_edition, jobs
         jobs.credit_precision_recall_curve: sql.CREDIT_PRECISION_RECALL_CURVE,
     }
 )
-def test_matches_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_matches_sql(compare_with_sql, job, statement):
+    compare_with_sql(job, statement)
 
 
 @pytest.fixture(scope="module")
@@ -46,10 +47,10 @@ def left_out_masks(y: np.ndarray, folds: int) -> list[np.ndarray]:
     return [fold_of_row == fold for fold in range(folds)]
 
 
-def test_outliers_are_counted_and_stored(spark, data_dir, tmp_path):
-    assert_matches_sql(jobs.credit_outlier_report(spark, data_dir, str(tmp_path)), data_dir, sql.CREDIT_OUTLIER_REPORT)
+def test_outlying_rows_are_stored(spark, awkward_dir, tmp_path):
+    jobs.credit_outlier_report(spark, awkward_dir, str(tmp_path))
     stored = current_edition(spark, tmp_path, "credit_outliers").read_table("outlying_rows")
-    assert_matches_sql(stored, data_dir, sql.CREDIT_OUTLYING_ROWS)
+    assert_matches_sql(stored, awkward_dir, sql.CREDIT_OUTLYING_ROWS)
 
 
 def test_sketched_fences_count_their_outliers_exactly(spark, sample_dir, applications):
@@ -147,4 +148,4 @@ def test_default_scores_beat_the_bureau_without_seeing_held_out_outcomes(spark,
     flipped = with_split(read_table(spark, sample_dir, "credit_applications")).selectExpr(
         "* EXCEPT (defaulted, split_name)", "IF(split_name = 'holdout', 1 - defaulted, defaulted) AS defaulted"
     )
-    assert_rows(score_applications(flipped).select("client_id", "probability"), scores.select("client_id", "probability"))
+    assert_rows(*(scored.select("client_id", "probability") for scored in (score_applications(flipped), scores)))

@@ -17,8 +17,8 @@ from tests.support import assert_matches_sql, assert_rows, current_edition, jobs
         jobs.car_brand_catalog: sql.CAR_BRAND_CATALOG,
     }
 )
-def test_matches_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_matches_sql(compare_with_sql, job, statement):
+    compare_with_sql(job, statement)
 
 
 def test_unreadable_pages_are_set_aside_and_counted(spark, awkward_dir, tmp_path):

@@ -1,9 +1,7 @@
 from datetime import date
 
-import pytest
-
 from tablecraft.plans.movies import jobs, sql
-from tests.support import assert_matches_sql, assert_rows, jobs_with_sql, run_sql
+from tests.support import assert_rows, jobs_with_sql, run_sql
 
 
 @jobs_with_sql(
@@ -32,8 +30,8 @@ from tests.support import assert_matches_sql, assert_rows, jobs_with_sql, run_sq
         jobs.movie_actor_troupes: sql.MOVIE_ACTOR_TROUPES,
     }
 )
-def test_matches_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_matches_sql(compare_with_sql, job, statement):
+    compare_with_sql(job, statement)
 
 
 def test_the_film_file_loads_with_quotes_line_breaks_and_bad_dates(spark, tmp_path):
@@ -44,8 +42,9 @@ def test_the_film_file_loads_with_quotes_line_breaks_and_bad_dates(spark, tmp_pa
         '1,m1,"""Go"",\nAgain",5,9,90,B|A|B|,D|D,,"Films, The",,6/9/2015,2015,NaN,3\n'
         '2,m2,"",5,,90,,,,,,TBA,,,\n'
     )
+    released = (date(2015, 6, 9), 6, "June", "summer")
     expected = [
-        (1, '"Go",\nAgain (m1)', 4, True, ["B", "A"], ["D", "D"], [], ["Films, The"], date(2015, 6, 9), 6, "June", "summer"),
+        (1, '"Go",\nAgain (m1)', 4, True, ["B", "A"], ["D", "D"], [], ["Films, The"], *released),
         (2, None, None, None, [], [], [], [], None, None, None, None),
     ]
     assert_rows(jobs.movie_catalog_load(spark, str(film_file)), expected)
@@ -78,7 +77,7 @@ def test_the_answer_sheet_worked_by_hand(spark, awkward_dir):
         "A15": ("Cy", fortune + 1),
         "B13": ("Cy", 6_000_000_002),
         "B14": ("Cy", 2),
-        "A16": ("Bo", fortune),
+        "A16": ("Ann Lee", fortune),
         "A17": ("ｚ", -70),
         "B15": ("ｚ", 20),
         "A18 B16": ("Bo", 2),

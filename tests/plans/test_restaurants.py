@@ -33,8 +33,8 @@ from tests.support import assert_matches_sql, assert_rows, current_edition, jobs
         jobs.restaurant_feature_correlations: sql.RESTAURANT_FEATURE_CORRELATIONS,
     }
 )
-def test_matches_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_matches_sql(compare_with_sql, job, statement):
+    compare_with_sql(job, statement)
 
 
 def test_the_two_files_load_from_either_location(spark, tmp_path):
@@ -46,7 +46,8 @@ def test_the_two_files_load_from_either_location(spark, tmp_path):
     venues = jobs.restaurant_load_dedup(spark, str(tmp_path / "first"), str(tmp_path), str(tmp_path))
     found = venues.select("row_id", "city", "cuisine_style", "ranking", "rating", "is_train", "copies")
     assert_rows(found, [(1, "A", None, None, 3.0, 1, 2), (3, "A", None, 2.0, 0.0, 0, 1)])
-    assert current_edition(spark, tmp_path, "venues").read_report("shape") == {"rows": 2, "training_rows": 1, "columns": 12}
+    shape = current_edition(spark, tmp_path, "venues").read_report("shape")
+    assert shape == {"rows": 2, "training_rows": 1, "columns": 12}
 
 
 def test_a_word_may_be_in_both_lists(spark, tmp_path):

@@ -21,7 +21,7 @@ def test_csv_returns_any_text_unchanged(spark, tmp_path):
 
 
 def test_csv_returns_typed_and_nested_cells_unchanged(spark, tmp_path):
-    schema = "n bigint, x double, yes boolean, day date, at timestamp_ntz, pair struct<a int, b int>, tags array<string>"
+    schema = "n long, x double, yes boolean, day date, at timestamp_ntz, pair struct<a int, b int>, tags array<string>"
     cells = [
         (2**62, 0.1 + 0.2, False, date(2018, 3, 1), datetime(2018, 3, 1, 2, 3, 4, 567891), {"a": 1}, ['a"b', None]),
         (0, 1e-300, True, None, None, {}, []),

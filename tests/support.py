@@ -70,10 +70,13 @@ def frame(spark: SparkSession, rows: Iterable, schema: str) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: Iterable) -> str:
-    """A data folder with the given rows; the other tables are empty."""
+    """A data folder with the given rows; the other tables are empty.
+
+    Statistics are left out because DuckDB concludes from them that a column holds no NaN.
+    """
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet", write_statistics=False)
     return str(folder)
 
 
