@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnLike, column, quoted
 from tablecraft.operators.joins import Keys, Lookup, key_list, lookup_join
+from tablecraft.operators.reshaping import labelled
 from tablecraft.sources.workspace import materialize, materialize_observing
 
 # 2 ** 14 registers: a standard error of 0.8 percent, and practically exact for small counts.
@@ -67,8 +68,13 @@ def extreme_rows(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return df.select("*", F.inline(F.array(*reached))).where(F.col("amount").isNotNull())
 
 
-def all_leaders(df: DataFrame, keys: Keys, measure: str) -> DataFrame:
-    """Every row that reaches the highest non-null measure of its group; all ties stay."""
-    rows = materialize(df.where(column(measure).isNotNull()))
-    highest = rows.groupBy(*map(quoted, key_list(keys))).agg(F.max(column(measure)).alias("_highest"))
-    return lookup_join(rows, highest, keys, "inner").where(column(measure) == F.col("_highest")).drop("_highest")
+def all_leaders(df: DataFrame, keys: Keys, measures: Sequence[str]) -> DataFrame:
+    """A row for each ``measure`` on which a row has its group's highest ``score``; all ties stay."""
+    rows = materialize(df)
+    highest = rows.groupBy(*map(quoted, key_list(keys))).agg(
+        *(F.max(column(name)).alias(f"_highest_{name}") for name in measures)
+    )
+    leading = {name: F.when(column(name) == column(f"_highest_{name}"), column(name)) for name in measures}
+    others = [quoted(name) for name in df.columns if name not in measures]
+    scores = lookup_join(rows, highest, keys, "inner").select(*others, labelled("measure", "score", leading))
+    return scores.where("score IS NOT NULL")

@@ -1,9 +1,10 @@
 """How columns relate to each other and to a class."""
 
 from collections.abc import Collection, Mapping, Sequence
+from itertools import batched, combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +13,13 @@ from tablecraft.operators.reshaping import for_every, melt
 from tablecraft.operators.scaling import column_statistics
 from tablecraft.sources.workspace import materialize
 
-_PAIR_SUMS = """
-    a long, b long, rows long, sum_a double, sum_b double, squares_a double, squares_b double,
-    products double, min_a double, max_a double, min_b double, max_b double"""
+# A quarter of a million rows at the default size of an Arrow batch.
+BATCHES_PER_CHUNK = 25
+
+_PAIR_MOMENTS = """
+    a int, b int, rows long, products double,
+    mean_a double, squares_a double, min_a double, max_a double,
+    mean_b double, squares_b double, min_b double, max_b double"""
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -24,19 +29,23 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     column is constant on those rows.
     """
     names = sorted(columns)
-
-    def comoment(products: str, x: str, y: str) -> str:
-        return f"(sum({products}) - try_divide(sum(sum_{x}) * sum(sum_{y}), sum(rows)))"
-
-    spreads = f"sqrt({comoment('squares_a', 'a', 'a')}) * sqrt({comoment('squares_b', 'b', 'b')})"
     name_at = constant(names, "array<string>")
+    # Moments about each chunk's own means are moved to the overall means (Chan et al., 1979).
+    offsets = [
+        f"mean_{x} - try_divide(sum(rows * mean_{x}) OVER (PARTITION BY a, b), sum(rows) OVER (PARTITION BY a, b))"
+        f" AS offset_{x}"
+        for x in "ab"
+    ]
+    covariation = "sum(products + rows * offset_a * offset_b)"
+    spreads = " * ".join(f"sqrt(sum(squares_{x} + rows * offset_{x} * offset_{x}))" for x in "ab")
     return (
-        _pair_sums(df, names)
+        _pair_moments(df, names)
+        .selectExpr("*", *offsets)
         .groupBy("a", "b")
         .agg(
             F.sum("rows").alias("pair_rows"),
             F.expr("min(min_a) < max(max_a) AND min(min_b) < max(max_b) AS both_vary"),
-            F.expr(f"nanvl(try_divide({comoment('products', 'a', 'b')}, {spreads}), NULL) AS r"),
+            F.expr(f"nanvl(try_divide({covariation}, {spreads}), NULL) AS r"),
         )
         .select(
             name_at[F.col("a")].alias("feature_a"),
@@ -47,45 +56,34 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _pair_sums(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Sums for the columns at each two positions ``a`` and ``b``, in one row per task and pair.
+def _pair_moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The moments of the columns at each two positions ``a`` and ``b``, in one row per chunk of rows.
 
-    Matrix products form them without expanding a row into its pairs. The values are centred first,
-    which keeps the sums of squares accurate.
+    Hundreds of pairs would be too many aggregates for Spark's code generation, so numpy forms them.
+    Each pair is centred on its own rows, which may lie far from the mean of the whole column.
     """
-    centres = [mean or 0.0 for (mean,) in column_statistics(df, names, ["avg"]).values()]
     width = len(names)
 
-    def reduce_task(batches):
-        # Cell [i, j] of each matrix describes column i on the rows where column j is present too.
-        rows, sums, squares, products = np.zeros((4, width, width))
-        lows, highs = np.full((width, width), np.inf), np.full((width, width), -np.inf)
-        for batch in batches:
-            values = np.array([cells.to_numpy(zero_copy_only=False) for cells in batch.columns])
+    def reduce_chunks(batches):
+        for frames in batched(batches, BATCHES_PER_CHUNK):
+            values = np.ascontiguousarray(pd.concat(frames).to_numpy().T)
             present = ~np.isnan(values)
-            weights = present.astype(float)
-            centred = np.where(present, values - np.array(centres)[:, None], 0.0)
-            rows += weights @ weights.T
-            sums += centred @ weights.T
-            squares += centred**2 @ weights.T
-            products += centred @ centred.T
-            # The ends only serve to tell constant columns, so they are tracked until they differ.
-            for i, j in zip(*np.nonzero(lows >= highs)):
-                shared = values[i, present[i] & present[j]]
-                lows[i, j], highs[i, j] = shared.min(initial=lows[i, j]), shared.max(initial=highs[i, j])
-        a, b = np.triu_indices(width)
-        figures = {"a": a, "b": b, "rows": rows[a, b].astype(np.int64)}
-        figures |= {"sum_a": sums[a, b], "sum_b": sums[b, a]}
-        figures |= {"squares_a": squares[a, b], "squares_b": squares[b, a], "products": products[a, b]}
-        figures |= {"min_a": lows[a, b], "max_a": highs[a, b], "min_b": lows[b, a], "max_b": highs[b, a]}
-        yield pa.RecordBatch.from_pydict(figures)
+            moments = []
+            for a, b in combinations_with_replacement(range(width), 2):
+                shared = present[a] & present[b]
+                if shared.any():
+                    x, y = values[a][shared], values[b][shared]
+                    dx, dy = x - x.mean(), y - y.mean()
+                    of_x, of_y = (x.mean(), dx @ dx, x.min(), x.max()), (y.mean(), dy @ dy, y.min(), y.max())
+                    moments.append((a, b, len(x), dx @ dy, *of_x, *of_y))
+            if moments:
+                yield pd.DataFrame(moments)
 
     numbers = df.selectExpr(*(f"double({quoted(name)}) AS c{index}" for index, name in enumerate(names)))
-    # A table without partitions runs no task, so every pair is also listed once with no rows.
     every_pair = df.sparkSession.range(0, width, 1, 1).selectExpr(
-        "id AS a", f"explode(sequence(id, {width - 1})) AS b", "0L AS rows"
+        "int(id) AS a", f"explode(sequence(int(id), {width - 1})) AS b", "0L AS rows"
     )
-    return numbers.mapInArrow(reduce_task, _PAIR_SUMS).unionByName(every_pair, allowMissingColumns=True)
+    return numbers.mapInPandas(reduce_chunks, _PAIR_MOMENTS).unionByName(every_pair, allowMissingColumns=True)
 
 
 def principal_weights(df: DataFrame, columns: Sequence[str]) -> dict[str, float] | None:

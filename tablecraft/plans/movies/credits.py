@@ -59,10 +59,9 @@ def overall_leaders(films: DataFrame) -> DataFrame:
     scores = (
         per_subject(described, *CREDIT_COLUMNS, "year", "month", name="winner")
         .groupBy("subject", "winner")
-        .agg(*(F.expr(f"double({measure}) AS {name}") for name, measure in measures.items()))
-        .select("subject", "winner", labelled("measure", "score", list(measures)))
+        .agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
     )
-    return all_leaders(scores, ["subject", "measure"], "score").select("subject", "measure", "winner", "score")
+    return all_leaders(scores, "subject", list(measures)).select("subject", "measure", "winner", "score")
 
 
 def slice_leaders(films: DataFrame) -> DataFrame:

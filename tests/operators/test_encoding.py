@@ -91,5 +91,5 @@ def test_extremes_and_leaders_keep_all_ties(spark):
     scores = [("x", "a", 5), ("x", "b", 5), ("x", "c", 0), ("y", "d", None)]
     rows = frame(spark, scores, "team string, name string, n int")
     assert_rows(extreme_rows(rows, ["n"]).select("name", "side"), [("a", "max"), ("b", "max"), ("c", "min")])
-    assert_rows(all_leaders(rows, "team", "n"), [("x", "a", 5), ("x", "b", 5)])
+    assert_rows(all_leaders(rows, "team", ["n"]), [("x", "a", "n", 5), ("x", "b", "n", 5)])
     assert_rows(with_overall(rows, total=F.sum("n")).select("total"), [(10,)] * 4)

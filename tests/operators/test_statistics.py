@@ -32,6 +32,12 @@ def test_correlations_use_the_rows_that_each_pair_shares(spark):
     assert_rows(found, [expected(a, b) for a, b in combinations_with_replacement(sorted(names), 2)])
 
 
+def test_correlation_stays_accurate_far_from_the_column_mean(spark):
+    rows = spark.range(0, 300, 1, 4).selectExpr("IF(id % 3 = 0, 9e12, id) AS x", "IF(id % 3 = 0, NULL, id % 7) AS y")
+    expected = rows.toPandas().dropna().corr().x.y
+    assert correlations(rows, ["x", "y"]).where("feature_a != feature_b").first().correlation == pytest.approx(expected)
+
+
 def test_principal_weights_start_positive_and_need_every_correlation(spark):
     rows = spark.range(50).selectExpr("-id AS down", "id * 100 AS up", "1 AS flat")
     assert principal_weights(rows, ["down", "up"]) == pytest.approx({"down": 0.5**0.5, "up": -(0.5**0.5)})
