@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, double_literal, quoted, text_literal
 from tablecraft.models.features import feature_vector, training_tasks
-from tablecraft.operators.evaluation import ScoreRanking
 from tablecraft.operators.scaling import MOMENTS, Scaler, column_statistics
 from tablecraft.session import run_concurrently
 
@@ -82,18 +81,13 @@ class BalancedSample:
         return LogisticModel(penalty, fitted.intercept, coefficients, self._scaler.scales)
 
 
-def fold_metrics(
-    folded: DataFrame,
-    features: Sequence[str],
-    label: str,
-    folds: int,
-    penalties: Sequence[str],
-    with_training_rows: bool = False,
+def fold_margins(
+    folded: DataFrame, features: Sequence[str], label: str, folds: int, penalties: Sequence[str]
 ) -> DataFrame:
-    """``ScoreRanking.metrics`` by ``penalty``, ``left_out`` fold and ``is_test``.
+    """Each row's label and ``margin`` under the model of each ``penalty`` and ``left_out`` fold.
 
-    ``folded`` numbers its rows' ``fold`` from 0. All models are scored in one pass, on the fold they
-    did not see and optionally on the rest too. A model that cannot be fitted has no rows.
+    ``folded`` numbers its rows' ``fold`` from 0, and ``is_test`` marks the rows that a model did not
+    see. All models are scored in one pass. One that cannot be fitted gives null margins.
     """
     spark = folded.sparkSession
     preparations = [partial(BalancedSample, folded.where(f"fold != {fold}"), features, label) for fold in range(folds)]
@@ -105,6 +99,4 @@ def fold_metrics(
         for (penalty, fold), model in zip(trials, models)
     )
     scored = folded.selectExpr(quoted(label), "fold", f"stack({len(trials)}, {margins}) AS (penalty, left_out, margin)")
-    scored = scored.withColumn("is_test", F.col("fold") == F.col("left_out"))
-    judged = scored if with_training_rows else scored.where("is_test")
-    return ScoreRanking(judged, label, "margin", ["penalty", "left_out", "is_test"]).metrics()
+    return scored.withColumn("is_test", F.col("fold") == F.col("left_out"))

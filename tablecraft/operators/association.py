@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, constant, nan_to_null, quoted
 from tablecraft.operators.reshaping import for_every, melt
-from tablecraft.operators.scaling import column_statistics
 from tablecraft.sources.workspace import materialize
 
 # A quarter of a million rows at the default size of an Arrow batch.

@@ -5,10 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import ColumnLike, column, nan_to_null, quoted
+from tablecraft.functions.columns import ColumnLike, column, flag, nan_to_null, quoted
 from tablecraft.functions.numbers import ratio_or_zero
 from tablecraft.operators.aggregates import best
-from tablecraft.operators.ordering import running_totals
+from tablecraft.operators.ordering import ORDINAL, running_totals
+
+_CONFUSION_METRICS = (
+    "tp + fn AS positives",
+    "tn + fp AS negatives",
+    *("tp", "tn", "fp", "fn"),
+    "zeroifnull(try_divide(tp + tn, tp + tn + fp + fn)) AS accuracy",
+    "zeroifnull(try_divide(tp, tp + fp)) AS precision_score",
+    "zeroifnull(try_divide(tp, tp + fn)) AS recall_score",
+    "zeroifnull(try_divide(2 * tp, 2 * tp + fp + fn)) AS f1_score",
+)
 
 
 def regression_errors(actual: ColumnLike, predicted: ColumnLike) -> dict[str, Column]:
@@ -34,6 +44,23 @@ def regression_report(df: DataFrame, actual: ColumnLike, predicted: ColumnLike)
     return df.agg(*(error.alias(name) for name, error in errors.items())).first().asDict()
 
 
+def confusion_metrics(df: DataFrame, label: str, predicted: Column, group_by: Sequence[str] = ()) -> DataFrame:
+    """One row per group of counts and rates for label 1, given a boolean prediction.
+
+    The columns are ``positives``, ``negatives``, ``tp``, ``tn``, ``fp``, ``fn``, ``accuracy``,
+    ``precision_score``, ``recall_score`` and ``f1_score``. An undefined rate is 0.
+    """
+    outcome, groups = column(label), [quoted(name) for name in group_by]
+    counts = df.groupBy(*groups).agg(*_confusion_counts(flag(outcome == 1), flag(outcome == 0), predicted))
+    return counts.selectExpr(*groups, *_CONFUSION_METRICS)
+
+
+def _confusion_counts(ones: Column, zeros: Column, predicted: Column) -> list[Column]:
+    """Aggregates over rows that each stand for so many ``ones`` and ``zeros``."""
+    cells = {"tp": (ones, predicted), "tn": (zeros, ~predicted), "fp": (zeros, predicted), "fn": (ones, ~predicted)}
+    return [F.zeroifnull(F.sum(F.when(where, rows))).alias(name) for name, (rows, where) in cells.items()]
+
+
 class ScoreRanking:
     """How well a score ranks label 1 above label 0, with one exact point per distinct score.
 
@@ -48,12 +75,11 @@ class ScoreRanking:
             df.where(outcome.isin(0, 1) & nan_to_null(score).isNotNull())
             .groupBy(*self._groups, nan_to_null(score).alias("threshold"))
             .agg(F.count_if(outcome == 1).alias("hits"), F.count_if(outcome == 0).alias("misses"))
-            .withColumn("points", F.lit(1))
         )
-        totals = running_totals(per_score, [F.desc("threshold")], ["hits", "misses", "points"], group_by)
+        totals = running_totals(per_score, [F.desc("threshold")], ["hits", "misses"], group_by)
         self._points = totals.withColumnsRenamed(
             {
-                "points_through": "point_no",
+                ORDINAL: "point_no",
                 "hits_through": "tp",
                 "misses_through": "fp",
                 "hits_total": "positives",
@@ -91,38 +117,25 @@ class ScoreRanking:
         )
 
     def metrics(self, boundary: float = 0.0) -> DataFrame:
-        """One row per group of confusion counts and rates, predicting 1 strictly above ``boundary``.
+        """The ``confusion_metrics`` of predicting 1 strictly above ``boundary``, and three of the ranking.
 
         ``roc_auc`` gives ties half credit. ``label_average_precision`` is ``average_precision`` with
         the 0/1 prediction as the score. These three are null when a class is absent.
         """
-        flagged = F.col("threshold") > boundary
-
-        def rows(kind: str, where: Column) -> Column:
-            return F.zeroifnull(F.sum(F.when(where, F.col(kind))))
-
         tallies = self._points.groupBy(*self._groups).agg(
-            rows("hits", flagged).alias("tp"),
-            rows("misses", ~flagged).alias("tn"),
-            rows("misses", flagged).alias("fp"),
-            rows("hits", ~flagged).alias("fn"),
+            *_confusion_counts(F.col("hits"), F.col("misses"), F.col("threshold") > boundary),
             F.expr("sum(misses * (tp - hits / 2)) AS pairs_won"),
             F.expr("sum(hits * (tp / (tp + fp))) AS precision_sum"),
         )
-        counts = tallies.selectExpr("*", "tp + fn AS positives", "tn + fp AS negatives")
-        precision_at_one = "zeroifnull(try_divide(tp, tp + fp))"
-        precision_at_zero = "positives / (positives + negatives)"
-        ranked = {
+        prevalence = "positives / (positives + negatives)"
+        of_ranking = {
             "roc_auc": "pairs_won / positives / negatives",
             "average_precision": "precision_sum / positives",
-            "label_average_precision": f"(tp * {precision_at_one} + fn * ({precision_at_zero})) / positives",
+            "label_average_precision": f"recall_score * precision_score + (1 - recall_score) * {prevalence}",
         }
-        return counts.selectExpr(
-            *self._groups,
-            *("positives", "negatives", "tp", "tn", "fp", "fn"),
-            "zeroifnull(try_divide(tp + tn, positives + negatives)) AS accuracy",
-            f"{precision_at_one} AS precision_score",
-            "zeroifnull(try_divide(tp, positives)) AS recall_score",
-            "zeroifnull(try_divide(2 * tp, 2 * tp + fp + fn)) AS f1_score",
-            *(f"IF(positives > 0 AND negatives > 0, {value}, NULL) AS {name}" for name, value in ranked.items()),
+        has_both_classes = F.expr("positives > 0 AND negatives > 0")
+        return (
+            tallies.selectExpr(*self._groups, *_CONFUSION_METRICS, "pairs_won", "precision_sum")
+            .withColumns({name: F.when(has_both_classes, F.expr(value)) for name, value in of_ranking.items()})
+            .drop("pairs_won", "precision_sum")
         )

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,63 +12,78 @@ from tablecraft.functions.columns import ColumnLike, column, quoted
 from tablecraft.operators.joins import lookup_join
 from tablecraft.sources.workspace import materialize, materialize_observing
 
+# Amounts to add up, each under the names of its running sum and of its total.
+Tallies = Mapping[tuple[str, str], Column]
+
 ROWS_PER_WINDOW = 1_000_000
+SLICE_BITS = 16
 
-_SLICE, _GROUP = "_slice", "_group"
+ORDINAL, GROUP_SIZE = "ordinal", "group_size"
+_ROW, _SLICE, _GROUP = "_row", "_slice", "_group"
 _CUT_ACCURACY = 10_000
 
 
 def running_totals(
     df: DataFrame,
     order_by: Sequence[ColumnLike],
-    amounts: Sequence[str],
+    amounts: Sequence[str] = (),
     group_by: Sequence[str] = (),
     largest_group: int | None = None,
 ) -> DataFrame:
-    """Add ``<amount>_through``, the sum up to and including each row, and its group's ``<amount>_total``.
+    """Add each row's ``ORDINAL`` from 1, its ``GROUP_SIZE``, and two sums for each amount.
 
+    ``<amount>_through`` runs up to and including the row, and ``<amount>_total`` covers its group.
     ``order_by`` must leave no ties within a group, and the amounts must not be null.
 
     A plain window sorts a whole group in one task, so it is used only if the caller can vouch for a
-    small ``largest_group``. Otherwise the order is cut into slices of even size. Each slice sums its
-    own rows and adds what came before it, which takes one number per slice and group.
+    small ``largest_group``. Otherwise the rows are sorted across the cluster and cut into slices of
+    ``2 ** SLICE_BITS``. Each slice sums its own rows and adds what came before it, which takes one
+    number per slice and group.
     """
     groups, order = [column(name) for name in group_by], [column(key) for key in order_by]
+    tallies = {(ORDINAL, GROUP_SIZE): F.lit(1)}
+    tallies |= {(f"{name}_through", f"{name}_total"): column(name) for name in amounts}
     if largest_group is not None and largest_group <= ROWS_PER_WINDOW:
-        return df.withColumns(_sums(amounts, groups, order))
+        return df.withColumns(_window_sums(tallies, groups, order))
 
-    ranged = df.repartitionByRange(*groups, *order).withColumns(
-        {_SLICE: F.spark_partition_id(), _GROUP: F.struct(F.lit(0).alias("_"), *groups)}
+    numbered = (
+        df.repartitionByRange(*groups, *order)
+        .sortWithinPartitions(*groups, *order)
+        .withColumn(_ROW, F.monotonically_increasing_id())
+        .withColumns({_SLICE: F.shiftright(_ROW, SLICE_BITS), _GROUP: F.struct(F.lit(0).alias("_"), *groups)})
     )
-    # The slice borders are sampled, so the slices are fixed here before they are read twice.
-    sliced, seen = materialize_observing(ranged, last_slice=F.max(_SLICE))
-
-    within_slice = _sums(amounts, [_SLICE, _GROUP], order)
-    if not seen["last_slice"]:
-        return sliced.withColumns(within_slice).drop(_SLICE, _GROUP)
-
-    slice_sums = sliced.groupBy(_SLICE, _GROUP).agg(*(F.sum(column(name)).alias(name) for name in amounts))
-    carried = slice_sums.withColumns(_sums(amounts, [_GROUP], [F.col(_SLICE)])).select(
-        _SLICE,
-        _GROUP,
-        *(column(f"{name}_total") for name in amounts),
-        *((column(f"{name}_through") - column(name)).alias(f"_carried_{name}") for name in amounts),
+    # The borders of the partitions are sampled, so the slices are fixed here before they are read twice.
+    sliced, seen = materialize_observing(numbered, last_slice=F.max(_SLICE))
+    if seen["last_slice"]:
+        totalled = _sum_across_slices(sliced, tallies)
+    else:
+        totalled = sliced.withColumns(_window_sums(tallies, [_GROUP], [_ROW]))
+    return totalled.selectExpr(*map(quoted, [*df.columns, *chain(*tallies)]))
+
+
+def _sum_across_slices(sliced: DataFrame, tallies: Tallies) -> DataFrame:
+    own = {names: F.sum(amount) for names, amount in tallies.items()}
+    across = _window_sums(own, [_GROUP], [_SLICE])
+    per_slice = sliced.groupBy(_SLICE, _GROUP).agg(
+        F.min(_ROW).alias("_first_row"),
+        *(across[total].alias(total) for _, total in tallies),
+        *((across[through] - own[through, total]).alias(f"_before_{through}") for through, total in tallies),
+    )
+    within = _window_sums(tallies, [_SLICE, _GROUP], [_ROW])
+    # The row numbers already count within a slice, so positions alone need no second shuffle.
+    within[ORDINAL] = F.col(_ROW) - F.col("_first_row") + 1
+    return lookup_join(sliced, per_slice, [_SLICE, _GROUP], "inner").withColumns(
+        {through: within[through] + column(f"_before_{through}") for through, _ in tallies}
     )
-    through = {
-        f"{name}_through": within_slice[f"{name}_through"] + column(f"_carried_{name}") for name in amounts
-    }
-    joined = sliced.join(carried, [_SLICE, _GROUP], "left").withColumns(through)
-    return joined.select(*map(quoted, [*df.columns, *within_slice]))
 
 
-def _sums(amounts: Sequence[str], partition: list[ColumnLike], order: list[Column]) -> Mapping[str, Column]:
+def _window_sums(tallies: Tallies, partition: list[ColumnLike], order: list[ColumnLike]) -> dict[str, Column]:
     window = Window.partitionBy(*partition).orderBy(*order)
-    frames = {
-        "through": window.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-        "total": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
+    ends = (Window.currentRow, Window.unboundedFollowing)
     return {
-        f"{name}_{suffix}": F.sum(column(name)).over(frame) for name in amounts for suffix, frame in frames.items()
+        name: F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, end))
+        for names, amount in tallies.items()
+        for name, end in zip(names, ends)
     }
 
 
@@ -75,8 +91,7 @@ def with_position(
     df: DataFrame, order_by: Sequence[ColumnLike], output: str, group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each group from 1; ``order_by`` must leave no ties."""
-    counted = running_totals(df.withColumn("_one", F.lit(1)), order_by, ["_one"], group_by)
-    return counted.withColumnRenamed("_one_through", output).drop("_one", "_one_total")
+    return running_totals(df, order_by, group_by=group_by).drop(GROUP_SIZE).withColumnRenamed(ORDINAL, output)
 
 
 def with_shared_place(df: DataFrame, measure: str, output: str) -> DataFrame:

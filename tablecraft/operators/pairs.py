@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnLike, column, constant
+from tablecraft.operators.cleaning import computed_once
 from tablecraft.operators.joins import lookup_join
 from tablecraft.sources.tables import constant_table
 from tablecraft.sources.workspace import materialize
@@ -14,15 +15,26 @@ from tablecraft.sources.workspace import materialize
 STRIP_WIDTH = 32
 
 
+def _lists_with_pairs(df: DataFrame, items: ColumnLike) -> DataFrame:
+    """The rows with at least two items, with those in sorted order as ``items``."""
+    return computed_once(df, "items", F.sort_array(column(items))).where("size(items) > 1")
+
+
+def total_pairs(df: DataFrame, items: ColumnLike) -> int:
+    """The sum of all ``pair_counts``, which follows from the lengths of the lists alone."""
+    lengths = df.select(F.array_size(column(items)).cast("long").alias("n"))
+    return lengths.selectExpr("zeroifnull(sum(n * (n - 1) DIV 2))").first()[0]
+
+
 def pair_counts(df: DataFrame, items: ColumnLike) -> DataFrame:
     """For each ``item_a`` before ``item_b`` that ever meet, the number of ``lists`` holding both.
 
     A sorted list is cut into strips, and strips are grouped by content before any pair is formed.
     That one shuffle spreads a long list over many tasks and expands any number of equal lists once.
     """
-    lists = df.select(F.sort_array(column(items)).alias("items")).where("size(items) > 1")
     strips = (
-        lists.selectExpr("items", f"explode(sequence(1, size(items) - 1, {STRIP_WIDTH})) AS start")
+        _lists_with_pairs(df, items)
+        .selectExpr("items", f"explode(sequence(1, size(items) - 1, {STRIP_WIDTH})) AS start")
         .groupBy(F.expr("slice(items, start, size(items))").alias("strip"))
         .agg(F.count("*").alias("copies"))
     )
@@ -51,7 +63,7 @@ def frequent_pairs(df: DataFrame, key: str, items: ColumnLike, min_lists: int) -
     A pair is no more frequent than either of its items (Agrawal and Srikant, 1994), so rarer items
     leave the lists before any pair is formed. The counts are exact.
     """
-    entries = df.select(column(key).alias("list"), F.explode(column(items)).alias("item"))
+    entries = _lists_with_pairs(df, items).select(column(key).alias("list"), F.explode("items").alias("item"))
     frequent = entries.groupBy("item").count().where(F.col("count") >= min_lists).select("item")
     thinned = lookup_join(entries, frequent, "item", "left_semi").groupBy("list").agg(
         F.collect_list("item").alias("items")
@@ -68,8 +80,8 @@ def repeat_links(df: DataFrame, key: str, items: ColumnLike) -> DataFrame:
     ever expanded into all its pairs.
     """
     lists = (
-        df.where(F.size(column(items)) > 1)
-        .groupBy(F.sort_array(column(items)).alias("items"))
+        _lists_with_pairs(df, items)
+        .groupBy("items")
         .agg(F.min(column(key)).alias("id"), F.count("*").alias("copies"))
     )
     entries = materialize(lists).selectExpr("*", "size(items) AS length", "explode(items) AS name")

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import column, quoted
+from tablecraft.functions.columns import quoted
 from tablecraft.functions.numbers import seeded_uniform
-from tablecraft.operators.ordering import running_totals
+from tablecraft.operators.ordering import GROUP_SIZE, ORDINAL, running_totals
 
 SEED = 123
 HOLDOUT_SHARE = 0.2
@@ -40,6 +40,6 @@ def random_fold(keys: Sequence[str], folds: int, seed: int = SEED) -> Column:
 
 def with_stratified_fold(df: DataFrame, label: str, key: str, folds: int, output: str = "fold") -> DataFrame:
     """Cut each class, in the order of the unique ``key``, into ``folds`` even runs numbered from 0."""
-    counted = running_totals(df.withColumn("_one", F.lit(1)), [column(key)], ["_one"], [label])
-    fold = f"int(({folds} * (_one_through - 1)) DIV _one_total) AS {quoted(output)}"
+    counted = running_totals(df, [key], group_by=[label])
+    fold = f"int(({folds} * ({ORDINAL} - 1)) DIV {GROUP_SIZE}) AS {quoted(output)}"
     return counted.selectExpr(*map(quoted, df.columns), fold)

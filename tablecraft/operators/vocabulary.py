@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnLike, column, quoted, text_literal
 from tablecraft.operators.joins import Lookup
-from tablecraft.operators.ordering import running_totals
+from tablecraft.operators.ordering import ORDINAL, running_totals
 
 INLINE_ITEMS = 20_000
 MAX_INDICATORS = 10_000
@@ -26,13 +26,13 @@ def rank_items(df: DataFrame, items: ColumnLike) -> DataFrame:
         df.select(F.explode(listed).alias("item"))
         .groupBy("item")
         .agg(F.count("*").alias("entries"))
-        .selectExpr("*", "IF(item IS NULL, 0, entries) AS occurrences", "1 AS items")
+        .selectExpr("*", "IF(item IS NULL, 0, entries) AS occurrences")
     )
-    ranked = running_totals(counts, [F.desc("occurrences"), "item"], ["entries", "occurrences", "items"])
+    ranked = running_totals(counts, [F.desc("occurrences"), "item"], ["entries", "occurrences"])
     return ranked.where("item IS NOT NULL").selectExpr(
         "item",
         "occurrences",
-        "items_through AS place",
+        f"{ORDINAL} AS place",
         "occurrences_through - occurrences AS occurrences_before",
         "occurrences_total - occurrences_through AS occurrences_after",
         "entries_total AS grand_total",

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import flag
 from tablecraft.models.features import FeatureEncoder
-from tablecraft.models.logistic import PENALTIES, BalancedSample, LogisticModel, fold_metrics
+from tablecraft.models.logistic import PENALTIES, BalancedSample, LogisticModel, fold_margins
 from tablecraft.operators.cleaning import complete_rows
+from tablecraft.operators.evaluation import ScoreRanking, confusion_metrics
 from tablecraft.operators.sampling import with_stratified_fold
 from tablecraft.operators.scaling import with_shifted_logs
 from tablecraft.plans.credit.columns import FEATURES, KEY, LABEL, SCORECARD, SKEWED, is_labelled
@@ -60,7 +61,8 @@ def _folded(applications: DataFrame, folds: int) -> DataFrame:
 def choose_penalty(applications: DataFrame, folds: int) -> tuple[DataFrame, LogisticModel | None]:
     """Each penalty's mean F1 over the left-out folds, and the best one's scorecard fitted on all rows."""
     folded = _folded(applications, folds)
-    metrics = fold_metrics(folded, SCORECARD, LABEL, folds, list(PENALTIES))
+    unseen = fold_margins(folded, SCORECARD, LABEL, folds, list(PENALTIES)).where("is_test")
+    metrics = confusion_metrics(unseen, LABEL, F.col("margin") > 0, ["penalty", "left_out"])
     scores = metrics.select("penalty", "f1_score").collect()
     mean_f1 = {name: fsum(f1 for penalty, f1 in scores if penalty == name) / folds for name in PENALTIES}
     winner = max(PENALTIES, key=mean_f1.get)
@@ -72,7 +74,8 @@ def choose_penalty(applications: DataFrame, folds: int) -> tuple[DataFrame, Logi
 def scorecard_stability(applications: DataFrame, folds: int) -> DataFrame:
     """ROC AUC on the training part and on the left-out part of each stratified fold, and their means."""
     folded = _folded(applications, folds)
-    areas = fold_metrics(folded, SCORECARD, LABEL, folds, ["l2"], with_training_rows=True).selectExpr(
+    margins = fold_margins(folded, SCORECARD, LABEL, folds, ["l2"])
+    areas = ScoreRanking(margins, LABEL, "margin", ["left_out", "is_test"]).metrics().selectExpr(
         "left_out AS fold", "IF(is_test, NULL, roc_auc) AS train_auc", "IF(is_test, roc_auc, NULL) AS test_auc"
     )
     every_fold = applications.sparkSession.range(0, folds, 1, 1).selectExpr("int(id) AS fold")

@@ -32,9 +32,8 @@ def frequent_partners(films: DataFrame, one_in: int) -> DataFrame:
     have enough films to qualify, so the pairs that are counted are bounded however large the
     catalogue is, and their counts are exact.
     """
-    casts = films.select("row_id", names("actor").alias("members")).where("size(members) > 1")
-    pairings = casts.selectExpr("zeroifnull(sum(size(members) * (size(members) - 1L) DIV 2))").first()[0]
-    frequent = pairs.frequent_pairs(casts, "row_id", "members", pairings // one_in + 1)
+    pairings = pairs.total_pairs(films, names("actor"))
+    frequent = pairs.frequent_pairs(films, "row_id", names("actor"), pairings // one_in + 1)
     return frequent.toDF("actor_a", "actor_b", "films_estimate").withColumn("total_pairs", F.lit(pairings).cast("long"))
 
 

@@ -14,12 +14,13 @@ from tablecraft.operators.sampling import is_held_out, random_fold, sample_rows,
 from tests.support import NAN, assert_rows, frame
 
 
-@pytest.mark.parametrize("group_by", [[], ["team"]])
-def test_running_totals_equal_a_plain_window(spark, any_size, group_by):
+@pytest.mark.parametrize("group_by, slice_bits", [([], 6), (["team"], 6), (["team"], ordering.SLICE_BITS)])
+def test_running_totals_equal_a_plain_window(spark, any_size, monkeypatch, group_by, slice_bits):
+    monkeypatch.setattr(ordering, "SLICE_BITS", slice_bits)
     rows = spark.range(0, 3000, 1, 5).selectExpr("id", "IF(id % 2 = 0, NULL, id % 7) AS team", "id % 11 - 3 AS `a.b`")
-    in_order = Window.partitionBy(*group_by).orderBy(F.desc("id"))
-    expected = rows.select("*", F.sum("`a.b`").over(in_order), F.sum("`a.b`").over(Window.partitionBy(*group_by)))
-    assert_rows(running_totals(rows, [F.desc("id")], ["a.b"], group_by), expected)
+    group = Window.partitionBy(*group_by)
+    sums = [F.sum(amount).over(span) for amount in (F.lit(1), "`a.b`") for span in (group.orderBy(F.desc("id")), group)]
+    assert_rows(running_totals(rows, [F.desc("id")], ["a.b"], group_by), rows.select("*", *sums))
 
 
 def test_one_large_group_is_numbered_by_many_tasks(spark, as_if_large):

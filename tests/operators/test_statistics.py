@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 
 from tablecraft.operators.association import anova_scores, correlations, mutual_information, principal_weights
-from tablecraft.operators.evaluation import ScoreRanking, regression_report
+from tablecraft.operators.evaluation import ScoreRanking, confusion_metrics, regression_report
 from tablecraft.operators.profiling import classify_columns, profile_columns
 from tests.support import NAN, assert_rows, frame
 
@@ -61,6 +61,7 @@ def test_ranking_metrics_by_hand(spark):
     rows = frame(spark, scored + left_out, "y int, score double")
     found = ScoreRanking(rows, "y", "score").metrics(boundary=0.6)
     assert_rows(found, [(2, 2, 1, 2, 0, 1, 0.75, 1.0, 0.5, 2 / 3, 0.75, (1 + 2 / 3) / 2, 0.75)])
+    assert_rows(confusion_metrics(rows.dropna(), "y", rows.score > 0.6), [found.first()[:10]])
 
 
 def test_ranking_metrics_with_one_class(spark):
