@@ -33,16 +33,21 @@ class FeatureEncoder:
     def fit(
         cls, train: DataFrame, features: Sequence[str], target: Column, smoothing: float = SMOOTHING
     ) -> "FeatureEncoder":
-        """Learn fills and codes from the training rows alone."""
-        texts = [name for name in features if isinstance(train.schema[name].dataType, StringType)]
-        numbers = [name for name in features if name not in texts]
-        # Single precision hides the order in which the rows were summed, so that refits agree.
-        means = [F.expr(f"float(avg({number_sql(name)}))") for name in numbers]
-        prior, *fills = train.agg(F.avg(target).cast("float"), *means).first()
+        """Learn fills and codes from the training rows alone.
+
+        Features that never vary there are left out, unless all are such. They say nothing, and a tree
+        that draws only constant features for a split stops growing.
+        """
+        texts = {name for name in features if isinstance(train.schema[name].dataType, StringType)}
+        summaries = [F.expr(_summary_sql(name, name in texts)) for name in features]
+        prior, *seen = train.agg(F.avg(target).cast("float"), *summaries).first()
         if prior is None:
             raise ValueError("there are no labelled rows to train on")
-        codes = target_codes(train, texts, target, prior, smoothing) if texts else None
-        return cls({name: fill or 0.0 for name, fill in zip(numbers, fills)}, codes)
+        summary_of = dict(zip(features, seen))
+        used = [name for name in features if summary_of[name].varies] or features
+        coded = [name for name in used if name in texts]
+        fills = {name: summary_of[name].mean or 0.0 for name in used if name not in texts}
+        return cls(fills, target_codes(train, coded, target, prior, smoothing) if coded else None)
 
     @property
     def outputs(self) -> list[str]:
@@ -76,6 +81,15 @@ class FeatureEncoder:
         return cls(description["fills"], CodeBook(table, description["coded"], description["prior"]))
 
 
+def _summary_sql(name: str, is_text: bool) -> str:
+    if is_text:
+        text = quoted(name)
+        return f"struct(min({text}) < max({text}) OR count({text}) BETWEEN 1 AND count(*) - 1 AS varies)"
+    # Single precision hides the order in which the rows were summed, so that refits agree.
+    number = number_sql(name)
+    return f"struct(min({number}) < max({number}) AS varies, float(avg({number})) AS mean)"
+
+
 def feature_vector(columns: Sequence[str], name: str) -> Column:
     """Double columns without gaps as an MLlib vector of known size."""
     values = F.expr(f"array({', '.join(map(quoted, columns))})")

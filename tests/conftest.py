@@ -3,7 +3,7 @@ from functools import partial
 import pytest
 
 from tablecraft.session import run_concurrently
-from tests import awkward_tables
+from tests import awkward_tables, planted_tables
 from tests.support import AS_IF_LARGE, assert_matches_sql, sample_tables, settings, start_session, write_tables
 
 
@@ -35,6 +35,11 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.TABLES)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("planted"), **planted_tables.TABLES)
+
+
 @pytest.fixture
 def compare_with_sql(spark, sample_dir, awkward_dir):
     """Checks a job against its statement on the sample tables and on the hand-built awkward ones."""

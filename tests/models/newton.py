@@ -12,15 +12,17 @@ def fit_balanced(x: np.ndarray, y: np.ndarray, penalty: str = "l2"):
 
     z, weights = design(x), len(y) / (2 * np.bincount(y)[y])
     penalised = np.append(np.ones(x.shape[1]), 0)
-    ridge, lasso = penalised * (penalty == "l2"), penalised * (penalty == "l1")
     beta = np.zeros(z.shape[1])
-    for _ in range(12):
-        p = 1 / (1 + np.exp(-z @ beta))
+    for _ in range(40):
+        p = (1 + np.tanh(z @ beta / 2)) / 2
         hessian = (z.T * (weights * p * (1 - p))) @ z
         target = hessian @ beta - z.T @ (weights * (p - y))
-        for j in list(range(len(beta))) * 100:
-            pull = target[j] - hessian[j] @ beta + hessian[j, j] * beta[j]
-            beta[j] = np.sign(pull) * max(abs(pull) - lasso[j], 0) / (hessian[j, j] + ridge[j] + 1e-12)
+        if penalty == "l1":
+            for j in list(np.flatnonzero(hessian.diagonal())) * 50:
+                pull = target[j] - hessian[j] @ beta + hessian[j, j] * beta[j]
+                beta[j] = np.sign(pull) * max(abs(pull) - penalised[j], 0) / hessian[j, j]
+        else:
+            beta = np.linalg.lstsq(hessian + np.diag(penalised * (penalty == "l2")), target)[0]
     return beta, lambda rows: design(rows) @ beta
 
 

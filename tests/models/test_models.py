@@ -64,6 +64,10 @@ def test_boosting_is_cut_back_to_its_best_iteration_and_saved_that_way(spark, tr
     assert_rows(TreeModel.load(spark, str(tmp_path / "model")).predict(unseen, "guess"), early.predict(unseen, "guess"))
 
 
+def test_constant_features_are_left_out(training):
+    assert (list(training.encoder.fills), training.encoder.codes.columns) == (["size"], ["kind"])
+
+
 def test_training_without_rows_is_refused(houses):
     with pytest.raises(ValueError, match="no labelled rows"):
         TrainingSet(houses.where("id < 0"), ["id"], FEATURES, Target("price"))

@@ -29,8 +29,8 @@ def test_matches_sql(compare_with_sql, job, statement):
 
 
 @pytest.fixture(scope="module")
-def listings(sample_dir):
-    return sql_frame(sample_dir, sql.HARMONIZED_LISTINGS)
+def listings(learnable_dir):
+    return sql_frame(learnable_dir, sql.HARMONIZED_LISTINGS)
 
 
 def share_of_naive_error(rows: pd.DataFrame, prediction: str) -> float:
@@ -44,9 +44,9 @@ def test_harmonising_parses_each_page_once(spark, awkward_dir):
     assert plan.count("parseJson") == 1
 
 
-def test_sketched_profile_is_close_to_the_exact_one(spark, sample_dir):
-    cars = pd.read_parquet(f"{sample_dir}/cars_to_score.parquet")
-    profile = jobs.car_column_profile_approx(spark, sample_dir).toPandas().set_index("column_name")
+def test_sketched_profile_is_close_to_the_exact_one(spark, learnable_dir):
+    cars = pd.read_parquet(f"{learnable_dir}/cars_to_score.parquet")
+    profile = jobs.car_column_profile_approx(spark, learnable_dir).toPandas().set_index("column_name")
     assert profile.null_rows.to_dict() == cars.isna().sum().to_dict()
     assert profile.is_constant.to_dict() == (cars.nunique() == 1).to_dict()
     assert profile.distinct_estimate.to_dict() == pytest.approx(cars.nunique().to_dict(), rel=0.05)
@@ -58,14 +58,14 @@ def test_a_spot_check_draws_different_cars_or_all(spark, awkward_dir):
         assert sample.draw_no.tolist() == list(range(1, drawn + 1)) and sample.sell_id.is_unique
 
 
-def test_age_and_model_say_more_about_price_than_doors_and_colour(spark, sample_dir):
-    scores = jobs.car_feature_scores(spark, sample_dir).toPandas().set_index("feature").score
+def test_age_and_model_say_more_about_price_than_doors_and_colour(spark, learnable_dir):
+    scores = jobs.car_feature_scores(spark, learnable_dir).toPandas().set_index("feature").score
     assert sorted(scores.index) == sorted(FEATURES)
     assert scores.production_date > scores.number_of_doors and scores.model_name > scores.color
 
 
-def test_the_baseline_is_the_training_median_of_the_engine_size(spark, sample_dir, listings, tmp_path):
-    rows = jobs.car_price_baseline(spark, sample_dir, str(tmp_path)).toPandas()
+def test_the_baseline_is_the_training_median_of_the_engine_size(spark, learnable_dir, listings, tmp_path):
+    rows = jobs.car_price_baseline(spark, learnable_dir, str(tmp_path)).toPandas()
     assert len(rows) == (listings.price > 0).sum() and 0.15 < rows.held_out.mean() < 0.25
     medians = rows.engine.map(rows[~rows.held_out].groupby("engine").price.median())
     assert rows.predicted_price.tolist() == pytest.approx(medians.tolist(), nan_ok=True)
@@ -73,19 +73,19 @@ def test_the_baseline_is_the_training_median_of_the_engine_size(spark, sample_di
     assert reported["mape"] == pytest.approx((medians / rows.price - 1)[rows.held_out].abs().mean())
 
 
-def test_the_forest_halves_the_naive_error_and_survives_saving(spark, sample_dir):
-    rows = jobs.car_price_forest(spark, sample_dir).toPandas()
+def test_the_forest_halves_the_naive_error_and_survives_saving(spark, learnable_dir):
+    rows = jobs.car_price_forest(spark, learnable_dir).toPandas()
     assert share_of_naive_error(rows, "predicted_price") <= 0.5
     assert (rows.reloaded_price == rows.predicted_price).all()
 
 
-def test_boosting_halves_the_naive_error_on_both_scales(spark, sample_dir):
-    rows = jobs.car_price_boosted(spark, sample_dir).toPandas()
+def test_boosting_halves_the_naive_error_on_both_scales(spark, learnable_dir):
+    rows = jobs.car_price_boosted(spark, learnable_dir).toPandas()
     assert share_of_naive_error(rows, "predicted_log") <= 0.5 and share_of_naive_error(rows, "predicted_raw") <= 0.5
 
 
-def test_the_best_learning_rate_is_saved(spark, sample_dir, tmp_path):
-    rows = jobs.car_price_boosted_grid(spark, sample_dir, str(tmp_path)).toPandas()
+def test_the_best_learning_rate_is_saved(spark, learnable_dir, tmp_path):
+    rows = jobs.car_price_boosted_grid(spark, learnable_dir, str(tmp_path)).toPandas()
     assert (rows.mape <= rows.baseline_mape / 2).all()
     assert rows.index[rows.is_best].tolist() == [rows.mape.idxmin()]
     edition = current_edition(spark, tmp_path, "car_price_boosted_grid")
@@ -93,15 +93,15 @@ def test_the_best_learning_rate_is_saved(spark, sample_dir, tmp_path):
     assert saved.ensemble.getStepSize() == rows.learning_rate[rows.mape.idxmin()]
 
 
-def test_the_forest_search_tries_a_hundred_different_settings(spark, sample_dir):
-    rows = jobs.car_price_forest_search(spark, sample_dir).toPandas()
+def test_the_forest_search_tries_a_hundred_different_settings(spark, learnable_dir):
+    rows = jobs.car_price_forest_search(spark, learnable_dir).toPandas()
     assert len(rows.drop_duplicates(["trees", "depth", "min_leaf_rows", "feature_subset", "bootstrap"])) == 100
     assert rows.index[rows.is_best].tolist() == [rows.log_mse.idxmin()]
     assert rows.mape.between(0.05, 0.4).all()
 
 
-def test_submitted_prices_are_near_those_of_comparable_listings(spark, sample_dir, listings, tmp_path):
-    submission = jobs.car_price_submission(spark, sample_dir, str(tmp_path), version=7)
+def test_submitted_prices_are_near_those_of_comparable_listings(spark, learnable_dir, listings, tmp_path):
+    submission = jobs.car_price_submission(spark, learnable_dir, str(tmp_path), version=7)
     assert_rows(read_csv(spark, current_edition(spark, tmp_path, "car_prices_v7").path("submission")), submission)
 
     prices = submission.toPandas().set_index("sell_id").price

@@ -36,10 +36,11 @@ def test_a_cohort_of_exactly_the_minimum_size_counts(spark, awkward_dir, as_if_l
     assert_rows(jobs.cohort_conversion(spark, awkward_dir, min_cohort_size=2), [(january, 2, january, 2, 1.0)])
 
 
-def test_buyer_estimates_are_close_to_the_exact_counts(spark, sample_dir):
-    exact = {row[:3]: row[3] for row in run_sql(sample_dir, sql.EXACT_COHORT_BUYERS)[1]}
-    estimates = {row[:3]: row[3] for row in jobs.cohort_buyers_approx(spark, sample_dir).collect()}
-    assert estimates == pytest.approx(exact, rel=0.05)
+def test_buyer_estimates_are_close_to_the_exact_counts(spark, sample_dir, awkward_dir):
+    for data_dir in (sample_dir, awkward_dir):
+        exact = {row[:3]: row[3] for row in run_sql(data_dir, sql.EXACT_COHORT_BUYERS)[1]}
+        estimates = {row[:3]: row[3] for row in jobs.cohort_buyers_approx(spark, data_dir).collect()}
+        assert estimates == pytest.approx(exact, rel=0.05)
 
 
 def test_a_second_export_replaces_both_files(spark, sample_dir, awkward_dir, tmp_path):

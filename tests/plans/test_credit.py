@@ -32,8 +32,8 @@ def test_matches_sql(compare_with_sql, job, statement):
 
 
 @pytest.fixture(scope="module")
-def applications(sample_dir):
-    return pd.read_parquet(f"{sample_dir}/credit_applications.parquet").sort_values("client_id", ignore_index=True)
+def applications(learnable_dir):
+    return pd.read_parquet(f"{learnable_dir}/credit_applications.parquet").sort_values("client_id", ignore_index=True)
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +53,8 @@ def test_outlying_rows_are_stored(spark, awkward_dir, tmp_path):
     assert_matches_sql(stored, awkward_dir, sql.CREDIT_OUTLYING_ROWS)
 
 
-def test_sketched_fences_count_their_outliers_exactly(spark, sample_dir, applications):
-    for row in jobs.credit_quartiles_approx(spark, sample_dir).collect():
+def test_sketched_fences_count_their_outliers_exactly(spark, learnable_dir, applications):
+    for row in jobs.credit_quartiles_approx(spark, learnable_dir).collect():
         values = applications[row.feature].dropna()
         assert values.quantile(0.249, "lower") <= row.q1 <= values.quantile(0.251, "higher")
         assert row.outlier_rows == (~values.between(row.low_fence, row.high_fence)).sum()
@@ -66,12 +66,12 @@ def test_constant_columns_leave_the_stored_table(spark, awkward_dir, tmp_path):
     assert names - set(stored.columns) == {"has_passport", "form_version"}
 
 
-def test_the_risk_component_equals_one_computed_in_memory(spark, sample_dir, applications, tmp_path):
+def test_the_risk_component_equals_one_computed_in_memory(spark, learnable_dir, applications, tmp_path):
     signals = applications[list(RISK_SIGNALS)]
     weights = np.linalg.svd(signals[applications.is_train == 1].corr()).U[:, 0]
     weights *= np.sign(weights[0])
 
-    found = jobs.credit_principal_component(spark, sample_dir, str(tmp_path), keep=["bureau_score"])
+    found = jobs.credit_principal_component(spark, learnable_dir, str(tmp_path), keep=["bureau_score"])
     components = found.orderBy("client_id").toPandas().risk_component
     assert components.tolist() == pytest.approx(list(signals @ weights), nan_ok=True)
     edition = current_edition(spark, tmp_path, "credit_risk_component")
@@ -79,8 +79,8 @@ def test_the_risk_component_equals_one_computed_in_memory(spark, sample_dir, app
     assert set(RISK_SIGNALS) & set(edition.read_table("applications").columns) == {"bureau_score"}
 
 
-def test_a_fifth_of_the_labelled_rows_is_held_out(spark, sample_dir, applications, tmp_path):
-    rows = applications.merge(jobs.credit_holdout_split(spark, sample_dir, str(tmp_path)).toPandas())
+def test_a_fifth_of_the_labelled_rows_is_held_out(spark, learnable_dir, applications, tmp_path):
+    rows = applications.merge(jobs.credit_holdout_split(spark, learnable_dir, str(tmp_path)).toPandas())
     is_labelled = (rows.is_train == 1) & rows.defaulted.notna()
     assert ((rows.split_name != "score") == is_labelled).all()
     for _, splits in rows[is_labelled].groupby("defaulted").split_name:
@@ -90,8 +90,8 @@ def test_a_fifth_of_the_labelled_rows_is_held_out(spark, sample_dir, application
     assert edition.read_table("target").count() == is_labelled.sum()
 
 
-def test_filled_education_beats_the_median(spark, sample_dir, applications):
-    rows = jobs.credit_education_impute(spark, sample_dir).orderBy("client_id").toPandas()
+def test_filled_education_beats_the_median(spark, learnable_dir, applications):
+    rows = jobs.credit_education_impute(spark, learnable_dir).orderBy("client_id").toPandas()
     assert (rows.education == applications.education.fillna(rows.predicted_education)).all()
     assert (rows.was_filled == applications.education.isna()).all()
     train, holdout = (rows[rows.split_name == name] for name in ("train", "holdout"))
@@ -99,13 +99,13 @@ def test_filled_education_beats_the_median(spark, sample_dir, applications):
     assert (holdout.education - holdout.predicted_education).abs().mean() <= 0.75 * naive_error
 
 
-def test_scorecard_coefficients(spark, sample_dir, scorecard):
-    found = jobs.credit_logistic_coefficients(spark, sample_dir).toPandas()
+def test_scorecard_coefficients(spark, learnable_dir, scorecard):
+    found = jobs.credit_logistic_coefficients(spark, learnable_dir).toPandas()
     assert found.term.tolist() == [*SCORECARD, "intercept"]
     assert found.coefficient.tolist() == pytest.approx(fit_balanced(*scorecard)[0], abs=1e-5)
 
 
-def test_penalties_are_compared_by_mean_f1(spark, sample_dir, scorecard, tmp_path):
+def test_penalties_are_compared_by_mean_f1(spark, learnable_dir, scorecard, tmp_path):
     x, y = scorecard
 
     def f1(penalty, test):
@@ -115,13 +115,13 @@ def test_penalties_are_compared_by_mean_f1(spark, sample_dir, scorecard, tmp_pat
     means = {penalty: np.mean([f1(penalty, test) for test in left_out_masks(y, 5)]) for penalty in ("l1", "l2", "none")}
     best = max(means, key=means.get)
     expected = [(penalty, float(mean), penalty == best) for penalty, mean in means.items()]
-    assert_rows(jobs.credit_grid_search(spark, sample_dir, str(tmp_path)), expected)
+    assert_rows(jobs.credit_grid_search(spark, learnable_dir, str(tmp_path)), expected)
     assert current_edition(spark, tmp_path, "credit_scorecard").read_report("best_model")["penalty"] == best
 
 
-def test_cross_validation_equals_fitting_each_fold_in_memory(spark, sample_dir, scorecard):
+def test_cross_validation_equals_fitting_each_fold_in_memory(spark, learnable_dir, scorecard):
     x, y = scorecard
-    found = jobs.credit_cross_validation(spark, sample_dir).orderBy("fold_no").collect()
+    found = jobs.credit_cross_validation(spark, learnable_dir).orderBy("fold_no").collect()
     for row, test in zip(found, left_out_masks(y, 10), strict=True):
         margins = fit_balanced(x[~test], y[~test])[1](x)
         areas = [roc_auc(y[part], margins[part]) for part in (~test, test)]
@@ -134,8 +134,8 @@ def test_folds_without_both_outcomes_have_no_auc(spark, awkward_dir):
     assert [(row.test_rows, row.test_auc is None) for row in found] == [(2, False), (1, True), (2, False), (0, True)]
 
 
-def test_default_scores_beat_the_bureau_without_seeing_held_out_outcomes(spark, sample_dir, applications, tmp_path):
-    scores = jobs.credit_default_scoring(spark, sample_dir, str(tmp_path))
+def test_default_scores_beat_the_bureau_without_seeing_held_out_outcomes(spark, learnable_dir, applications, tmp_path):
+    scores = jobs.credit_default_scoring(spark, learnable_dir, str(tmp_path))
     rows = scores.toPandas().merge(applications[["client_id", "bureau_score"]])
     assert len(rows) == len(applications) and rows.probability.between(0, 1).all()
 
@@ -145,7 +145,7 @@ def test_default_scores_beat_the_bureau_without_seeing_held_out_outcomes(spark,
     outcome, ours, theirs = holdout[["defaulted", "probability", "bureau_score"]].dropna().to_numpy().T
     assert roc_auc(outcome, ours) > roc_auc(outcome, theirs)
 
-    flipped = with_split(read_table(spark, sample_dir, "credit_applications")).selectExpr(
+    flipped = with_split(read_table(spark, learnable_dir, "credit_applications")).selectExpr(
         "* EXCEPT (defaulted, split_name)", "IF(split_name = 'holdout', 1 - defaulted, defaulted) AS defaulted"
     )
     assert_rows(*(scored.select("client_id", "probability") for scored in (score_applications(flipped), scores)))

@@ -64,7 +64,7 @@ def test_the_stored_feature_table_is_numeric_and_its_stages_are_reported(spark,
     edition = current_edition(spark, tmp_path, "restaurant_features")
     stored = dict(edition.read_table("features").dtypes)
     assert set(stored.values()) == {"bigint", "int", "double"}
-    assert {"serves_Grill", "serves_grill_2", "serves_Tea_Room", "serves_Tea_Room_2"} < stored.keys()
+    assert {"serves_Grill", "serves_grill_2", "serves_Tea_Room", "serves_Café"} < stored.keys()
     assert [shape["rows"] for shape in edition.read_report("stages").values()] == [12, 10, 7, 7, 7]
 
 
@@ -74,17 +74,18 @@ def test_logarithms_are_stored_for_all_rows(spark, awkward_dir, tmp_path):
     assert_rows(stored.where("row_id = 3").select("log_ranking", "log_review_count"), [(math.log(5), None)])
 
 
-def test_the_ranking_component_equals_one_computed_in_memory(spark, sample_dir):
-    rows = sql_frame(sample_dir, f"FROM ({sql.RESTAURANT_RANKING_FEATURES}) JOIN restaurants USING (row_id) ORDER BY 1")
+def test_the_ranking_component_equals_one_computed_in_memory(spark, learnable_dir):
+    statement = f"FROM ({sql.RESTAURANT_RANKING_FEATURES}) JOIN restaurants USING (row_id) ORDER BY row_id"
+    rows = sql_frame(learnable_dir, statement)
     forms = rows[["total_ranking", "standard_ranking", "norm_ranking_on_max_rank"]]
     weights = np.abs(np.linalg.svd(forms[rows.is_train == 1].corr()).U[:, 0])
-    found = jobs.restaurant_ranking_component(spark, sample_dir).orderBy("row_id").toPandas()
+    found = jobs.restaurant_ranking_component(spark, learnable_dir).orderBy("row_id").toPandas()
     assert found.ranking_component.tolist() == pytest.approx(list(forms @ weights), nan_ok=True)
 
 
-def test_predicted_ratings_beat_the_median_and_are_exported(spark, sample_dir, tmp_path):
-    rows = jobs.restaurant_rating_submission(spark, sample_dir, str(tmp_path)).toPandas()
-    given = pd.read_parquet(f"{sample_dir}/restaurants.parquet")
+def test_predicted_ratings_beat_the_median_and_are_exported(spark, learnable_dir, tmp_path):
+    rows = jobs.restaurant_rating_submission(spark, learnable_dir, str(tmp_path)).toPandas()
+    given = pd.read_parquet(f"{learnable_dir}/restaurants.parquet")
     train, holdout = (rows[rows.split_name == name] for name in ("train", "holdout"))
     error = (holdout.predicted_rating - holdout.rating).abs().mean()
 
