@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import ColumnLike, column, quoted, recode, text_literal
-from tablecraft.operators.joins import Lookup, fits_broadcast, row_bytes
+from tablecraft.functions.columns import ColumnLike, column, quoted, recode
+from tablecraft.operators.joins import Lookup, fits_broadcast, lookups_by_part
 from tablecraft.operators.ordering import with_position
-from tablecraft.sources.workspace import materialize_observing
 
 # Codes up to this size, about a hundred categories, are quicker to look up inside the row than to join.
 INLINE_BYTES = 8192
@@ -25,19 +24,15 @@ class CodeBook:
         """``fallback`` is the code of null and of values that the table lacks."""
         self.columns = list(columns)
         self.fallback = fallback
-        size = row_bytes(table.schema)
-        per_column = [F.sum(F.when(F.expr(f"column_name = {text_literal(name)}"), size)) for name in columns]
-        self.table, seen = materialize_observing(table, **{f"bytes_{i}": total for i, total in enumerate(per_column)})
-
+        self.table, parts = lookups_by_part(table, "column_name", columns, "value")
         self._inline: dict[str, dict[str, float]] = {}
         self._lookups: dict[str, Lookup] = {}
-        for index, name in enumerate(columns):
-            measured = seen[f"bytes_{index}"] or 0
-            if measured <= INLINE_BYTES and fits_broadcast(table.sparkSession, measured):
+        for name, part in parts.items():
+            if part.size_in_bytes <= INLINE_BYTES and fits_broadcast(table.sparkSession, part.size_in_bytes):
                 self._inline[name] = {}
             else:
-                codes = self.table.where(F.col("column_name") == name).select("value", "code")
-                self._lookups[name] = Lookup(codes.toDF(name, _code_column(name)), name, measured, keys_like)
+                codes = part.table.select("value", "code").toDF(name, _code_column(name))
+                self._lookups[name] = Lookup(codes, name, part.size_in_bytes, keys_like)
         for row in self.table.where(F.col("column_name").isin(list(self._inline))).collect():
             self._inline[row["column_name"]][row["value"]] = row["code"]
 

@@ -1,6 +1,6 @@
 """Attaching per-key facts to rows, whatever the size of the lookup and the skew of the keys."""
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +73,20 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left")
     return Lookup.of(table, on).attach(rows, how)
 
 
+def lookups_by_part(
+    table: DataFrame, part: str, values: Sequence[Hashable], on: Keys
+) -> tuple[DataFrame, dict[Hashable, Lookup]]:
+    """Compute a table once and return it with a separately measured lookup for each value of ``part``."""
+    size = row_bytes(table.drop(part).schema)
+    sizes = {f"part_{index}": F.sum(F.when(column(part) == value, size)) for index, value in enumerate(values)}
+    stored, seen = materialize_observing(table, **sizes)
+    lookups = {
+        value: Lookup(stored.where(column(part) == value).drop(part), on, seen[name] or 0)
+        for name, value in zip(sizes, values)
+    }
+    return stored, lookups
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", keys_like: DataFrame | None = None
 ) -> DataFrame:

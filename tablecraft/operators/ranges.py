@@ -4,43 +4,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnLike, column
-from tablecraft.operators.joins import Lookup
+from tablecraft.operators.joins import lookups_by_part
 
 
 class RangeIndex:
-    """Labelled ranges of unsigned ``bits``-bit numbers, ends included, filed under fixed blocks.
+    """Labelled ranges of unsigned ``bits``-bit numbers, ends included, filed under blocks of their own size.
 
     Ranges may repeat, overlap and have any width; a reversed range holds nothing. Those of one label
-    are merged first, so the index never has more than ``2 ** (bits - block_bits)`` rows and a number
-    meets only the few pieces in its own block. Looking up never multiplies rows.
+    are merged first. There is a level of blocks every ``step_bits`` bits, and a merged range goes to
+    the finest level on which it touches at most two. However the ranges crowd together, a block then
+    holds no more than about ``2 ** step_bits`` per label. Looking up never multiplies rows.
     """
 
-    def __init__(
-        self, ranges: DataFrame, start: str, end: str, label: str, bits: int = 32, block_bits: int = 16
-    ):
-        self.block_bits = block_bits
-        valid = ranges.select(
+    def __init__(self, ranges: DataFrame, start: str, end: str, label: str, bits: int = 32, step_bits: int = 8):
+        levels = range(step_bits, bits, step_bits)
+        valid = ranges.where(column(start) <= column(end)).select(
             column(label).alias("label"),
-            F.greatest(column(start), F.lit(0)).alias("first"),
-            F.least(column(end), F.lit(2**bits - 1)).alias("last"),
-            (column(start) <= column(end)).alias("ordered"),
-        ).where("label IS NOT NULL AND ordered AND first <= last")
-        # Merging inside coarse blocks first keeps many wide ranges from each being cut into fine ones.
-        merged = _merge_within_blocks(_cut_into_blocks(valid, (bits + block_bits) // 2))
+            F.greatest(column(start).cast("long"), F.lit(0)).alias("first"),
+            F.least(column(end).cast("long"), F.lit(2**bits - 1)).alias("last"),
+        )
+        merged = _merge_within_blocks(_cut_into_blocks(valid.where("label IS NOT NULL AND first <= last"), levels[-1]))
+        finest_level = F.coalesce(*(F.when(F.col("last") - F.col("first") < 2**level, level) for level in levels))
         index = (
-            _cut_into_blocks(merged, block_bits)
-            .groupBy(F.col("block").alias("_block"))
+            merged.withColumn("level", finest_level)
+            .selectExpr("*", "explode(sequence(shiftright(first, level), shiftright(last, level))) AS _block")
+            .groupBy("level", "_block")
             .agg(F.collect_list(F.struct("first", "last", "label")).alias("_pieces"))
         )
-        self._lookup = Lookup.of(index, "_block")
+        _, self._levels = lookups_by_part(index, "level", levels, "_block")
 
     def with_labels(self, rows: DataFrame, number: ColumnLike, output: str) -> DataFrame:
         """Add the sorted distinct labels of the ranges that hold ``number``; empty if none does."""
         located = rows.withColumn("_number", column(number))
-        located = located.withColumn("_block", F.shiftright("_number", self.block_bits))
-        holding = F.expr("filter(_pieces, piece -> piece.first <= _number AND _number <= piece.last)")
-        labels = F.coalesce(F.sort_array(holding["label"]), F.array())
-        return self._lookup.attach(located).withColumn(output, labels).drop("_number", "_block", "_pieces")
+        nearby = [f"_pieces_{level}" for level in self._levels]
+        for name, (level, blocks) in zip(nearby, self._levels.items()):
+            keyed = located.withColumn("_block", F.shiftright("_number", level))
+            located = blocks.attach(keyed).withColumnRenamed("_pieces", name)
+        pieces = f"flatten(array_compact(array({', '.join(nearby)})))"
+        holding = F.expr(f"filter({pieces}, piece -> piece.first <= _number AND _number <= piece.last)")
+        return located.withColumn(output, F.sort_array(holding["label"])).drop("_number", "_block", *nearby)
 
 
 def _cut_into_blocks(ranges: DataFrame, block_bits: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.columns import ColumnLike, column
 from tablecraft.operators.cleaning import computed_once
 from tablecraft.operators.joins import Lookup, lookup_join
+from tablecraft.sources.workspace import materialize
 
 # A term is filed under its opening characters, as many as the largest of these sizes that it has.
 ANCHOR_SIZES = (1, 3, 8)
@@ -25,18 +26,24 @@ def substring_matches(texts: DataFrame, terms: DataFrame) -> DataFrame:
     lengths_by_anchor = known.table.groupBy(F.left("term", anchor_size).alias("anchor")).agg(
         F.collect_set(F.length("term")).alias("lengths")
     )
-    anchors_here = F.array(*(F.substring("text", F.col("start"), size) for size in ANCHOR_SIZES))
-    positions = (
-        texts.select("text")
-        .where(F.col("text") != "")
-        .distinct()
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
-        .withColumn("anchor", F.explode(anchors_here))
+    # Positions travel under the number of their text, or a long text would be shuffled once for each.
+    distinct_texts = texts.select("text").where(F.col("text") != "").distinct()
+    numbered = materialize(distinct_texts.withColumn("text_no", F.monotonically_increasing_id()))
+    openings = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{max(ANCHOR_SIZES)}}}))."), 1)
+    anchors = F.array(*(F.left("opening", F.lit(size)) for size in ANCHOR_SIZES))
+    positions = numbered.select("text_no", F.posexplode(openings).alias("skipped", "opening")).select(
+        "text_no", "skipped", F.explode(anchors).alias("anchor")
     )
-    candidates = (
+    hits = (
         lookup_join(positions, lengths_by_anchor, "anchor", "inner")
-        .withColumn("length", F.explode("lengths"))
-        .select("text", F.substring("text", F.col("start"), F.col("length")).alias("term"))
+        .groupBy("text_no")
+        .agg(F.collect_list(F.struct("skipped", "lengths")).alias("hits"))
+    )
+    candidates = (
+        numbered.join(hits, "text_no")
+        .selectExpr("text", "inline(hits)")
+        .selectExpr("text", "skipped", "explode(lengths) AS length")
+        .selectExpr("text", "substring(text, skipped + 1, length) AS term")
     )
     return known.attach(candidates, "left_semi").select("text", "term").distinct()
 

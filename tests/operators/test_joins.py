@@ -48,7 +48,7 @@ def test_set_containment(spark, any_size):
 def test_range_index_equals_testing_every_range(spark, any_size):
     draw = random.Random(1)
     starts = [draw.randrange(-100, 4200) for _ in range(120)]
-    ranges = [(start, start + draw.choice([-3, 0, 1, 15, 16, 90]), draw.choice("abcd")) for start in starts]
+    ranges = [(start, start + draw.choice([-3, 0, 1, 15, 16, 90, 255, 256]), draw.choice("abcd")) for start in starts]
     ranges += [(-5, 9000, "wide"), (0, 4095, None), *ranges[:5]]
     points = [None, -1, *range(4097)]
 
