@@ -92,17 +92,16 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals each hot key of ``rows``, null included, out over many tasks.
 
-    A frequent-items sketch finds every key with more than one task's share of the rows; there are at
-    most ``MAX_SALTS`` of them. Only their rows in ``table`` are replicated. The salt is the number of
-    the input partition, which is stable under retries and also separates identical rows.
+    A key is hot if it has more than one task's share of the rows, so there are under ``MAX_SALTS`` of
+    them. Only their rows in ``table`` are replicated. The salt is the number of the input partition,
+    which is stable under retries and also separates identical rows.
     """
     on = key_list(on)
     salts = min(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2), MAX_SALTS)
     # Equal keys of different types hash differently, so both sides hash the type that the rows have.
     typed_keys = [f"try_cast({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in on]
     key_hash = f"xxhash64({', '.join(typed_keys)})"
-    hashes = (rows if keys_like is None else keys_like).selectExpr(f"{key_hash} AS key_hash")
-    hot_hashes = hashes.freqItems(["key_hash"], 1 / salts).first()[0]
+    hot_hashes = _values_above_share(rows if keys_like is None else keys_like, F.expr(key_hash), salts)
     is_hot = f"{key_hash} IN ({', '.join(map(str, hot_hashes))})" if hot_hashes else "false"
 
     dealt = rows.withColumn(_SALT, F.expr(f"IF({is_hot}, pmod(spark_partition_id(), {salts}), 0)"))
@@ -110,6 +109,13 @@ def salted_join(
     return dealt.join(replicated.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
+def _values_above_share(df: DataFrame, value: Column, one_in: int) -> list:
+    """The values that more than one in ``one_in`` rows have, of which there are fewer than ``one_in``."""
+    counts = df.groupBy(value.alias("value")).count()
+    frequent = counts.where(F.col("count") * one_in > counts.agg(F.sum("count")).scalar())
+    return sorted(row["value"] for row in frequent.collect())
+
+
 def set_containment(members: DataFrame, set_key: str, member: str, universe: DataFrame) -> DataFrame:
     """Relational division: for each set, how many of its distinct members ``universe`` holds.
 

@@ -20,7 +20,7 @@ SLICE_BITS = 16
 
 ORDINAL, GROUP_SIZE = "ordinal", "group_size"
 _ROW, _SLICE, _GROUP = "_row", "_slice", "_group"
-_CUT_ACCURACY = 10_000
+_CUT_ACCURACY = 2000
 
 
 def running_totals(

@@ -114,7 +114,7 @@ def group_medians(df: DataFrame, value: ColumnLike, group_by: Sequence[str], out
     return summarize(df, value, group_by, {output: 0.5}).select(*map(quoted, [*group_by, output]))
 
 
-def approximate_quartiles(df: DataFrame, group_by: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+def approximate_quartiles(df: DataFrame, group_by: Sequence[str], accuracy: int = 2500) -> DataFrame:
     """``filled_rows`` and sketched quartiles of ``value``, off by at most ``1 / accuracy`` in rank."""
     sketched = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
     return df.groupBy(*map(quoted, group_by)).agg(

@@ -52,7 +52,7 @@ def credit_outlier_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def credit_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each numeric feature's quartiles and fences cheaply, to 0.01 percent in rank."""
+    """Estimate each numeric feature's quartiles and fences cheaply, to well within 0.1 percent in rank."""
     return distributions.sketched_fences(_applications(spark, data_dir), NUMERIC)
 
 

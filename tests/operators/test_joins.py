@@ -7,7 +7,7 @@ from tablecraft.operators import substrings
 from tablecraft.operators.joins import lookup_join, salted_join, set_containment
 from tablecraft.operators.ranges import RangeIndex
 from tablecraft.operators.substrings import substring_matches, with_first_contained_term
-from tests.support import assert_rows, frame, physical_plan, settings
+from tests.support import assert_rows, collect_losing_shuffle_files, frame, physical_plan, settings
 
 
 @pytest.fixture
@@ -33,6 +33,11 @@ def test_salted_join_spreads_hot_and_null_keys(skewed, facts, as_if_large):
     assert max(row["count"] for row in task_sizes.collect()) < 3000
 
 
+def test_salted_join_survives_losing_its_shuffle_files_halfway(skewed, facts, as_if_large):
+    joined = salted_join(skewed.repartition(8), facts, "key")
+    assert_rows(collect_losing_shuffle_files(joined, after_rows=4000), skewed.join(facts, "key", "left"))
+
+
 def test_a_lookup_is_broadcast_only_while_its_bytes_fit(spark, skewed, facts):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert "BroadcastHashJoin" in physical_plan(lookup_join(skewed, facts.limit(100), "key"))

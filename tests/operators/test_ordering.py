@@ -11,7 +11,7 @@ from tablecraft.operators.distributions import sketched_fences
 from tablecraft.operators.ordering import running_totals, top_fraction, with_position, with_shared_place
 from tablecraft.operators.quantiles import Fences, median, summarize
 from tablecraft.operators.sampling import is_held_out, random_fold, sample_rows, with_stratified_fold
-from tests.support import NAN, assert_rows, frame
+from tests.support import NAN, assert_rows, collect_losing_shuffle_files, frame
 
 
 @pytest.mark.parametrize("group_by, slice_bits", [([], 6), (["team"], 6), (["team"], ordering.SLICE_BITS)])
@@ -30,6 +30,11 @@ def test_one_large_group_is_numbered_by_many_tasks(spark, as_if_large):
     assert max(Counter(row.task for row in rows).values()) < 4000
 
 
+def test_running_totals_survive_losing_their_shuffle_files_halfway(spark, as_if_large):
+    totals = running_totals(spark.range(2000), ["id"], ["id"]).select("id", "id_through")
+    assert_rows(collect_losing_shuffle_files(totals, after_rows=500), [(n, n * (n + 1) // 2) for n in range(2000)])
+
+
 def test_ties_share_a_place(spark, any_size):
     expected = [("a", 9, 1), ("b", 9, 1), ("c", 5, 3), ("d", None, None)]
     assert_rows(with_shared_place(frame(spark, expected, "name string, score int"), "score", "place"), expected)

@@ -5,6 +5,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
+from itertools import islice
 from pathlib import Path
 
 import duckdb
@@ -133,6 +134,15 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
+def collect_losing_shuffle_files(df: DataFrame, after_rows: int) -> list:
+    """Collect as if every executor were lost after some rows, so that the rest come from recomputed input."""
+    rows = df.toLocalIterator()
+    first = list(islice(rows, after_rows))
+    environment = df.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return [*first, *rows]
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
