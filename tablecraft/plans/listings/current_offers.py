@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.plans.listings.offers import listings
 from tablecraft.sources.editions import Editions
-from tablecraft.sources.workspace import materialize_observing
+from tablecraft.sources.workspace import materialize
 
 # ``offer_pos`` stays in the stored offers because it settles which of two sightings is the later.
 _SCHEMAS = {
@@ -37,24 +37,37 @@ class CurrentOffers:
         """The sightings that were set aside because they cannot be matched to an offer."""
         return self._stored("without_id")
 
+    def catch_up(self, pages: DataFrame, batches: int) -> None:
+        """Merge the pages that are not merged yet, in even runs of ``page_id``; older runs are not read."""
+        first, last = self._not_merged(pages.select("page_id")).agg(F.min("page_id"), F.max("page_id")).first()
+        if first is None:
+            return
+        width = (last - first) // batches + 1
+        for start in range(first, last + 1, width):
+            self.merge(pages.where(F.col("page_id").between(start, min(start + width - 1, last))))
+
     def merge(self, pages: DataFrame) -> None:
         """Insert the pages' new offers and update the known ones."""
-        merged_pages = self._stored("merged_pages")
-        seen = listings(pages, ["offer_id", "brand", "price", "hidden"], ["page_id", "fetched_at"])
-        new, found = materialize_observing(seen.join(merged_pages, "page_id", "left_anti"), rows=F.count("*"))
-        if not found["rows"]:
+        new_pages = self._not_merged(pages.select("page_id"))
+        if new_pages.isEmpty():
             return
+        sightings = listings(pages, ["offer_id", "brand", "price", "hidden"], ["page_id", "fetched_at"])
+        new = materialize(self._not_merged(sightings))
         arrived = new.where("offer_id IS NOT NULL").selectExpr(
             "* EXCEPT (fetched_at)", "1L AS sightings", "fetched_at AS first_seen", "fetched_at AS last_seen"
         )
+        unmatchable = new.where("offer_id IS NULL").drop("offer_id")
         tables = {
             "offers": _latest_per_offer(self._stored("offers").unionByName(arrived)),
-            "without_id": self.without_id().unionByName(new.where("offer_id IS NULL").drop("offer_id")),
-            "merged_pages": merged_pages.union(new.select("page_id")).distinct(),
+            "without_id": self.without_id().unionByName(unmatchable).hint("rebalance"),
+            "merged_pages": self._stored("merged_pages").union(new_pages).hint("rebalance"),
         }
         with self.editions.publish() as edition:
             edition.write_tables(tables)
 
+    def _not_merged(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._stored("merged_pages"), "page_id", "left_anti")
+
     def _stored(self, name: str) -> DataFrame:
         return self.editions.read_table(name, _SCHEMAS[name])
 

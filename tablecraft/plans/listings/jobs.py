@@ -49,13 +49,8 @@ def listing_latest_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Merge the stored pages, in ``batches`` runs of ``page_id``, into a table of each offer's latest state."""
-    pages = _pages(spark, data_dir)
     offers = CurrentOffers(Editions(spark, output_dir, "current_offers"))
-    first, last = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    if first is not None:
-        width = (last - first) // batches + 1
-        for start in range(first, last + 1, width):
-            offers.merge(pages.where(F.col("page_id").between(start, min(start + width - 1, last))))
+    offers.catch_up(_pages(spark, data_dir), batches)
     return offers.read()
 
 

@@ -39,6 +39,7 @@ def test_batches_may_come_late_overlap_and_repeat(spark, awkward_dir, tmp_path):
     offers = CurrentOffers(Editions(spark, str(tmp_path), "offers"))
     for batch in ("page_id != 2", "page_id <= 3", "page_id <= 3"):
         offers.merge(pages.where(batch))
+    offers.catch_up(pages, batches=3)
 
     assert_matches_sql(offers.read(), awkward_dir, sql.CURRENT_OFFERS)
     assert offers.without_id().count() == 6

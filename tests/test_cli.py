@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tablecraft.catalog import JOBS
@@ -12,6 +14,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"- `{name}`: " not in readme] == []
+
+
 def test_a_job_runs_with_options_and_publishes_its_result(spark, awkward_dir, tmp_path):
     main(["run", "car_spot_check_sample", awkward_dir, "--output", str(tmp_path), "--set", "size=2"])
     assert current_edition(spark, tmp_path, "results/car_spot_check_sample").read_table("rows").count() == 2
