@@ -59,11 +59,14 @@ class Lookup:
         stored, seen = materialize_observing(table, size=F.sum(row_bytes(table.schema)))
         return cls(stored, on, seen["size"] or 0, keys_like)
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the table; ``how`` is left, inner, left_semi or left_anti."""
+    def attach(self, rows: DataFrame, how: str = "left", even_keys: bool = False) -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is left, inner, left_semi or left_anti.
+
+        Pass ``even_keys`` if no key can have many rows, which spares the search for hot ones.
+        """
         if fits_broadcast(rows.sparkSession, self.size_in_bytes):
             return rows.join(F.broadcast(self.table), self.on, how)
-        if rows.isStreaming:
+        if even_keys or rows.isStreaming:
             return rows.join(self.table.hint("merge"), self.on, how)
         return salted_join(rows, self.table, self.on, how, self.keys_like)
 

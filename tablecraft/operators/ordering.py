@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnLike, column, quoted
-from tablecraft.operators.joins import lookup_join
+from tablecraft.operators.joins import Lookup, lookup_join
 from tablecraft.sources.workspace import materialize, materialize_observing
 
 # Amounts to add up, each under the names of its running sum and of its total.
@@ -72,9 +72,8 @@ def _sum_across_slices(sliced: DataFrame, tallies: Tallies) -> DataFrame:
     within = _window_sums(tallies, [_SLICE, _GROUP], [_ROW])
     # The row numbers already count within a slice, so positions alone need no second shuffle.
     within[ORDINAL] = F.col(_ROW) - F.col("_first_row") + 1
-    return lookup_join(sliced, per_slice, [_SLICE, _GROUP], "inner").withColumns(
-        {through: within[through] + column(f"_before_{through}") for through, _ in tallies}
-    )
+    placed = Lookup.of(per_slice, [_SLICE, _GROUP]).attach(sliced, "inner", even_keys=True)
+    return placed.withColumns({through: within[through] + column(f"_before_{through}") for through, _ in tallies})
 
 
 def _window_sums(tallies: Tallies, partition: list[ColumnLike], order: list[ColumnLike]) -> dict[str, Column]:

@@ -144,7 +144,8 @@ class Fences:
             F.expr(f"min({inside}) AS low_whisker"),
             F.expr(f"max({inside}) AS high_whisker"),
         )
-        return self._fences.attach(tallies, "inner").selectExpr("*", "rows_below + rows_above AS outlier_rows")
+        boxes = self._fences.attach(tallies, "inner", even_keys=True)
+        return boxes.selectExpr("*", "rows_below + rows_above AS outlier_rows")
 
     def outlying_rows(self, df: DataFrame) -> DataFrame:
         """The rows whose ``value`` lies strictly outside the fences of their group."""

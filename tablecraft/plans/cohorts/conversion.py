@@ -61,7 +61,8 @@ class Cohorts:
 
     def cells(self, purchases: DataFrame) -> DataFrame:
         """The ``monthly_purchases`` of each cohort."""
-        return add_up_cells(purchases.join(self._members.table, "user_id"), [*self.keys, "purch_month"])
+        by_members = self._members.attach(purchases, "inner", even_keys=True)
+        return add_up_cells(by_members, [*self.keys, "purch_month"])
 
     def with_conversion(self, cells: DataFrame) -> DataFrame:
         """Add the cohort's ``users`` and ``convers`` to rows that count a cohort's ``carts``."""

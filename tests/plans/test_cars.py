@@ -3,7 +3,7 @@ import pytest
 
 from tablecraft.models.trees import TreeModel
 from tablecraft.plans.cars import jobs, sql
-from tablecraft.plans.cars.harmonize import FEATURES, harmonized
+from tablecraft.plans.cars.harmonize import FEATURES, KEYS, harmonized
 from tablecraft.sources.csv_files import read_csv
 from tablecraft.sources.tables import read_table
 from tests.support import assert_rows, current_edition, jobs_with_sql, physical_plan, sql_frame
@@ -44,6 +44,31 @@ def test_harmonising_parses_each_page_once(spark, awkward_dir):
     assert plan.count("parseJson") == 1
 
 
+def test_the_comparison_comes_with_examples_and_flag_counts(spark, awkward_dir, tmp_path):
+    comparison = jobs.car_source_comparison(spark, awkward_dir, str(tmp_path)).toPandas()
+    edition = current_edition(spark, tmp_path, "car_source_comparison")
+    assert edition.read_report("flagged_columns") == comparison[["types_differ", "many_more_values"]].sum().to_dict()
+    examples = edition.read_report("examples")
+    assert examples["crawled"].keys() | examples["scored"].keys() == set(comparison.column_name)
+
+
+def test_the_stored_checks_show_that_harmonising_worked(spark, awkward_dir, tmp_path):
+    jobs.car_listing_harmonize(spark, awkward_dir, str(tmp_path))
+    edition = current_edition(spark, tmp_path, "harmonized_listings")
+    assert not edition.read_table("sources_before").where("types_differ").isEmpty()
+    assert edition.read_table("sources_after").where("types_differ").isEmpty()
+    profiles = (edition.read_table(f"profile_{when}_filling") for when in ("before", "after"))
+    assert [profile.where("column_name = 'owners'").first().null_rows for profile in profiles] == [8, 0]
+
+
+def test_the_feature_matrix_is_stored_in_parts(spark, awkward_dir, tmp_path):
+    matrix = jobs.car_feature_matrix(spark, awkward_dir, str(tmp_path))
+    edition = current_edition(spark, tmp_path, "car_feature_matrix")
+    training = edition.read_table("training_features").join(edition.read_table("training_prices"), list(KEYS))
+    assert_rows(training, matrix.where("is_train = 1").select(*training.columns))
+    assert edition.read_table("rows_to_score").count() == matrix.where("is_train = 0").count()
+
+
 def test_sketched_profile_is_close_to_the_exact_one(spark, learnable_dir):
     cars = pd.read_parquet(f"{learnable_dir}/cars_to_score.parquet")
     profile = jobs.car_column_profile_approx(spark, learnable_dir).toPandas().set_index("column_name")
