@@ -1,6 +1,6 @@
 """Stacking sources, removing repeats, and putting gaps and categories in order."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +38,10 @@ def complete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return df.dropna(subset=[quoted(name) for name in columns or df.columns])
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    """The names of the columns that hold numbers."""
-    return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
-
-
-def drop_non_numeric(df: DataFrame) -> DataFrame:
-    """Keep only what a model can read: no text, lists or dates."""
-    return df.selectExpr(*map(quoted, numeric_columns(df)))
+def drop_non_numeric(df: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+    """Drop the text, list and date columns, which a model cannot read, except those to ``keep``."""
+    kept = [field.name for field in df.schema if isinstance(field.dataType, NumericType) or field.name in keep]
+    return df.selectExpr(*map(quoted, kept))
 
 
 def stack_train_and_test(train: DataFrame, test: DataFrame, tag: str = "is_train") -> DataFrame:

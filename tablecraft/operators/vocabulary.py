@@ -4,15 +4,16 @@ import re
 from collections.abc import Collection, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnLike, column, quoted, text_literal
 from tablecraft.operators.joins import Lookup
-from tablecraft.operators.ordering import ORDINAL, running_totals
+from tablecraft.operators.ordering import ORDINAL, running_totals, with_position
+from tablecraft.sources.tables import constant_table
 
 INLINE_ITEMS = 20_000
-MAX_INDICATORS = 10_000
+MAX_INDICATOR_COLUMNS = 2000
 
 
 def rank_items(df: DataFrame, items: ColumnLike) -> DataFrame:
@@ -80,41 +81,73 @@ class ItemMarks:
         return F.expr(f"size(filter(_items, entry -> entry IN ({marked})))") if marked else F.lit(0)
 
 
-class Indicators:
-    """A 0/1 encoding of a list column, with one position and one column name per vocabulary item."""
-
-    def __init__(self, vocabulary: Sequence[str], prefix: str = ""):
-        self.vocabulary = list(vocabulary)
-        self.column_names = _distinct_names([prefix + item for item in vocabulary])
-
-    @classmethod
-    def covering(
-        cls, ranked: DataFrame, coverage: float = 1.0, allowed: Collection[str] | None = None, prefix: str = ""
-    ) -> "Indicators":
-        """Encode the commonest of the ``rank_items`` that reach ``coverage``, or the ``allowed`` of them."""
-        chosen = ranked.where(in_head(coverage))
-        if allowed is not None:
-            chosen = chosen.where(F.col("item").isin(*allowed))
-        rows = chosen.orderBy("place").select("item").take(MAX_INDICATORS + 1)
-        if len(rows) > MAX_INDICATORS:
-            raise ValueError(
-                f"a table cannot hold over {MAX_INDICATORS} indicators; lower the coverage or pass an allow list"
-            )
-        return cls([row["item"] for row in rows], prefix)
-
-    def with_columns(self, df: DataFrame, items: str) -> DataFrame:
-        """Add one 0/1 column per vocabulary item; a null list gives all zeros."""
+class WideIndicators:
+    """A 0/1 encoding of a list column as one named column per vocabulary item."""
+
+    def __init__(self, spark: SparkSession, vocabulary: Sequence[str], prefix: str = ""):
+        self._items = dict(zip(_distinct_names([prefix + item for item in vocabulary]), vocabulary))
+        entries = [
+            {"position": position, "item": item, "column_name": name}
+            for position, (name, item) in enumerate(self._items.items(), start=1)
+        ]
+        self.legend = constant_table(spark, entries, "position bigint, item string, column_name string")
+
+    def encode(self, df: DataFrame, items: str) -> DataFrame:
+        """Replace the list by its indicator columns; a null list gives all zeros."""
         indicators = [
             f"IF(array_contains({quoted(items)}, {text_literal(item)}), 1, 0) AS {quoted(name)}"
-            for item, name in zip(self.vocabulary, self.column_names)
+            for name, item in self._items.items()
         ]
-        return df.selectExpr("*", *indicators)
+        return df.selectExpr("*", *indicators).drop(items)
+
+    def gather(self, df: DataFrame, output: str) -> DataFrame:
+        """Replace the columns of ``encode`` by one 0/1 array in the order of the ``legend``."""
+        gathered = f"CAST(array({', '.join(map(quoted, self._items))}) AS array<int>) AS {quoted(output)}"
+        return df.selectExpr(*(quoted(name) for name in df.columns if name not in self._items), gathered)
+
+
+class SparseIndicators:
+    """The same encoding for more items than a table can have columns: only the positions of the ones."""
+
+    def __init__(self, ranked: DataFrame, key: str, prefix: str = ""):
+        self._key, self._column = key, f"{prefix}positions"
+        self._positions = Lookup.of(with_position(ranked, ["place"], "position").select("position", "item"), "item")
+        self.legend = self._positions.table
+
+    def encode(self, df: DataFrame, items: str) -> DataFrame:
+        """Replace the list by the sorted positions of its items in the ``legend``, null if it has none."""
+        listed = df.select(column(self._key), F.explode(column(items)).alias("item"))
+        positions = (
+            self._positions.attach(listed, "inner")
+            .groupBy(column(self._key))
+            .agg(F.sort_array(F.collect_set("position")).alias(self._column))
+        )
+        return df.drop(items).join(positions, self._key, "left")
 
     def gather(self, df: DataFrame, output: str) -> DataFrame:
-        """Replace the columns of ``with_columns`` by one array in vocabulary order."""
-        indicators = set(self.column_names)
-        gathered = f"CAST(array({', '.join(map(quoted, self.column_names))}) AS array<int>) AS {quoted(output)}"
-        return df.selectExpr(*(quoted(name) for name in df.columns if name not in indicators), gathered)
+        """Replace the column of ``encode`` by one 0/1 array in the order of the ``legend``."""
+        is_listed = f"IF(array_contains({quoted(self._column)}, position), 1, 0)"
+        indicators = F.expr(f"transform(sequence(1L, {self.legend.count()}), position -> {is_listed})")
+        return df.withColumn(output, indicators).drop(self._column)
+
+
+Indicators = WideIndicators | SparseIndicators
+
+
+def fit_indicators(
+    ranked: DataFrame, key: str, coverage: float = 1.0, allowed: Collection[str] | None = None, prefix: str = ""
+) -> Indicators:
+    """Encode the commonest of the ``rank_items`` that reach ``coverage``, or the ``allowed`` of them.
+
+    ``key`` identifies a row of the tables to encode. Up to ``MAX_INDICATOR_COLUMNS`` items get a column each.
+    """
+    chosen = ranked.where(in_head(coverage))
+    if allowed is not None:
+        chosen = chosen.where(F.col("item").isin(list(allowed)))
+    leading = chosen.orderBy("place").select("item").take(MAX_INDICATOR_COLUMNS + 1)
+    if len(leading) > MAX_INDICATOR_COLUMNS:
+        return SparseIndicators(chosen, key, prefix)
+    return WideIndicators(ranked.sparkSession, [row["item"] for row in leading], prefix)
 
 
 def _distinct_names(wanted: Sequence[str]) -> list[str]:

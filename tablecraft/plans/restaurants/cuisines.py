@@ -9,7 +9,7 @@ from tablecraft.functions.columns import flag
 from tablecraft.functions.numbers import percent
 from tablecraft.operators.encoding import label_codes
 from tablecraft.operators.quantiles import median
-from tablecraft.operators.vocabulary import Indicators, ItemMarks, in_head, in_tail, rank_items
+from tablecraft.operators.vocabulary import Indicators, ItemMarks, fit_indicators, in_head, in_tail, rank_items
 from tablecraft.plans.restaurants.steps import Step
 from tablecraft.session import run_concurrently
 
@@ -64,4 +64,4 @@ def cuisine_counts(restaurants: DataFrame) -> DataFrame:
 
 def cuisine_indicators(ranked: DataFrame, coverage: float = 1.0, allowed: Collection[str] | None = None) -> Indicators:
     """Indicators for the commonest cuisines that reach ``coverage``, from the cuisines' ``rank_items``."""
-    return Indicators.covering(ranked, coverage, allowed, INDICATOR_PREFIX)
+    return fit_indicators(ranked, "row_id", coverage, allowed, INDICATOR_PREFIX)

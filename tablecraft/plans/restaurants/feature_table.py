@@ -86,7 +86,7 @@ class FeatureTable:
         return self.stages["engineered"]
 
     def model_ready(self) -> tuple[DataFrame, Indicators]:
-        """Numbers only: the features scaled to 0 to 1 and a 0/1 column per cuisine, with those columns' key."""
+        """Numbers only, the features scaled to 0 to 1 and the cuisines as indicators; and that encoding."""
         scaler, indicators = run_concurrently(
             self.unscaled.sparkSession,
             [
@@ -94,4 +94,5 @@ class FeatureTable:
                 lambda: cuisines.cuisine_indicators(rank_items(self.unscaled, "cuisines")),
             ],
         )
-        return drop_non_numeric(indicators.with_columns(scaler.transform(self.unscaled), "cuisines")), indicators
+        numbers = drop_non_numeric(scaler.transform(self.unscaled), keep=["cuisines"])
+        return indicators.encode(numbers, "cuisines"), indicators

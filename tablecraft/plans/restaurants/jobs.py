@@ -120,9 +120,8 @@ def restaurant_cuisine_indicators(
     rows = _restaurants(spark, data_dir).select("row_id", "cuisines")
     indicators = cuisines.cuisine_indicators(rank_items(rows, "cuisines"), coverage, allowed)
     with publish(spark, output_dir, "cuisine_indicators") as edition:
-        wide = edition.write_table("indicators", indicators.with_columns(rows, "cuisines").drop("cuisines"))
-        edition.write_report("columns", dict(zip(indicators.column_names, indicators.vocabulary)))
-    return indicators.gather(wide, "cuisine_indicators")
+        stored = edition.write_tables({"indicators": indicators.encode(rows, "cuisines"), "legend": indicators.legend})
+    return indicators.gather(stored["indicators"], "cuisine_indicators")
 
 
 def restaurant_city_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,10 +212,11 @@ def restaurant_feature_table(spark: SparkSession, data_dir: str, output_dir: str
     table = FeatureTable.build(*_inputs(spark, data_dir))
     numeric, indicators = table.model_ready()
     with publish(spark, output_dir, "restaurant_features") as edition:
-        stages = {**table.stages, "stored": edition.write_table("features", numeric)}
+        stored = edition.write_tables({"features": numeric, "cuisine_legend": indicators.legend})["features"]
+        stages = {**table.stages, "stored": stored}
         shapes = run_concurrently(spark, [partial(loading.table_shape, rows) for rows in stages.values()])
         edition.write_report("stages", dict(zip(stages, shapes)))
-    return indicators.gather(stages["stored"], "cuisine_indicators")
+    return indicators.gather(stored, "cuisine_indicators")
 
 
 def restaurant_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

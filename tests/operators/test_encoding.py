@@ -6,7 +6,7 @@ from tablecraft.operators.aggregates import all_leaders, extreme_rows, with_over
 from tablecraft.operators.cleaning import collapse_unseen, drop_non_numeric, keep_first, stack_train_and_test
 from tablecraft.operators.encoding import label_codes, target_codes
 from tablecraft.operators.scaling import Scaler
-from tablecraft.operators.vocabulary import Indicators, ItemMarks, rank_items
+from tablecraft.operators.vocabulary import ItemMarks, fit_indicators, rank_items
 from tests.support import NAN, assert_rows, frame
 
 
@@ -38,24 +38,24 @@ def menus(spark):
     return frame(spark, enumerate(lists), "id long, items array<string>")
 
 
-def test_coverage_admits_the_item_that_crosses_the_line(menus):
-    ranked = rank_items(menus, "items")
-    assert Indicators.covering(ranked, 0.5).vocabulary == ["Tea"]
-    assert Indicators.covering(ranked, 0.51).vocabulary == ["Tea", "tea"]
-    assert Indicators.covering(ranked, 0.51, allowed=["tea", "Tea Room"]).vocabulary == ["tea"]
-
-
-def test_indicator_columns_stay_apart_when_items_differ_only_in_case(menus):
-    indicators = Indicators.covering(rank_items(menus, "items"), prefix="has_")
-    wide = indicators.with_columns(menus, "items").drop("items")
-    assert wide.columns == ["id", "has_Tea", "has_tea_2", "has_Tea_Room"]
-    assert_rows(indicators.gather(wide, "all"), [(0, [1, 0, 0]), (1, [1, 1, 1]), (2, [0, 1, 1])])
-
-
-def test_too_many_indicators_are_refused_rather_than_cut(menus, monkeypatch):
-    monkeypatch.setattr(vocabulary, "MAX_INDICATORS", 2)
-    with pytest.raises(ValueError, match="coverage"):
-        Indicators.covering(rank_items(menus, "items"))
+@pytest.mark.parametrize(
+    "coverage, allowed, expected",
+    [(0.5, None, ["Tea"]), (0.51, None, ["Tea", "tea"]), (0.51, ["tea", "Tea Room"], ["tea"])],
+)
+def test_coverage_admits_the_item_that_crosses_the_line(menus, coverage, allowed, expected):
+    legend = fit_indicators(rank_items(menus, "items"), "id", coverage, allowed).legend
+    assert_rows(legend.select("position", "item"), enumerate(expected, start=1))
+
+
+@pytest.mark.parametrize("limit, columns", [(3, ["has_Tea", "has_tea_2", "has_Tea_Room"]), (2, ["has_positions"])])
+def test_wide_and_sparse_indicators_agree(spark, menus, monkeypatch, limit, columns):
+    monkeypatch.setattr(vocabulary, "MAX_INDICATOR_COLUMNS", limit)
+    indicators = fit_indicators(rank_items(menus, "items"), "id", prefix="has_")
+    others = frame(spark, [(3, None), (4, ["Coffee"])], "id long, items array<string>")
+    encoded = indicators.encode(menus.union(others), "items")
+    assert encoded.columns == ["id", *columns]
+    expected = [[1, 0, 0], [1, 1, 1], [0, 1, 1], [0, 0, 0], [0, 0, 0]]
+    assert_rows(indicators.gather(encoded, "all"), enumerate(expected))
 
 
 @pytest.mark.parametrize("inline_items", [vocabulary.INLINE_ITEMS, 1], ids=["inline", "joined"])
