@@ -7,6 +7,7 @@ from tablecraft.plans.credit.columns import BINARY, CATEGORICAL, DISCRETE, NUMER
 _COMPLETE_ROWS = """(
     FROM credit_applications WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(balance) AND NOT isnan(bureau_score)
 )"""
+_TRAINING_ROWS = "(SELECT 1 AS is_train) LEFT JOIN credit_applications USING (is_train)"
 _QUARTILES = "quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median_value, quantile_cont(x, 0.75) AS q3"
 _FENCES = f"{_QUARTILES}, q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence"
 
@@ -85,10 +86,10 @@ SELECT feature, bin_no, low + (bin_no - 1) * (high - low) / 8 AS bin_start,
 FROM bins JOIN cells USING (feature) GROUP BY ALL"""
 
 CREDIT_FEATURE_CORRELATIONS = f"""
-WITH {_cells([*NUMERIC, "education", *BINARY, "defaulted"])}
+WITH {_cells([*NUMERIC, "education", *BINARY, "defaulted"], _TRAINING_ROWS)}
 SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.x + b.x) AS pair_rows,
        nullif(corr(a.x, b.x), 'NaN') AS correlation
-FROM cells a JOIN cells b ON a.client_id = b.client_id AND a.feature <= b.feature WHERE a.is_train = 1 GROUP BY ALL"""
+FROM cells a JOIN cells b ON a.client_id IS NOT DISTINCT FROM b.client_id AND a.feature <= b.feature GROUP BY ALL"""
 
 CREDIT_ANOVA_SCORES = f"""
 WITH {_cells(["form_version", *NUMERIC], _COMPLETE_ROWS)},

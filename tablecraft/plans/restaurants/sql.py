@@ -218,16 +218,16 @@ FROM (
 
 RESTAURANT_OUTLIER_REPORT = """
 WITH cells AS (
-    SELECT unnest(['ranking', 'review_count']) AS feature,
+    SELECT row_id, unnest(['ranking', 'review_count']) AS feature,
            unnest([IF(isnan(ranking), NULL, ranking), review_count]) AS x
-    FROM restaurants WHERE is_train = 1
+    FROM (SELECT 1 AS is_train) LEFT JOIN restaurants USING (is_train)
 ),
 scaled AS (
-    SELECT feature, unnest(['linear', 'log']) AS scale_name, unnest([x, ln(1 + x - lift)]) AS x
+    SELECT row_id, feature, unnest(['linear', 'log']) AS scale_name, unnest([x, ln(1 + x - lift)]) AS x
     FROM (SELECT *, least(floor(min(x) OVER (PARTITION BY feature)), 0) AS lift FROM cells)
 ),
 fences AS (
-    SELECT feature, scale_name, count(*) - count(x) AS null_rows,
+    SELECT feature, scale_name, count(row_id) - count(x) AS null_rows,
            quantile_cont(x, 0.25) AS q1, median(x) AS median_value, quantile_cont(x, 0.75) AS q3,
            q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence
     FROM scaled GROUP BY feature, scale_name
@@ -254,9 +254,12 @@ FROM features"""
 
 RESTAURANT_FEATURE_CORRELATIONS = f"""
 WITH cells AS (
-    FROM (SELECT * EXCLUDE (is_train, cuisine_indicators) FROM ({RESTAURANT_FEATURE_TABLE}) WHERE is_train = 1)
+    FROM (
+        SELECT * EXCLUDE (is_train, cuisine_indicators)
+        FROM (SELECT 1 AS is_train) LEFT JOIN ({RESTAURANT_FEATURE_TABLE}) USING (is_train)
+    )
     UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (row_id))))
 )
 SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.x + b.x) AS pair_rows,
        nullif(corr(a.x, b.x), 'NaN') AS correlation
-FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.feature <= b.feature GROUP BY ALL"""
+FROM cells a JOIN cells b ON a.row_id IS NOT DISTINCT FROM b.row_id AND a.feature <= b.feature GROUP BY ALL"""

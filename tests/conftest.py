@@ -35,19 +35,24 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.TABLES)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def learnable_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("planted"), **planted_tables.TABLES)
 
 
 @pytest.fixture
-def compare_with_sql(spark, sample_dir, awkward_dir):
-    """Checks a job against its statement on the sample tables and on the hand-built awkward ones."""
+def compare_with_sql(spark, sample_dir, awkward_dir, empty_dir):
+    """Checks a job against its statement on the sample tables, the hand-built awkward ones and empty ones."""
 
     def compare(job, statement):
         def check(data_dir):
             assert_matches_sql(job(spark, data_dir), data_dir, statement)
 
-        run_concurrently(spark, [partial(check, awkward_dir), partial(check, sample_dir)])
+        run_concurrently(spark, [partial(check, data_dir) for data_dir in (awkward_dir, empty_dir, sample_dir)])
 
     return compare
