@@ -1,7 +1,8 @@
 """Small file operations on any file system that the session can reach."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's files, without empty ones and Spark's own marks."""
+    file_system, path = _open(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(path) if status.getLen())
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that is removed again when the application ends; an existing one is an error."""
     file_system, path = _open(spark, folder)
@@ -46,6 +54,27 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """``make_temporary_folder`` for a folder that is needed only until the ``with`` block ends."""
+    make_temporary_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system, path = _open(spark, folder)
+        file_system.delete(path, True)
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file a name that is not yet taken."""
+    file_system, path = _open(spark, location)
+    new_path = _open(spark, new_location)[1]
+    if file_system.exists(new_path):
+        raise FileExistsError(new_location)
+    if not file_system.rename(path, new_path):
+        raise OSError(f"could not rename {location} to {new_location}")
+
+
 def write_json(spark: SparkSession, location: str, value: Any) -> None:
     """Write a small value as a new JSON file; an existing file is an error."""
     text = json.dumps(value, ensure_ascii=False, indent=2, default=str)

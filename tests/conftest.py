@@ -2,9 +2,9 @@ from functools import partial
 
 import pytest
 
-from tablecraft.session import run_concurrently
+from tablecraft.session import run_concurrently, settings
 from tests import awkward_tables, planted_tables
-from tests.support import AS_IF_LARGE, assert_matches_sql, sample_tables, settings, start_session, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, sample_tables, start_session, write_tables
 
 
 @pytest.fixture(scope="session")

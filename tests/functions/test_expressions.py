@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import columns, dates, lists, network, numbers, text
 from tablecraft.functions.json_fields import JsonField, JsonShape, document_part, parse_document
-from tests.support import NAN, frame, settings
+from tablecraft.session import settings
+from tests.support import NAN, frame
 
 NBSP = "\N{NO-BREAK SPACE}"
 

@@ -7,7 +7,8 @@ from tablecraft.operators import substrings
 from tablecraft.operators.joins import lookup_join, salted_join, set_containment
 from tablecraft.operators.ranges import RangeIndex
 from tablecraft.operators.substrings import substring_matches, with_first_contained_term
-from tests.support import assert_rows, collect_losing_shuffle_files, frame, physical_plan, settings
+from tablecraft.session import settings
+from tests.support import assert_rows, collect_losing_shuffle_files, frame, physical_plan
 
 
 @pytest.fixture

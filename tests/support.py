@@ -4,7 +4,6 @@ import math
 import os
 import re
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import contextmanager
 from itertools import islice
 from pathlib import Path
 
@@ -44,19 +43,10 @@ def start_session(checkpoint_dir: Path) -> SparkSession:
 
 
 def sample_tables(scale: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
+    return f"{folder}/{scale}"
 
 
 def arrow_table(rows: Iterable, schema: str) -> pa.Table:
