@@ -10,7 +10,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, count, groupby
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -25,6 +25,8 @@ WINDOW_LINES = 3
 # One boundary, as around a quotation, leaves the window filled; two, as between neighbours, empty it.
 BLANK_LINES_PER_BOUNDARY = 2
 SURGE_SHARE = 0.6
+# Text that goes on from a headline counts this many times, so that a short article outweighs its comments.
+HEADLINE_FACTOR = 4
 
 # Kinds of HTML element.
 _RAW = {"script", "style", "title", "textarea", "noscript", "noframes", "iframe"}
@@ -60,25 +62,36 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW}
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Containers nested deeper than this count as one, which keeps the work linear.
 _DEEPEST_PATH = 64
+# Where the markup says that a line stands.
+_ANYWHERE, _IN_MAIN_PART, _IN_ARTICLE = range(3)
+
+
+class _Container(NamedTuple):
+    """One container of a page. Its ``kind`` is its tag and its name, if it has one."""
+
+    number: int
+    kind: str
 
 
 class Line(NamedTuple):
-    """A block of text. ``weight`` is its length outside links, and ``path`` names the containers around it."""
+    """A block of text. ``weight`` is its length outside links, and ``path`` lists the containers around it."""
 
     text: str
     weight: int
-    path: tuple[str, ...] = ()
-    # 2 inside a declared article, 1 inside the declared main part of the page, else 0.
-    standing: int = 0
+    path: tuple[_Container, ...] = ()
+    standing: int = _ANYWHERE
+    is_headline: bool = False
 
 
 class _Element(NamedTuple):
     tag: str
-    path: tuple[str, ...] = ()
-    standing: int = 0
+    path: tuple[_Container, ...] = ()
+    standing: int = _ANYWHERE
     in_link: bool = False
     # The tag of the element that keeps this one's text out of the article, if any.
     stripped_by: str = ""
@@ -104,15 +117,17 @@ def extract(page: str, surge_share: float = SURGE_SHARE) -> str:
     """``main_text`` of one page."""
     lines = list(_spaced_out(list(_text_lines(page))))
     surge, dive = surge_and_dive([line.weight for line in lines], surge_share)
-    return "\n".join(line.text for line in lines[surge:dive] if line.weight)
+    just_before = [line for line in lines[:surge] if line.weight][-1:]
+    kept = [*(line for line in just_before if line.is_headline), *lines[surge:dive]]
+    return "\n".join(line.text for line in kept if line.weight)
 
 
 def surge_and_dive(weights: Sequence[int], surge_share: float = SURGE_SHARE) -> tuple[int, int]:
     """The first line of the main text and the line after its last.
 
-    The window sums form hills between zeros. A hill surges if it reaches ``surge_share`` of the highest
-    one's height and of the largest one's volume. The text runs from the foot of the first such hill
-    to the dive of the last, so that short lines at its edges and between its parts are kept.
+    The window sums form hills between zeros. A hill surges if it reaches ``surge_share`` of both the
+    volume and the height of the largest one. The text runs from the foot of the first such hill to
+    the dive of the last, so that short lines at its edges and between its parts are kept.
     """
     running = list(accumulate(weights, initial=0))
     sums = [running[min(at + WINDOW_LINES, len(weights))] - running[at] for at in range(len(weights))]
@@ -120,25 +135,38 @@ def surge_and_dive(weights: Sequence[int], surge_share: float = SURGE_SHARE) ->
     if not hills:
         return 0, 0
     sizes = [(sum(sums[at] for at in hill), max(sums[at] for at in hill)) for hill in hills]
-    least_volume, least_height = (surge_share * size for size in max(sizes))
-    surging = [hill for hill, (volume, height) in zip(hills, sizes) if volume >= least_volume and height >= least_height]
+    volume, height = (surge_share * size for size in max(sizes))
+    surging = [hill for hill, size in zip(hills, sizes) if size[0] >= volume and size[1] >= height]
     return surging[0][0], surging[-1][-1] + 1
 
 
 def _spaced_out(lines: list[Line]) -> Iterator[Line]:
     """The lines with blank ones between containers. If the page declares its article, only that has weight."""
-    best = max((line.standing for line in lines if line.weight), default=0)
-    before: tuple[str, ...] = ()
+    best = max((line.standing for line in lines if line.weight), default=_ANYWHERE)
+    lines_in = Counter(container for line in lines for container in line.path)
+    before, factor = (), 1
     for line in lines:
-        boundaries = len(before) + len(line.path) - 2 * len(commonprefix([before, line.path]))
-        yield from [Line("", 0)] * min(boundaries * BLANK_LINES_PER_BOUNDARY, WINDOW_LINES)
-        if line.standing < best:
-            yield line._replace(weight=0)
-        else:
-            yield line._replace(weight=max(line.weight, 1)) if line.standing == best == 2 else line
+        blanks = min(_boundaries(before, line.path, lines_in) * BLANK_LINES_PER_BOUNDARY, WINDOW_LINES)
+        yield from [Line("", 0)] * blanks
+        if line.is_headline or blanks == WINDOW_LINES:
+            factor = HEADLINE_FACTOR if line.is_headline else 1
+        # Within a declared article even a line of links belongs to the text.
+        weight = max(line.weight, int(line.standing == _IN_ARTICLE)) if line.standing == best else 0
+        yield line._replace(weight=weight * factor)
         before = line.path
 
 
+def _boundaries(one: tuple[_Container, ...], other: tuple[_Container, ...], lines_in: Counter) -> int:
+    """How many containers end or begin between two lines. Paragraphs and sections of one make count as none."""
+    shared = len(commonprefix([one, other]))
+    ended, begun = one[shared:], other[shared:]
+    if ended and [container.kind for container in ended] == [container.kind for container in begun]:
+        are_paragraphs = ended[0].kind == "div" and lines_in[ended[0]] == lines_in[begun[0]] == 1
+        if are_paragraphs or ended[0].kind.startswith(("section", "div ")):
+            return 0
+    return len(ended) + len(begun)
+
+
 def _text_lines(page: str) -> Iterator[Line]:
     """The blocks of text that are left when the markup and the page furniture are stripped."""
     elements = _OpenElements()
@@ -146,13 +174,13 @@ def _text_lines(page: str) -> Iterator[Line]:
     for text, markup in _tokens(page):
         inside = elements.innermost
         if text and not inside.stripped_by:
-            pieces.append(html.unescape(text))
+            pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             weight += 0 if inside.in_link else len(" ".join(pieces[-1].split()))
         tag = markup["tag"].lower() if markup else "body"
         if tag in _BLOCKS:
             if block := " ".join("".join(pieces).split()):
                 is_link_list = 5 * weight < len(block)
-                yield Line(block, 0 if is_link_list else weight, inside.path, inside.standing)
+                yield Line(block, 0 if is_link_list else weight, inside.path, inside.standing, "h1" in elements)
             pieces, weight = [], 0
         if markup and markup["closing"]:
             elements.close(tag)
@@ -180,7 +208,10 @@ class _OpenElements:
     def __init__(self):
         self._stack = [_Element("")]
         self._open = Counter()
-        self._articles = 0
+        self._numbers = count()
+
+    def __contains__(self, tag: str) -> bool:
+        return self._open[tag] > 0
 
     @property
     def innermost(self) -> _Element:
@@ -193,18 +224,18 @@ class _OpenElements:
             self._open[closed] -= 1
 
     def open(self, tag: str, attribute_text: str) -> None:
-        block = self._stack[self.innermost.block_depth].tag
-        if (block == "p" and tag in _BLOCKS) or (block == tag and tag in _ENDED_BY_THEIR_LIKE):
-            self.close(block)
+        if tag in _BLOCKS and self._stack[self.innermost.block_depth].tag == "p":
+            self.close("p")
+        if tag in _ENDED_BY_THEIR_LIKE and self._stack[self.innermost.block_depth].tag == tag:
+            self.close(tag)
         parent = self.innermost
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
         standing = max(parent.standing, _declared_standing(tag, attributes))
         path = parent.path
-        if standing == 2 > parent.standing:
-            self._articles += 1
-            path += (f"article {self._articles}",)
-        elif tag in _CONTAINERS and standing < 2 and len(path) < _DEEPEST_PATH:
-            path += (f"{tag} {attributes.get('class') or attributes.get('id', '')}",)
+        is_container = standing > parent.standing or (tag in _CONTAINERS and len(path) < _DEEPEST_PATH)
+        if is_container and parent.standing != _IN_ARTICLE:
+            kind = f"{tag} {attributes.get('class') or attributes.get('id', '')}".strip()
+            path += (_Container(next(self._numbers), kind),)
         in_link = parent.in_link or (tag == "a" and "href" in attributes)
         block_depth = parent.block_depth if tag in _PHRASING else len(self._stack)
         self._stack.append(_Element(tag, path, standing, in_link, _stripped_by(parent, tag, attributes), block_depth))
@@ -213,7 +244,9 @@ class _OpenElements:
 
 def _declared_standing(tag: str, attributes: dict[str, str]) -> int:
     kinds = (tag, attributes.get("role"), attributes.get("itemprop"))
-    return 2 if "article" in kinds or "articleBody" in kinds else int("main" in kinds)
+    if "article" in kinds or "articleBody" in kinds:
+        return _IN_ARTICLE
+    return _IN_MAIN_PART if "main" in kinds else _ANYWHERE
 
 
 def _stripped_by(parent: _Element, tag: str, attributes: dict[str, str]) -> str:
