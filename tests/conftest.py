@@ -4,7 +4,15 @@ import pytest
 
 from tablecraft.session import run_concurrently, settings
 from tests import awkward_tables, planted_tables
-from tests.support import AS_IF_LARGE, assert_matches_sql, sample_tables, start_session, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_scalable,
+    executed_plans,
+    sample_tables,
+    start_session,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +61,9 @@ def compare_with_sql(spark, sample_dir, awkward_dir, empty_dir):
         def check(data_dir):
             assert_matches_sql(job(spark, data_dir), data_dir, statement)
 
-        run_concurrently(spark, [partial(check, data_dir) for data_dir in (awkward_dir, empty_dir, sample_dir)])
+        with executed_plans(spark) as plans:
+            run_concurrently(spark, [partial(check, data_dir) for data_dir in (awkward_dir, empty_dir, sample_dir)])
+        assert len(plans) >= 3
+        assert_scalable("".join(plans))
 
     return compare

@@ -3,8 +3,9 @@
 import math
 import os
 import re
-from collections.abc import Callable, Iterable, Mapping
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import islice, takewhile
 from pathlib import Path
 
 import duckdb
@@ -94,7 +95,8 @@ def _plain(value):
 
 def _sort_key(row: tuple):
     exact = [repr(cell) for cell in row if not isinstance(cell, (float, tuple))]
-    return exact, [f"{cell:.6g}" for cell in row if isinstance(cell, float)]
+    nested = [_sort_key(cell) for cell in row if isinstance(cell, tuple)]
+    return exact, [f"{cell:.6g}" for cell in row if isinstance(cell, float)], nested
 
 
 def _same(actual, expected) -> bool:
@@ -117,11 +119,30 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """The job's result is the statement's, and was reached without a cross join or row-wise Python."""
     columns, rows = run_sql(data_dir, statement)
     assert result.columns == columns
     assert_rows(result, rows)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_scalable(physical_plan(result))
+
+
+def assert_scalable(plan: str) -> None:
+    """A plan has no cross join and no row-wise Python."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the ``with`` block, holds the plan of every query run in it, checkpoints and writes too."""
+
+    def newest_first() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (executions.apply(index) for index in reversed(range(executions.size())))
+
+    plans, before = [], next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    since = takewhile(lambda execution: execution.executionId() > before, newest_first())
+    plans += [execution.physicalPlanDescription() for execution in since]
 
 
 def collect_losing_shuffle_files(df: DataFrame, after_rows: int) -> list:
