@@ -75,10 +75,11 @@ class Cohorts:
     def estimated_buyers(self, carts: DataFrame) -> DataFrame:
         """Distinct buyers per cohort and month, and per cohort under the month ``all``.
 
-        Sketches ignore repeats, so the carts are never de-duplicated, and the monthly sketches merge
+        Carts are reduced to a row per buyer and month before any join, and the monthly sketches merge
         into the cohort's without another pass.
         """
-        bought = self._members.attach(paid_carts(carts).select("user_id", "purch_month"), "inner")
+        buyers = paid_carts(carts).select("user_id", "purch_month").distinct()
+        bought = self._members.attach(buyers, "inner", even_keys=True)
         monthly = bought.groupBy(*self.keys, "purch_month").agg(distinct_sketch("user_id").alias("buyers"))
         estimates = (
             monthly.withColumn("purch_month", F.explode(F.array(month_label("purch_month"), F.lit("all"))))

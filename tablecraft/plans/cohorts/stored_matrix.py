@@ -12,6 +12,7 @@ SCHEMA = """
     reg_month date, purch_month date, users bigint, carts bigint, late_carts bigint,
     last_load_month date, convers double"""
 _TABLE = "matrix"
+_NEWEST_CARTS = "newest_carts"
 _LOAD_NAME = "through-%Y%m%dT%H%M%S.%f"
 
 
@@ -31,32 +32,44 @@ class StoredMatrix:
 
         Loads must not share a cart. A load whose name has been merged before is ignored.
         """
-        if self.editions.has(load_name):
-            return
-        stored = self.read()
-        arrived = self.cohorts.cells(purchases)
-        cells = add_up_cells(stored.select(*arrived.columns).unionByName(arrived), ["reg_month", "purch_month"])
-        with self.editions.publish(load_name) as edition:
-            edition.write_table(_TABLE, self.cohorts.with_conversion(cells).select(*stored.columns))
+        if not self.editions.has(load_name):
+            merged = self._with_added(purchases)
+            with self.editions.publish(load_name) as edition:
+                edition.write_table(_TABLE, merged)
 
     def catch_up(self, carts: DataFrame) -> None:
-        """Merge the carts of a growing export that were loaded after the last catch-up.
+        """Merge the carts that a growing export has gained since the last catch-up.
 
-        Copies of a cart share their ``loaded_at``, so cutting the export by that time never puts a
-        cart in two loads. An empty matrix first takes the history before the latest month.
+        Copies of a cart share their ``loaded_at``, so that time cuts the export into loads. Further
+        carts may still come with the newest time, so the ids merged under it are kept with the matrix.
+        An empty matrix first takes the history before the latest month.
         """
         newest = carts.agg(F.max("loaded_at")).first()[0]
         if newest is None:
             return
-        current = self.editions.current()
-        if current is None:
-            merged_through = datetime(newest.year, newest.month, 1) - timedelta(microseconds=1)
-            self._merge_through(merged_through, carts)
-        else:
-            merged_through = datetime.strptime(current.label, _LOAD_NAME)
-        if newest > merged_through:
-            self._merge_through(newest, carts.where(f"loaded_at > TIMESTAMP_NTZ '{merged_through}'"))
-
-    def _merge_through(self, moment: datetime, carts: DataFrame) -> None:
-        load = carts.where(f"loaded_at <= TIMESTAMP_NTZ '{moment}'")
-        self.merge(moment.strftime(_LOAD_NAME), monthly_purchases(distinct_paid_carts(load)))
+        if self.editions.current() is None:
+            self._merge_through(datetime(newest.year, newest.month, 1) - timedelta(microseconds=1), carts)
+        merged_through = datetime.strptime(self.editions.current().label, _LOAD_NAME)
+        stragglers = carts.where(_loaded("=", merged_through)).join(self._newest_carts(), "id", "left_anti")
+        if newest > merged_through or not stragglers.isEmpty():
+            later = carts.where(_loaded(">", merged_through))
+            self._merge_through(newest, later.unionByName(stragglers))
+
+    def _merge_through(self, moment: datetime, unmerged: DataFrame) -> None:
+        load = unmerged.where(_loaded("<=", moment))
+        merged = self._with_added(monthly_purchases(distinct_paid_carts(load)))
+        known = self._newest_carts().union(load.select("id", "loaded_at"))
+        with self.editions.publish(moment.strftime(_LOAD_NAME)) as edition:
+            edition.write_tables({_TABLE: merged, _NEWEST_CARTS: known.where(_loaded("=", moment)).distinct()})
+
+    def _newest_carts(self) -> DataFrame:
+        return self.editions.read_table(_NEWEST_CARTS, "id bigint, loaded_at timestamp_ntz")
+
+    def _with_added(self, purchases: DataFrame) -> DataFrame:
+        stored, arrived = self.read(), self.cohorts.cells(purchases)
+        cells = add_up_cells(stored.select(*arrived.columns).unionByName(arrived), ["reg_month", "purch_month"])
+        return self.cohorts.with_conversion(cells).select(*stored.columns)
+
+
+def _loaded(comparison: str, moment: datetime) -> str:
+    return f"loaded_at {comparison} TIMESTAMP_NTZ '{moment}'"

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -6,7 +7,16 @@ from tablecraft.plans.cohorts import jobs, sql
 from tablecraft.sources.csv_files import read_csv
 from tablecraft.sources.editions import Edition
 from tests import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, current_edition, jobs_with_sql, run_sql, write_tables
+from tests.awkward_tables import at
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    current_edition,
+    jobs_with_sql,
+    physical_plan,
+    run_sql,
+    write_tables,
+)
 
 
 @jobs_with_sql(
@@ -73,3 +83,20 @@ def test_refreshes_add_up_to_a_rebuild_through_failures_and_repeats(spark, awkwa
     for _ in range(2):
         refreshed = jobs.cohort_matrix_refresh(spark, awkward_dir, output)
         assert_matches_sql(refreshed, awkward_dir, sql.COHORT_MATRIX_WITH_LOADS)
+
+
+def test_a_refresh_takes_carts_that_share_the_newest_load_time(spark, tmp_path):
+    users, output = [(1, "79001", None, at("2018-01-05"))], str(tmp_path / "output")
+    loads = ["2018-03-01 10:00", "2018-03-01 10:00", "2018-03-01 10:00", "2018-03-01 11:00"]
+    carts = [(number, 1, "successful", at("2018-02-01"), at(loaded)) for number, loaded in enumerate(loads)]
+    for run, arrived in enumerate([1, 2, 4, 4]):
+        data_dir = write_tables(tmp_path / str(run), shop_users=users, carts=carts[:arrived] + carts[:1])
+        cell = (date(2018, 1, 1), date(2018, 2, 1), 1, arrived, arrived, date(2018, 3, 1), float(arrived))
+        assert_rows(jobs.cohort_matrix_refresh(spark, data_dir, output), [cell])
+    assert len(list((tmp_path / "output/refreshed_cohort_matrix").iterdir())) == 4
+
+
+def test_carts_are_aggregated_before_they_are_shuffled(spark, awkward_dir, as_if_large):
+    plan = physical_plan(jobs.cohort_buyers_approx(spark, awkward_dir))
+    above_the_carts = re.findall("Exchange|HashAggregate", plan[: plan.index("cart_state")])
+    assert above_the_carts[-2:] == ["Exchange", "HashAggregate"]
