@@ -8,7 +8,7 @@ value of the wrong type nulls only the fields that depend on it.
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnLike, column, quoted
@@ -22,7 +22,7 @@ _READERS = {
     "double": "IF(schema_of_variant({0}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({0} AS double))",
     "object": "IF(try_cast({0} AS struct<any_key:variant>) IS NULL, NULL, try_cast({0} AS string))",
 }
-_END_MARK = "end of document"
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 class JsonField(NamedTuple):
@@ -32,20 +32,32 @@ class JsonField(NamedTuple):
     kind: str = "string"
 
 
-def parse_document(text: ColumnLike) -> Column:
-    """Parse JSON text for ``document_part``.
+def with_document(df: DataFrame, text: ColumnLike, output: str) -> DataFrame:
+    """Add JSON text as a parsed document for ``document_part``.
 
     Spark's parser stops after the first complete value and ignores what follows. The text is
-    therefore parsed together with an end mark, which is in place only if nothing came between.
+    therefore parsed between two copies of its own digest, which it cannot imitate; the second is in
+    place only if nothing came between.
+
+    An object may repeat a key, and its last value counts. Spark allows that only by a setting that it
+    reads when the plan runs, so this turns the setting on for the session.
     """
-    return F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(f',"{_END_MARK}"]')))
+    df.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
+    marked = F.format_string('["%1$s",%2$s,"%1$s"]', F.sha2(column(text), 256), column(text))
+    return df.withColumn(output, F.try_parse_json(marked))
 
 
-def document_part(document: ColumnLike, path: str, data_type: str = "variant") -> Column:
-    """The value at a dotted path of a parsed document; null if the text was not valid JSON."""
+def document_part(document: ColumnLike, path: str = "", data_type: str = "variant") -> Column:
+    """The value at a dotted path of a parsed document, or all of it; null if the text was not valid JSON."""
     document = column(document)
-    is_whole = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(document, f"$[0].{path}", data_type))
+    is_whole = F.try_variant_get(document, "$[0]", "string") == F.try_variant_get(document, "$[2]", "string")
+    return F.when(is_whole, F.try_variant_get(document, f"$[1].{path}".rstrip("."), data_type))
+
+
+def true_keys(members: str) -> Column:
+    """The sorted keys of the named ``map<string,variant>`` column whose value is the JSON boolean true."""
+    is_true = _READERS["boolean"].format("member")
+    return F.expr(f"sort_array(map_keys(map_filter({quoted(members)}, (name, member) -> {is_true})))")
 
 
 def typed_value(variant: str, kind: str) -> Column:

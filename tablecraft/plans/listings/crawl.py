@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import respell
-from tablecraft.functions.json_fields import document_part, parse_document, typed_value
+from tablecraft.functions.json_fields import document_part, typed_value, with_document
 from tablecraft.operators.aggregates import with_overall
 from tablecraft.plans.listings.offers import listings
 
@@ -20,7 +20,7 @@ def coverage(pages: DataFrame) -> DataFrame:
     A page that was fetched several times counts once, in its latest readable form.
     """
     described = (
-        pages.withColumn("page", parse_document("body_json"))
+        with_document(pages, "body_json", "page")
         .withColumns(
             {
                 "received": F.array_size(document_part("page", "offers", "array<boolean>")),

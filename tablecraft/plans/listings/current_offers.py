@@ -1,10 +1,13 @@
 """A stored table with the latest state of each offer."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.plans.listings.offers import listings
 from tablecraft.sources.editions import Editions
+from tablecraft.sources.tables import constant_table
 from tablecraft.sources.workspace import materialize
 
 # ``offer_pos`` stays in the stored offers because it settles which of two sightings is the later.
@@ -15,11 +18,24 @@ _SCHEMAS = {
     "without_id": "page_id bigint, offer_pos int, fetched_at timestamp_ntz, brand string, price double, hidden boolean",
     "merged_pages": "page_id bigint",
 }
+# From this many parts on, a merge folds the small recent ones into its own.
+PARTS_BEFORE_FOLDING = 8
+
+
+class _Part(NamedTuple):
+    """The folder of an edition, and how many pages its tables stand for."""
+
+    name: str
+    pages: int
 
 
 class CurrentOffers:
     """One row per offer id, kept as editions so that an interrupted merge leaves the last one in place.
 
+    A merge stores only its own batch, with the list of the earlier parts that still count, and reading
+    combines them. A part is folded into a later one only when the batches after it are half its size,
+    so a row is rewritten a logarithmic number of times. Keep every edition that the current one lists.
+
     The table remembers which pages it has merged. Batches may therefore come in any order, overlap or
     be repeated, and the result is the same.
     """
@@ -29,17 +45,18 @@ class CurrentOffers:
 
     def read(self) -> DataFrame:
         """Each offer as it was last seen, with how often and between which times it was seen."""
-        return self._stored("offers").select(
+        return _latest_per_offer(self._stored("offers", self._parts())).select(
             "offer_id", "page_id", "brand", "price", "hidden", "sightings", "first_seen", "last_seen"
         )
 
     def without_id(self) -> DataFrame:
         """The sightings that were set aside because they cannot be matched to an offer."""
-        return self._stored("without_id")
+        return self._stored("without_id", self._parts())
 
     def catch_up(self, pages: DataFrame, batches: int) -> None:
         """Merge the pages that are not merged yet, in even runs of ``page_id``; older runs are not read."""
-        first, last = self._not_merged(pages.select("page_id")).agg(F.min("page_id"), F.max("page_id")).first()
+        unmerged = pages.select("page_id").join(self._stored("merged_pages", self._parts()), "page_id", "left_anti")
+        first, last = unmerged.agg(F.min("page_id"), F.max("page_id")).first()
         if first is None:
             return
         width = (last - first) // batches + 1
@@ -48,28 +65,40 @@ class CurrentOffers:
 
     def merge(self, pages: DataFrame) -> None:
         """Insert the pages' new offers and update the known ones."""
-        new_pages = self._not_merged(pages.select("page_id"))
-        if new_pages.isEmpty():
+        parts, span = self._parts(), pages.agg(F.min("page_id"), F.max("page_id")).first()
+        merged = self._stored("merged_pages", parts).where(F.col("page_id").between(*span))
+        new_pages = pages.select("page_id").join(merged, "page_id", "left_anti")
+        size = new_pages.count()
+        if not size:
             return
+        folded = []
+        if len(parts) >= PARTS_BEFORE_FOLDING:
+            while parts and parts[-1].pages <= 2 * size:
+                size += parts[-1].pages
+                folded.append(parts.pop())
+
         sightings = listings(pages, ["offer_id", "brand", "price", "hidden"], ["page_id", "fetched_at"])
-        new = materialize(self._not_merged(sightings))
+        new = materialize(sightings.join(merged, "page_id", "left_anti"))
         arrived = new.where("offer_id IS NOT NULL").selectExpr(
             "* EXCEPT (fetched_at)", "1L AS sightings", "fetched_at AS first_seen", "fetched_at AS last_seen"
         )
         unmatchable = new.where("offer_id IS NULL").drop("offer_id")
         tables = {
-            "offers": _latest_per_offer(self._stored("offers").unionByName(arrived)),
-            "without_id": self.without_id().unionByName(unmatchable).hint("rebalance"),
-            "merged_pages": self._stored("merged_pages").union(new_pages).hint("rebalance"),
+            "offers": _latest_per_offer(self._stored("offers", folded).unionByName(arrived)),
+            "without_id": self._stored("without_id", folded).unionByName(unmatchable).hint("rebalance"),
+            "merged_pages": self._stored("merged_pages", folded).union(new_pages).hint("rebalance"),
         }
         with self.editions.publish() as edition:
             edition.write_tables(tables)
+            edition.write_report("parts", [*parts, _Part(edition.folder.rpartition("/")[2], size)])
 
-    def _not_merged(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._stored("merged_pages"), "page_id", "left_anti")
+    def _parts(self) -> list[_Part]:
+        current = self.editions.current()
+        return [_Part(*part) for part in current.read_report("parts")] if current else []
 
-    def _stored(self, name: str) -> DataFrame:
-        return self.editions.read_table(name, _SCHEMAS[name])
+    def _stored(self, name: str, parts: list[_Part]) -> DataFrame:
+        spark, paths = self.editions.spark, [f"{self.editions.folder}/{part.name}/{name}" for part in parts]
+        return spark.read.schema(_SCHEMAS[name]).parquet(*paths) if paths else constant_table(spark, [], _SCHEMAS[name])
 
 
 def _latest_per_offer(sightings: DataFrame) -> DataFrame:

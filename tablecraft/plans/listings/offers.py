@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.json_fields import JsonField, JsonShape, document_part, parse_document
+from tablecraft.functions.json_fields import JsonField, JsonShape, document_part, with_document
 from tablecraft.functions.text import first_word, last_word, part_at
 
 # The declared schema of an offer: where each value lies and which JSON type it must have.
@@ -115,7 +115,7 @@ def _page_entries(pages: DataFrame, columns: Sequence[str], page_columns: Sequen
     needed = [field for name in columns for field in (derived[name].fields if name in derived else [name])]
     shape = JsonShape({name: OFFER_FIELDS[name] for name in needed})
     return (
-        pages.select(*page_columns, parse_document("body_json").alias("page"))
+        with_document(pages, "body_json", "page")
         .select(*page_columns, document_part("page", "offers", f"array<{shape.data_type()}>").alias("offers"))
         .selectExpr(*page_columns, "offers IS NOT NULL AS is_readable", "posexplode_outer(offers) AS (index, offer)")
         .select(*page_columns, "is_readable", (F.col("index") + 1).alias("offer_pos"), *shape.columns("offer"))

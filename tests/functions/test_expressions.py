@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.functions import columns, dates, lists, network, numbers, text
-from tablecraft.functions.json_fields import JsonField, JsonShape, document_part, parse_document
+from tablecraft.functions.json_fields import JsonField, JsonShape, document_part, with_document
 from tablecraft.session import settings
 from tests.support import NAN, frame
 
@@ -125,6 +125,6 @@ def test_a_wrong_json_type_nulls_only_its_own_field(spark):
         '{"r": {"name": "", "box": [], "price": "3"}}': ("", None, None, None),
         '{"r": {"name": "a"}} and more': (None, None, None, None),
     }
-    record = document_part(parse_document("x"), "r", shape.data_type())
-    records = frame(spark, [(case,) for case in cases], "x string").select(record.alias("record"))
+    parsed = with_document(frame(spark, [(case,) for case in cases], "x string"), "x", "document")
+    records = parsed.select(document_part("document", "r", shape.data_type()).alias("record"))
     assert records.select(*shape.columns("record")).collect() == list(cases.values())

@@ -1,11 +1,11 @@
-from tablecraft.plans.listings import jobs, sql
+from tablecraft.plans.listings import current_offers, jobs, sql
 from tablecraft.plans.listings.crawl import brand_catalog
 from tablecraft.plans.listings.current_offers import CurrentOffers
 from tablecraft.sources.csv_files import read_csv
 from tablecraft.sources.editions import Editions
 from tablecraft.sources.tables import read_table
-from tests.awkward_tables import UNREADABLE_BODIES
-from tests.support import assert_matches_sql, assert_rows, current_edition, jobs_with_sql
+from tests.awkward_tables import UNREADABLE_BODIES, at, offer, page
+from tests.support import assert_matches_sql, assert_rows, current_edition, jobs_with_sql, write_tables
 
 
 @jobs_with_sql(
@@ -44,3 +44,32 @@ def test_batches_may_come_late_overlap_and_repeat(spark, awkward_dir, tmp_path):
     assert_matches_sql(offers.read(), awkward_dir, sql.CURRENT_OFFERS)
     assert offers.without_id().count() == 6
     assert len(list(offers.editions.complete())) == 2
+
+
+def stored_pages(folder, bodies) -> str:
+    rows = [(number, 1, "ALFA", "007", number, at("2020-12-05"), body) for number, body in enumerate(bodies, start=1)]
+    return write_tables(folder, offer_pages=rows)
+
+
+def test_a_repeated_key_is_valid_and_text_after_the_document_is_not(spark, tmp_path):
+    # The last two bodies are corrupted on purpose, to look complete when they are parsed inside a list.
+    repeating = '{"id":"a","state":{"mileage":1,"mileage":2},"vehicle_info":{"equipment":{"abs":true,"abs":true}}}'
+    corrupted = ['{"offers":[{}]},"end of document"] <html>', '{"offers":[{}]}]']
+    data_dir = stored_pages(tmp_path, [f'{{"offers":[{repeating},{{"id":"b"}}]}}', *corrupted])
+    for job in (jobs.listing_ingest, jobs.listing_ingest_stream):
+        assert_rows(job(spark, data_dir).select("page_id", "offer_pos", "mileage"), [(1, 1, 2), (1, 2, None)])
+    assert_rows(jobs.crawl_coverage(spark, data_dir), [("ALFA", 1, 3, 2, 2, 0, None)])
+
+
+def test_small_batches_never_rewrite_a_long_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(current_offers, "PARTS_BEFORE_FOLDING", 3)
+    bodies = [page(offer("often", price), offer(str(price))) for price in range(23)]
+    data_dir = stored_pages(tmp_path / "tables", bodies)
+    pages = read_table(spark, data_dir, "offer_pages")
+    offers = CurrentOffers(Editions(spark, str(tmp_path), "offers"))
+    for batch in ("page_id <= 20", "page_id = 23", "page_id = 21", "page_id = 22"):
+        offers.merge(pages.where(batch))
+
+    assert [edition.read_table("offers").count() for edition in offers.editions.complete()] == [4, 2, 2, 21]
+    assert [size for _, size in offers.editions.current().read_report("parts")] == [20, 3]
+    assert_matches_sql(offers.read(), data_dir, sql.CURRENT_OFFERS)
