@@ -11,7 +11,6 @@ from tablecraft.sources.workspace import materialize_observing
 
 Keys = str | Sequence[str]
 
-MAX_SALTS = 2000
 _SALT = "_salt"
 
 
@@ -59,14 +58,19 @@ class Lookup:
         stored, seen = materialize_observing(table, size=F.sum(row_bytes(table.schema)))
         return cls(stored, on, seen["size"] or 0, keys_like)
 
+    def expecting(self, keys_like: DataFrame) -> "Lookup":
+        """The same lookup, searching this table for hot keys."""
+        return Lookup(self.table, self.on, self.size_in_bytes, keys_like)
+
     def attach(self, rows: DataFrame, how: str = "left", even_keys: bool = False) -> DataFrame:
         """Join ``rows`` to the table; ``how`` is left, inner, left_semi or left_anti.
 
-        Pass ``even_keys`` if no key can have many rows, which spares the search for hot ones.
+        Pass ``even_keys`` if no key can have many rows, which spares the search for hot ones. A stream
+        cannot be searched, so its hot keys are salted only if they are known from ``keys_like``.
         """
         if fits_broadcast(rows.sparkSession, self.size_in_bytes):
             return rows.join(F.broadcast(self.table), self.on, how)
-        if even_keys or rows.isStreaming:
+        if even_keys or (rows if self.keys_like is None else self.keys_like).isStreaming:
             return rows.join(self.table.hint("merge"), self.on, how)
         return salted_join(rows, self.table, self.on, how, self.keys_like)
 
@@ -95,12 +99,12 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals each hot key of ``rows``, null included, out over many tasks.
 
-    A key is hot if it has more than one task's share of the rows, so there are under ``MAX_SALTS`` of
-    them. Only their rows in ``table`` are replicated. The salt is the number of the input partition,
+    A key is hot if it has more than one task's share of the rows, so there are fewer of them than
+    tasks. Only their rows in ``table`` are replicated. The salt is the number of the input partition,
     which is stable under retries and also separates identical rows.
     """
     on = key_list(on)
-    salts = min(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2), MAX_SALTS)
+    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
     # Equal keys of different types hash differently, so both sides hash the type that the rows have.
     typed_keys = [f"try_cast({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in on]
     key_hash = f"xxhash64({', '.join(typed_keys)})"

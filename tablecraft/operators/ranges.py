@@ -39,7 +39,8 @@ class RangeIndex:
         nearby = [f"_pieces_{level}" for level in self._levels]
         for name, (level, blocks) in zip(nearby, self._levels.items()):
             keyed = located.withColumn("_block", F.shiftright("_number", level))
-            located = blocks.attach(keyed).withColumnRenamed("_pieces", name)
+            keys = rows.select(F.shiftright(column(number), level).alias("_block"))
+            located = blocks.expecting(keys).attach(keyed).withColumnRenamed("_pieces", name)
         pieces = f"flatten(array_compact(array({', '.join(nearby)})))"
         holding = F.expr(f"filter({pieces}, piece -> piece.first <= _number AND _number <= piece.last)")
         return located.withColumn(output, F.sort_array(holding["label"])).drop("_number", "_block", *nearby)
