@@ -2,7 +2,8 @@
 
 from collections import ChainMap
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +16,13 @@ from tablecraft.operators.histograms import largest_groups
 from tablecraft.operators.quantiles import median
 from tablecraft.plans.movies.catalog import CREDIT_COLUMNS, names, per_name, per_subject
 from tablecraft.plans.movies.collaborations import closest_partners
-from tablecraft.plans.movies.films import best_rated, month_wins, title_words
+from tablecraft.plans.movies.films import month_wins, title_words
 from tablecraft.plans.movies.studios import with_text_lengths
 from tablecraft.session import run_concurrently
 from tablecraft.sources.tables import constant_table
 
+BEST_RATED_TABLE = "best_rated"
+
 
 class Answer(NamedTuple):
     """What is asked for, and the figure behind it."""
@@ -49,24 +52,31 @@ class TopName(NamedTuple):
     lowest: bool = False
 
 
+class StoredList(NamedTuple):
+    """A list of films that is stored as a table of this name beside the sheet."""
+
+    table: str
+
+
 class Question(NamedTuple):
     """A question's number in set A and in set B, its wording, and how it is answered."""
 
     in_a: int | None
     in_b: int | None
     wording: str
-    method: TopFilm | Total | TopName | Callable[[DataFrame], Answer]
+    method: TopFilm | Total | TopName | StoredList | Callable[[DataFrame], Answer]
 
 
 @dataclass(frozen=True)
 class Focus:
     """Whom the personal questions ask about; by default the most credited actor and studio.
 
-    The studio is searched for in the company text, so that it includes its subsidiaries.
+    A studio is searched for in the company text, so that it includes its subsidiaries.
     """
 
     actor: str | None = None
-    studio: str | None = None
+    flop_studio: str | None = None
+    year_studio: str | None = None
 
 
 def _number(figure: float | None) -> Answer:
@@ -91,11 +101,10 @@ def _closest_partners(films: DataFrame) -> Answer:
     return Answer(f"{pair.actor_a} & {pair.actor_b}", pair.films) if pair else Answer()
 
 
-def _best_rated(films: DataFrame) -> Answer:
-    """The list grows with the catalogue, so the sheet gives its size, its bar and its head."""
-    summary = best_rated(films).selectExpr("count(*)", "min(vote_average)", "min_by(original_title, place)")
-    how_many, bar, head = summary.first()
-    return Answer(f"{how_many} rated {bar} or higher, led by {head}", how_many) if how_many else Answer()
+def _point_to_list(best_rated: DataFrame) -> Answer:
+    how_many, bar = best_rated.selectExpr("count(*)", "min(vote_average)").first()
+    wording = f"the {how_many} in the table {BEST_RATED_TABLE}, rated {bar} or higher"
+    return Answer(wording, how_many) if how_many else Answer()
 
 
 def _films_where(condition: str) -> str:
@@ -153,12 +162,14 @@ QUESTIONS = (
         TopName("studio", "sum(IF(release_year = 2012, profit, NULL))"),
     ),
     Question(
-        24, 18, "Which film of {studio} made the largest loss?", TopFilm("IF(has_studio, profit, NULL)", lowest=True)
+        24, 18, "Which film of {flop_studio} made the largest loss?",
+        TopFilm("IF(has_flop_studio, profit, NULL)", lowest=True),
     ),
     Question(25, None, "Which year brought the largest profit?", TopName("year", "sum(profit)")),
     Question(None, 19, "Which year's films grossed the most?", TopName("year", "sum(revenue)")),
     Question(
-        26, 20, "Which year brought {studio} the largest profit?", TopName("year", "sum(IF(has_studio, profit, NULL))")
+        26, 20, "Which year brought {year_studio} the largest profit?",
+        TopName("year", "sum(IF(has_year_studio, profit, NULL))"),
     ),
     Question(27, 21, "Which month has the most releases?", TopName("month", "count(*)")),
     Question(28, 22, "How many films came out in summer?", Total("count_if(season = 'summer')")),
@@ -171,7 +182,7 @@ QUESTIONS = (
     Question(32, None, "Which studio's titles have the most words?", TopName("studio", "avg(title_words)")),
     Question(None, 25, "Which studio's overviews have the most words?", TopName("studio", "avg(overview_words)")),
     Question(33, None, "How many different words do the titles use?", _distinct_title_words),
-    Question(34, 26, "Which films are the best one percent by rating?", _best_rated),
+    Question(34, 26, "Which films are the best one percent by rating?", StoredList(BEST_RATED_TABLE)),
     Question(35, 27, "Which two actors play together most often?", _closest_partners),
     Question(
         36, None, "Which director is most likely to make a profit?",
@@ -180,18 +191,19 @@ QUESTIONS = (
 )
 
 
-def answer_sheet(films: DataFrame, focus: Focus = Focus()) -> DataFrame:
+def answer_sheet(films: DataFrame, best_rated: DataFrame, focus: Focus = Focus()) -> DataFrame:
     """One row per ``question_set`` and ``question_no`` with the ``question``, ``answer`` and ``figure``.
 
     Tied films go to the first in the file, and tied names to the one with more films, then the first
-    by code point. A question that no film bears on has no answer.
+    by code point. A question that no film bears on has no answer. ``best_rated`` is the stored list.
     """
-    focus = replace(focus, **_most_credited(films, [name for name, given in vars(focus).items() if given is None]))
+    focus = _with_defaults(focus, films)
     described = _describe(films, focus)
     methods = [question.method for question in QUESTIONS]
     passes = [
         lambda: _film_answers(described, [method for method in methods if isinstance(method, (TopFilm, Total))]),
         lambda: _name_answers(described, [method for method in methods if isinstance(method, TopName)]),
+        lambda: {StoredList(BEST_RATED_TABLE): _point_to_list(best_rated)},
         *(lambda method=method: {method: method(films)} for method in methods if callable(method)),
     ]
     answers = ChainMap(*run_concurrently(films.sparkSession, passes))
@@ -212,10 +224,12 @@ def answer_sheet(films: DataFrame, focus: Focus = Focus()) -> DataFrame:
     return constant_table(films.sparkSession, rows, schema)
 
 
-def _most_credited(films: DataFrame, subjects: list[str]) -> dict[str, str | None]:
-    searches = [lambda subject=subject: largest_groups(per_name(films, subject), subject, 1) for subject in subjects]
-    found = run_concurrently(films.sparkSession, searches)
-    return {subject: next(iter(leaders), None) for subject, leaders in zip(subjects, found)}
+def _with_defaults(focus: Focus, films: DataFrame) -> Focus:
+    if all(vars(focus).values()):
+        return focus
+    searches = [partial(largest_groups, per_name(films, subject), subject, 1) for subject in ("actor", "studio")]
+    actor, studio = (next(iter(leaders), None) for leaders in run_concurrently(films.sparkSession, searches))
+    return Focus(focus.actor or actor, focus.flop_studio or studio, focus.year_studio or studio)
 
 
 def _describe(films: DataFrame, focus: Focus) -> DataFrame:
@@ -227,7 +241,8 @@ def _describe(films: DataFrame, focus: Focus) -> DataFrame:
             "is_action": F.array_contains(names("genre"), "Action"),
             "is_comedy": F.array_contains(names("genre"), "Comedy"),
             "has_actor": F.array_contains(names("actor"), F.lit(focus.actor).cast("string")),
-            "has_studio": F.col("production_companies").contains(F.lit(focus.studio).cast("string")),
+            "has_flop_studio": F.col("production_companies").contains(F.lit(focus.flop_studio).cast("string")),
+            "has_year_studio": F.col("production_companies").contains(F.lit(focus.year_studio).cast("string")),
         }
     )
 

@@ -4,13 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablecraft.functions.dates import month_first_date, month_name, season
 from tablecraft.functions.lists import split_names
 from tablecraft.functions.text import with_bracketed
 from tablecraft.operators.cleaning import normalize_missing
 from tablecraft.operators.reshaping import labelled
-from tablecraft.sources.csv_files import read_csv
+from tablecraft.sources.csv_files import CsvLayout, import_csv
 from tablecraft.sources.tables import SCHEMAS, read_table
 
 # Each kind of credit and the pipe-separated column that lists it.
@@ -19,9 +20,12 @@ CREDIT_COLUMNS = {"actor": "actors", "director": "director", "genre": "genres",
 
 def read_films(spark: SparkSession, source: str) -> DataFrame:
     """The film rows of a CSV file or folder named ``*.csv``, or else of a folder of input tables."""
-    if source.endswith(".csv"):
-        return read_csv(spark, source, SCHEMAS["movies"])
-    return read_table(spark, source, "movies")
+    return read_film_file(spark, source) if source.endswith(".csv") else read_table(spark, source, "movies")
+
+
+def read_film_file(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
+    """The film rows of a CSV file, parsed once. Without a ``row_id`` column they are numbered from 1."""
+    return import_csv(spark, path, StructType.fromDDL(SCHEMAS["movies"]), layout, "row_id")
 
 
 def with_film_facts(movies: DataFrame) -> DataFrame:

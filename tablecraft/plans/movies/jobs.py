@@ -1,19 +1,47 @@
 """Film jobs. ``source`` is the folder that holds the ``movies`` table, or a film file named ``*.csv``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.operators.cleaning import normalize_missing
 from tablecraft.operators.distributions import describe
 from tablecraft.plans.movies import collaborations, credits, films, studios
-from tablecraft.plans.movies.answer_sheet import Focus, answer_sheet
-from tablecraft.plans.movies.catalog import read_films, typed_catalog, with_film_facts
+from tablecraft.plans.movies.answer_sheet import BEST_RATED_TABLE, Focus, answer_sheet
+from tablecraft.plans.movies.candidates import judge_options
+from tablecraft.plans.movies.catalog import read_film_file, read_films, typed_catalog, with_film_facts
+from tablecraft.sources.csv_files import CsvLayout
+from tablecraft.sources.editions import publish
+
+# An example quiz; pipes separate the members of an option.
+QUIZ_DIRECTORS = ("Lakir vel Vazagav", "Lavir J. Tifako", "Gulir Kirileř", "Nobody")
+QUIZ_PAIRS = ("Talal Bobaba|Muter Totikex", "Betur Bufeliq|Vadun Vazotoř", "Talal Bobaba|Nobody")
+QUIZ_TITLE_SETS = ("A|Of", "The Brostalx|Harm Dresulv", "A|Nowhere")
 
 
 def _films(spark: SparkSession, source: str) -> DataFrame:
     return with_film_facts(read_films(spark, source))
 
 
+def movie_file_import(
+    spark: SparkSession,
+    film_file: str,
+    output_dir: str | None = None,
+    headers: Mapping[str, str] | None = None,
+    multiline: bool = True,
+    line_separator: str | None = None,
+) -> DataFrame:
+    """Import a film CSV in a layout of your own into a folder that the other film jobs take as their input.
+
+    Records without a ``row_id`` are numbered in file order, and empty text and NaN become null. See
+    ``CsvLayout`` for the options.
+    """
+    movies = read_film_file(spark, film_file, CsvLayout(headers, multiline, line_separator))
+    with publish(spark, output_dir, "imported_films") as edition:
+        stored = edition.write_table("movies.parquet", normalize_missing(movies, empty_text=True))
+    return stored
+
+
 def movie_catalog_load(spark: SparkSession, source: str) -> DataFrame:
     """Type the raw film rows: label, profit, name lists, and the day, month and season of release."""
     return typed_catalog(read_films(spark, source))
@@ -130,11 +158,35 @@ def movie_actor_troupes(spark: SparkSession, source: str) -> DataFrame:
     return collaborations.troupes(read_films(spark, source))
 
 
+def movie_candidate_answers(
+    spark: SparkSession,
+    source: str,
+    directors: Sequence[str] = QUIZ_DIRECTORS,
+    pairs: Sequence[str] = QUIZ_PAIRS,
+    title_sets: Sequence[str] = QUIZ_TITLE_SETS,
+) -> DataFrame:
+    """Pick from given options the most reliably profitable director, the commonest pair and the best-rated titles."""
+    members = ([option.split("|") for option in options] for options in (pairs, title_sets))
+    return judge_options(_films(spark, source), directors, *members)
+
+
 def movie_answer_sheet(
-    spark: SparkSession, source: str, actor: str | None = None, studio: str | None = None
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    actor: str | None = None,
+    flop_studio: str | None = None,
+    year_studio: str | None = None,
 ) -> DataFrame:
     """Answer the 36 questions of set A and the 27 of set B in one run.
 
-    A few questions are about one ``actor`` or ``studio``, by default those with the most films.
+    One question is about an ``actor``, one about the worst film of ``flop_studio`` and one about the
+    best year of ``year_studio``; by default those with the most films. The list of the best-rated films
+    grows with the catalogue, so it is stored as a table beside the sheet.
     """
-    return answer_sheet(_films(spark, source), Focus(actor, studio))
+    catalogue = _films(spark, source)
+    with publish(spark, output_dir, "movie_answer_sheet") as edition:
+        best_rated = edition.write_table(BEST_RATED_TABLE, films.best_rated(catalogue))
+        sheet = answer_sheet(catalogue, best_rated, Focus(actor, flop_studio, year_studio))
+        edition.write_table("answers", sheet)
+    return sheet

@@ -1,13 +1,18 @@
 """CSV with a header, in a dialect that returns every cell as it was written."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegralType, MapType, StringType, StructField, StructType
 
 from tablecraft.functions.columns import column
+from tablecraft.operators.joins import lookup_join
+from tablecraft.operators.ordering import running_totals
 from tablecraft.sources.files import Locations, first_existing
+from tablecraft.sources.workspace import stage
 
 _DIALECT = {
     "header": "true",
@@ -22,6 +27,22 @@ _WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd
 _READ_OPTIONS = {**_DIALECT, "enforceSchema": "false", "nullValue": "\uffff"}
 
 
+class CsvLayout(NamedTuple):
+    """How a file of the user's own is laid out.
+
+    ``headers`` maps its headers to column names, where they differ by more than case and spaces.
+    Without cells that span lines, set ``multiline`` to false so that many tasks can share a large file.
+    """
+
+    headers: Mapping[str, str] | None = None
+    multiline: bool = True
+    line_separator: str | None = None
+
+    def column_of(self, header: str) -> str:
+        """The name of the column that a header stands for."""
+        return (self.headers or {}).get(header) or re.sub(r"\s+", "_", header.strip()).lower()
+
+
 def _nested_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
 
@@ -39,11 +60,14 @@ def read_csv(
     schema: StructType | str | None = None,
     multiline: bool = True,
     line_separator: str | None = None,
+    infer_types: bool = True,
 ) -> DataFrame:
     """Read CSV from the first of ``locations`` that exists.
 
     The header must agree with a declared ``schema``, whose nested columns are read from JSON text;
-    without one the types are inferred in an extra pass. A cell that does not fit its type is null.
+    without one the types are inferred in an extra pass, or without ``infer_types`` are all text. A cell
+    that does not fit its type is null.
+
     Spark cannot split a file whose cells may span lines, so pass ``multiline=False`` for very large
     files without such cells. Line ends are detected unless ``line_separator`` names them.
     """
@@ -52,8 +76,40 @@ def read_csv(
         reader = reader.option("lineSep", line_separator)
     path = first_existing(spark, locations)
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
+        return reader.option("inferSchema", infer_types).csv(path)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     nested = {field.name: F.from_json(column(field.name), field.dataType) for field in _nested_fields(declared)}
     flat = [StructField(field.name, StringType() if field.name in nested else field.dataType) for field in declared]
     return reader.schema(StructType(flat)).csv(path).withColumns(nested)
+
+
+def import_csv(
+    spark: SparkSession, locations: Locations, schema: StructType, layout: CsvLayout, key: str, first_number: int = 1
+) -> DataFrame:
+    """Parse a file once into a staged table of ``schema``, finding the columns by header in any order.
+
+    Unknown columns are ignored and a cell that does not fit its type is null. If the file has no
+    ``key`` column, its records are numbered in file order; any other missing column is an error.
+    """
+    texts = read_csv(spark, locations, None, layout.multiline, layout.line_separator, infer_types=False)
+    cells = {layout.column_of(name): column(name) for name in texts.columns}
+    if missing := [name for name in schema.names if name not in cells and name != key]:
+        raise ValueError(f"no header stands for {', '.join(missing)}; the file has {', '.join(texts.columns)}")
+    typed = [_typed(cells[field.name], field) for field in schema if field.name in cells]
+    if key in cells:
+        return stage(texts.select(typed))
+
+    # A task reads each of its splits from start to end, so its serial numbers are consecutive within one.
+    split = ["_file", "_start"]
+    place = ["_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()"]
+    records = stage(texts.select(*typed, *(F.expr(sql).alias(name) for sql, name in zip(place, [*split, "_serial"]))))
+    sizes = records.groupBy(split).agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
+    shifts = running_totals(sizes, split, ["size"]).selectExpr(*split, "size_through - size - first AS _shift")
+    numbered = lookup_join(records, shifts, split).withColumn(key, F.expr(f"_serial + _shift + {first_number}"))
+    return numbered.select(schema.names)
+
+
+def _typed(cell: Column, field: StructField) -> Column:
+    # Other programs write whole numbers as "7.0" once their column has a gap.
+    plain = F.regexp_replace(cell, r"\.0+\z", "") if isinstance(field.dataType, IntegralType) else cell
+    return plain.try_cast(field.dataType).alias(field.name)

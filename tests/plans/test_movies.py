@@ -1,7 +1,7 @@
 from datetime import date
 
 from tablecraft.plans.movies import jobs, sql
-from tests.support import assert_rows, jobs_with_sql, run_sql
+from tests.support import assert_matches_sql, assert_rows, current_edition, jobs_with_sql, run_sql, write_tables
 
 
 @jobs_with_sql(
@@ -50,6 +50,34 @@ def test_the_film_file_loads_with_quotes_line_breaks_and_bad_dates(spark, tmp_pa
     assert_rows(jobs.movie_catalog_load(spark, str(film_file)), expected)
 
 
+def test_an_imported_file_feeds_the_other_film_jobs(spark, tmp_path):
+    film_file = tmp_path / "own.txt"
+    film_file.write_text(
+        "cast,Notes,imdb_id,Original Title,budget,revenue,runtime,director,genres,production_companies,"
+        "overview,release_date,release_year,vote_average,vote_count\n"
+        'A|B,x,m1,"Two\nlines",5,9,90,,,,"",,,NaN,3\n' + "A|B|C,x,m2,,,,,,,,,,,7.5,\n" * 2
+    )
+    imported = jobs.movie_file_import(spark, str(film_file), str(tmp_path), {"cast": "actors"})
+    expected = [(1, "Two\nlines", None, None), (2, None, None, 7.5), (3, None, None, 7.5)]
+    assert_rows(imported.select("row_id", "original_title", "overview", "vote_average"), expected)
+    folder = current_edition(spark, tmp_path, "imported_films").folder
+    assert_rows(jobs.movie_actor_pairs(spark, folder), [("A", "B", 3), ("A", "C", 2), ("B", "C", 2)])
+
+
+def test_options_are_judged_with_ties_and_without_matches(spark, tmp_path):
+    names = ("row_id", "original_title", "director", "actors", "budget", "revenue", "vote_average")
+    films = [(1, "Top", "Al Bo|Cy", "X|Y", 1, 2, 9.0), (2, "Low", "Al", "X|Y|Z", 1, None, 1.0), (3, "Top", None, None)]
+    data_dir = write_tables(tmp_path, movies=[dict(zip(names, film)) for film in films])
+    found = jobs.movie_candidate_answers(spark, data_dir, ["Al", "Bo", "Cy", "al"], ["X|Z", "Y|X"], ["Top", "Top|Low"])
+    expected = {
+        "director": [(2, 0.5, False), (1, 1.0, True), (1, 1.0, True), (0, None, False)],
+        "pair": [(1, 1.0, False), (2, 2.0, True)],
+        "titles": [(1, 1.0, True), (1, 0.0, False)],
+    }
+    assert_rows(found, [(name, number, *row) for name, rows in expected.items() for number, row in enumerate(rows, 1)])
+    assert_rows(jobs.movie_candidate_answers(spark, data_dir, [], ["X|Q"], []), [("pair", 1, 0, 0.0, False)])
+
+
 def test_given_search_terms_are_literal_and_may_find_nothing(spark, awkward_dir):
     found = jobs.movie_studio_search_totals(spark, awkward_dir, terms=["A.C", "cme", "Absent"])
     assert_rows(found, [("A.C", 1, -50, 9.0), ("cme", 2, 5_999_999_980, 11.0), ("Absent", 0, 0, None)])
@@ -89,7 +117,7 @@ def test_the_answer_sheet_worked_by_hand(spark, awkward_dir):
         "A24 B18": (flop, -50),
         "A25": ("2015", fortune),
         "B19": ("2015", 6_000_000_000),
-        "A26 B20": ("2013", 0),
+        "A26 B20": ("2015", fortune),
         "A27 B21": ("June", 2),
         "A29 B23": ("Ed", 1),
         "A30": ("February", 1),
@@ -97,16 +125,18 @@ def test_the_answer_sheet_worked_by_hand(spark, awkward_dir):
         "A32": ("Acme Films", 2),
         "B25": ("Acme Films", 4),
         "A33": ("10", 10),
-        "A34 B26": ("1 rated 9.0 or higher, led by Two  Spaces", 1),
+        "A34 B26": ("the 1 in the table best_rated, rated 9.0 or higher", 1),
         "A35 B27": ("Ann Lee & Bo", 2),
         "A36": ("Cy", 1),
     }
-    found = answers(jobs.movie_answer_sheet(spark, awkward_dir, actor="Ann Lee", studio="C+("))
+    found = answers(jobs.movie_answer_sheet(spark, awkward_dir, actor="Ann Lee", flop_studio="C+(", year_studio="cme"))
     assert found == {number: answer for numbers, answer in expected.items() for number in numbers.split()}
 
 
-def test_the_answer_sheet_answers_every_question_of_a_full_catalogue(spark, sample_dir):
-    found = answers(jobs.movie_answer_sheet(spark, sample_dir))
+def test_the_answer_sheet_answers_every_question_of_a_full_catalogue(spark, sample_dir, tmp_path):
+    found = answers(jobs.movie_answer_sheet(spark, sample_dir, str(tmp_path)))
+    best_rated = current_edition(spark, tmp_path, "movie_answer_sheet").read_table("best_rated")
+    assert_matches_sql(best_rated, sample_dir, sql.MOVIE_TOP_PERCENT)
     assert len(found) == 36 + 27 and all(answer for answer, _ in found.values())
     _, [(a, b, films)] = run_sql(sample_dir, f"{sql.MOVIE_ACTOR_PAIRS} ORDER BY films DESC, actor_a, actor_b LIMIT 1")
     assert found["A35"] == (f"{a} & {b}", films)

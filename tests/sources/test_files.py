@@ -3,8 +3,10 @@ from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.types import StructType
 
-from tablecraft.sources.csv_files import read_csv, write_csv
+from tablecraft.session import settings
+from tablecraft.sources.csv_files import CsvLayout, import_csv, read_csv, write_csv
 from tablecraft.sources.editions import Editions
 from tablecraft.sources.word_lists import listed_words, read_list_lines
 from tablecraft.sources.workspace import shared_folder
@@ -77,3 +79,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(named) == "hdfs:///shared"
+
+
+def test_records_get_the_same_numbers_however_a_file_is_split(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("Number\n" + "".join(f"{number}\n" for number in range(1, 3001)))
+    schema = StructType.fromDDL("position bigint, number bigint")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        rows = import_csv(spark, str(tmp_path / "large.csv"), schema, CsvLayout(multiline=False), "position")
+    assert len(rows.inputFiles()) > 5
+    assert_rows(rows, [(number, number) for number in range(1, 3001)])
+
+
+def test_a_missing_header_is_named(spark, tmp_path):
+    (tmp_path / "own.csv").write_text("cast\nA\n")
+    with pytest.raises(ValueError, match="no header stands for actors; the file has cast"):
+        import_csv(spark, str(tmp_path / "own.csv"), StructType.fromDDL("id int, actors string"), CsvLayout(), "id")
