@@ -13,7 +13,6 @@ from tablecraft.operators.ordering import ORDINAL, running_totals, with_position
 from tablecraft.sources.tables import constant_table
 
 INLINE_ITEMS = 20_000
-MAX_INDICATOR_COLUMNS = 2000
 
 
 def rank_items(df: DataFrame, items: ColumnLike) -> DataFrame:
@@ -107,7 +106,7 @@ class WideIndicators:
 
 
 class SparseIndicators:
-    """The same encoding for more items than a table can have columns: only the positions of the ones."""
+    """The same encoding as only the positions of the ones, which keeps a vast vocabulary distributed."""
 
     def __init__(self, ranked: DataFrame, key: str, prefix: str = ""):
         self._key, self._column = key, f"{prefix}positions"
@@ -135,19 +134,24 @@ Indicators = WideIndicators | SparseIndicators
 
 
 def fit_indicators(
-    ranked: DataFrame, key: str, coverage: float = 1.0, allowed: Collection[str] | None = None, prefix: str = ""
+    ranked: DataFrame,
+    key: str,
+    coverage: float = 1.0,
+    allowed: Collection[str] | None = None,
+    prefix: str = "",
+    sparse: bool = False,
 ) -> Indicators:
     """Encode the commonest of the ``rank_items`` that reach ``coverage``, or the ``allowed`` of them.
 
-    ``key`` identifies a row of the tables to encode. Up to ``MAX_INDICATOR_COLUMNS`` items get a column each.
+    ``key`` identifies a row of the tables to encode. Every item gets a column unless ``sparse`` is set.
     """
     chosen = ranked.where(in_head(coverage))
     if allowed is not None:
         chosen = chosen.where(F.col("item").isin(list(allowed)))
-    leading = chosen.orderBy("place").select("item").take(MAX_INDICATOR_COLUMNS + 1)
-    if len(leading) > MAX_INDICATOR_COLUMNS:
+    if sparse:
         return SparseIndicators(chosen, key, prefix)
-    return WideIndicators(ranked.sparkSession, [row["item"] for row in leading], prefix)
+    vocabulary = [item for _, item in sorted(chosen.select("place", "item").collect())]
+    return WideIndicators(ranked.sparkSession, vocabulary, prefix)
 
 
 def _distinct_names(wanted: Sequence[str]) -> list[str]:

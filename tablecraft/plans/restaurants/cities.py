@@ -1,6 +1,6 @@
 """Features of a restaurant's city, and of its ranking within that city."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import flag
@@ -39,21 +39,23 @@ def fit_country_codes(located: DataFrame) -> Step:
     return lambda rows: codes.encode(rows, "code_{}")
 
 
-def fit_ranking_features(restaurants: DataFrame) -> Step:
-    """Adds the ranking in forms that compare between cities, to rows that have their city's facts.
-
-    Place 300 is poor in a town and excellent in a capital, so it is scaled by the city's own rankings,
-    and its distance from the city's mean is related to several measures of the city's size.
-    """
-    rankings = restaurants.where("city IS NOT NULL").groupBy("city").agg(
+def ranking_statistics() -> list[Column]:
+    """The aggregates over a city's restaurants that ``with_ranking_features`` reads."""
+    return [
         F.min("ranking").alias("_best"),
         F.max("ranking").alias("_worst"),
         F.expr("IF(min(ranking) = max(ranking), min(ranking), avg(ranking)) AS mean_ranking_on_city"),
         F.stddev_pop("ranking").alias("_deviation"),
         F.count("ranking").alias("_ranked"),
-    )
-    by_city = Lookup.of(rankings, "city", keys_like=restaurants)
+    ]
+
 
+def with_ranking_features(rows: DataFrame) -> DataFrame:
+    """Add the ranking in forms that compare between cities, to rows with their city's facts and statistics.
+
+    Place 300 is poor in a town and excellent in a capital, so it is scaled by the city's own rankings,
+    and its distance from the city's mean is related to several measures of the city's size.
+    """
     ranking = F.when(F.col("city").isNotNull(), F.col("ranking"))
     offset = ranking - F.col("mean_ranking_on_city")
     features = {
@@ -64,4 +66,11 @@ def fit_ranking_features(restaurants: DataFrame) -> Step:
         "norm_ranking_on_max_rank": F.try_divide(offset, "_worst"),
         "norm_ranking_on_restaurant": F.try_divide(offset, "_ranked"),
     }
-    return lambda rows: by_city.attach(rows).withColumns(features).drop("_best", "_worst", "_deviation", "_ranked")
+    return rows.withColumns(features).drop("_best", "_worst", "_deviation", "_ranked")
+
+
+def fit_ranking_features(restaurants: DataFrame) -> Step:
+    """Adds the ``with_ranking_features`` to rows that have their city's facts."""
+    rankings = restaurants.where("city IS NOT NULL").groupBy("city").agg(*ranking_statistics())
+    by_city = Lookup.of(rankings, "city", keys_like=restaurants)
+    return lambda rows: with_ranking_features(by_city.attach(rows))

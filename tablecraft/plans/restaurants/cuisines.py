@@ -62,6 +62,8 @@ def cuisine_counts(restaurants: DataFrame) -> DataFrame:
     )
 
 
-def cuisine_indicators(ranked: DataFrame, coverage: float = 1.0, allowed: Collection[str] | None = None) -> Indicators:
+def cuisine_indicators(
+    ranked: DataFrame, coverage: float = 1.0, allowed: Collection[str] | None = None, sparse: bool = False
+) -> Indicators:
     """Indicators for the commonest cuisines that reach ``coverage``, from the cuisines' ``rank_items``."""
-    return fit_indicators(ranked, "row_id", coverage, allowed, INDICATOR_PREFIX)
+    return fit_indicators(ranked, "row_id", coverage, allowed, INDICATOR_PREFIX, sparse)

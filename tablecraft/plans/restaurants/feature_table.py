@@ -1,17 +1,21 @@
 """All restaurant features in one numeric table."""
 
+import json
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from tablecraft.operators.aggregates import group_sizes
 from tablecraft.operators.cleaning import drop_non_numeric
+from tablecraft.operators.joins import Lookup
 from tablecraft.operators.scaling import Scaler
 from tablecraft.operators.vocabulary import Indicators, rank_items
-from tablecraft.plans.restaurants import chains, cities, cuisines, prices, reviews
-from tablecraft.plans.restaurants.loading import distinct_venues, standardized
+from tablecraft.plans.restaurants import cities, cuisines, prices, reviews
+from tablecraft.plans.restaurants.loading import distinct_venues, standardized, table_shape
+from tablecraft.plans.restaurants.steps import Step
 from tablecraft.session import run_concurrently
-from tablecraft.sources.workspace import stage
+from tablecraft.sources.workspace import stage, store_observing
 
 CHAIN_FEATURES = ("count_in_chain", "count_in_city")
 CUISINE_FEATURES = ("empty_cuisine_style", "count_cuisine_style", "code_cuisine_style")
@@ -40,58 +44,64 @@ FEATURES = (
 )
 
 
-def with_features(located: DataFrame, lexicon: DataFrame) -> DataFrame:
+def with_features(located: DataFrame, lexicon: DataFrame, ranked_cuisines: DataFrame) -> DataFrame:
     """Add the unscaled ``FEATURES`` to rows that have their city's facts. None of them reads the rating.
 
-    ``located`` is scanned once per group of features, so it should be a stored table.
+    ``located`` is scanned once per group of features, so it should be a stored table. The reviews are
+    reduced to numbers first, so that no join has to carry their text.
     """
     fits = [
-        partial(chains.fit_chain_features, located),
-        partial(cuisines.fit_cuisine_features, located),
-        lambda: cuisines.fit_cuisine_rarity(rank_items(located, "cuisines")),
-        partial(cities.fit_country_codes, located),
-        partial(cities.fit_ranking_features, located),
-        partial(prices.fit_price_features, located),
         partial(reviews.fit_review_dates, located),
         partial(reviews.fit_sentiment, lexicon),
+        partial(cuisines.fit_cuisine_rarity, ranked_cuisines),
+        partial(cuisines.fit_cuisine_features, located),
+        partial(cities.fit_country_codes, located),
+        partial(_fit_city_figures, located),
+        lambda: group_sizes(located, "restaurant_id", "count_in_chain").attach,
     ]
     return reduce(lambda rows, step: step(rows), run_concurrently(located.sparkSession, fits), located)
 
 
+def _fit_city_figures(located: DataFrame) -> Step:
+    """Adds the city's size and the price and ranking features, from one aggregate and by one join."""
+    figures = prices.city_prices(located, also=cities.ranking_statistics()).drop("mean_price_level")
+    by_city = Lookup.of(figures.withColumnRenamed("restaurants", "count_in_city"), "city", keys_like=located)
+    return lambda rows: cities.with_ranking_features(by_city.attach(prices.with_own_price(rows)))
+
+
 @dataclass(frozen=True)
 class FeatureTable:
-    """The distinct venues of cities with tourist figures, and the table after each stage on the way."""
+    """The distinct venues of cities with tourist figures, and the table's shape after each stage on the way."""
 
-    stages: dict[str, DataFrame]
+    # ``row_id``, ``is_train``, ``rating``, the ``FEATURES`` in their own units, and ``cuisines``.
+    unscaled: DataFrame
+    ranked_cuisines: DataFrame
+    shapes: dict[str, dict[str, int]]
 
     @classmethod
     def build(cls, restaurants: DataFrame, gazetteer: DataFrame, lexicon: DataFrame) -> "FeatureTable":
         """Engineer the features over training and test rows together."""
         venues = distinct_venues(restaurants)
-        located = stage(cities.with_city_facts(standardized(venues), gazetteer))
+        located = cities.with_city_facts(standardized(venues), gazetteer)
+        shapes = {
+            "loaded": table_shape(restaurants, "copies"),
+            "deduplicated": table_shape(venues),
+            "matched_to_cities": table_shape(located, f"int({cities.HAS_TOURIST_FIGURES})"),
+        }
+        located, early = store_observing(stage, located, shapes)
         matched = located.where(cities.HAS_TOURIST_FIGURES)
-        engineered = with_features(matched, lexicon).select("row_id", "is_train", "rating", *FEATURES, "cuisines")
-        return cls(
-            {
-                "loaded": restaurants,
-                "deduplicated": located.select(*venues.columns),
-                "matched_to_cities": matched,
-                "engineered": stage(engineered),
-            }
-        )
-
-    @property
-    def unscaled(self) -> DataFrame:
-        """``row_id``, ``is_train``, ``rating``, the ``FEATURES`` in their own units, and ``cuisines``."""
-        return self.stages["engineered"]
+        ranked = rank_items(matched, "cuisines")
+        features = with_features(matched, lexicon, ranked).select("row_id", "is_train", "rating", *FEATURES, "cuisines")
+        unscaled, late = store_observing(stage, features, {"engineered": table_shape(features)})
+        return cls(unscaled, ranked, {name: json.loads(shape) for name, shape in (early | late).items()})
 
-    def model_ready(self) -> tuple[DataFrame, Indicators]:
+    def model_ready(self, sparse: bool = False) -> tuple[DataFrame, Indicators]:
         """Numbers only, the features scaled to 0 to 1 and the cuisines as indicators; and that encoding."""
         scaler, indicators = run_concurrently(
             self.unscaled.sparkSession,
             [
-                lambda: Scaler.min_max(self.unscaled, FEATURES),
-                lambda: cuisines.cuisine_indicators(rank_items(self.unscaled, "cuisines")),
+                partial(Scaler.min_max, self.unscaled, FEATURES),
+                partial(cuisines.cuisine_indicators, self.ranked_cuisines, sparse=sparse),
             ],
         )
         numbers = drop_non_numeric(scaler.transform(self.unscaled), keep=["cuisines"])

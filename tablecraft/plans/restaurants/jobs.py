@@ -1,6 +1,8 @@
 """Restaurant jobs over ``restaurants``, ``gazetteer`` and ``lexicon_lines``."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +15,12 @@ from tablecraft.operators.profiling import example_values, profile_columns
 from tablecraft.operators.vocabulary import rank_items
 from tablecraft.plans.restaurants import chains, cities, cuisines, exploration, feature_table, loading, prices, reviews
 from tablecraft.plans.restaurants.feature_table import FeatureTable
-from tablecraft.plans.restaurants.rating_model import predict_ratings
-from tablecraft.session import run_concurrently
+from tablecraft.plans.restaurants.rating_model import RATING_FOREST, predict_ratings
+from tablecraft.sources.csv_files import CsvLayout
 from tablecraft.sources.editions import publish
 from tablecraft.sources.tables import read_table
 from tablecraft.sources.word_lists import listed_words, read_list_lines
+from tablecraft.sources.workspace import store_observing
 
 
 def _restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,18 +46,24 @@ def _locations(name: str, *folders: str | None) -> list[str]:
 
 
 def restaurant_load_dedup(
-    spark: SparkSession, files_dir: str, fallback_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    files_dir: str,
+    fallback_dir: str | None = None,
+    output_dir: str | None = None,
+    headers: Mapping[str, str] | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Load ``train.csv`` and ``test.csv`` into one table with a single row per venue and file.
 
-    A file that ``files_dir`` lacks is taken from ``fallback_dir``.
+    A file that ``files_dir`` lacks is taken from ``fallback_dir``. See ``CsvLayout`` for the other options.
     """
     train, test = (_locations(name, files_dir, fallback_dir) for name in ("train.csv", "test.csv"))
+    venues = loading.distinct_venues(loading.read_restaurant_files(spark, train, test, CsvLayout(headers, multiline)))
     with publish(spark, output_dir, "venues") as edition:
-        restaurants = loading.read_restaurant_files(spark, train, test)
-        venues = edition.write_table("venues", loading.distinct_venues(restaurants))
-        edition.write_report("shape", loading.table_shape(venues))
-    return venues
+        write = partial(edition.write_table, "venues")
+        stored, seen = store_observing(write, venues, {"shape": loading.table_shape(venues)})
+        edition.write_report("shape", json.loads(seen["shape"]))
+    return stored
 
 
 def lexicon_load(
@@ -111,14 +120,15 @@ def restaurant_cuisine_indicators(
     output_dir: str | None = None,
     coverage: float = 1.0,
     allowed: Sequence[str] | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """Store one 0/1 column per cuisine, and return the same indicators as an array.
 
     ``coverage`` keeps only the commonest cuisines that make up that share, and ``allowed`` only those
-    of them that it names.
+    of them that it names. ``sparse`` stores one list of positions instead of the columns.
     """
     rows = _restaurants(spark, data_dir).select("row_id", "cuisines")
-    indicators = cuisines.cuisine_indicators(rank_items(rows, "cuisines"), coverage, allowed)
+    indicators = cuisines.cuisine_indicators(rank_items(rows, "cuisines"), coverage, allowed, sparse)
     with publish(spark, output_dir, "cuisine_indicators") as edition:
         stored = edition.write_tables({"indicators": indicators.encode(rows, "cuisines"), "legend": indicators.legend})
     return indicators.gather(stored["indicators"], "cuisine_indicators")
@@ -204,18 +214,21 @@ def restaurant_top_city_histograms(spark: SparkSession, data_dir: str, top: int
     return exploration.top_city_histograms(_restaurants(spark, data_dir), top, bins)
 
 
-def restaurant_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def restaurant_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sparse: bool = False
+) -> DataFrame:
     """Store the scaled, all-numeric feature table and report its shape after each stage.
 
-    Returns the stored table with its cuisine columns gathered into one array.
+    Returns the stored table with its cuisine columns gathered into one array. ``sparse`` stores one
+    list of positions instead of a column per cuisine.
     """
     table = FeatureTable.build(*_inputs(spark, data_dir))
-    numeric, indicators = table.model_ready()
+    numeric, indicators = table.model_ready(sparse)
     with publish(spark, output_dir, "restaurant_features") as edition:
-        stored = edition.write_tables({"features": numeric, "cuisine_legend": indicators.legend})["features"]
-        stages = {**table.stages, "stored": stored}
-        shapes = run_concurrently(spark, [partial(loading.table_shape, rows) for rows in stages.values()])
-        edition.write_report("stages", dict(zip(stages, shapes)))
+        write = partial(edition.write_table, "features")
+        stored, seen = store_observing(write, numeric, {"shape": loading.table_shape(numeric)})
+        edition.write_table("cuisine_legend", indicators.legend)
+        edition.write_report("stages", table.shapes | {"stored": json.loads(seen["shape"])})
     return indicators.gather(stored, "cuisine_indicators")
 
 
@@ -228,9 +241,15 @@ def restaurant_feature_correlations(spark: SparkSession, data_dir: str) -> DataF
     return correlations(features.where("is_train = 1"), ["rating", *feature_table.FEATURES])
 
 
-def restaurant_rating_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def restaurant_rating_submission(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = RATING_FOREST.trees,
+    depth: int = RATING_FOREST.depth,
+) -> DataFrame:
     """Predict every restaurant's rating, report the held-out error and export the test rows as CSV."""
-    predicted = predict_ratings(*_inputs(spark, data_dir))
+    predicted = predict_ratings(*_inputs(spark, data_dir), replace(RATING_FOREST, trees=trees, depth=depth))
     with publish(spark, output_dir, "restaurant_ratings") as edition:
         stored = edition.write_table("predictions", predicted)
         held_out = stored.where("split_name = 'holdout'")

@@ -1,13 +1,13 @@
 """From the training and test files to one table of restaurants."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablecraft.functions.columns import respell
 from tablecraft.functions.lists import printed_list
 from tablecraft.operators.cleaning import keep_first, normalize_missing, stack_train_and_test
-from tablecraft.sources.csv_files import read_csv
+from tablecraft.sources.csv_files import CsvLayout, import_csv
 from tablecraft.sources.files import Locations
 from tablecraft.sources.tables import SCHEMAS
 
@@ -15,17 +15,23 @@ from tablecraft.sources.tables import SCHEMAS
 CITY_ALIASES = {"Oporto": "Porto"}
 
 
-def read_restaurant_files(spark: SparkSession, train: Locations, test: Locations) -> DataFrame:
+def read_restaurant_files(
+    spark: SparkSession, train: Locations, test: Locations, layout: CsvLayout = CsvLayout()
+) -> DataFrame:
     """Stack the training file and the test file, which has no rating, tagged by ``is_train``.
 
-    Each file is read from the first of its locations that exists.
+    Each file is read from the first of its locations that exists. Files without a ``row_id`` are
+    numbered in reading order, the test file after the training file.
     """
     schema = StructType.fromDDL(SCHEMAS["restaurants"])
 
-    def read(locations: Locations, *absent: str) -> DataFrame:
-        return read_csv(spark, locations, StructType([field for field in schema if field.name not in absent]))
+    def read(locations: Locations, first_number: int, *absent: str) -> DataFrame:
+        expected = StructType([field for field in schema if field.name not in absent])
+        return import_csv(spark, locations, expected, layout, "row_id", first_number)
 
-    return stack_train_and_test(read(train, "is_train"), read(test, "is_train", "rating"))
+    training = read(train, 1, "is_train")
+    after_training = 1 + (training.agg(F.max("row_id")).first()[0] or 0)
+    return stack_train_and_test(training, read(test, after_training, "is_train", "rating"))
 
 
 def distinct_venues(restaurants: DataFrame) -> DataFrame:
@@ -45,7 +51,10 @@ def standardized(restaurants: DataFrame) -> DataFrame:
     )
 
 
-def table_shape(df: DataFrame) -> dict[str, int]:
-    """The numbers of rows, training rows and columns, which show at a glance if a stage lost rows."""
-    rows, training_rows = df.selectExpr("count(*)", "count_if(is_train = 1)").first()
-    return {"rows": rows, "training_rows": training_rows, "columns": len(df.columns)}
+def table_shape(df: DataFrame, weight: str = "1") -> Column:
+    """Aggregate: the numbers of rows, training rows and columns as JSON, which show if a stage lost rows.
+
+    Each row counts as often as the SQL expression ``weight`` says.
+    """
+    rows, training_rows = (f"zeroifnull(sum({counted}))" for counted in (weight, f"IF(is_train = 1, {weight}, 0)"))
+    return F.expr(f"to_json(struct({rows} AS rows, {training_rows} AS training_rows, {len(df.columns)} AS columns))")

@@ -1,5 +1,7 @@
 """Price levels of restaurants and cities."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +23,15 @@ def price_level(fill_level: int = FILL_LEVEL) -> Column:
     return F.coalesce(recode("price_range", PRICE_LEVELS, "int"), F.lit(fill_level))
 
 
-def city_prices(restaurants: DataFrame, fill_level: int = FILL_LEVEL) -> DataFrame:
-    """Each city's restaurants and mean price level, and that mean scaled across cities to 0 to 1."""
+def city_prices(restaurants: DataFrame, fill_level: int = FILL_LEVEL, also: Sequence[Column] = ()) -> DataFrame:
+    """Each city's restaurants and mean price level, and that mean scaled across cities to 0 to 1.
+
+    Further aggregates of a city can share the pass through ``also``.
+    """
     means = (
         restaurants.where("city IS NOT NULL")
         .groupBy("city")
-        .agg(F.count("*").alias("restaurants"), F.avg(price_level(fill_level)).alias("mean_price_level"))
+        .agg(F.count("*").alias("restaurants"), F.avg(price_level(fill_level)).alias("mean_price_level"), *also)
     )
     bounded = with_overall(means, lowest=F.min("mean_price_level"), highest=F.max("mean_price_level"))
     scaled = rescale("mean_price_level", "lowest", F.col("highest") - F.col("lowest"))
@@ -41,15 +46,21 @@ def ranked_city_prices(restaurants: DataFrame) -> DataFrame:
     )
 
 
+def with_own_price(rows: DataFrame, fill_level: int = FILL_LEVEL) -> DataFrame:
+    """Add ``price_level``, ``price_label`` and ``empty_price_range``."""
+    return rows.withColumns(
+        {
+            "price_level": price_level(fill_level),
+            "price_label": recode("price_range", PRICE_LABELS),
+            "empty_price_range": flag(F.col("price_range").isNull()),
+        }
+    )
+
+
 def fit_price_features(restaurants: DataFrame, fill_level: int = FILL_LEVEL) -> Step:
-    """Adds ``price_level``, ``price_label``, ``empty_price_range`` and ``price_in_city``."""
+    """Adds the columns of ``with_own_price``, and ``price_in_city``."""
     by_city = Lookup.of(city_prices(restaurants, fill_level).select("city", "price_in_city"), "city", restaurants)
-    features = {
-        "price_level": price_level(fill_level),
-        "price_label": recode("price_range", PRICE_LABELS),
-        "empty_price_range": flag(F.col("price_range").isNull()),
-    }
-    return lambda rows: by_city.attach(rows.withColumns(features))
+    return lambda rows: by_city.attach(with_own_price(rows, fill_level))
 
 
 def fill_report(restaurants: DataFrame, fill_level: int = FILL_LEVEL) -> DataFrame:

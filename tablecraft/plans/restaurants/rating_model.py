@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tablecraft.models.trees import Forest, Target, TrainingSet
 from tablecraft.operators.sampling import split_name
+from tablecraft.operators.vocabulary import rank_items
 from tablecraft.plans.restaurants.cities import with_city_facts
 from tablecraft.plans.restaurants.feature_table import FEATURES, with_features
 from tablecraft.plans.restaurants.loading import standardized
 from tablecraft.sources.workspace import stage
 
-RATING_FOREST = Forest(trees=30, depth=7, min_leaf_rows=5, feature_subset="onethird", bootstrap=True)
+RATING_FOREST = Forest(trees=100, depth=10, min_leaf_rows=5, feature_subset="onethird", bootstrap=True)
 MODEL_FEATURES = (*FEATURES, "ranking", "review_count")
 
 
@@ -24,7 +25,7 @@ def predict_ratings(
     located = stage(with_city_facts(standardized(restaurants), gazetteer))
     label = F.when(F.col("is_train") == 1, F.col("rating"))
     rows = stage(
-        with_features(located, lexicon).select(
+        with_features(located, lexicon, rank_items(located, "cuisines")).select(
             "row_id",
             "restaurant_id",
             "is_train",

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 from urllib.parse import urlparse
 
@@ -51,9 +51,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_observing(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, with whole-table aggregates gathered on the way at no extra pass."""
+    return store_observing(materialize, df, aggregates)
+
+
+def store_observing(
+    store: Callable[[DataFrame], DataFrame], df: DataFrame, aggregates: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """The rows as ``store`` returns them, and whole-table aggregates gathered while it wrote them."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(df.observe(observation, *named)), observation.get
+    return store(df.observe(observation, *named)), observation.get
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -47,10 +47,11 @@ def test_coverage_admits_the_item_that_crosses_the_line(menus, coverage, allowed
     assert_rows(legend.select("position", "item"), enumerate(expected, start=1))
 
 
-@pytest.mark.parametrize("limit, columns", [(3, ["has_Tea", "has_tea_2", "has_Tea_Room"]), (2, ["has_positions"])])
-def test_wide_and_sparse_indicators_agree(spark, menus, monkeypatch, limit, columns):
-    monkeypatch.setattr(vocabulary, "MAX_INDICATOR_COLUMNS", limit)
-    indicators = fit_indicators(rank_items(menus, "items"), "id", prefix="has_")
+@pytest.mark.parametrize(
+    "sparse, columns", [(False, ["has_Tea", "has_tea_2", "has_Tea_Room"]), (True, ["has_positions"])]
+)
+def test_wide_and_sparse_indicators_agree(spark, menus, sparse, columns):
+    indicators = fit_indicators(rank_items(menus, "items"), "id", prefix="has_", sparse=sparse)
     others = frame(spark, [(3, None), (4, ["Coffee"])], "id long, items array<string>")
     encoded = indicators.encode(menus.union(others), "items")
     assert encoded.columns == ["id", *columns]

@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -6,7 +7,15 @@ import pytest
 
 from tablecraft.plans.restaurants import jobs, sql
 from tablecraft.sources.csv_files import read_csv
-from tests.support import assert_matches_sql, assert_rows, current_edition, jobs_with_sql, sql_frame
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    current_edition,
+    executed_plans,
+    jobs_with_sql,
+    sql_frame,
+    write_tables,
+)
 
 
 @jobs_with_sql(
@@ -50,6 +59,55 @@ def test_the_two_files_load_from_either_location(spark, tmp_path):
     assert shape == {"rows": 2, "training_rows": 1, "columns": 12}
 
 
+def test_files_with_headers_of_their_own_are_numbered_in_reading_order(spark, tmp_path):
+    header = "City,Restaurant_id,ID_TA,Cuisine Style,Ranking,Price Range,Number of Reviews,Reviews,Link"
+    (tmp_path / "train.csv").write_text(f"{header},Rating\nB,c,v2,,1,,7.0,,x,4\nA,c,v1,,2,,,,x,3\nC,c,v2,,3,,,,x,5\n")
+    (tmp_path / "test.csv").write_text(f"{header}\nD,c,v1,,2,,12,,x\n")
+    headers = {"Number of Reviews": "review_count"}
+    venues = jobs.restaurant_load_dedup(spark, str(tmp_path), headers=headers, multiline=False)
+    expected = [(1, "B", 7, 4.0, 2), (2, "A", None, 3.0, 1), (4, "D", 12, 0.0, 1)]
+    assert_rows(venues.select("row_id", "city", "review_count", "rating", "copies"), expected)
+
+
+def test_chain_and_price_features_worked_by_hand(spark, tmp_path):
+    places = [("a", "Porto", "$"), ("a", "Oporto", "$$$$"), ("b", "Rome", "$"), (None, None, None)]
+    names = ("row_id", "restaurant_id", "city", "price_range")
+    data_dir = write_tables(tmp_path, restaurants=[dict(zip(names, (key, *row))) for key, row in enumerate(places)])
+    chains = [(0, 2, "several", 2), (1, 2, "several", 2), (2, 1, "single", 1), (3, None, None, None)]
+    assert_rows(jobs.restaurant_chain_features(spark, data_dir), chains)
+    prices = [(0, 1, "low", 0, 1.0), (1, 3, "high", 0, 1.0), (2, 1, "low", 0, 0.0), (3, 2, None, 1, None)]
+    assert_rows(jobs.restaurant_price_features(spark, data_dir), prices)
+
+
+@pytest.mark.parametrize(
+    "job, output, table",
+    [
+        (jobs.restaurant_cuisine_indicators, "cuisine_indicators", "indicators"),
+        (jobs.restaurant_feature_table, "restaurant_features", "features"),
+    ],
+)
+def test_thousands_of_cuisines_get_a_column_each(spark, tmp_path, job, output, table):
+    menus = [[f"c{number}" for number in range(2001)], ["c7"]]
+    rows = [
+        {"row_id": key, "id_ta": str(key), "city": "Rome", "is_train": 1, "cuisine_style": str(menu)}
+        for key, menu in enumerate(menus)
+    ]
+    places = [{"row_id": 1, "city_ascii": "Rome", "tourists": 1.0}]
+    job(spark, write_tables(tmp_path / "tables", restaurants=rows, gazetteer=places), str(tmp_path))
+    stored = pd.read_parquet(current_edition(spark, tmp_path, output).path(table)).sort_values("row_id")
+    assert all(map(pd.api.types.is_numeric_dtype, stored.dtypes))
+    assert stored.filter(like="serves_").sum(axis=1).tolist() == [2001, 1]
+
+
+def test_features_take_one_city_aggregate_and_shuffle_no_review_text(spark, awkward_dir, as_if_large):
+    with executed_plans(spark) as plans:
+        jobs.restaurant_feature_table(spark, awkward_dir)
+    assert sum(bool(re.search(r"Keys \[1\]: \[city#", plan)) for plan in plans) == 1
+    (engineering,) = (plan for plan in plans if "count_in_chain#" in plan and "reviews#" in plan)
+    shuffled = re.findall(r"\) Exchange\n(Input .*)", engineering)
+    assert shuffled and not any("reviews#" in columns for columns in shuffled)
+
+
 def test_a_word_may_be_in_both_lists(spark, tmp_path):
     (tmp_path / "positive.txt").write_text("sharp\n")
     (tmp_path / "negative.txt").write_text("sharp\nsharp\n")
@@ -84,7 +142,7 @@ def test_the_ranking_component_equals_one_computed_in_memory(spark, learnable_di
 
 
 def test_predicted_ratings_beat_the_median_and_are_exported(spark, learnable_dir, tmp_path):
-    rows = jobs.restaurant_rating_submission(spark, learnable_dir, str(tmp_path)).toPandas()
+    rows = jobs.restaurant_rating_submission(spark, learnable_dir, str(tmp_path), trees=30, depth=7).toPandas()
     given = pd.read_parquet(f"{learnable_dir}/restaurants.parquet")
     train, holdout = (rows[rows.split_name == name] for name in ("train", "holdout"))
     error = (holdout.predicted_rating - holdout.rating).abs().mean()
