@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,15 @@ from tablecraft.plans.listings import jobs as listings
 from tablecraft.plans.movies import jobs as movies
 from tablecraft.plans.restaurants import jobs as restaurants
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in (cohorts, movies, restaurants, credit, listings, cars)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that these modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(cohorts, movies, restaurants, credit, listings, cars)

@@ -1,27 +1,33 @@
-"""The command line: ``tablecraft list`` and ``tablecraft run JOB INPUT``."""
+"""The command line: ``tablecraft list``, ``tablecraft run JOB INPUT`` and ``tablecraft current FOLDER NAME``."""
 
 import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from tablecraft.catalog import JOBS
 from tablecraft.session import build_session
-from tablecraft.sources.editions import publish
+from tablecraft.sources.editions import Editions, publish
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the command given on the command line, or in ``arguments``."""
-    parser = _parser()
+    parser = _parser(jobs)
     request = parser.parse_args(arguments)
     if request.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
+    if request.command == "current":
+        edition = Editions(build_session(request.master), request.output, request.name).current()
+        if edition is None:
+            parser.error(f"nothing has been published as {request.name} in {request.output}")
+        print(edition.folder)
+        return
 
-    job, options = JOBS[request.job], dict(request.set)
+    job, options = jobs[request.job], dict(request.set)
     accepted = list(inspect.signature(job).parameters)[2:]
     if not options.keys() <= set(accepted):
         parser.error(f"the options of {request.job} are: {', '.join(accepted) or 'none'}")
@@ -39,18 +45,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablecraft")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and what it is for")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("input", metavar="INPUT", help="the folder of input tables or files")
     run.add_argument("--output", metavar="FOLDER", help="publish the results here instead of showing the first rows")
     run.add_argument("--master", help="the Spark master; by default the launcher's")
     run.add_argument(
         "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="an option of the job"
     )
+    current = commands.add_parser("current", help="print the folder that holds the current edition of an output")
+    current.add_argument("output", metavar="FOLDER", help="the folder that the job was given as --output")
+    current.add_argument("name", metavar="NAME", help="the output's name within that folder")
+    current.add_argument("--master", help="the Spark master; by default the launcher's")
     return parser
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from tablecraft.catalog import JOBS
 from tablecraft.cli import main
+from tablecraft.sources.editions import publish
 from tests.support import current_edition
 
 
@@ -28,3 +29,14 @@ def test_an_unknown_option_is_refused_with_the_known_ones(capsys):
     with pytest.raises(SystemExit):
         main(["run", "car_spot_check_sample", "tables", "--set", "rows=2"])
     assert "size, seed" in capsys.readouterr().err
+
+
+def test_the_current_folder_of_an_output_is_the_last_complete_one(spark, tmp_path, capsys):
+    for _ in range(2):
+        with publish(spark, str(tmp_path), "report"):
+            pass
+    (tmp_path / "report/00000003-run").mkdir()
+    main(["current", str(tmp_path), "report"])
+    assert capsys.readouterr().out == f"{tmp_path}/report/00000002-run\n"
+    with pytest.raises(SystemExit):
+        main(["current", str(tmp_path), "absent"])
