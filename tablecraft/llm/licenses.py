@@ -90,7 +90,9 @@ class LicenseScan:
         lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
         blocks = F.transform(F.split(lowered, BLOCK_END), lambda block: F.regexp_extract_all(block, F.lit(WORD), 0))
         # Only the tokens of templates can count towards containment, so a block is cut down to those.
-        token_sets = F.transform("blocks", lambda words: F.array_distinct(F.filter(words, lambda w: w.isin(vocabulary))))
+        token_sets = F.transform(
+            "blocks", lambda words: F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+        )
         documents = Scratch.lasting(docs.sparkSession).store(
             docs.select(column(key).alias("key"), blocks.alias("blocks"))
             .withColumn("words", F.flatten("blocks"))
@@ -158,12 +160,13 @@ class LicenseScan:
         long_enough = size >= F.col("needed")
         enough_left = F.least(size - F.col("offset"), F.size("wanted") - F.col("position")) >= F.col("needed")
         common = F.array_intersect("held", "wanted")
+        containment = F.size(common) / F.size("wanted")
         # A pair may meet on several tokens; it counts on the rarest one only.
         verified = (F.array_min(common) == F.col("rank")) & (F.size(common) >= F.col("needed"))
         return (
             probes.join(F.broadcast(index), "rank")
             .where(long_enough & enough_left & verified)
-            .select("row", "key", "block", "template", "label", (F.size(common) / F.size("wanted")).alias("containment"))
+            .select("row", "key", "block", "template", "label", containment.alias("containment"))
         )
 
     def _template_prefixes(self, threshold: float) -> list[dict]:

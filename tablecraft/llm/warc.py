@@ -69,9 +69,7 @@ def write_archives(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch[at : at + 64].to_pylist())
         for members in slices((_capture_record(**row) for row in rows), archive_bytes):
-            # A gzip member ends with the top byte of its size, which is zero below 16 MB.
-            content = b"".join([_info_record(members[0]), *members, gzip.compress(b"", mtime=0) * (members[-1][-1] > 0)])
-            yield pa.record_batch({"content": pa.array([content[:-1]], pa.binary())})
+            yield pa.record_batch({"content": pa.array([_archive(members)[:-1]], pa.binary())})
 
     # Spark's text writer reaches every file system and commits each task exactly once. It ends each
     # row with a separator, so every archive is handed over without its last byte, a zero.
@@ -171,6 +169,15 @@ def _capture_record(page_id: int | None, url: bytes, seconds: int, payload: byte
     return _record(fields | reference, http)
 
 
+def _archive(members: list[bytes]) -> bytes:
+    """A whole archive, whose last byte is zero.
+
+    A gzip member ends with the top byte of its size, so only one of 16 MB or more needs an empty one after it.
+    """
+    ending = gzip.compress(b"", mtime=0) if members[-1][-1] else b""
+    return b"".join([_info_record(members[0]), *members, ending])
+
+
 def _info_record(first_member: bytes) -> bytes:
     fields = {
         "WARC-Type": "warcinfo",
