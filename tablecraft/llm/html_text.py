@@ -34,9 +34,10 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _CONTAINERS = {"article", "center", "div", "main", "section", "td"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _WIDGETS = {"audio", "button", "canvas", "datalist", "object", "select", "svg", "template", "video"}
-_PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "address", "figure", "figcaption"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PARAGRAPHS = {"p", "pre", "blockquote", "address", "figure", "figcaption"}
 _LISTS = {"ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "tr", "th", "details", "summary", "fieldset"}
-_BLOCKS = _CONTAINERS | _FURNITURE | _PARAGRAPHS | _LISTS | {"body", "br", "hr"}
+_BLOCKS = _CONTAINERS | _FURNITURE | _HEADINGS | _PARAGRAPHS | _LISTS | {"body", "br", "hr"}
 _ENDED_BY_THEIR_LIKE = {"li", "dt", "dd", "td", "th", "tr"}
 _PHRASING = {"a", "b", "big", "code", "em", "font", "i", "small", "span", "strong", "sub", "sup", "u"}
 
@@ -51,6 +52,7 @@ _FURNITURE_NAME = re.compile(
     r"|comments?|commentlist|reply|replies|disqus"
     r")(?![a-z])"
 )
+_OWN_HEADER_NAME = re.compile(r"(?:article|content|entry|post|story)[-_]*header", re.IGNORECASE)
 # Names such as "has-sidebar" or "tag-social" describe the page instead of naming a part of it.
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|without|no|and|tag|category|layout)[-_]")
 
@@ -93,7 +95,7 @@ class _Element(NamedTuple):
     path: tuple[_Container, ...] = ()
     standing: int = _ANYWHERE
     in_link: bool = False
-    # The tag of the element that keeps this one's text out of the article, if any.
+    # The kind of element that keeps this one's text out of the article, if any.
     stripped_by: str = ""
     # How deep the nearest element lies that is more than phrasing.
     block_depth: int = 0
@@ -144,16 +146,17 @@ def _spaced_out(lines: list[Line]) -> Iterator[Line]:
     """The lines with blank ones between containers. If the page declares its article, only that has weight."""
     best = max((line.standing for line in lines if line.weight), default=_ANYWHERE)
     lines_in = Counter(container for line in lines for container in line.path)
-    before, factor = (), 1
-    for line in lines:
-        blanks = min(_boundaries(before, line.path, lines_in) * BLANK_LINES_PER_BOUNDARY, WINDOW_LINES)
+    factor, edge = 1, Line("", 1, path=(_Container(-1, ""),))
+    for before, line, after in zip([edge, *lines], lines, [*lines[1:], edge]):
+        blanks = min(_boundaries(before.path, line.path, lines_in) * BLANK_LINES_PER_BOUNDARY, WINDOW_LINES)
         yield from [Line("", 0)] * blanks
         if line.is_headline or blanks == WINDOW_LINES:
             factor = HEADLINE_FACTOR if line.is_headline else 1
-        # Within a declared article even a line of links belongs to the text.
-        weight = max(line.weight, int(line.standing == _IN_ARTICLE)) if line.standing == best else 0
-        yield line._replace(weight=weight * factor)
-        before = line.path
+        # Several lines of links are a menu, but a single one amid the text belongs to it.
+        in_one_container = before.path == line.path == after.path
+        amid_text = before.weight and after.weight and (line.standing == _IN_ARTICLE or in_one_container)
+        weight = line.weight or int(amid_text)
+        yield line._replace(weight=weight * factor if line.standing == best else 0)
 
 
 def _boundaries(one: tuple[_Container, ...], other: tuple[_Container, ...], lines_in: Counter) -> int:
@@ -253,11 +256,12 @@ def _stripped_by(parent: _Element, tag: str, attributes: dict[str, str]) -> str:
     if tag in ("html", "body", "main"):
         return ""
     # An article's own header holds its headline, and some sites wrap the whole page in a form.
-    is_headline = tag == "h1" and parent.stripped_by == "header" and parent.standing
-    if is_headline or (tag == "article" and parent.stripped_by == "form"):
+    if (parent.stripped_by, tag) in (("own header", "h1"), ("form", "article")):
         return ""
     if parent.stripped_by not in ("", "form"):
         return parent.stripped_by
+    if (tag == "header" and parent.standing) or _OWN_HEADER_NAME.search(attributes.get("class", "")):
+        return "" if tag in _HEADINGS else "own header"
     if tag in _FURNITURE or tag in _WIDGETS or (attributes and _is_marked_as_furniture(attributes)):
         return tag
     return parent.stripped_by

@@ -166,7 +166,7 @@ def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     min_score: float = 0.65,
-    max_bits_per_byte: float = 8.0,
+    max_bits_per_byte: float = 16.0,
     languages: Sequence[str] | None = None,
 ) -> DataFrame:
     """The rows, unchanged, whose ``text`` is clearly in a known language, or in one of ``languages``.

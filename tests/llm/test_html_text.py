@@ -57,6 +57,8 @@ def test_the_article_is_found_in_any_layout(page):
         ('</div></b><p>kept</p><img src="cut off', "kept"),
         (f'<nav>{MENU}</nav><div class="ad">{CLUTTER}</div><article> </article>', ""),
         (MENU, ""),
+        (f'<article><p>one</p><p><a href="/x">a link</a></p><p>two</p>{MENU}</article>', "one\na link\ntwo"),
+        ('<div class="post-header"><h1>Title</h1>by someone</div><p>text</p>', "Title\ntext"),
     ],
 )
 def test_references_spacing_and_broken_markup(page, expected):
