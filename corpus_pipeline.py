@@ -5,9 +5,12 @@ tables. All but the last return the columns they were given, extra ones included
 true where a text is cut. Any column may be null and rows may repeat; no rows give no rows.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.cli import main
 from tablecraft.llm import decontamination, jaccard_join, language_id, piece_encoding, substring_dedup
 from tablecraft.llm.scratch import Scratch
 from tablecraft.llm.tables import tokenizer_file
@@ -55,3 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(["run", "corpus_pipeline", *sys.argv[1:]], {"corpus_pipeline": run})
