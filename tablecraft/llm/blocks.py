@@ -19,7 +19,9 @@ from tablecraft.functions.columns import column
 from tablecraft.llm.scratch import Scratch
 from tablecraft.session import size_setting
 
-_SMALLEST_BLOCK_BYTES = 1 << 16
+# Every block writes to every shard, so blocks are smaller than this only to keep all cores busy.
+BLOCK_BYTES = 8 << 20
+SMALLEST_BLOCK_BYTES = 1 << 16
 _BYTES_PER_ROW = 64
 
 
@@ -33,7 +35,7 @@ class Blocks:
 
     @classmethod
     def of(cls, docs: DataFrame, scratch: Scratch) -> "Blocks":
-        """Cut each partition of ``docs`` into blocks of about ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+        """Cut each partition into blocks of ``BLOCK_BYTES``, or of the session's advised partition size if larger.
 
         Rows are dealt by their position, not their content, so no group of copies can swell a block.
         """
@@ -42,8 +44,9 @@ class Blocks:
         sizes = docs.select(F.spark_partition_id().alias("part"), row_bytes.alias("bytes"))
         sizes = sizes.groupBy("part").agg(F.sum("bytes").alias("bytes"))
         total, largest = (size or 1 for size in sizes.agg(F.sum("bytes"), F.max("bytes")).first())
-        share_of_a_core = max(total // spark.sparkContext.defaultParallelism, _SMALLEST_BLOCK_BYTES)
-        block_bytes = min(size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes"), share_of_a_core)
+        share_of_a_core = max(total // spark.sparkContext.defaultParallelism, SMALLEST_BLOCK_BYTES)
+        advised = size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        block_bytes = min(max(advised, BLOCK_BYTES), share_of_a_core)
         per_partition, count = math.ceil(largest / block_bytes), math.ceil(total / block_bytes)
 
         others = [column(name).alias(f"c{at}") for at, name in enumerate(docs.columns) if name != "text"]

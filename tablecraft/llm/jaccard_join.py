@@ -3,10 +3,13 @@
 The join never lists the pairs within a group, which may hold a third of the corpus:
 
 1. Documents with too many shingles that occur nowhere else are set aside, and equal sets become one.
-2. Each set is compared with the most central sets that share its signatures. That is linear work,
+2. Each set is compared with the most typical sets that share its signatures. That is linear work,
    and joins most of every group.
 3. Links within a group change nothing, so only signatures that different groups share are followed
    up. This step is exhaustive, which makes the result exact whatever the one before it missed.
+
+Hot shingles, signatures and groups are aggregated before they are shuffled. The aggregates are stored
+before they are joined back, because only then can Spark split a hot key of the join over many tasks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -28,15 +31,13 @@ from tablecraft.llm.scratch import Scratch
 from tablecraft.llm.sketch import estimate_repeats, may_repeat
 from tablecraft.llm.words import WHITE_SPACE, Words, offsets, ranges, slices, utf8
 from tablecraft.operators.components import connected_components
-from tablecraft.operators.joins import salted_join
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
-# These decide only how the work is divided between steps 2 and 3 and between tasks, never the result.
+# These decide only how the work is divided between steps 2 and 3, never the result.
 VOTING_SIGNATURES = 12
 LEADERS_PER_SET = 2
-SETS_PER_TILE = 256
 
 
 def jaccard_components(
@@ -50,12 +51,13 @@ def jaccard_components(
     take part like any other, but a null names only a component without another key. Other columns are
     ignored, and no rows give no rows.
     """
-    spark = docs.sparkSession
+    spark, join = docs.sparkSession, _Join.at(threshold)
     with Scratch.passing(spark) as scratch:
-        blocks = Blocks.of(docs.select(column(key), "text"), scratch)
-        rows = _Join.at(threshold, scratch).first_rows(blocks, shingle_words, key)
-        result = rows.select("key", F.col("size").alias("n_shingles"), F.col("first.key").alias("component_id"))
-        return Scratch.lasting(spark).store(result).withColumnRenamed("key", key)
+        with Scratch.passing(spark) as for_texts:
+            blocks = Blocks.of(docs.select(column(key), "text"), for_texts)
+            profiles = scratch.store(_profiles(blocks, shingle_words, join.threshold, key))
+        rows = join.with_first_rows(profiles, scratch).select("key", "size", "first.key")
+        return Scratch.lasting(spark).store(rows.toDF(key, "n_shingles", "component_id"))
 
 
 def drop_near_duplicates(
@@ -65,11 +67,11 @@ def drop_near_duplicates(
 
     Null keys come last, and of rows with the same key the first stays. Rows without words all stay.
     """
-    spark = docs.sparkSession
+    spark, join = docs.sparkSession, _Join.at(threshold)
     lasting = Scratch.lasting(spark)
     blocks = Blocks.of(docs, lasting)
     with Scratch.passing(spark) as scratch:
-        rows = _Join.at(threshold, scratch).first_rows(blocks, shingle_words, key)
+        rows = join.with_first_rows(scratch.store(_profiles(blocks, shingle_words, join.threshold, key)), scratch)
         duplicates = lasting.store(rows.where("row != first.row").select("block", "row"))
     return blocks.without(duplicates)
 
@@ -91,129 +93,107 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, shingle_words: int) -> list[
 
 @dataclass(frozen=True)
 class _Join:
-    """One run of the join. A ``node`` is a distinct set, and a ``group`` some nodes known to be connected."""
+    """The steps of the join. A ``node`` is a distinct set, and a ``group`` some nodes known to be connected."""
 
     threshold: Fraction
-    scratch: Scratch
 
     @classmethod
-    def at(cls, threshold: float, scratch: Scratch) -> "_Join":
+    def at(cls, threshold: float) -> "_Join":
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
-        return cls(Fraction(threshold).limit_denominator(1_000_000), scratch)
+        return cls(Fraction(threshold).limit_denominator(1_000_000))
 
-    def first_rows(self, blocks: Blocks, shingle_words: int, key: str) -> DataFrame:
-        """Each ``block``, ``row``, ``key`` and ``size``, with the key and row of the ``first`` in its component."""
-        store = self.scratch.store
-        rows = store(_profiles(blocks, shingle_words, self.threshold, key))
+    def with_first_rows(self, profiles: DataFrame, scratch: Scratch) -> DataFrame:
+        """The ``_profiles``, with the key and row of the ``first`` in their component in place of the shingles."""
         itself = F.struct(F.isnull("key").alias("last"), "key", "row")
-        sets = store(
-            rows.where("digest IS NOT NULL")
-            .groupBy("digest", "size")
-            .agg(F.min(itself).alias("first"), F.any_value("shingles").alias("shingles"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        groups = connected_components(store(self.links_to_leaders(sets))).toDF("node", "group")
-        grouped = store(sets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
-        merged = connected_components(store(self.links_between_groups(grouped))).toDF("group", "component")
-
-        members = salted_join(grouped.select("digest", "first", "group"), merged, "group")
-        members = store(members.select("digest", "first", F.coalesce("component", "group").alias("component")))
-        firsts = members.groupBy("component").agg(F.min("first").alias("first"))
-        by_digest = salted_join(members.drop("first"), firsts, "component", "inner").drop("component")
-        rows = rows.drop("shingles")
-        linkable = salted_join(rows.where("digest IS NOT NULL"), by_digest, "digest", "inner")
-        return linkable.unionByName(rows.where("digest IS NULL").withColumn("first", itself))
-
-    def links_to_leaders(self, sets: DataFrame) -> DataFrame:
+        linkable = profiles.where("digest IS NOT NULL")
+        with Scratch.passing(scratch.spark) as step:
+            sets = step.store(
+                linkable.groupBy("digest", "size", "shared")
+                .agg(F.min(itself).alias("first"), F.any_value("shingles").alias("shingles"))
+                .withColumn("node", F.monotonically_increasing_id())
+            )
+            groups = connected_components(step.store(self._links_to_leaders(sets, step))).toDF("node", "group")
+            grouped = scratch.store(sets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
+        with Scratch.passing(scratch.spark) as step:
+            merged = connected_components(step.store(self._links_between_groups(grouped, step)))
+            merged = scratch.store(merged.toDF("group", "component"))
+
+        members = grouped.join(merged, "group", "left").withColumn("component", F.coalesce("component", "group"))
+        members = scratch.store(members.select("digest", "first", "component"))
+        firsts = scratch.store(members.groupBy("component").agg(F.min("first").alias("first")))
+        linked = linkable.join(members.drop("first").join(firsts, "component").drop("component"), "digest")
+        return linked.unionByName(profiles.where("digest IS NULL").withColumn("first", itself)).drop("shingles")
+
+    def _links_to_leaders(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """Verified links ``a``, ``b`` from each node to the nodes that lead most of its signatures."""
-        store = self.scratch.store
-        votes = store(_signatures(sets, self.threshold, VOTING_SIGNATURES).select("node", "signature"))
-        shared = salted_join(votes, votes.groupBy("signature").count().where("count > 1"), "signature", "inner")
-        centrality = F.sum(F.ceil(16 * F.log2("count"))).over(Window.partitionBy("node"))
-        shared = store(shared.select("node", "signature", centrality.alias("centrality")))
-        leaders = shared.groupBy("signature").agg(F.max(F.struct("centrality", "node")).node.alias("leader"))
-        favourites = Window.partitionBy("node").orderBy(F.desc("count"), "leader")
-        pairs = store(
-            salted_join(shared.drop("centrality"), leaders, "signature", "inner")
-            .where("node != leader")
-            .groupBy("node", "leader")
-            .count()
-            .withColumn("place", F.row_number().over(favourites))
-            .where(F.col("place") <= LEADERS_PER_SET)
-            .select("node", "leader")
+        described = sets.select("node", (F.col("shared") / F.col("size")).alias("typicality"), "shingles")
+        ballots = scratch.store(_signatures(described, self.threshold, VOTING_SIGNATURES))
+        # Ranges cut a hot signature into pieces, each at other places, and every piece elects its own leader.
+        order = ["signature", F.xxhash64("signature", "node")]
+        ballots = ballots.select("signature", "node", "typicality").repartitionByRange(*order)
+        votes = ballots.sortWithinPartitions(*order).mapInArrow(_elect_leaders, "a bigint, b bigint")
+        favourites = Window.partitionBy("a").orderBy(F.desc("count"), "b")
+        pairs = votes.repartition("a").groupBy("a", "b").count().withColumn("place", F.row_number().over(favourites))
+        return (
+            pairs.where(F.col("place") <= LEADERS_PER_SET)
+            .join(sets.selectExpr("node AS a", "shingles"), "a")
+            .join(sets.selectExpr("node AS b", "shingles AS other_shingles"), "b")
+            .where(self._similar())
+            .select("a", "b")
         )
-        followers = pairs.join(sets.select("node", "shingles"), "node")
-        led = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("other_shingles"))
-        compared = salted_join(followers, led, "leader", "inner", keys_like=pairs)
-        return compared.where(self._similar()).select(F.col("node").alias("a"), F.col("leader").alias("b"))
 
-    def links_between_groups(self, grouped: DataFrame) -> DataFrame:
+    def _links_between_groups(self, grouped: DataFrame, scratch: Scratch) -> DataFrame:
         """Every pair ``a``, ``b`` of groups that has a link between two members."""
-        store = self.scratch.store
-        nodes = store(self._outward_nodes(grouped))
+        nodes = scratch.store(self._outward_nodes(grouped, scratch))
         if nodes.isEmpty():
-            return nodes.select(F.col("group").alias("a"), F.col("group").alias("b"))
-
-        # The smaller set of a link is always a target. Targets are filed in tiles by group and size.
-        targets = nodes.where("is_target").select(
-            F.col("group").alias("other"), F.col("size").alias("other_size"), "node", "shingles"
-        )
-        tiles = store(targets.groupBy("other", "other_size").agg(F.ceil(F.count("*") / SETS_PER_TILE).alias("tiles")))
-        tiled = salted_join(targets, tiles, ["other", "other_size"], "inner").select(
-            "other",
-            "other_size",
-            F.pmod(F.xxhash64("node"), "tiles").alias("tile"),
-            F.col("shingles").alias("other_shingles"),
-        )
-        visits = store(
-            salted_join(store(self._candidate_groups(nodes)), tiles, "other", "inner")
-            .where(self._enough(F.least("outward", "other_size"), F.col("size") + F.col("other_size")))
-            .select("node", "other", "other_size", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
+            return nodes.selectExpr("group AS a", "group AS b")
+        visited = nodes.selectExpr("group AS b", "outward AS other_outward", "shingles AS other_shingles")
+        could_link = self._enough(F.least("outward", "other_outward"), F.col("size") + F.size("other_shingles"))
+        return (
+            self._candidate_groups(nodes, scratch)
+            .join(nodes.selectExpr("group AS a", "size", "outward", "shingles"), "a")
+            .where(self._enough(F.col("outward"), F.col("size") + F.col("smallest")))
+            .join(visited, "b")
+            .where(could_link & self._similar())
+            .select("a", "b")
+            .distinct()
         )
-        visitors = salted_join(visits, nodes.select("node", "group", "shingles"), "node", "inner")
-        compared = salted_join(visitors, tiled, ["other", "other_size", "tile"], "inner", keys_like=visits)
-        return compared.where(self._similar()).select(F.col("group").alias("a"), F.col("other").alias("b")).distinct()
 
-    def _outward_nodes(self, grouped: DataFrame) -> DataFrame:
+    def _outward_nodes(self, grouped: DataFrame, scratch: Scratch) -> DataFrame:
         """The nodes with enough ``outward`` shingles, those that another group has too, for a link to one."""
         shingles = grouped.select("node", "group", F.explode("shingles").alias("shingle"))
-        crossing = shingles.groupBy("shingle").agg(_crosses_groups()).where("crosses").drop("crosses")
-        some = grouped.where("pmod(xxhash64(node), 32) = 0").select(F.explode("shingles").alias("shingle"))
-        outward = salted_join(shingles.drop("group"), crossing, "shingle", "left_semi", keys_like=some)
-        return (
-            grouped.select("node", "group", "size", "shingles")
-            .join(outward.groupBy("node").agg(F.count("*").alias("outward")), "node")
-            .where(self._enough(F.col("outward"), F.col("size") + F.col("outward")))
-            .withColumn("is_target", self._enough(F.col("outward"), 2 * F.col("size")))
-        )
-
-    def _candidate_groups(self, nodes: DataFrame) -> DataFrame:
-        """Each node with every ``other`` group in which a target shares one of its rarest signatures."""
-        store = self.scratch.store
-        facts = nodes.drop("shingles")
-        facts = salted_join(facts, facts.groupBy("group").agg(F.count("*").alias("members")), "group", "inner")
-        entries = store(_signatures(nodes, self.threshold).join(facts, "node"))
+        crossing = scratch.store(shingles.groupBy("shingle").agg(_crosses_groups()).where("crosses"))
+        outward = shingles.join(crossing, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("outward"))
+        nodes = grouped.select("node", "group", "size", "shingles").join(outward, "node")
+        return nodes.where(self._enough(F.col("outward"), F.col("size") + F.col("outward")))
+
+    def _candidate_groups(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+        """The pairs of groups whose members share one of their rarest signatures.
+
+        ``a`` is the group with fewer such members, and ``smallest`` the least size among those of ``b``.
+        """
+        # In every link the smaller set has enough outward shingles for a partner of its own size.
+        may_be_smaller = self._enough(F.col("outward"), 2 * F.col("size")).alias("may_be_smaller")
+        entries = _signatures(nodes.select("node", "group", "size", may_be_smaller, "shingles"), self.threshold)
         counts = entries.groupBy("signature").agg(_crosses_groups(), F.count("*").alias("count"))
-        rarest_first = Window.partitionBy("node", "band").orderBy("crosses", "count", "signature")
-        prefixes = store(
-            salted_join(entries, counts, "signature", "inner")
+        counts = scratch.store(counts.where("crosses").drop("crosses"))
+        # Signatures that stay within a group have no count, and so use up the start of each prefix.
+        rarest_first = Window.partitionBy("node", "band").orderBy("count", "signature")
+        holders = scratch.store(
+            entries.join(counts, "signature", "left")
             .withColumn("place", F.row_number().over(rarest_first))
-            .where("crosses AND place <= prefix")
-            .select("signature", *facts.columns)
+            .where("count IS NOT NULL AND place <= prefix")
+            .groupBy("signature", "group")
+            .agg(F.expr("struct(count(*) AS members, group, min(size) AS smallest) AS side"), F.max("may_be_smaller"))
+            .toDF("signature", "group", "side", "may_be_smaller")
         )
-        holders = (
-            prefixes.where("is_target")
-            .groupBy("signature", F.col("group").alias("other"), F.col("members").alias("other_members"))
-            .agg(F.min("size").alias("smallest"))
-        )
-        # Of two targets only one needs to visit the other: that from the smaller group.
+        others = holders.where("may_be_smaller").selectExpr("signature", "side AS other")
         return (
-            salted_join(prefixes, holders, "signature", "inner")
-            .where("group != other AND (NOT is_target OR array(members, group) < array(other_members, other))")
-            .where(self._enough(F.col("outward"), F.col("size") + F.col("smallest")))
-            .select("node", "size", "outward", "other")
-            .distinct()
+            holders.join(others, "signature")
+            .where("side.group != other.group")
+            .groupBy(F.least("side", "other").group.alias("a"), F.greatest("side", "other").group.alias("b"))
+            .agg(F.min(F.greatest("side", "other").smallest).alias("smallest"))
         )
 
     def _enough(self, overlap: Column, both_sizes: Column) -> Column:
@@ -231,7 +211,10 @@ def _crosses_groups() -> Column:
 
 
 def _profiles(blocks: Blocks, shingle_words: int, threshold: Fraction, key: str) -> DataFrame:
-    """Each row's set ``size``, with the set's ``digest`` and ``shingles`` if enough of them may occur elsewhere."""
+    """Each ``block``, ``row`` and ``key`` with the ``size`` of its set, and how much of that may be ``shared``.
+
+    If that is enough for a link, the set's ``digest`` and ``shingles`` come too.
+    """
     shards = blocks.count
 
     def profile(texts: pa.ChunkedArray, notes: pa.Table) -> pa.Array:
@@ -241,30 +224,43 @@ def _profiles(blocks: Blocks, shingle_words: int, threshold: Fraction, key: str)
         linkable = (sizes > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
         kept = [shingles.view(np.int64) if keep else None for shingles, keep in zip(sets, linkable)]
         digests = [None if shingles is None else xxhash.xxh3_128_digest(shingles) for shingles in kept]
-        fields = [sizes, pa.array(digests, pa.binary()), pa.array(kept, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(fields, ["size", "digest", "shingles"])
+        fields = [sizes, shared, pa.array(digests, pa.binary()), pa.array(kept, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(fields, ["size", "shared", "digest", "shingles"])
 
     estimates = estimate_repeats(blocks, lambda texts: np.concatenate(shingle_sets(texts, shingle_words)))
-    profiles = blocks.annotate(estimates, profile, "struct<size: bigint, digest: binary, shingles: array<bigint>>")
+    data_type = "struct<size: bigint, shared: bigint, digest: binary, shingles: array<bigint>>"
+    profiles = blocks.annotate(estimates, profile, data_type)
     return profiles.select("block", "row", blocks.original(key).alias("key"), "result.*")
 
 
 def _signatures(sets: DataFrame, threshold: Fraction, smallest: int | None = None) -> DataFrame:
-    """A row for each ``signature`` of each ``node`` and ``band``, or for only the ``smallest`` so many."""
+    """In place of ``shingles``, a row for each ``signature`` of each ``band``, or for the ``smallest`` so many."""
     scheme = PartEnum(threshold)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            portions = np.cumsum(pc.list_value_length(batch["shingles"]).to_numpy()) >> 18
+            portions = np.cumsum(pc.list_value_length(batch["shingles"]).to_numpy()) >> 17
             for start, end in pairwise(offsets(np.unique(portions, return_counts=True)[1])):
                 signed = [
-                    (node.as_py(), band, prefix, np.sort(values)[:smallest])
-                    for node, shingles in zip(batch["node"][start:end], batch["shingles"][start:end])
+                    (row, band, prefix, np.sort(values)[:smallest])
+                    for row, shingles in enumerate(batch["shingles"][start:end], start)
                     for band, values, prefix in scheme.signatures(shingles.values.to_numpy().view(np.uint64))
                 ]
                 *facts, values = zip(*signed)
-                columns = [np.repeat(fact, [len(part) for part in values]) for fact in facts]
-                columns.append(np.concatenate(values).view(np.int64))
-                yield pa.record_batch(columns, ["node", "band", "prefix", "signature"])
-
-    return sets.select("node", "shingles").mapInArrow(sign, "node bigint, band bigint, prefix bigint, signature bigint")
+                rows, bands, prefixes = (np.repeat(fact, [len(part) for part in values]) for fact in facts)
+                given = batch.drop_columns("shingles").take(rows)
+                columns = [*given.columns, bands, prefixes, np.concatenate(values).view(np.int64)]
+                yield pa.record_batch(columns, [*given.column_names, "band", "prefix", "signature"])
+
+    schema = sets.drop("shingles").selectExpr("*", "0L AS band", "0L AS prefix", "0L AS signature").schema
+    return sets.mapInArrow(sign, schema)
+
+
+def _elect_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair each node ``a`` with the most typical node ``b`` that has the same signature in the same batch."""
+    for batch in batches:
+        ballots = batch.sort_by([("signature", "ascending"), ("typicality", "descending")])
+        _, firsts, counts = np.unique(ballots["signature"].to_numpy(), return_index=True, return_counts=True)
+        nodes = ballots["node"].to_numpy()
+        leaders = np.repeat(nodes[firsts], counts)
+        yield pa.record_batch({"a": nodes, "b": leaders}).filter(nodes != leaders)

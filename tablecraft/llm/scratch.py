@@ -11,8 +11,14 @@ from tablecraft.session import settings
 from tablecraft.sources.files import temporary_folder
 from tablecraft.sources.workspace import fresh_folder, scratch_folder
 
-# A written table never needs the shuffle files that it was made from again.
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # A join of stored tables splits its hot keys over several tasks, even if that takes a further shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A written table never needs the shuffle files that it was made from again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -37,7 +43,7 @@ class Scratch:
     def store(self, df: DataFrame) -> DataFrame:
         """Compute the rows now, once, and return them as a Parquet table."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        with settings(self.spark, _RELEASE_SHUFFLE_FILES):
+        with settings(self.spark, _WHILE_STORING):
             df.write.parquet(path, compression="zstd")
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -1,14 +1,16 @@
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from tablecraft.llm import blocks
 from tablecraft.llm.piece_encoding import PieceModel
 from tablecraft.llm.tables import tokenizer_file
 from tablecraft.session import settings
 
 
 @pytest.fixture
-def many_blocks(spark):
+def many_blocks(spark, monkeypatch):
     """Cuts even a few short documents into many blocks and shards."""
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1)
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
         yield
 
