@@ -12,6 +12,8 @@ from tablecraft.sources.workspace import materialize, materialize_observing
 
 # A million edges at the default size of an Arrow batch.
 BATCHES_PER_CHUNK = 100
+# So few edges take one task less time than a single star step takes the cluster.
+FEW_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,13 +25,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:
-        reduced = _stars_within_chunks(links.distinct())
-        stored, chunks = materialize_observing(reduced, first=F.min("chunk"), last=F.max("chunk"))
+        chunks = {"first": F.min("chunk"), "last": F.max("chunk")}
+        stored, seen = materialize_observing(_stars_within_chunks(links), edges=F.count("*"), **chunks)
         links = stored.drop("chunk")
-        if chunks["first"] == chunks["last"] or _is_star_forest(links):
-            roots = links.select(F.col("parent").alias("node"), "parent").distinct()
-            return links.union(roots).withColumnRenamed("parent", "component")
-        links = _small_star(materialize(_large_star(links)))
+        if seen["first"] == seen["last"]:
+            break
+        if seen["edges"] <= FEW_EDGES:
+            links = materialize(_stars_within_chunks(links.coalesce(1), seen["edges"]).drop("chunk"))
+            break
+        if _is_star_forest(links):
+            break
+        links = _small_star(materialize(_large_star(links))).distinct()
+    roots = links.select(F.col("parent").alias("node"), "parent").distinct()
+    return links.union(roots).withColumnRenamed("parent", "component")
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:
@@ -55,11 +63,11 @@ def _is_star_forest(links: DataFrame) -> bool:
     return roles.groupBy("name").agg(F.expr("sum(as_child) + max(as_parent) AS uses")).where("uses > 1").isEmpty()
 
 
-def _stars_within_chunks(links: DataFrame) -> DataFrame:
+def _stars_within_chunks(links: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
     """Replace each chunk of edges by edges from its nodes to the smallest node that they reach in it."""
 
     def reduce_to_stars(batches):
-        for number, frames in enumerate(batched(batches, BATCHES_PER_CHUNK)):
+        for number, frames in enumerate(batched(batches, batches_per_chunk)):
             chunk = pd.concat(frames)
             codes, names = pd.factorize(pd.concat([chunk["node"], chunk["parent"]]), sort=True)
             ends = codes.reshape(2, -1)

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from tablecraft.operators import components
 from tablecraft.operators.components import connected_components
 from tablecraft.operators.pairs import frequent_pairs, listed_pair_counts, pair_counts, repeat_links
 from tests.support import assert_rows, frame
@@ -62,7 +63,9 @@ def test_repeat_links_stay_linear_in_huge_lists(spark):
     assert repeat_links(as_frame(spark, crowds), "id", "members").count() == 9_999
 
 
-def test_components_of_a_long_chain_a_hub_and_odd_edges(spark, any_size):
+@pytest.mark.parametrize("few_edges", [components.FEW_EDGES, 0], ids=["one last chunk", "star steps"])
+def test_components_of_a_long_chain_a_hub_and_odd_edges(spark, any_size, monkeypatch, few_edges):
+    monkeypatch.setattr(components, "FEW_EDGES", few_edges)
     chain = random.Random(5).sample(range(1000, 1200), 200)
     edges = [*zip(chain, chain[1:]), *((150, spoke) for spoke in range(100, 150)), (1, 2), (2, 1), (1, 2)]
     found = connected_components(frame(spark, [*edges, (7, 7), (8, None)], "a long, b long"))
