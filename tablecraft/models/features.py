@@ -1,5 +1,6 @@
 """From raw columns to the numbers that a model reads."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,8 +16,8 @@ from tablecraft.sources.workspace import materialize
 
 # A category's code is pulled towards the overall mean as if by this many further rows.
 SMOOTHING = 2.0
-# Training makes many short passes: below the first size a further task costs more than it saves.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 2_000_000
+# The rows that one task trains on alone, and the most that any task holds.
+SINGLE_TASK_ROWS, MAX_TASK_ROWS = 1_000, 2_000_000
 
 _ENCODED = "_encoded_{}"
 _CODES_SCHEMA = "column_name string, value string, code double"
@@ -72,13 +73,13 @@ class FeatureEncoder:
         files.write_json(spark, f"{folder}/encoder.json", description)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
-        """Read back a saved encoder."""
+    def load(cls, spark: SparkSession, folder: str, keys_like: DataFrame | None = None) -> "FeatureEncoder":
+        """Read back a saved encoder. ``keys_like`` may show which categories are hot in the rows to come."""
         description = files.read_json(spark, f"{folder}/encoder.json")
         if "coded" not in description:
             return cls(description["fills"], None)
         table = spark.read.schema(_CODES_SCHEMA).parquet(f"{folder}/codes")
-        return cls(description["fills"], CodeBook(table, description["coded"], description["prior"]))
+        return cls(description["fills"], CodeBook(table, description["coded"], description["prior"], keys_like))
 
 
 def _summary_sql(name: str, is_text: bool) -> str:
@@ -96,12 +97,16 @@ def feature_vector(columns: Sequence[str], name: str) -> Column:
     return array_to_vector(values).alias(name, metadata={"ml_attr": {"num_attrs": len(columns)}})
 
 
-def training_tasks(spark: SparkSession, rows: int) -> int:
-    """How many partitions suit repeated passes over this many rows."""
-    return max(1, min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS), rows // MAX_TASK_ROWS)
+def training_tasks(rows: int) -> int:
+    """How many partitions suit repeated passes over this many rows.
+
+    Each task adds the same cost to every pass, so their number grows as the root of the rows. It must
+    not depend on the cluster: MLlib draws its random numbers per partition.
+    """
+    return max(1, math.isqrt(rows // SINGLE_TASK_ROWS), math.ceil(rows / MAX_TASK_ROWS))
 
 
 def lay_out_for_training(df: DataFrame, keys: Sequence[str], rows: int, columns: Sequence[Column]) -> DataFrame:
     """Store ``columns`` in an order fixed by the keys, so that seeded training is repeatable."""
-    arranged = df.repartition(training_tasks(df.sparkSession, rows), *keys).sortWithinPartitions(*keys)
+    arranged = df.repartition(training_tasks(rows), *keys).sortWithinPartitions(*keys)
     return materialize(arranged.select(*columns))

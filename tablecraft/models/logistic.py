@@ -1,7 +1,9 @@
 """Logistic regression in which both classes carry the same total weight."""
 
+import logging
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,20 +15,32 @@ from tablecraft.models.features import feature_vector, training_tasks
 from tablecraft.operators.scaling import MOMENTS, Scaler, column_statistics
 from tablecraft.session import run_concurrently
 
+log = logging.getLogger(__name__)
+
 # Each penalty as its strength beside the summed loss, and the share of it that is L1.
 PENALTIES = {"l1": (1.0, 1.0), "l2": (1.0, 0.0), "none": (0.0, 0.0)}
 MAX_ITERATIONS = 300
-TOLERANCE = 1e-10
+TOLERANCE = 2e-7
+# Below this the loss no longer changes in double precision, and the line search fails.
+_FINEST_TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Coefficients on the standardised scale, with each feature's mean and deviation in ``scales``."""
+    """Coefficients on the standardised scale, with each feature's mean and deviation in ``scales``.
+
+    ``objective`` is the penalised loss per row at these coefficients and ``max_gradient`` its steepest
+    slope along any of them. The fit has ``converged`` if that is within the tolerance asked for.
+    """
 
     penalty: str
     intercept: float
     coefficients: Mapping[str, float]
     scales: Mapping[str, tuple[float, float]]
+    iterations: int
+    objective: float = math.inf
+    max_gradient: float = math.inf
+    converged: bool = False
 
     def margin_sql(self) -> str:
         """The log-odds of class 1 as a SQL expression of the unscaled features."""
@@ -50,35 +64,71 @@ class BalancedSample:
         *_, rows, positives = statistics.pop(label)
         self.rows = int(rows)
         self._scaler = Scaler.from_moments(statistics)
-        self._vectors = None
+        self._weighted = None
         if rows and 0 < positives < rows:
             class_size = F.when(column(label) == 1, positives).otherwise(rows - positives)
-            weighted = self._scaler.transform(df).select(
-                feature_vector(features, "features"),
-                column(label).cast("double").alias("label"),
-                (rows / 2 / class_size).alias("weight"),
+            self._weighted = self._scaler.transform(df).select(
+                *map(column, features), column(label).cast("double").alias("_y"), (rows / 2 / class_size).alias("_w")
             )
-            self._vectors = weighted.coalesce(training_tasks(df.sparkSession, self.rows))
 
-    def fit(self, penalty: str = "l2") -> LogisticModel | None:
+    def fit(
+        self, penalty: str = "l2", max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
+    ) -> LogisticModel | None:
         """Minimise the weighted sum of losses plus the penalty; ``None`` with fewer than two classes.
 
         ``l1`` is the sum of absolute coefficients and ``l2`` half the sum of their squares. The
-        intercept is not penalised.
+        intercept is not penalised. MLlib stops by a rule of its own, so the gradient is measured
+        afterwards, and a fit that stopped too early is repeated under a stricter rule.
         """
-        if self._vectors is None:
+        if self._weighted is None:
             return None
+        rule = tolerance
+        while True:
+            model = self._measured(self._solve(penalty, max_iterations, max(rule, _FINEST_TOLERANCE)), tolerance)
+            if model.converged or model.iterations >= max_iterations or rule <= _FINEST_TOLERANCE:
+                break
+            rule /= 10
+        if not model.converged:
+            log.warning("the gradient is still %.2g after %d iterations", model.max_gradient, model.iterations)
+        return model
+
+    def _solve(self, penalty: str, max_iterations: int, tolerance: float) -> LogisticModel:
         strength, l1_share = PENALTIES[penalty]
+        scales = self._scaler.scales
+        vectors = self._weighted.select(feature_vector(list(scales), "features"), "_y", "_w")
         fitted = LogisticRegression(
-            weightCol="weight",
+            labelCol="_y",
+            weightCol="_w",
             regParam=strength / self.rows,
             elasticNetParam=l1_share,
             standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        ).fit(self._vectors)
-        coefficients = dict(zip(self._scaler.scales, fitted.coefficients.toArray().tolist()))
-        return LogisticModel(penalty, fitted.intercept, coefficients, self._scaler.scales)
+            maxIter=max_iterations,
+            tol=tolerance,
+        ).fit(vectors.coalesce(training_tasks(self.rows)))
+        coefficients = dict(zip(scales, fitted.coefficients.toArray().tolist()))
+        return LogisticModel(penalty, fitted.intercept, coefficients, scales, fitted.summary.totalIterations)
+
+    def _measured(self, model: LogisticModel, tolerance: float) -> LogisticModel:
+        """The model with its objective and gradient, from one pass."""
+        betas = list(model.coefficients.values())
+        terms = [f"{double_literal(beta)} * {quoted(name)}" for name, beta in model.coefficients.items()]
+        margins = self._weighted.selectExpr("*", f"{' + '.join([double_literal(model.intercept), *terms])} AS _z")
+        loss, intercept_slope, *slopes = margins.selectExpr("*", "_w * (1 / (1 + exp(-_z)) - _y) AS _r").selectExpr(
+            "avg(_w * (greatest(_z, 0) + log1p(exp(-abs(_z))) - _y * _z))",
+            "avg(_r)",
+            *(f"avg(_r * {quoted(name)})" for name in model.coefficients),
+        ).first()
+
+        strength, l1_share = PENALTIES[model.penalty]
+        l1, l2 = strength * l1_share / self.rows, strength * (1 - l1_share) / self.rows
+        # At zero the L1 penalty has a kink, which holds the coefficient against any slope up to its strength.
+        steepness = [
+            abs(slope + l2 * beta + math.copysign(l1, beta)) if beta else max(abs(slope) - l1, 0.0)
+            for slope, beta in zip(slopes, betas)
+        ]
+        steepest = max([abs(intercept_slope), *steepness])
+        objective = loss + sum(l1 * abs(beta) + l2 * beta**2 / 2 for beta in betas)
+        return replace(model, objective=objective, max_gradient=steepest, converged=steepest <= tolerance)
 
 
 def fold_margins(

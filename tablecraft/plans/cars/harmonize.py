@@ -30,7 +30,7 @@ FEATURES = (*CATEGORIES, *NUMBERS)
 TEXT_FEATURES = ("engine", "engine_power", *FLAGS)
 TEXT_SOURCES = ("trim_name", "engine_power", "description")
 
-_CRAWLED_SOURCES = (
+CRAWLED_SOURCES = (
     *CATEGORIES, *TEXT_SOURCES,
     "mileage", "model_date", "production_date", "number_of_doors", "purchase_year", "purchase_month", "hidden", "price",
 )
@@ -95,13 +95,14 @@ def stack_sources(crawled: DataFrame, to_score: DataFrame, columns: Sequence[str
     return crawled.selectExpr(*KEYS, *columns).unionByName(to_score.selectExpr(*KEYS, *columns))
 
 
-def comparable_sources(pages: DataFrame, cars: DataFrame, as_of: date = AS_OF) -> tuple[DataFrame, DataFrame]:
+def comparable_sources(offers: DataFrame, cars: DataFrame, as_of: date = AS_OF) -> tuple[DataFrame, DataFrame]:
     """The usable crawled listings and all cars to score, each with the ``KEYS`` and ``FEATURES``.
 
-    A listing is usable if it is visible, has a known body type, and has a year, mileage and price.
+    ``offers`` are the ``listings`` with at least the ``CRAWLED_SOURCES``. A listing is usable if it is
+    visible, has a known body type, and has a year, mileage and price.
     """
     to_score = rows_to_score(cars)
-    complete = crawled_rows(pages, _CRAWLED_SOURCES).where(
+    complete = offers.withColumnRenamed("page_id", "source_id").where(
         "NOT hidden AND production_date IS NOT NULL AND mileage IS NOT NULL AND price IS NOT NULL"
     )
     crawled = (
@@ -127,7 +128,7 @@ def fill_gaps(rows: DataFrame) -> DataFrame:
 
 def harmonized(pages: DataFrame, cars: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Both sources in one table that is ready for modelling."""
-    return fill_gaps(stacked(*comparable_sources(pages, cars, as_of)))
+    return fill_gaps(stacked(*comparable_sources(listings(pages, CRAWLED_SOURCES), cars, as_of)))
 
 
 def harmonized_to_score(cars: DataFrame) -> DataFrame:

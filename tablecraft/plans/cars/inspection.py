@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from tablecraft.functions.numbers import percent
 from tablecraft.operators.profiling import compare_profiles, example_values, profile_columns
 from tablecraft.plans.cars.harmonize import FEATURES
-from tablecraft.plans.listings.offers import LISTING_COLUMNS, UNFILLED_COLUMNS, listings
+from tablecraft.plans.listings.offers import LISTING_COLUMNS, UNFILLED_COLUMNS
 
 # Columns that identify or track a listing and say nothing about the car.
 BOOKKEEPING_COLUMNS = ("page_id", "offer_pos", "hidden", *UNFILLED_COLUMNS)
 
 
-def raw_sources(pages: DataFrame, cars: DataFrame) -> dict[str, DataFrame]:
+def raw_sources(offers: DataFrame, cars: DataFrame) -> dict[str, DataFrame]:
     """The descriptive columns of the visible ``crawled`` listings and of the ``scored`` cars, as they come."""
-    sources = {"crawled": listings(pages, LISTING_COLUMNS).where("NOT hidden"), "scored": cars}
+    sources = {"crawled": offers.selectExpr(*LISTING_COLUMNS).where("NOT hidden"), "scored": cars}
     return {side: rows.drop(*BOOKKEEPING_COLUMNS) for side, rows in sources.items()}
 
 

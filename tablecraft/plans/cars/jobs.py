@@ -6,21 +6,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.models.forest_search import draw_forests
 from tablecraft.models.trees import Boosting, Forest, TreeModel
 from tablecraft.operators.profiling import classify_columns, profile_columns
 from tablecraft.operators.sampling import SEED, sample_rows
-from tablecraft.plans.cars import features, harmonize, inspection, pricing, vocabulary
+from tablecraft.plans.cars import equipment, features, harmonize, inspection, pricing, vocabulary
 from tablecraft.plans.cars.harmonize import FEATURES, KEYS
-from tablecraft.plans.listings.offers import listings
+from tablecraft.plans.listings.offers import LISTING_COLUMNS, listings
 from tablecraft.session import run_concurrently
 from tablecraft.sources.editions import Editions, output_folder, publish
 from tablecraft.sources.tables import read_table, stream_table
 from tablecraft.sources.workspace import materialize, stage
 from tablecraft.streaming.car_prices import follow_cars
 
-# Everyday model sizes, which train in seconds on a single machine. Each job takes larger ones.
-FOREST_TREES, FOREST_DEPTH = 30, 10
-BOOSTING_ITERATIONS, BOOSTING_DEPTH = 50, 4
+FOREST_TREES, FOREST_DEPTH = 300, 10
+BOOSTING_ITERATIONS, BOOSTING_DEPTH, TUNED_BOOSTING_DEPTH = 50, 6, 12
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def car_source_comparison(spark: SparkSession, data_dir: str, output_dir: str |
 
     Also reports an example row from each source and how many columns raise each flag.
     """
-    sources = inspection.raw_sources(_pages(spark, data_dir), _cars(spark, data_dir))
+    sources = inspection.raw_sources(listings(_pages(spark, data_dir)), _cars(spark, data_dir))
     with publish(spark, output_dir, "car_source_comparison") as edition:
         comparison, *examples = run_concurrently(
             spark,
@@ -97,6 +97,16 @@ def car_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return harmonize.with_text_features(texts).select(*KEYS, *harmonize.TEXT_FEATURES)
 
 
+def car_equipment_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List and code the equipment of both sources over one shared vocabulary, which is stored."""
+    crawled = harmonize.crawled_rows(_pages(spark, data_dir), ["equipment_dict"])
+    rows = harmonize.stack_sources(crawled, harmonize.rows_to_score(_cars(spark, data_dir)), ["equipment_dict"])
+    coded, items = equipment.with_item_codes(stage(equipment.equipment_lists(rows)))
+    with publish(spark, output_dir, "car_equipment") as edition:
+        edition.write_table("items", items)
+    return coded
+
+
 def car_brand_collapse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the listings with brands that are never scored merged into one, and count each brand."""
     merged = features.with_merged_brands(listings(_pages(spark, data_dir)), _cars(spark, data_dir))
@@ -108,24 +118,18 @@ def car_brand_collapse(spark: SparkSession, data_dir: str, output_dir: str | Non
 def car_listing_harmonize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both sources as one table with one vocabulary, derived features and filled gaps.
 
-    Beside it go the checks of the work: the sources compared before (by sketches) and after, the
-    columns profiled before and after filling, and the share of rows with no time owned.
+    Beside it go the checks of the work: the sources compared before and after, the columns
+    profiled before and after filling, and the share of rows with no time owned.
     """
-    pages, cars = _pages(spark, data_dir), _cars(spark, data_dir)
+    columns, cars = list(dict.fromkeys([*LISTING_COLUMNS, *harmonize.CRAWLED_SOURCES])), _cars(spark, data_dir)
+    offers = stage(listings(_pages(spark, data_dir), columns).where("NOT hidden"))
+    unfilled = stage(harmonize.stacked(*harmonize.comparable_sources(offers, cars)))
+    filled = harmonize.fill_gaps(unfilled)
     with publish(spark, output_dir, "harmonized_listings") as edition:
-        unfilled, _ = run_concurrently(
-            spark,
-            [
-                lambda: stage(harmonize.stacked(*harmonize.comparable_sources(pages, cars))),
-                lambda: edition.write_table(
-                    "sources_before", inspection.compare_sources(inspection.raw_sources(pages, cars), exact=False)
-                ),
-            ],
-        )
-        filled = harmonize.fill_gaps(unfilled)
         stored = edition.write_tables(
             {
                 "listings": filled,
+                "sources_before": inspection.compare_sources(inspection.raw_sources(offers, cars)),
                 "sources_after": inspection.compare_sources(inspection.stacked_sources(unfilled)),
                 "profile_before_filling": profile_columns(unfilled.drop(*KEYS)),
                 "profile_after_filling": profile_columns(filled.drop(*KEYS)),
@@ -229,12 +233,28 @@ def car_price_boosted(
     return stored
 
 
-def car_price_boosted_grid(
+def car_price_boosting_rounds(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     iterations: int = BOOSTING_ITERATIONS,
     depth: int = BOOSTING_DEPTH,
+    logarithmic: bool = False,
+) -> DataFrame:
+    """Trace the held-out error of the boosted price model after each iteration, and save the best one."""
+    target = pricing.LOG_PRICE if logarithmic else pricing.PRICE
+    trace, model = pricing.trace_boosting(_priced(spark, data_dir), target, Boosting(iterations, depth))
+    with publish(spark, output_dir, "car_price_boosting_rounds") as edition:
+        model.save(spark, edition.path("model"))
+    return trace
+
+
+def car_price_boosted_grid(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    iterations: int = BOOSTING_ITERATIONS,
+    depth: int = TUNED_BOOSTING_DEPTH,
     learning_rates: Sequence[float] = (0.13, 0.14, 0.15),
 ) -> DataFrame:
     """Compare learning rates for the boosted price model on held-out listings, and save the best model."""
@@ -252,12 +272,13 @@ def car_price_forest_search(
     output_dir: str | None = None,
     draws: int = 100,
     folds: int = 3,
-    trees: Sequence[int] = (4, 8, 12, 16),
-    depths: Sequence[int] = (5, 6, 7, 8, 9),
+    trees: Sequence[int] = (10, 20, 40),
+    depths: Sequence[int] = (4, 6, 8, 10),
 ) -> DataFrame:
-    """Cross-validate randomly drawn settings of the price forest, and report the best.
+    """Cross-validate randomly drawn settings of the price forest against its present one, and report the best.
 
-    Besides ``trees`` and ``depths`` it varies the leaf size, the features per split and the bootstrap.
+    The first setting is always the forest that the other jobs use. The draws vary ``trees``, ``depths``,
+    the leaf size, the features per split and the bootstrap; their cost grows with their number of nodes.
     The held-out fifth takes no part, so it can still test the chosen forest fairly.
     """
     grid = {
@@ -267,12 +288,34 @@ def car_price_forest_search(
         "feature_subset": ("all", "sqrt"),
         "bootstrap": (True, False),
     }
-    comparison, forest = pricing.search_forests(_priced(spark, data_dir).where("NOT held_out"), grid, draws, folds)
+    candidates = list(dict.fromkeys([Forest(FOREST_TREES, FOREST_DEPTH), *draw_forests(grid, draws)]))
+    comparison, forest = pricing.search_forests(_priced(spark, data_dir).where("NOT held_out"), candidates, folds)
     with publish(spark, output_dir, "car_price_forest_search") as edition:
         edition.write_report("best_settings", vars(forest))
     return comparison
 
 
+def car_price_blend(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = FOREST_TREES,
+    depth: int = FOREST_DEPTH,
+    iterations: int = BOOSTING_ITERATIONS,
+    boosting_depth: int = BOOSTING_DEPTH,
+    folds: int = 3,
+) -> DataFrame:
+    """Price listings and cars by a mix of the forest and the boosted trees, weighted on out-of-fold prices."""
+    models = Forest(trees, depth), Boosting(iterations, boosting_depth)
+    blended = pricing.blend(_harmonized(spark, data_dir), *models, folds)
+    with publish(spark, output_dir, "car_price_blend") as edition:
+        stored = edition.write_table("predictions", blended)
+        marked = stored.withColumn("held_out", F.col("fold_no") == 0)
+        prices = ("forest_price", "boosted_price", "blended_price")
+        edition.write_report("holdout_errors", {name: pricing.held_out_errors(marked, name) for name in prices})
+    return stored
+
+
 def car_price_submission(
     spark: SparkSession,
     data_dir: str,
@@ -310,7 +353,7 @@ def car_price_score_stream(
         with models.publish() as edition:
             pricing.training_set(_priced(spark, data_dir)).fit(Forest(trees, depth)).save(spark, edition.path("model"))
             edition.write_table("body_types", harmonize.body_types(harmonize.rows_to_score(cars)))
-    model = TreeModel.load(spark, models.current().path("model"))
+    model = TreeModel.load(spark, models.current().path("model"), keys_like=harmonize.harmonized_to_score(cars))
 
     arriving = stream_table(spark, data_dir, "cars_to_score", files_per_batch)
     follow_cars(arriving, model, f"{folder}/prices", f"{folder}/progress").awaitTermination()

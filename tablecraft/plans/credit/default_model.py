@@ -1,5 +1,7 @@
 """Models of default: one that scores every application, and a small scorecard to study."""
 
+from collections.abc import Sequence
+from functools import partial
 from math import fsum
 
 from pyspark.sql import DataFrame, Window
@@ -8,12 +10,14 @@ from pyspark.sql import functions as F
 from tablecraft.functions.columns import flag
 from tablecraft.models.features import FeatureEncoder
 from tablecraft.models.logistic import PENALTIES, BalancedSample, LogisticModel, fold_margins
+from tablecraft.models.trees import Forest
 from tablecraft.operators.cleaning import complete_rows
 from tablecraft.operators.evaluation import ScoreRanking, confusion_metrics
 from tablecraft.operators.sampling import with_stratified_fold
 from tablecraft.operators.scaling import with_shifted_logs
 from tablecraft.plans.credit.columns import FEATURES, KEY, LABEL, SCORECARD, SKEWED, is_labelled
-from tablecraft.plans.credit.preparation import with_education_filled, with_split
+from tablecraft.plans.credit.preparation import EDUCATION_FOREST, with_education_filled, with_split
+from tablecraft.session import run_concurrently
 from tablecraft.sources.tables import constant_table
 from tablecraft.sources.workspace import materialize, stage
 
@@ -21,13 +25,13 @@ from tablecraft.sources.workspace import materialize, stage
 CATEGORY_SMOOTHING = 100.0
 
 
-def score_applications(applications: DataFrame) -> DataFrame:
-    """Every application's ``split_name``, ``probability`` of default and 0/1 ``predicted`` outcome.
+def score_applications(applications: DataFrame, forest: Forest = EDUCATION_FOREST) -> tuple[DataFrame, LogisticModel]:
+    """Every application's ``split_name``, ``probability`` of default and 0/1 ``predicted`` outcome; and the model.
 
     Missing education comes from a forest, skewed amounts become logarithms, categories their default
     rates, and other gaps the mean. Only the ``train`` split's outcomes reach the model.
     """
-    filled = with_education_filled(with_shifted_logs(applications, SKEWED))
+    filled = with_education_filled(with_shifted_logs(applications, SKEWED), forest)
     rows = stage(with_split(filled).select(KEY, "split_name", LABEL, *FEATURES))
     train = rows.where("split_name = 'train'")
     encoder = FeatureEncoder.fit(train, FEATURES, F.col(LABEL), CATEGORY_SMOOTHING)
@@ -35,7 +39,7 @@ def score_applications(applications: DataFrame) -> DataFrame:
     if model is None:
         raise ValueError("the training rows need both defaults and repaid credits")
     scored = encoder.transform(rows).select(KEY, "split_name", LABEL, model.probability().alias("probability"))
-    return scored.withColumn("predicted", flag(F.col("probability") > 0.5))
+    return scored.withColumn("predicted", flag(F.col("probability") > 0.5)), model
 
 
 def scorecard_rows(applications: DataFrame) -> DataFrame:
@@ -54,6 +58,26 @@ def scorecard_coefficients(applications: DataFrame) -> DataFrame:
     return constant_table(applications.sparkSession, terms, "term string, coefficient double, used_rows bigint")
 
 
+def scorecard_convergence(applications: DataFrame, settings: Sequence[tuple[int, float]]) -> DataFrame:
+    """Where a fresh fit of the scorecard stops under each iteration limit and tolerance, and if it has converged."""
+    spark, sample = applications.sparkSession, BalancedSample(scorecard_rows(applications), SCORECARD, LABEL)
+    models = run_concurrently(spark, [partial(sample.fit, "l2", *setting) for setting in settings])
+
+    def outcome(model: LogisticModel | None) -> dict:
+        if model is None:
+            return {"iterations": 0, "converged": False}
+        return vars(model) | {"coefficients": [model.intercept, *model.coefficients.values()]}
+
+    rows = [
+        {"setting_no": number, "max_iter": limit, "tol_stop": tolerance, "used_rows": sample.rows} | outcome(model)
+        for number, ((limit, tolerance), model) in enumerate(zip(settings, models), start=1)
+    ]
+    schema = """
+        setting_no int, max_iter int, tol_stop double, used_rows bigint, iterations int,
+        coefficients array<double>, objective double, max_gradient double, converged boolean"""
+    return constant_table(spark, rows, schema)
+
+
 def _folded(applications: DataFrame, folds: int) -> DataFrame:
     return materialize(with_stratified_fold(scorecard_rows(applications), LABEL, KEY, folds))
 

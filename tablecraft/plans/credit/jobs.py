@@ -1,7 +1,7 @@
 """Credit jobs over ``credit_applications``."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from tablecraft.operators.profiling import classify_columns
 from tablecraft.operators.reshaping import melt
 from tablecraft.plans.credit import default_model, preparation
 from tablecraft.plans.credit.columns import BINARY, DISCRETE, FEATURES, KEY, LABEL, NUMERIC
+from tablecraft.plans.credit.preparation import EDUCATION_FOREST
 from tablecraft.session import run_concurrently
 from tablecraft.sources.editions import publish
 from tablecraft.sources.tables import read_table
@@ -116,9 +117,16 @@ def credit_holdout_split(spark: SparkSession, data_dir: str, output_dir: str | N
     return rows.select(KEY, "split_name")
 
 
-def credit_education_impute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def credit_education_impute(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = EDUCATION_FOREST.trees,
+    depth: int = EDUCATION_FOREST.depth,
+) -> DataFrame:
     """Fill missing education levels from the other features, and report the error on held-out levels."""
-    filled = preparation.with_education_filled(_applications(spark, data_dir)).selectExpr(
+    forest = replace(EDUCATION_FOREST, trees=trees, depth=depth)
+    filled = preparation.with_education_filled(_applications(spark, data_dir), forest).selectExpr(
         KEY, "was_filled", "education_split AS split_name", "predicted_education", "education"
     )
     with publish(spark, output_dir, "credit_education") as edition:
@@ -133,6 +141,13 @@ def credit_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFram
     return default_model.scorecard_coefficients(_applications(spark, data_dir))
 
 
+def credit_solver_convergence(
+    spark: SparkSession, data_dir: str, settings: Sequence[tuple[int, float]] = ((2, 1e-4), (100, 1e-2), (100, 1e-4))
+) -> DataFrame:
+    """Fit the scorecard under each pair of an iteration limit and a tolerance, and report whether it converged."""
+    return default_model.scorecard_convergence(_applications(spark, data_dir), settings)
+
+
 def credit_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5) -> DataFrame:
     """Compare the scorecard's penalties by cross-validated F1, and store the best model."""
     comparison, model = default_model.choose_penalty(_applications(spark, data_dir), folds)
@@ -161,10 +176,22 @@ def credit_precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFra
     return _bureau_ranking(spark, data_dir).precision_recall_curve()
 
 
-def credit_default_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give every application a probability of default, and store the held-out metrics and curves."""
+def credit_default_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = EDUCATION_FOREST.trees,
+    depth: int = EDUCATION_FOREST.depth,
+) -> DataFrame:
+    """Give every application a probability of default, and store the model, the held-out metrics and the curves.
+
+    ``trees`` and ``depth`` size the forest that fills missing education.
+    """
+    forest = replace(EDUCATION_FOREST, trees=trees, depth=depth)
+    scored, model = default_model.score_applications(_applications(spark, data_dir), forest)
     with publish(spark, output_dir, "credit_scores") as edition:
-        scores = edition.write_table("scores", default_model.score_applications(_applications(spark, data_dir)))
+        edition.write_report("model", asdict(model))
+        scores = edition.write_table("scores", scored)
         held_out = ScoreRanking(scores.where("split_name = 'holdout'"), LABEL, "probability")
         deliveries = [
             lambda: edition.write_report("holdout_metrics", held_out.metrics(boundary=0.5).first().asDict()),

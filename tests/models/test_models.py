@@ -2,11 +2,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from tablecraft.models.forest_search import draw_forests, encode_for_scoring, nested_errors
+from tablecraft.models.forest_search import cross_validate_forests, draw_forests
 from tablecraft.models.logistic import PENALTIES, BalancedSample
 from tablecraft.models.trees import Boosting, Forest, Target, TrainingSet, TreeModel
 from tablecraft.operators.evaluation import regression_report
+from tablecraft.operators.sampling import random_fold
+from tablecraft.session import settings
 from tests.models.newton import fit_balanced
 from tests.support import NAN, assert_rows, frame
 
@@ -53,6 +56,24 @@ def test_training_does_not_depend_on_the_layout_of_the_rows(houses, training, un
     assert_rows(shuffled.fit(forest).predict(unseen, "guess"), training.fit(forest).predict(unseen, "guess"))
 
 
+def test_training_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    def predictions(cores: int) -> list:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            rows = spark.range(0, 40_000, 1, cores).selectExpr("id", "id % 97 AS x", "id % 97 + hash(id) % 50 AS y")
+            model = TrainingSet(rows, ["id"], ["x"], Target("y")).fit(Forest(trees=2, depth=3, bootstrap=True))
+            return model.predict(rows.where("id < 97"), "guess").collect()
+
+    assert_rows(predictions(1), predictions(4))
+
+
+def test_the_errors_after_each_iteration_are_those_of_shorter_fits(training, unseen):
+    boosting = Boosting(iterations=3, depth=2, learning_rate=0.5)
+    traced = training.fit(boosting).errors_by_iteration(unseen)
+    separate = [relative_error(training.fit(replace(boosting, iterations=count)), unseen) for count in (1, 2, 3)]
+    assert [errors["mape"] for errors in traced] == pytest.approx(separate)
+
+
 def test_boosting_is_cut_back_to_its_best_iteration_and_saved_that_way(spark, training, unseen, tmp_path):
     boosting = Boosting(iterations=5, depth=2, learning_rate=0.5)
     early = training.fit(replace(boosting, iterations=2))
@@ -73,16 +94,14 @@ def test_training_without_rows_is_refused(houses):
         TrainingSet(houses.where("id < 0"), ["id"], FEATURES, Target("price"))
 
 
-def test_errors_read_off_a_large_forest_equal_those_of_separate_fits(training, unseen):
-    left_out = encode_for_scoring(training, unseen)
-    alike = [Forest(trees=3, depth=depth, feature_subset="all") for depth in (2, 4)]
-    for forest, errors in nested_errors(training, left_out, alike).items():
-        assert errors.mape == pytest.approx(relative_error(training.fit(forest), unseen))
-
-    few, many = (Forest(trees=trees, depth=3, bootstrap=True) for trees in (1, 4))
-    errors = nested_errors(training, left_out, [few, many])
-    assert errors[many].mape == pytest.approx(relative_error(training.fit(many), unseen))
-    assert errors[few] != errors[many]
+def test_searched_errors_equal_those_of_separate_fits(houses, training):
+    forests = [Forest(3, 3), Forest(4, 2, bootstrap=True), Forest(5, 3, feature_subset="all")]
+    searched = cross_validate_forests(houses, ["id"], FEATURES, training.target, forests, folds=2)
+    halves = [houses.where(random_fold(["id"], 2) == fold) for fold in range(2)]
+    trained = [TrainingSet(half, ["id"], FEATURES, training.target) for half in reversed(halves)]
+    for forest in forests:
+        errors = [relative_error(other.fit(forest), half) for other, half in zip(trained, halves)]
+        assert searched[forest].mape == pytest.approx(np.mean(errors))
 
 
 def test_drawn_forests_are_distinct_and_repeatable():
@@ -100,6 +119,7 @@ def test_logistic_regression_reaches_the_true_minimum(spark, penalty):
 
     model = BalancedSample(rows, ["a", "b", "flat"], "y").fit(penalty)
     beta, margins = fit_balanced(x, y, penalty)
+    assert model.converged
     assert [*model.coefficients.values(), model.intercept] == pytest.approx(beta, abs=1e-4)
     probabilities = [row[0] for row in rows.select(model.probability()).collect()]
     assert probabilities == pytest.approx(1 / (1 + np.exp(-margins(x))), abs=1e-4)

@@ -1,12 +1,16 @@
+import numpy as np
 import pandas as pd
 import pytest
 
 from tablecraft.models.trees import TreeModel
 from tablecraft.plans.cars import jobs, sql
-from tablecraft.plans.cars.harmonize import FEATURES, KEYS, harmonized
+from tablecraft.plans.cars.harmonize import FEATURES, KEYS
 from tablecraft.sources.csv_files import read_csv
-from tablecraft.sources.tables import read_table
-from tests.support import assert_rows, current_edition, jobs_with_sql, physical_plan, sql_frame
+from tests.awkward_tables import at, offer, page
+from tests.support import assert_rows, current_edition, executed_plans, jobs_with_sql, sql_frame, write_tables
+
+SMALL_FOREST = {"trees": 30, "depth": 10}
+SMALL_BOOSTING = {"iterations": 30, "depth": 4}
 
 
 @jobs_with_sql(
@@ -38,10 +42,64 @@ def share_of_naive_error(rows: pd.DataFrame, prediction: str) -> float:
     return (held_out[prediction] / held_out.price - 1).abs().mean() / (naive / held_out.price - 1).abs().mean()
 
 
-def test_harmonising_parses_each_page_once(spark, awkward_dir):
-    pages, cars = (read_table(spark, awkward_dir, name) for name in ("offer_pages", "cars_to_score"))
-    plan = physical_plan(harmonized(pages, cars))
-    assert plan.count("parseJson") == 1
+def one_page(*offers) -> list[tuple]:
+    return [(1, 1, "ALFA", "007", 1, at("2020-12-05"), page(*offers))]
+
+
+def test_harmonising_and_its_checks_read_and_parse_each_page_once(spark, awkward_dir):
+    with executed_plans(spark) as plans:
+        jobs.car_listing_harmonize(spark, awkward_dir).collect()
+    (reading,) = (plan for plan in plans if "body_json" in plan)
+    assert len({line for line in reading.splitlines() if "parseJson" in line}) == 1
+
+
+def test_every_code_becomes_its_display_word(spark, tmp_path):
+    colors = """
+        040001 чёрный EE1D19 красный 0000CC синий CACECB серебристый 007F00 зелёный FAFBFB белый 97948F серый
+        22A0F8 голубой 660099 пурпурный 200204 коричневый C49648 бежевый DEA522 золотистый 4A2197 фиолетовый
+        FFD600 жёлтый FF8649 оранжевый FFC0CB розовый""".split()
+    others = {
+        ("AUTOMATIC", 1, "ORIGINAL", "LEFT", None): ("автоматическая", "1\xa0владелец", "Оригинал", "Левый", None),
+        ("MECHANICAL", 2, "DUPLICATE", "RIGHT", None): ("механическая", "2\xa0владельца", "Дубликат", "Правый", None),
+        ("ROBOT", 3, "original", None, False): ("роботизированная", "3 или более", None, None, "Не растаможен"),
+        ("VARIATOR", 4, None, None, True): ("вариатор", "3 или более", None, None, "Растаможен"),
+    }
+    offers = [
+        offer(
+            color,
+            color_hex=color,
+            documents={"owners_number": owners, "pts": title, "custom_cleared": cleared},
+            vehicle_info={"tech_param": {"transmission": gearbox}, "steering_wheel": wheel},
+        )
+        for color, (gearbox, owners, title, wheel, cleared) in zip(colors[::2], [*others] * 4)
+    ]
+    expected = [(color, "RUB", *words) for color, words in zip(colors[1::2], [*others.values()] * 4)]
+    found = jobs.car_code_recode(spark, write_tables(tmp_path, offer_pages=one_page(*offers)))
+    assert_rows(found.drop("page_id", "offer_pos"), expected)
+
+
+def test_every_keyword_marks_its_kind_of_seller(spark, tmp_path):
+    showroom = "traid-in|трейд-ин|дилер|в кредит|клиент|без комис|страховани|в наличии|выгодное пр|автокредит"
+    flags = {"торг": (1, 0), "не нуждаюсь": (1, 0), "кредит": (0, 0)} | dict.fromkeys(showroom.split("|"), (0, 1))
+    cars = [{"sell_id": key, "description": word.upper() + "я" * 200} for key, word in enumerate(flags)]
+    found = jobs.car_text_features(spark, write_tables(tmp_path, cars_to_score=cars))
+    expected = [(key, *kinds) for key, kinds in enumerate(flags.values())]
+    assert_rows(found.select("source_id", "private_seller", "showroom"), expected)
+
+
+def test_equipment_worked_by_hand(spark, tmp_path, any_size):
+    texts = {
+        '{"b": false, "\\u0061bs": true, "B": true, "b": true}': (["B", "abs", "b"], 3, 0, [0, 1, 2]),
+        '{"abs": true, "abs": false, "c": "true", "d": 1, "e": {"f": true}}': ([], 0, 0, []),
+        " {} ": ([], 0, 0, []),
+        **dict.fromkeys([None, "", "null", "[true]", '{"c": true', '{"c": true} x'], ([], 0, 1, [])),
+    }
+    cars = [{"sell_id": key, "equipment_dict": text} for key, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path / "tables", cars_to_score=cars, offer_pages=one_page(offer("a")))
+    expected = [(1, 1, ["tow-hook"], 1, 0, [3]), *((key, 0, *row) for key, row in enumerate(texts.values()))]
+    assert_rows(jobs.car_equipment_features(spark, data_dir, str(tmp_path)), expected)
+    items = current_edition(spark, tmp_path, "car_equipment").read_table("items")
+    assert_rows(items, [("B", 0), ("abs", 1), ("b", 2), ("tow-hook", 3)])
 
 
 def test_the_comparison_comes_with_examples_and_flag_counts(spark, awkward_dir, tmp_path):
@@ -99,18 +157,18 @@ def test_the_baseline_is_the_training_median_of_the_engine_size(spark, learnable
 
 
 def test_the_forest_halves_the_naive_error_and_survives_saving(spark, learnable_dir):
-    rows = jobs.car_price_forest(spark, learnable_dir).toPandas()
+    rows = jobs.car_price_forest(spark, learnable_dir, **SMALL_FOREST).toPandas()
     assert share_of_naive_error(rows, "predicted_price") <= 0.5
     assert (rows.reloaded_price == rows.predicted_price).all()
 
 
 def test_boosting_halves_the_naive_error_on_both_scales(spark, learnable_dir):
-    rows = jobs.car_price_boosted(spark, learnable_dir).toPandas()
+    rows = jobs.car_price_boosted(spark, learnable_dir, **SMALL_BOOSTING).toPandas()
     assert share_of_naive_error(rows, "predicted_log") <= 0.5 and share_of_naive_error(rows, "predicted_raw") <= 0.5
 
 
 def test_the_best_learning_rate_is_saved(spark, learnable_dir, tmp_path):
-    rows = jobs.car_price_boosted_grid(spark, learnable_dir, str(tmp_path)).toPandas()
+    rows = jobs.car_price_boosted_grid(spark, learnable_dir, str(tmp_path), **SMALL_BOOSTING).toPandas()
     assert (rows.mape <= rows.baseline_mape / 2).all()
     assert rows.index[rows.is_best].tolist() == [rows.mape.idxmin()]
     edition = current_edition(spark, tmp_path, "car_price_boosted_grid")
@@ -118,17 +176,49 @@ def test_the_best_learning_rate_is_saved(spark, learnable_dir, tmp_path):
     assert saved.ensemble.getStepSize() == rows.learning_rate[rows.mape.idxmin()]
 
 
-def test_the_forest_search_tries_a_hundred_different_settings(spark, learnable_dir):
-    rows = jobs.car_price_forest_search(spark, learnable_dir).toPandas()
-    assert len(rows.drop_duplicates(["trees", "depth", "min_leaf_rows", "feature_subset", "bootstrap"])) == 100
+def test_the_round_with_the_lowest_relative_error_is_saved(spark, learnable_dir, listings, tmp_path):
+    rows = jobs.car_price_boosting_rounds(spark, learnable_dir, str(tmp_path), iterations=8, depth=4).toPandas()
+    assert rows.round_no.tolist() == list(range(1, 9)) and (rows.used_rows == (listings.price > 0).sum()).all()
+    assert rows.index[rows.is_best].tolist() == [rows.mape.idxmin()] and rows.mape.min() <= 0.7 * rows.baseline_mape[0]
+    saved = TreeModel.load(spark, current_edition(spark, tmp_path, "car_price_boosting_rounds").path("model"))
+    assert len(saved.ensemble.trees) == rows.mape.idxmin() + 1
+
+
+def test_the_blend_takes_the_weight_that_fits_the_folds_best(spark, learnable_dir, listings):
+    rows = jobs.car_price_blend(spark, learnable_dir, trees=10, depth=8, iterations=8, boosting_depth=4).toPandas()
+    assert len(rows) == ((listings.price > 0) | (listings.is_train == 0)).sum() and rows.blended_price.gt(0).all()
+    assert (rows.fold_no.isna() == rows.price.isna()).all() and set(rows.fold_no.dropna()) == {0, 1, 2, 3}
+    forest, boosted, price = np.log(rows[rows.fold_no > 0][["forest_price", "boosted_price", "price"]].to_numpy().T)
+    best = min(np.linspace(0, 1, 1001), key=lambda w: np.square(w * forest + (1 - w) * boosted - price).sum())
+    (weight,) = set(rows.forest_weight)
+    assert weight == pytest.approx(best, abs=1e-3)
+    assert np.allclose(rows.blended_price, rows.forest_price**weight * rows.boosted_price ** (1 - weight))
+    priced = rows.dropna().assign(held_out=lambda rows: rows.fold_no == 0)
+    assert all(share_of_naive_error(priced, f"{model}_price") <= 0.5 for model in ("forest", "boosted", "blended"))
+
+
+def test_the_forest_search_tries_different_settings(spark, learnable_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "FOREST_TREES", 20)
+    rows = jobs.car_price_forest_search(spark, learnable_dir, draws=11, trees=[4, 16], depths=[5, 9]).toPandas()
+    assert len(rows.drop_duplicates(["trees", "depth", "min_leaf_rows", "feature_subset", "bootstrap"])) == 12
+    assert rows.loc[0, ["trees", "depth"]].tolist() == [20, jobs.FOREST_DEPTH]
     assert rows.index[rows.is_best].tolist() == [rows.log_mse.idxmin()]
     assert rows.mape.between(0.05, 0.4).all()
 
 
 def test_submitted_prices_are_near_those_of_comparable_listings(spark, learnable_dir, listings, tmp_path):
-    submission = jobs.car_price_submission(spark, learnable_dir, str(tmp_path), version=7)
+    submission = jobs.car_price_submission(spark, learnable_dir, str(tmp_path), version=7, **SMALL_FOREST)
     assert_rows(read_csv(spark, current_edition(spark, tmp_path, "car_prices_v7").path("submission")), submission)
+    assert_near_comparable_listings(submission, listings)
+
+
+def test_streamed_prices_are_as_good_if_no_code_table_can_be_broadcast(spark, learnable_dir, listings, as_if_large):
+    streamed = jobs.car_price_score_stream(spark, learnable_dir, **SMALL_FOREST)
+    assert streamed.where("price IS DISTINCT FROM batch_price").isEmpty()
+    assert_near_comparable_listings(streamed, listings)
+
 
+def assert_near_comparable_listings(submission, listings: pd.DataFrame) -> None:
     prices = submission.toPandas().set_index("sell_id").price
     cars, alike = listings[listings.is_train == 0], ["brand", "model_name", "production_date"]
     assert sorted(prices.index) == sorted(cars.source_id) and (prices % 1000 == 0).all()

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -5,7 +7,7 @@ import pytest
 from tablecraft.plans.credit import jobs, sql
 from tablecraft.plans.credit.columns import RISK_SIGNALS, SCORECARD
 from tablecraft.plans.credit.default_model import score_applications
-from tablecraft.plans.credit.preparation import with_split
+from tablecraft.plans.credit.preparation import EDUCATION_FOREST, with_split
 from tablecraft.sources.tables import read_table
 from tests.models.newton import fit_balanced, roc_auc
 from tests.support import assert_matches_sql, assert_rows, current_edition, jobs_with_sql
@@ -91,7 +93,7 @@ def test_a_fifth_of_the_labelled_rows_is_held_out(spark, learnable_dir, applicat
 
 
 def test_filled_education_beats_the_median(spark, learnable_dir, applications):
-    rows = jobs.credit_education_impute(spark, learnable_dir).orderBy("client_id").toPandas()
+    rows = jobs.credit_education_impute(spark, learnable_dir, trees=30, depth=7).orderBy("client_id").toPandas()
     assert (rows.education == applications.education.fillna(rows.predicted_education)).all()
     assert (rows.was_filled == applications.education.isna()).all()
     train, holdout = (rows[rows.split_name == name] for name in ("train", "holdout"))
@@ -105,6 +107,25 @@ def test_scorecard_coefficients(spark, learnable_dir, scorecard):
     assert found.coefficient.tolist() == pytest.approx(fit_balanced(*scorecard)[0], abs=1e-5)
 
 
+def test_each_fit_reports_the_true_objective_and_gradient_where_it_stopped(spark, learnable_dir, scorecard):
+    x, y = scorecard
+    design = np.column_stack([np.ones(len(y)), (x - x.mean(axis=0)) / np.where(x.std(axis=0), x.std(axis=0), 1)])
+    weights = len(y) / (2 * np.bincount(y)[y])
+    cut_short, loose, strict = fits = jobs.credit_solver_convergence(spark, learnable_dir).collect()
+    for fit in fits:
+        margins, penalised = design @ fit.coefficients, np.append(0, fit.coefficients[1:])
+        objective = weights @ (np.logaddexp(0, margins) - y * margins) + penalised @ penalised / 2
+        gradient = design.T @ (weights * (1 / (1 + np.exp(-margins)) - y)) + penalised
+        assert [fit.objective, fit.max_gradient] == pytest.approx([objective / len(y), abs(gradient).max() / len(y)])
+    assert [fit.converged for fit in fits] == [False, True, True]
+    assert cut_short.iterations == 2 and loose.iterations <= strict.iterations <= 100
+
+
+def test_without_two_classes_no_fit_converges(spark, empty_dir):
+    fits = jobs.credit_solver_convergence(spark, empty_dir, [(5, 0.1)])
+    assert_rows(fits, [(1, 5, 0.1, 0, 0, None, None, None, False)])
+
+
 def test_penalties_are_compared_by_mean_f1(spark, learnable_dir, scorecard, tmp_path):
     x, y = scorecard
 
@@ -135,7 +156,8 @@ def test_folds_without_both_outcomes_have_no_auc(spark, awkward_dir):
 
 
 def test_default_scores_beat_the_bureau_without_seeing_held_out_outcomes(spark, learnable_dir, applications, tmp_path):
-    scores = jobs.credit_default_scoring(spark, learnable_dir, str(tmp_path))
+    scores = jobs.credit_default_scoring(spark, learnable_dir, str(tmp_path), trees=10, depth=5)
+    assert current_edition(spark, tmp_path, "credit_scores").read_report("model")["converged"]
     rows = scores.toPandas().merge(applications[["client_id", "bureau_score"]])
     assert len(rows) == len(applications) and rows.probability.between(0, 1).all()
 
@@ -148,4 +170,5 @@ def test_default_scores_beat_the_bureau_without_seeing_held_out_outcomes(spark,
     flipped = with_split(read_table(spark, learnable_dir, "credit_applications")).selectExpr(
         "* EXCEPT (defaulted, split_name)", "IF(split_name = 'holdout', 1 - defaulted, defaulted) AS defaulted"
     )
-    assert_rows(*(scored.select("client_id", "probability") for scored in (score_applications(flipped), scores)))
+    rescored, _ = score_applications(flipped, replace(EDUCATION_FOREST, trees=10, depth=5))
+    assert_rows(*(scored.select("client_id", "probability") for scored in (rescored, scores)))
