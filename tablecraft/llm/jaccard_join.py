@@ -3,10 +3,12 @@
 The join never lists the pairs within a group, which may hold a third of the corpus:
 
 1. Documents with too many shingles that occur nowhere else are set aside, and equal sets become one.
-2. Each set is compared with the most typical sets that share its signatures. That is linear work,
-   and joins most of every group.
-3. Links within a group change nothing, so only signatures that different groups share are followed
-   up. This step is exhaustive, which makes the result exact whatever the one before it missed.
+2. Each set is compared with the most typical sets that share its signatures. That is linear work. Its
+   links join most of every group, and its near misses gather groups into families of related texts.
+3. Related texts share most signatures whether they link or not, so a family is verified in tiles of
+   bit sets. Links within a group change nothing and are not looked for.
+4. Signatures that different families share are all followed up. That makes the result exact, whatever
+   step 2 missed.
 
 Hot shingles, signatures and groups are aggregated before they are shuffled. The aggregates are stored
 before they are joined back, because only then can Spark split a hot key of the join over many tasks.
@@ -35,9 +37,13 @@ from tablecraft.operators.components import connected_components
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
-# These decide only how the work is divided between steps 2 and 3, never the result.
+# These decide only how the work is divided between steps and tasks, never the result.
 VOTING_SIGNATURES = 12
 LEADERS_PER_SET = 2
+NEAR_MISS_SHARE = Fraction(1, 2)
+SHINGLES_PER_TILE = 1 << 19
+# A set weighs this many shingles more than it has, which also bounds the number of sets in a tile.
+_WEIGHT_OF_A_SET = 256
 
 
 def jaccard_components(
@@ -93,7 +99,10 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, shingle_words: int) -> list[
 
 @dataclass(frozen=True)
 class _Join:
-    """The steps of the join. A ``node`` is a distinct set, and a ``group`` some nodes known to be connected."""
+    """The steps of the join.
+
+    A ``node`` is a distinct set, a ``group`` is nodes known to be connected, and a ``family`` is whole groups.
+    """
 
     threshold: Fraction
 
@@ -113,8 +122,7 @@ class _Join:
                 .agg(F.min(itself).alias("first"), F.any_value("shingles").alias("shingles"))
                 .withColumn("node", F.monotonically_increasing_id())
             )
-            groups = connected_components(step.store(self._links_to_leaders(sets, step))).toDF("node", "group")
-            grouped = scratch.store(sets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
+            grouped = scratch.store(self._gathered(sets, step))
         with Scratch.passing(scratch.spark) as step:
             merged = connected_components(step.store(self._links_between_groups(grouped, step)))
             merged = scratch.store(merged.toDF("group", "component"))
@@ -125,8 +133,8 @@ class _Join:
         linked = linkable.join(members.drop("first").join(firsts, "component").drop("component"), "digest")
         return linked.unionByName(profiles.where("digest IS NULL").withColumn("first", itself)).drop("shingles")
 
-    def _links_to_leaders(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        """Verified links ``a``, ``b`` from each node to the nodes that lead most of its signatures."""
+    def _gathered(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
+        """Add the ``group`` and ``family`` that follow from comparing each node with the leaders of its signatures."""
         described = sets.select("node", (F.col("shared") / F.col("size")).alias("typicality"), "shingles")
         ballots = scratch.store(_signatures(described, self.threshold, VOTING_SIGNATURES))
         # Ranges cut a hot signature into pieces, each at other places, and every piece elects its own leader.
@@ -135,26 +143,55 @@ class _Join:
         votes = ballots.sortWithinPartitions(*order).mapInArrow(_elect_leaders, "a bigint, b bigint")
         favourites = Window.partitionBy("a").orderBy(F.desc("count"), "b")
         pairs = votes.repartition("a").groupBy("a", "b").count().withColumn("place", F.row_number().over(favourites))
-        return (
+        related = scratch.store(
             pairs.where(F.col("place") <= LEADERS_PER_SET)
             .join(sets.selectExpr("node AS a", "shingles"), "a")
             .join(sets.selectExpr("node AS b", "shingles AS other_shingles"), "b")
-            .where(self._similar())
-            .select("a", "b")
+            .where(_Join(self.threshold * NEAR_MISS_SHARE)._similar())
+            .select("a", "b", self._similar().alias("is_link"))
         )
+        for name, edges in (("group", related.where("is_link")), ("family", related)):
+            labels = connected_components(edges).toDF("node", name)
+            sets = sets.join(labels, "node", "left").withColumn(name, F.coalesce(name, "node"))
+        return sets
 
     def _links_between_groups(self, grouped: DataFrame, scratch: Scratch) -> DataFrame:
-        """Every pair ``a``, ``b`` of groups that has a link between two members."""
+        """Pairs ``a``, ``b`` of groups, through which any two groups with a link between them are connected."""
         nodes = scratch.store(self._outward_nodes(grouped, scratch))
         if nodes.isEmpty():
             return nodes.selectExpr("group AS a", "group AS b")
-        visited = nodes.selectExpr("group AS b", "outward AS other_outward", "shingles AS other_shingles")
-        could_link = self._enough(F.least("outward", "other_outward"), F.col("size") + F.size("other_shingles"))
+        groups = nodes.groupBy("family", "group").agg(F.sum(F.col("size") + _WEIGHT_OF_A_SET).alias("weight"))
+        families = groups.groupBy("family").agg(
+            F.sum("weight").alias("weight"), F.max(F.struct("weight", "group")).alias("main")
+        )
+        nodes = scratch.store(nodes.join(scratch.store(families), "family"))
+        return self._links_within_families(nodes).union(self._links_between_families(nodes, scratch))
+
+    def _links_within_families(self, nodes: DataFrame) -> DataFrame:
+        """Deal each family into tiles and verify every two tiles, except two of its largest group alone."""
+        own_tiles = F.floor(F.col("main.weight") / SHINGLES_PER_TILE)
+        mixed_tiles = F.ceil(F.col("weight") / SHINGLES_PER_TILE) - own_tiles
+        is_apart = (F.col("group") == F.col("main.group")) & (own_tiles > 0)
+        draw = F.xxhash64("node")
+        tile = F.when(is_apart, mixed_tiles + F.pmod(draw, own_tiles)).otherwise(F.pmod(draw, mixed_tiles))
+        partners = F.sequence(F.lit(0), mixed_tiles + F.when(is_apart, 0).otherwise(own_tiles) - 1)
+        threshold = self.threshold
+        return (
+            nodes.where("weight > main.weight")
+            .withColumn("tile", tile)
+            .select("family", "group", "outward", "shingles", "tile", F.explode(partners).alias("partner"))
+            .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+            .groupBy("family", "low", "high")
+            .applyInArrow(lambda members: _verify_tiles(members, threshold), "a bigint, b bigint")
+        )
+
+    def _links_between_families(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+        visited = nodes.selectExpr("family AS larger", "group AS b", "outward AS reach", "shingles AS other_shingles")
+        could_link = self._enough(F.least("outward", "reach"), F.col("size") + F.size("other_shingles"))
         return (
-            self._candidate_groups(nodes, scratch)
-            .join(nodes.selectExpr("group AS a", "size", "outward", "shingles"), "a")
-            .where(self._enough(F.col("outward"), F.col("size") + F.col("smallest")))
-            .join(visited, "b")
+            self._candidate_families(nodes, scratch)
+            .join(nodes.selectExpr("family AS smaller", "group AS a", "size", "outward", "shingles"), "smaller")
+            .join(visited, "larger")
             .where(could_link & self._similar())
             .select("a", "b")
             .distinct()
@@ -163,37 +200,32 @@ class _Join:
     def _outward_nodes(self, grouped: DataFrame, scratch: Scratch) -> DataFrame:
         """The nodes with enough ``outward`` shingles, those that another group has too, for a link to one."""
         shingles = grouped.select("node", "group", F.explode("shingles").alias("shingle"))
-        crossing = scratch.store(shingles.groupBy("shingle").agg(_crosses_groups()).where("crosses"))
+        crossing = scratch.store(shingles.groupBy("shingle").agg(_crosses("group")).where("crosses"))
         outward = shingles.join(crossing, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("outward"))
-        nodes = grouped.select("node", "group", "size", "shingles").join(outward, "node")
+        nodes = grouped.select("node", "group", "family", "size", "shingles").join(outward, "node")
         return nodes.where(self._enough(F.col("outward"), F.col("size") + F.col("outward")))
 
-    def _candidate_groups(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-        """The pairs of groups whose members share one of their rarest signatures.
-
-        ``a`` is the group with fewer such members, and ``smallest`` the least size among those of ``b``.
-        """
-        # In every link the smaller set has enough outward shingles for a partner of its own size.
-        may_be_smaller = self._enough(F.col("outward"), 2 * F.col("size")).alias("may_be_smaller")
-        entries = _signatures(nodes.select("node", "group", "size", may_be_smaller, "shingles"), self.threshold)
-        counts = entries.groupBy("signature").agg(_crosses_groups(), F.count("*").alias("count"))
+    def _candidate_families(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+        """Each ``smaller`` and ``larger`` family of which two members share one of their rarest signatures."""
+        # In every link, one set has enough outward shingles even for a partner of its own size.
+        is_ample = self._enough(F.col("outward"), 2 * F.col("size")).alias("is_ample")
+        entries = _signatures(nodes.select("node", "family", "weight", is_ample, "shingles"), self.threshold)
+        counts = entries.groupBy("signature").agg(_crosses("family"), F.count("*").alias("count"))
         counts = scratch.store(counts.where("crosses").drop("crosses"))
-        # Signatures that stay within a group have no count, and so use up the start of each prefix.
-        rarest_first = Window.partitionBy("node", "band").orderBy("count", "signature")
+        # Signatures that stay within a family count as the rarest, so those beyond a prefix are all among these.
+        commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("count"), "signature")
         holders = scratch.store(
-            entries.join(counts, "signature", "left")
-            .withColumn("place", F.row_number().over(rarest_first))
-            .where("count IS NOT NULL AND place <= prefix")
-            .groupBy("signature", "group")
-            .agg(F.expr("struct(count(*) AS members, group, min(size) AS smallest) AS side"), F.max("may_be_smaller"))
-            .toDF("signature", "group", "side", "may_be_smaller")
+            entries.join(counts, "signature")
+            .withColumn("place", F.row_number().over(commonest_first))
+            .where("place > beyond_prefix")
+            .groupBy("signature", F.struct("weight", "family").alias("one"))
+            .agg(F.max("is_ample").alias("is_ample"))
         )
-        others = holders.where("may_be_smaller").selectExpr("signature", "side AS other")
         return (
-            holders.join(others, "signature")
-            .where("side.group != other.group")
-            .groupBy(F.least("side", "other").group.alias("a"), F.greatest("side", "other").group.alias("b"))
-            .agg(F.min(F.greatest("side", "other").smallest).alias("smallest"))
+            holders.join(holders.where("is_ample").selectExpr("signature", "one AS other"), "signature")
+            .where("one != other")
+            .selectExpr("least(one, other).family AS smaller", "greatest(one, other).family AS larger")
+            .distinct()
         )
 
     def _enough(self, overlap: Column, both_sizes: Column) -> Column:
@@ -206,8 +238,8 @@ class _Join:
         return self._enough(overlap, F.size("shingles") + F.size("other_shingles"))
 
 
-def _crosses_groups() -> Column:
-    return (F.min("group") != F.max("group")).alias("crosses")
+def _crosses(label: str) -> Column:
+    return (F.min(label) != F.max(label)).alias("crosses")
 
 
 def _profiles(blocks: Blocks, shingle_words: int, threshold: Fraction, key: str) -> DataFrame:
@@ -242,17 +274,17 @@ def _signatures(sets: DataFrame, threshold: Fraction, smallest: int | None = Non
             portions = np.cumsum(pc.list_value_length(batch["shingles"]).to_numpy()) >> 17
             for start, end in pairwise(offsets(np.unique(portions, return_counts=True)[1])):
                 signed = [
-                    (row, band, prefix, np.sort(values)[:smallest])
+                    (row, band, len(values) - prefix, np.sort(values)[:smallest])
                     for row, shingles in enumerate(batch["shingles"][start:end], start)
                     for band, values, prefix in scheme.signatures(shingles.values.to_numpy().view(np.uint64))
                 ]
                 *facts, values = zip(*signed)
-                rows, bands, prefixes = (np.repeat(fact, [len(part) for part in values]) for fact in facts)
+                rows, bands, beyond = (np.repeat(fact, [len(part) for part in values]) for fact in facts)
                 given = batch.drop_columns("shingles").take(rows)
-                columns = [*given.columns, bands, prefixes, np.concatenate(values).view(np.int64)]
-                yield pa.record_batch(columns, [*given.column_names, "band", "prefix", "signature"])
+                columns = [*given.columns, bands, beyond, np.concatenate(values).view(np.int64)]
+                yield pa.record_batch(columns, [*given.column_names, "band", "beyond_prefix", "signature"])
 
-    schema = sets.drop("shingles").selectExpr("*", "0L AS band", "0L AS prefix", "0L AS signature").schema
+    schema = sets.drop("shingles").selectExpr("*", "0L AS band", "0L AS beyond_prefix", "0L AS signature").schema
     return sets.mapInArrow(sign, schema)
 
 
@@ -264,3 +296,33 @@ def _elect_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         nodes = ballots["node"].to_numpy()
         leaders = np.repeat(nodes[firsts], counts)
         yield pa.record_batch({"a": nodes, "b": leaders}).filter(nodes != leaders)
+
+
+def _verify_tiles(members: pa.Table, threshold: Fraction) -> pa.Table:
+    """Enough links ``a``, ``b`` between the groups in one or two tiles to connect all that have any."""
+    sets = members["shingles"].combine_chunks()
+    sizes, outward = pc.list_value_length(sets).to_numpy().astype(np.int64), members["outward"].to_numpy()
+    bits = _bit_sets(sets)
+    tiles, partners, groups = (members[name].to_numpy().copy() for name in ("tile", "partner", "group"))
+    shared, whole = threshold.as_integer_ratio()
+    ends = []
+    for one in np.flatnonzero(tiles <= partners):
+        needed = -(-(sizes + sizes[one]) * shared // (whole + shared))
+        is_open = (tiles == partners[one]) & (groups != groups[one]) & (np.minimum(outward, outward[one]) >= needed)
+        others = np.flatnonzero(is_open)
+        overlaps = np.bitwise_count(bits[others] & bits[one]).sum(axis=1)
+        for group in np.unique(groups[others[overlaps >= needed[others]]]):
+            ends += [groups[one], group]
+            groups[groups == group] = groups[one]
+    return pa.table({"a": pa.array(ends[::2], pa.int64()), "b": pa.array(ends[1::2], pa.int64())})
+
+
+def _bit_sets(sets: pa.ListArray) -> np.ndarray:
+    """A row of bits for each set, with one bit for each shingle that at least two of them have."""
+    codes = sets.flatten().dictionary_encode().indices.to_numpy()
+    is_repeated = np.bincount(codes) > 1
+    kept = is_repeated[codes]
+    owners, places = pc.list_parent_indices(sets).to_numpy()[kept], np.cumsum(is_repeated, dtype=np.uint64)[codes[kept]]
+    bits = np.zeros((len(sets), is_repeated.sum() // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits, (owners, places // 64), np.uint64(1) << places % 64)
+    return bits

@@ -42,6 +42,7 @@ def edited(words: list[str], changes: int, seed: int) -> list[str]:
 def families() -> list[str | None]:
     """Stars, a chain and nested texts, with many pairs on either side of the threshold."""
     stars = [text(edited(prose(seed % 3, 70), seed % 4, seed)) for seed in range(60)]
+    stars += [text(edited(copy.split(), 1 + seed % 2, seed)) for seed, copy in enumerate(stars * 2, start=100)]
     chain = [text(prose(10, 400)[start : start + 60]) for start in [*range(0, 160, 8), *range(161, 300, 9)]]
     nested = [text(prose(11, length)) for length in (3, 4, 5, 6, 7, 8, 34, 44, 58, 300)]
     odd = [None, "", " ", "Short ONE", "short\tone", "short one É", "short one é", "la " * 9, "la " * 99]
@@ -76,9 +77,13 @@ def test_unrelated_sets_share_no_signature():
     assert len(set(values)) == len(values)
 
 
-@pytest.mark.parametrize("leaders", [jaccard_join.LEADERS_PER_SET, 0], ids=["with leaders", "exhaustive step alone"])
-def test_components_equal_those_of_all_pairs(spark, monkeypatch, leaders):
-    monkeypatch.setattr(jaccard_join, "LEADERS_PER_SET", leaders)
+@pytest.mark.parametrize(
+    "setting, value",
+    [("SHINGLES_PER_TILE", 900), ("LEADERS_PER_SET", 0)],
+    ids=["families of several tiles", "signatures alone"],
+)
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, setting, value):
+    monkeypatch.setattr(jaccard_join, setting, value)
     assert_rows(jaccard_components(documents(spark, families())), brute_force(families()))
 
 
