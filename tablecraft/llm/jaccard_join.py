@@ -186,12 +186,13 @@ class _Join:
         )
 
     def _links_between_families(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-        visited = nodes.selectExpr("family AS larger", "group AS b", "outward AS reach", "shingles AS other_shingles")
+        """Verify each node against the members of its ``_candidate_families``."""
+        visited = nodes.selectExpr("family", "group AS b", "outward AS reach", "shingles AS other_shingles")
         could_link = self._enough(F.least("outward", "reach"), F.col("size") + F.size("other_shingles"))
         return (
             self._candidate_families(nodes, scratch)
-            .join(nodes.selectExpr("family AS smaller", "group AS a", "size", "outward", "shingles"), "smaller")
-            .join(visited, "larger")
+            .join(nodes.selectExpr("node", "group AS a", "size", "outward", "shingles"), "node")
+            .join(visited, "family")
             .where(could_link & self._similar())
             .select("a", "b")
             .distinct()
@@ -206,7 +207,7 @@ class _Join:
         return nodes.where(self._enough(F.col("outward"), F.col("size") + F.col("outward")))
 
     def _candidate_families(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-        """Each ``smaller`` and ``larger`` family of which two members share one of their rarest signatures."""
+        """Each ``node`` with every larger ``family`` with which it shares one of the rarest signatures of both."""
         # In every link, one set has enough outward shingles even for a partner of its own size.
         is_ample = self._enough(F.col("outward"), 2 * F.col("size")).alias("is_ample")
         entries = _signatures(nodes.select("node", "family", "weight", is_ample, "shingles"), self.threshold)
@@ -214,17 +215,17 @@ class _Join:
         counts = scratch.store(counts.where("crosses").drop("crosses"))
         # Signatures that stay within a family count as the rarest, so those beyond a prefix are all among these.
         commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("count"), "signature")
-        holders = scratch.store(
+        prefixes = scratch.store(
             entries.join(counts, "signature")
             .withColumn("place", F.row_number().over(commonest_first))
             .where("place > beyond_prefix")
-            .groupBy("signature", F.struct("weight", "family").alias("one"))
-            .agg(F.max("is_ample").alias("is_ample"))
+            .select("signature", "node", "is_ample", F.struct("weight", "family").alias("own"))
         )
+        holders = prefixes.groupBy("signature", F.col("own").alias("other")).agg(F.max("is_ample").alias("has_ample"))
         return (
-            holders.join(holders.where("is_ample").selectExpr("signature", "one AS other"), "signature")
-            .where("one != other")
-            .selectExpr("least(one, other).family AS smaller", "greatest(one, other).family AS larger")
+            prefixes.join(scratch.store(holders), "signature")
+            .where("own < other AND (is_ample OR has_ample)")
+            .select("node", "other.family")
             .distinct()
         )
 
