@@ -18,9 +18,9 @@ from tablecraft.sources.tables import SCHEMAS, read_table
 CREDIT_COLUMNS = {"actor": "actors", "director": "director", "genre": "genres", "studio": "production_companies"}
 
 
-def read_films(spark: SparkSession, source: str) -> DataFrame:
+def read_films(spark: SparkSession, source: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """The film rows of a CSV file or folder named ``*.csv``, or else of a folder of input tables."""
-    return read_film_file(spark, source) if source.endswith(".csv") else read_table(spark, source, "movies")
+    return read_film_file(spark, source, layout) if source.endswith(".csv") else read_table(spark, source, "movies")
 
 
 def read_film_file(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Which actors work together."""
 
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -19,12 +20,16 @@ def shared_films(films: DataFrame) -> DataFrame:
     return pairs.pair_counts(films, names("actor")).toDF(*_PAIR_COLUMNS)
 
 
-def shared_films_of_stars(films: DataFrame, stars: int) -> DataFrame:
-    """``shared_films`` among the most credited actors, including those who never met."""
-    candidates = combinations(largest_groups(per_name(films, "actor"), "actor", stars), 2)
+def shared_films_of(films: DataFrame, candidates: Iterable[Sequence[str]]) -> DataFrame:
+    """``shared_films`` of some given pairs, including those who never met."""
     return pairs.listed_pair_counts(films, names("actor"), candidates).toDF(*_PAIR_COLUMNS)
 
 
+def shared_films_of_stars(films: DataFrame, stars: int) -> DataFrame:
+    """``shared_films_of`` every two of the most credited actors."""
+    return shared_films_of(films, combinations(largest_groups(per_name(films, "actor"), "actor", stars), 2))
+
+
 def frequent_partners(films: DataFrame, one_in: int) -> DataFrame:
     """The pairs that make up more than one in ``one_in`` of all pairings.
 

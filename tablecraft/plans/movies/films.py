@@ -10,7 +10,7 @@ from tablecraft.operators.joins import set_containment
 from tablecraft.operators.ordering import top_fraction
 from tablecraft.operators.quantiles import median
 from tablecraft.operators.reshaping import labelled
-from tablecraft.plans.movies.catalog import names, per_listed_name, per_name
+from tablecraft.plans.movies.catalog import names, per_listed_name
 
 TOP_SHARE = 0.01
 MONTHS = range(1, 13)
@@ -108,7 +108,7 @@ def best_rated(films: DataFrame, share: float = TOP_SHARE) -> DataFrame:
     return placed.select("row_id", "place", "original_title", "vote_average", "vote_count")
 
 
-def directors_among_best_rated(films: DataFrame, share: float = TOP_SHARE) -> DataFrame:
-    """For each director, how many of their distinct titles are titles of ``best_rated`` films."""
-    found = set_containment(per_name(films, "director"), "director", "original_title", best_rated(films, share))
-    return found.toDF("director", "titles", "titles_in_top", "all_in_top")
+def sets_among_best_rated(members: DataFrame, set_key: str, films: DataFrame, share: float = TOP_SHARE) -> DataFrame:
+    """For each ``set_key``, how many of its distinct ``original_title`` values are titles of ``best_rated`` films."""
+    found = set_containment(members, set_key, "original_title", best_rated(films, share))
+    return found.toDF(set_key, "titles", "titles_in_top", "all_in_top")

@@ -9,9 +9,10 @@ from tablecraft.operators.distributions import describe
 from tablecraft.plans.movies import collaborations, credits, films, studios
 from tablecraft.plans.movies.answer_sheet import BEST_RATED_TABLE, Focus, answer_sheet
 from tablecraft.plans.movies.candidates import judge_options
-from tablecraft.plans.movies.catalog import read_film_file, read_films, typed_catalog, with_film_facts
+from tablecraft.plans.movies.catalog import per_name, read_film_file, read_films, typed_catalog, with_film_facts
 from tablecraft.sources.csv_files import CsvLayout
 from tablecraft.sources.editions import publish
+from tablecraft.sources.tables import constant_table
 
 # An example quiz; pipes separate the members of an option.
 QUIZ_DIRECTORS = ("Lakir vel Vazagav", "Lavir J. Tifako", "Gulir Kirileř", "Nobody")
@@ -42,9 +43,14 @@ def movie_file_import(
     return stored
 
 
-def movie_catalog_load(spark: SparkSession, source: str) -> DataFrame:
-    """Type the raw film rows: label, profit, name lists, and the day, month and season of release."""
-    return typed_catalog(read_films(spark, source))
+def movie_catalog_load(
+    spark: SparkSession, source: str, headers: Mapping[str, str] | None = None, multiline: bool = True
+) -> DataFrame:
+    """Type the raw film rows: label, profit, name lists, and the day, month and season of release.
+
+    The options describe a film file; see ``CsvLayout``.
+    """
+    return typed_catalog(read_films(spark, source, CsvLayout(headers, multiline)))
 
 
 def movie_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -88,9 +94,19 @@ def movie_top_percent(spark: SparkSession, source: str, share: float = films.TOP
     return films.best_rated(read_films(spark, source), share)
 
 
-def movie_top_percent_sets(spark: SparkSession, source: str, share: float = films.TOP_SHARE) -> DataFrame:
-    """Tell for each director whether all their titles are among the best-rated one percent."""
-    return films.directors_among_best_rated(read_films(spark, source), share)
+def movie_top_percent_sets(
+    spark: SparkSession, source: str, share: float = films.TOP_SHARE, title_sets: Sequence[str] | None = None
+) -> DataFrame:
+    """Tell for each director whether all their titles are among the best-rated one percent.
+
+    With ``title_sets``, each a list of titles joined by pipes, it tells the same of those instead.
+    """
+    movies = read_films(spark, source)
+    if title_sets is None:
+        return films.sets_among_best_rated(per_name(movies, "director"), "director", movies, share)
+    members = [{"title_set": titles, "original_title": title} for titles in title_sets for title in titles.split("|")]
+    given = constant_table(spark, members, "title_set string, original_title string")
+    return films.sets_among_best_rated(given, "title_set", movies, share)
 
 
 def movie_credit_totals(spark: SparkSession, source: str) -> DataFrame:
@@ -143,9 +159,16 @@ def movie_actor_pairs(spark: SparkSession, source: str) -> DataFrame:
     return collaborations.shared_films(read_films(spark, source))
 
 
-def movie_listed_pair_counts(spark: SparkSession, source: str, stars: int = 10) -> DataFrame:
-    """Count the shared films of every two of the most credited actors, zeros included."""
-    return collaborations.shared_films_of_stars(read_films(spark, source), stars)
+def movie_listed_pair_counts(
+    spark: SparkSession, source: str, stars: int = 10, pairs: Sequence[str] | None = None
+) -> DataFrame:
+    """Count the shared films of every two of the most credited actors, zeros included.
+
+    With ``pairs``, each two names joined by a pipe, it counts those instead.
+    """
+    if pairs is None:
+        return collaborations.shared_films_of_stars(read_films(spark, source), stars)
+    return collaborations.shared_films_of(read_films(spark, source), [pair.split("|") for pair in pairs])
 
 
 def movie_frequent_pairs_approx(spark: SparkSession, source: str, one_in: int = 10_000) -> DataFrame:

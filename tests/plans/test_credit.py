@@ -10,7 +10,7 @@ from tablecraft.plans.credit.default_model import score_applications
 from tablecraft.plans.credit.preparation import EDUCATION_FOREST, with_split
 from tablecraft.sources.tables import read_table
 from tests.models.newton import fit_balanced, roc_auc
-from tests.support import assert_matches_sql, assert_rows, current_edition, jobs_with_sql
+from tests.support import assert_matches_sql, assert_rows, current_edition, jobs_with_sql, write_tables
 
 
 @jobs_with_sql(
@@ -49,6 +49,13 @@ def left_out_masks(y: np.ndarray, folds: int) -> list[np.ndarray]:
     return [fold_of_row == fold for fold in range(folds)]
 
 
+def test_score_metrics_worked_by_hand(spark, tmp_path):
+    outcomes = [(2.0, 1), (1.0, 0), (0.0, 1), (0.0, 0), (-1.0, 0), (None, 1), (5.0, None)]
+    rows = [dict(zip(("client_id", "bureau_score", "defaulted"), (key, *row))) for key, row in enumerate(outcomes)]
+    metrics = jobs.credit_score_metrics(spark, write_tables(tmp_path, credit_applications=rows))
+    assert_rows(metrics, [(2, 3, 1, 2, 1, 1, 0.6, 0.5, 0.5, 0.5, 0.75, 0.75, 0.45)])
+
+
 def test_outlying_rows_are_stored(spark, awkward_dir, tmp_path):
     jobs.credit_outlier_report(spark, awkward_dir, str(tmp_path))
     stored = current_edition(spark, tmp_path, "credit_outliers").read_table("outlying_rows")

@@ -76,6 +76,9 @@ def test_options_are_judged_with_ties_and_without_matches(spark, tmp_path):
     }
     assert_rows(found, [(name, number, *row) for name, rows in expected.items() for number, row in enumerate(rows, 1)])
     assert_rows(jobs.movie_candidate_answers(spark, data_dir, [], ["X|Q"], []), [("pair", 1, 0, 0.0, False)])
+    assert_rows(jobs.movie_listed_pair_counts(spark, data_dir, pairs=["Y|X", "X|Q"]), [("X", "Y", 2), ("Q", "X", 0)])
+    sets = jobs.movie_top_percent_sets(spark, data_dir, title_sets=["Top", "Top|Low"])
+    assert_rows(sets, [("Top", 1, 1, True), ("Top|Low", 2, 1, False)])
 
 
 def test_given_search_terms_are_literal_and_may_find_nothing(spark, awkward_dir):
