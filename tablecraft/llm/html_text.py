@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, count, groupby
+from operator import attrgetter
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -117,11 +118,13 @@ def main_text(page: ColumnLike, surge_share: float = SURGE_SHARE) -> Column:
 
 def extract(page: str, surge_share: float = SURGE_SHARE) -> str:
     """``main_text`` of one page."""
-    lines = list(_spaced_out(list(_text_lines(page))))
-    surge, dive = surge_and_dive([line.weight for line in lines], surge_share)
-    just_before = [line for line in lines[:surge] if line.weight][-1:]
-    kept = [*(line for line in just_before if line.is_headline), *lines[surge:dive]]
-    return "\n".join(line.text for line in kept if line.weight)
+    elements = _OpenElements()
+    blocks = _main_blocks(page, elements, surge_share)
+    # What holds the headline and all further text is no furniture, whatever it is called.
+    if not blocks and elements.around_headline is not None:
+        uncovered = _main_blocks(page, _OpenElements(spared=elements.around_headline), surge_share)
+        blocks = uncovered if len(uncovered) > 1 else []
+    return "\n".join(blocks)
 
 
 def surge_and_dive(weights: Sequence[int], surge_share: float = SURGE_SHARE) -> tuple[int, int]:
@@ -142,6 +145,19 @@ def surge_and_dive(weights: Sequence[int], surge_share: float = SURGE_SHARE) ->
     return surging[0][0], surging[-1][-1] + 1
 
 
+def _main_blocks(page: str, elements: "_OpenElements", surge_share: float) -> list[str]:
+    lines = list(_spaced_out(list(_text_lines(page, elements))))
+    surge, dive = surge_and_dive([line.weight for line in lines], surge_share)
+    # A dive is only a dip, as at a table or a list of links, if the text goes on in the same container.
+    home = max(lines[surge:dive], key=attrgetter("weight"), default=Line("", 0)).path
+    at_home = [at for at, line in enumerate(lines) if line.weight and home and line.path == home]
+    if at_home:
+        surge, dive = min(surge, at_home[0]), max(dive, at_home[-1] + 1)
+    just_before = [line for line in lines[:surge] if line.weight][-1:]
+    kept = [*(line for line in just_before if line.is_headline), *lines[surge:dive]]
+    return [line.text for line in kept if line.weight]
+
+
 def _spaced_out(lines: list[Line]) -> Iterator[Line]:
     """The lines with blank ones between containers. If the page declares its article, only that has weight."""
     best = max((line.standing for line in lines if line.weight), default=_ANYWHERE)
@@ -170,9 +186,8 @@ def _boundaries(one: tuple[_Container, ...], other: tuple[_Container, ...], line
     return len(ended) + len(begun)
 
 
-def _text_lines(page: str) -> Iterator[Line]:
+def _text_lines(page: str, elements: "_OpenElements") -> Iterator[Line]:
     """The blocks of text that are left when the markup and the page furniture are stripped."""
-    elements = _OpenElements()
     pieces, weight = [], 0
     for text, markup in _tokens(page):
         inside = elements.innermost
@@ -206,9 +221,15 @@ def _tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:
 
 
 class _OpenElements:
-    """The elements around the current place of a page, whose end tags may be missing or out of order."""
+    """The elements around the current place of a page, whose end tags may be missing or out of order.
+
+    Elements are numbered as they open. That numbered ``spared`` is never stripped.
+    """
 
-    def __init__(self):
+    def __init__(self, spared: int | None = None):
+        self.around_headline: int | None = None
+        self._spared = spared
+        self._outermost_stripped: int | None = None
         self._stack = [_Element("")]
         self._open = Counter()
         self._numbers = count()
@@ -231,17 +252,22 @@ class _OpenElements:
             self.close("p")
         if tag in _ENDED_BY_THEIR_LIKE and self._stack[self.innermost.block_depth].tag == tag:
             self.close(tag)
-        parent = self.innermost
+        parent, number = self.innermost, next(self._numbers)
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
         standing = max(parent.standing, _declared_standing(tag, attributes))
         path = parent.path
         is_container = standing > parent.standing or (tag in _CONTAINERS and len(path) < _DEEPEST_PATH)
         if is_container and parent.standing != _IN_ARTICLE:
             kind = f"{tag} {attributes.get('class') or attributes.get('id', '')}".strip()
-            path += (_Container(next(self._numbers), kind),)
+            path += (_Container(number, kind),)
         in_link = parent.in_link or (tag == "a" and "href" in attributes)
         block_depth = parent.block_depth if tag in _PHRASING else len(self._stack)
-        self._stack.append(_Element(tag, path, standing, in_link, _stripped_by(parent, tag, attributes), block_depth))
+        stripped_by = "" if number == self._spared else _stripped_by(parent, tag, attributes)
+        if stripped_by and not parent.stripped_by:
+            self._outermost_stripped = number
+        if tag == "h1" and stripped_by not in ("", "header"):
+            self.around_headline = self._outermost_stripped
+        self._stack.append(_Element(tag, path, standing, in_link, stripped_by, block_depth))
         self._open[tag] += 1
 
 

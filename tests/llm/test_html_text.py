@@ -29,6 +29,10 @@ LAYOUTS = {
     "plain divisions": f"<div>{MENU}</div><div>{CLUTTER}</div><div>{BODY}</div><div><p>{CLUTTER}</p></div>",
     "longer nameless comments": f'<div class="a1">{BODY}</div><div class="a2">{f"<p>{CLUTTER}" * 20}</div>',
     "headline apart": f'<div class="a1"><h1>Title</h1></div><div class="a2">{BODY.partition("</h1>")[2]}</div>',
+    "misleading name": f'<div class="page sidebar-left"><div class="sidebar">{CLUTTER}</div>{BODY}</div>',
+    "dips": f"""
+        <div class="a1">{CLUTTER}</div><div class="a2"><h1>Title</h1><p>{FIRST}</p>{MENU}
+        <table><tr><td>Short.</td><td>{SECOND}</td></tr></table>{MENU}<p>End</div><div class="a3">{CLUTTER}</div>""",
     "table": f"<table><tr><td>{MENU}{CLUTTER}<td>{BODY}<td><p>{CLUTTER}</p></table>",
     "wrapped in a form": f"<form>{CLUTTER}<article>{BODY}</article></form>",
     "interrupted": f"""
