@@ -47,7 +47,7 @@ class Blocks:
         share_of_a_core = max(total // spark.sparkContext.defaultParallelism, SMALLEST_BLOCK_BYTES)
         advised = size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
         block_bytes = min(max(advised, BLOCK_BYTES), share_of_a_core)
-        per_partition, count = math.ceil(largest / block_bytes), math.ceil(total / block_bytes)
+        per_partition, count = max(round(largest / block_bytes), 1), math.ceil(total / block_bytes)
 
         others = [column(name).alias(f"c{at}") for at, name in enumerate(docs.columns) if name != "text"]
         numbered = docs.select(
@@ -58,7 +58,7 @@ class Blocks:
         return cls(scratch.store_bucketed(numbered.withColumn("block", block), "block", buckets), count, docs.columns)
 
     def ask(self, questions: Callable[[pa.ChunkedArray], dict[int, bytes]], answers: Callable) -> DataFrame:
-        """Let every block put questions to ``count`` shards: rows of ``block``, ``shard`` and the ``answer``.
+        """Let every block put questions to some shards: rows of ``block``, ``shard`` and the ``answer``.
 
         ``questions`` turns a block's texts into one packed message per shard. ``answers`` turns all
         messages that a shard received into as many replies, in the same order.

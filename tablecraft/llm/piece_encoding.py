@@ -6,6 +6,7 @@ its distinct chunks to the shard that owns them, the shard segments each distinc
 once, and the block joins the returned ids back by position.
 """
 
+import math
 import re
 import sys
 from collections.abc import Sequence
@@ -27,6 +28,8 @@ from tablecraft.llm.scratch import Scratch
 from tablecraft.llm.words import binary_array, digests, offsets, slices, utf8
 
 MARKER = "▁"
+# The distinct chunks of a block are a fraction of its size, and longer messages compress better.
+BLOCKS_PER_SHARD = 3
 
 
 @dataclass(frozen=True)
@@ -85,7 +88,7 @@ def encode(docs: DataFrame, model: PieceModel, into: str = "ids") -> DataFrame:
     columns pass through, whatever they hold, except that one named ``into`` is replaced. No rows give no rows.
     """
     blocks = Blocks.of(docs, Scratch.lasting(docs.sparkSession))
-    shards = blocks.count
+    shards = math.ceil(blocks.count / BLOCKS_PER_SHARD)
 
     def questions(texts: pa.ChunkedArray) -> dict[int, bytes]:
         return _BlockChunks(model, texts, shards).by_shard()
@@ -162,12 +165,14 @@ def _contents(values: pa.LargeBinaryArray) -> tuple[pa.Buffer, np.ndarray]:
 
 
 def _pack(values: pa.LargeBinaryArray) -> bytes:
-    """A compressed message: the number of values, their lengths, and their bytes."""
+    """A message of two compressed frames: the values' lengths, one byte of them at a time, and their bytes."""
     data, bounds = _contents(values)
-    return zstandard.compress(np.append(len(values), np.diff(bounds)).astype("<u4").tobytes() + data, 1)
+    planes = np.diff(bounds).astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes()) + zstandard.compress(data)
 
 
 def _unpack(message: bytes) -> pa.LargeBinaryArray:
-    data = zstandard.decompress(message)
-    count = int.from_bytes(data[:4], "little")
-    return binary_array(data, offsets(np.frombuffer(data, "<u4", count, 4)) + 4 * (count + 1))
+    first_frame = zstandard.ZstdDecompressor().decompressobj()
+    planes = np.frombuffer(first_frame.decompress(message), np.uint8).reshape(4, -1)
+    lengths = np.frombuffer(planes.T.tobytes(), "<u4")
+    return binary_array(zstandard.decompress(first_frame.unused_data), offsets(lengths))
