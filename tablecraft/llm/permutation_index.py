@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column
 from tablecraft.llm.scratch import Scratch
+from tablecraft.llm.tables import drawn_by_hash
 from tablecraft.llm.words import offsets, ranges
 
 ROWS_PER_SHARD = 8192
@@ -142,7 +143,7 @@ class PermutationIndex:
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         vectors = vectors.where(F.size("vector") == dimensions)
-        drawn = vectors.orderBy(F.xxhash64("id")).limit(pivot_count).toArrow()["vector"]
+        drawn = drawn_by_hash(vectors, count, pivot_count, "id").toArrow()["vector"]
         directions = np.unique(_directions(_matrix(drawn)), axis=0) if count else np.ones((1, 1))
         pivots = Pivots(directions, min(depth, len(directions)))
 
@@ -160,7 +161,7 @@ class PermutationIndex:
         It is measured: ``sample_size`` of the queries, drawn by hash, are searched exhaustively to see
         how far down the footrule ranking their true neighbours stand.
         """
-        sample = queries.orderBy(F.xxhash64("id", F.lit("calibration"))).limit(sample_size)
+        sample = drawn_by_hash(queries, queries.count(), sample_size, "id", F.lit("calibration"))
         truth = self._nearest(sample, k, share=1.0)
         return truth.agg(F.percentile("share_closer", recall)).first()[0] or 0.0
 

@@ -1,4 +1,4 @@
-"""Reading the corpus tables and the tokenizer files, and editing tables of documents."""
+"""Reading the corpus tables and the tokenizer files, and small edits and draws on tables."""
 
 import os
 from itertools import count
@@ -46,3 +46,12 @@ def with_edited_text(docs: DataFrame, edited: Column) -> DataFrame:
     if (length_type := dict(docs.dtypes).get("n_chars")) in ("int", "bigint"):
         changes["n_chars"] = F.coalesce(F.length(edited).cast(length_type), "n_chars")
     return docs.withColumns(changes)
+
+
+def drawn_by_hash(rows: DataFrame, row_count: int, size: int, *keys: Column | str) -> DataFrame:
+    """A repeatable sample of ``size`` of the ``row_count`` rows, or all if there are no more.
+
+    Most rows are turned away where they lie, or every partition would send ``size`` of them to one task.
+    """
+    lot = F.xxhash64(*keys)
+    return rows.where(F.pmod(lot, F.lit(max(row_count, 1))) < 2 * size + 50).orderBy(lot).limit(size)
