@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm.scratch import Scratch
+from tablecraft.llm.tables import drawn_by_hash
 from tablecraft.llm.warc import RECORD_FIELDS, archive_contents, read_captures, scan_archives
 
 FAN_IN = 1024
 LINES_PER_BLOCK = 64
-_SAMPLES_PER_RANGE = 16
+_SAMPLES_PER_PART = 16
 _LONGEST_SPLITTER = 1024
 
 # A block follows the line ``after`` of its run, which is empty for a first block, and ``before`` lines in all.
@@ -46,7 +47,7 @@ def capture_index(spark: SparkSession, folder: str, fan_in: int = FAN_IN) -> Dat
     runs = Scratch.lasting(spark).store(scan_archives(spark, folder).mapInArrow(_sorted_runs, _BLOCK))
     block_count, run_count = runs.agg(F.count("*"), F.count_if(F.col("before") == 0)).first()
     parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), block_count)
-    blocks = _cut_into_parts(runs, _splitters(runs, parts))
+    blocks = _cut_into_parts(runs, _splitters(runs, block_count, parts))
     while True:
         run_count = max(math.ceil(run_count / fan_in), 1)
         blocks = (
@@ -128,10 +129,10 @@ def _sorted_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _batches(_blocks(0, xxhash.xxh32_intdigest(name.encode()), lines))
 
 
-def _splitters(runs: DataFrame, parts: int) -> list[str]:
-    """Lines that cut the index into even parts, from a bounded sample of the middles of blocks."""
-    middles = runs.select(F.get("lines", F.pmod(F.hash("run", "before"), F.size("lines"))).alias("line"))
-    drawn = middles.orderBy(F.xxhash64("line")).limit(parts * _SAMPLES_PER_RANGE)
+def _splitters(runs: DataFrame, block_count: int, parts: int) -> list[str]:
+    """Lines that cut the index into even parts, from a bounded sample of one line per block."""
+    lines = runs.select(F.get("lines", F.pmod(F.hash("run", "before"), F.size("lines"))).alias("line"))
+    drawn = drawn_by_hash(lines, block_count, parts * _SAMPLES_PER_PART, "line")
     sample = sorted(line for (line,) in drawn.select(F.left("line", F.lit(_LONGEST_SPLITTER))).collect())
     return [sample[len(sample) * part // parts] for part in range(1, parts)]
 
