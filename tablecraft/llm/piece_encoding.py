@@ -9,7 +9,8 @@ once, and the block joins the returned ids back by position.
 import math
 import re
 import sys
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -30,6 +31,8 @@ from tablecraft.llm.words import binary_array, digests, offsets, slices, utf8
 MARKER = "▁"
 # The distinct chunks of a block are a fraction of its size, and longer messages compress better.
 BLOCKS_PER_SHARD = 3
+MAX_RANGES = 512
+_SAMPLES_PER_RANGE = 128
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,7 @@ def encode(docs: DataFrame, model: PieceModel, into: str = "ids") -> DataFrame:
     columns pass through, whatever they hold, except that one named ``into`` is replaced. No rows give no rows.
     """
     blocks = Blocks.of(docs, Scratch.lasting(docs.sparkSession))
-    shards = math.ceil(blocks.count / BLOCKS_PER_SHARD)
+    shards = _plan_shards(blocks, model)
 
     def questions(texts: pa.ChunkedArray) -> dict[int, bytes]:
         return _BlockChunks(model, texts, shards).by_shard()
@@ -117,23 +120,58 @@ def decode(ids: ColumnLike, model: PieceModel) -> Column:
     return decoded(column(ids))
 
 
+@dataclass(frozen=True)
+class _Shards:
+    """Who owns which chunks: alphabetical ranges, each shared by ``lanes`` shards.
+
+    Neighbours in the alphabet compress well together however many shards there are, unlike those by hash.
+    """
+
+    bounds: list[bytes]
+    lanes: int
+
+    def owners(self, ordered_chunks: pa.Array) -> np.ndarray:
+        cuts = [bisect_left(ordered_chunks, bound, key=lambda chunk: chunk.as_py()) for bound in self.bounds]
+        ranges = np.repeat(np.arange(len(cuts) + 1, dtype=np.uint64), np.diff([0, *cuts, len(ordered_chunks)]))
+        return ranges if self.lanes == 1 else ranges * self.lanes + digests(ordered_chunks)[0] % self.lanes
+
+
+def _plan_shards(blocks: Blocks, model: PieceModel) -> _Shards:
+    """Ranges of about equal weight, from a bounded sample of the chunks of one block's worth of rows."""
+
+    def openings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(text for batch in batches for text in utf8(batch["text"])):
+            chunks = model.chunks(part)[0].unique().cast(pa.binary())
+            yield pa.record_batch({"opening": pc.binary_slice(chunks, 0, 64), "length": pc.binary_length(chunks)})
+
+    count = math.ceil(blocks.count / BLOCKS_PER_SHARD)
+    rows = blocks.table.select("text").sample(1 / blocks.count, seed=0)
+    distinct = rows.mapInArrow(openings, "opening binary, length int").distinct()
+    sample = sorted(distinct.orderBy(F.xxhash64("opening")).take(min(count, MAX_RANGES) * _SAMPLES_PER_RANGE))
+    ranges = max(len(sample) // _SAMPLES_PER_RANGE, 1)
+    weights = offsets([length for _, length in sample])
+    cuts = np.searchsorted(weights, weights[-1] * np.arange(1, ranges) // ranges, "right") - 1
+    return _Shards([bytes(sample[cut].opening) for cut in cuts], math.ceil(count / ranges))
+
+
 class _BlockChunks:
     """The distinct chunks of a block, ordered by shard and content, and where in its texts each one stands."""
 
-    def __init__(self, model: PieceModel, texts: pa.ChunkedArray, shards: int):
+    def __init__(self, model: PieceModel, texts: pa.ChunkedArray, shards: _Shards):
         self._id_type = model.id_type
         parts = [model.chunks(part) for part in slices(utf8(texts))]
         self._text_bounds = [bounds for _, bounds in parts]
         coded = pa.concat_arrays([chunks for chunks, _ in parts]).dictionary_encode()
-        table = pa.table({"shard": digests(coded.dictionary)[0] % shards, "chunk": coded.dictionary})
-        order = pc.sort_indices(table, [("shard", "ascending"), ("chunk", "ascending")])
-        self._table = table.take(order)
-        self._codes = np.argsort(order.to_numpy()).astype(np.int32)[coded.indices.to_numpy()]
+        alphabetical = pc.sort_indices(coded.dictionary).to_numpy()
+        owners = shards.owners(coded.dictionary.take(alphabetical))
+        order = alphabetical[np.argsort(owners, kind="stable")]
+        self._owners, self._chunks = np.sort(owners), coded.dictionary.take(order)
+        self._codes = np.argsort(order).astype(np.int32)[coded.indices.to_numpy()]
 
     def by_shard(self) -> dict[int, bytes]:
-        shards, counts = np.unique(self._table["shard"].to_numpy(), return_counts=True)
-        chunks = self._table["chunk"].combine_chunks()
-        return dict(zip(shards.tolist(), (_pack(chunks[start:end]) for start, end in pairwise(offsets(counts)))))
+        shards, counts = np.unique(self._owners, return_counts=True)
+        messages = (_pack(self._chunks[start:end]) for start, end in pairwise(offsets(counts)))
+        return dict(zip(shards.tolist(), messages))
 
     def ids(self, answers: list[bytes]) -> pa.ChunkedArray:
         """The ids of each text, given the shards' answers in the order of the shards."""

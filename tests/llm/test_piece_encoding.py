@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablecraft.llm import jobs
+from tablecraft.llm import jobs, piece_encoding
 from tablecraft.llm.piece_encoding import PieceModel, decode, encode
 from tests.llm.support import (
     documents,
@@ -31,8 +31,10 @@ def test_the_ids_of_a_text_are_those_of_its_chunks(piece_model, library, texts):
         assert np.frombuffer(b"".join(ids[start:end]), piece_model.id_type).tolist() == library.encode(one)
 
 
-def test_odd_texts_encode_and_decode_as_in_the_library(spark, piece_model, library, many_blocks):
-    texts = [*ODD_TEXTS, *(text(prose(seed, 60, vocabulary=500)) for seed in range(40))]
+def test_odd_texts_encode_and_decode_as_in_the_library(spark, piece_model, library, many_blocks, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "_SAMPLES_PER_RANGE", 4)
+    monkeypatch.setattr(piece_encoding, "MAX_RANGES", 3)
+    texts = [*ODD_TEXTS, *(text(prose(seed, 20, vocabulary=500)) for seed in range(200))]
     encoded = encode(documents(spark, texts), piece_model)
     expected = [(at, ids, library.decode(ids)) for at, ids in enumerate(library.encode([one or "" for one in texts]))]
     assert piece_model.separable
