@@ -21,11 +21,11 @@ from tablecraft.sources.editions import output_folder, publish
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model and decode it again, reporting digests of both."""
     model = piece_encoding.PieceModel.load(tokenizer_file(tokenizer))
-    return piece_encoding.encode(_texts(spark, data_dir), model).select(
+    return piece_encoding.encode(_texts(spark, data_dir), model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _list_digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
-        F.sha2(piece_encoding.decode("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -82,13 +82,19 @@ class PieceModel:
             data.append(np.array([piece for ids in encoded for piece in ids], self.id_type).tobytes())
         return binary_array(b"".join(data), offsets(lengths) * self.id_type.itemsize)
 
+    def decode(self, ids: pa.Array | pa.ChunkedArray) -> pa.Array:
+        """The text of each list of ids, or null for a null list."""
+        processor = self.processor()
+        texts = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in ids)
+        return pa.array(texts, pa.string())
 
-def encode(docs: DataFrame, model: PieceModel, into: str = "ids") -> DataFrame:
-    """The rows of ``docs`` with the array of ids ``into`` in place of ``text``.
+
+def encode(docs: DataFrame, model: PieceModel, round_trip: bool = False) -> DataFrame:
+    """The rows of ``docs`` with ``ids`` in place of ``text``, and with ``round_trip`` also those ids ``decoded``.
 
     The ids are exactly the library's, without sampling and without begin or end ids. A null or empty
     text has none, and a text of any length is encoded whole. Repeated rows stay repeated. All other
-    columns pass through, whatever they hold, except that one named ``into`` is replaced. No rows give no rows.
+    columns pass through, whatever they hold, unless a new one takes their name. No rows give no rows.
     """
     blocks = Blocks.of(docs, Scratch.lasting(docs.sparkSession))
     shards = _plan_shards(blocks, model)
@@ -102,10 +108,13 @@ def encode(docs: DataFrame, model: PieceModel, into: str = "ids") -> DataFrame:
         return [_pack(ids.take(chunks.indices)) for chunks in asked.chunks]
 
     def join_back(texts: pa.ChunkedArray, notes: pa.Table) -> pa.ChunkedArray:
-        return _BlockChunks(model, texts, shards).ids(notes.sort_by("shard")["answer"].to_pylist())
+        ids = _BlockChunks(model, texts, shards).ids(notes.sort_by("shard")["answer"].to_pylist())
+        return pa.table([ids, model.decode(ids)] if round_trip else [ids], list(fields)).to_struct_array()
 
-    encoded = blocks.annotate(blocks.ask(questions, answers), join_back, "array<int>")
-    return encoded.select(*blocks.originals("text", into), F.col("result").alias(into))
+    fields = {"ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
+    data_type = f"struct<{', '.join(map(' '.join, fields.items()))}>"
+    encoded = blocks.annotate(blocks.ask(questions, answers), join_back, data_type)
+    return encoded.select(*blocks.originals("text", *fields), "result.*")
 
 
 def decode(ids: ColumnLike, model: PieceModel) -> Column:
@@ -113,9 +122,7 @@ def decode(ids: ColumnLike, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batch: pa.Array) -> pa.Array:
-        processor = model.processor()
-        texts = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in batch)
-        return pa.array(texts, pa.string())
+        return model.decode(batch)
 
     return decoded(column(ids))
 
