@@ -37,9 +37,11 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids`` and their number, ``n_tokens``."""
-    encoded = piece_encoding.encode(docs, piece_encoding.PieceModel.load(tokenizer_file()))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Replace each text by its SentencePiece ``ids``, with ``n_tokens`` and whether decoding them ``is_lossless``."""
+    model = piece_encoding.PieceModel.load(tokenizer_file())
+    digested = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    checks = {"n_tokens": F.size("ids").cast("long"), "is_lossless": F.sha2("decoded", 256) == F.col("text_sha256")}
+    return piece_encoding.encode(digested, model, round_trip=True).withColumns(checks).drop("decoded")
 
 
 STAGES = [
