@@ -42,7 +42,8 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
         None: text(own[6]),
     }
     encoded = without_clashing_columns(corpus_pipeline.run(spark, corpus(tmp_path, rows, [text(leaked)])))
-    assert encoded.columns == ["doc_id", "lang", "source", "n_chars", "ids", "n_tokens"]
+    assert encoded.columns == ["doc_id", "lang", "source", "n_chars", "text_sha256", "ids", "n_tokens", "is_lossless"]
+    assert encoded.where("NOT is_lossless").isEmpty()
     found = [(row.doc_id, library.decode(row.ids), row.n_chars, row.n_tokens) for row in encoded.collect()]
     assert_rows(found, [(key, kept, len(kept), len(library.encode(kept))) for key, kept in expected.items()])
 
