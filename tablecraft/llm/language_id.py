@@ -147,14 +147,14 @@ def identify(text: ColumnLike, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang: string, score: double, bits_per_byte: double>")
     def likeliest_language(texts: pa.Array) -> pa.Array:
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        judged = np.flatnonzero(has_letter & bool(model.languages))
+        scored = np.flatnonzero(has_letter & bool(model.languages))
         best, score, rate = np.full(len(texts), len(model.languages)), np.zeros(len(texts)), np.full(len(texts), np.nan)
-        if len(judged):
-            bits = np.concatenate([model.code_lengths(part) for part in slices(utf8(texts))])[judged]
+        if len(scored):
+            bits = np.concatenate([model.code_lengths(part) for part in slices(utf8(texts))])[scored]
             fewest = bits.min(axis=1)
-            best[judged] = bits.argmin(axis=1)
-            score[judged] = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
-            rate[judged] = fewest / pc.binary_length(texts).take(judged).to_numpy()
+            best[scored] = bits.argmin(axis=1)
+            score[scored] = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
+            rate[scored] = fewest / pc.binary_length(texts).take(scored).to_numpy()
         fields = [pa.array([*model.languages, UNDETERMINED]).take(best), score, pa.array(rate, from_pandas=True)]
         return pa.StructArray.from_arrays(fields, ["lang", "score", "bits_per_byte"])
 

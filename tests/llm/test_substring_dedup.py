@@ -71,6 +71,21 @@ def test_removal_cuts_drops_and_otherwise_leaves_rows_alone(spark):
     assert_rows(without_clashing_columns(kept), [(1, "a\ne", 3), (None, "x", 1), (3, None, -1), (*rows[-1], -1)])
 
 
+def test_extra_columns_of_any_type_and_malformed_text_pass_through(spark):
+    docs = spark.range(2).selectExpr(
+        "concat(string(X'FF'), id, ' a b c') AS text",
+        "map('k', array(struct(id))) AS nested",
+        "TIMESTAMP '2020-01-02 03:04:05' AS zoned",
+        "TIMESTAMP_NTZ '2020-01-02 03:04:05' AS local",
+        "1.50 AS exact",
+        "NULL AS nothing",
+    )
+    kept = remove_repeats(docs, window=3)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.drop("text"), docs.drop("text"))
+    assert_rows(kept.selectExpr("hex(text)"), [("FF30",), ("FF31",)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
