@@ -13,7 +13,7 @@ from tablecraft.sources.tables import constant_table
 Standing = tuple[int, float | None]
 
 
-def judge_options(
+def weigh_options(
     films: DataFrame, directors: Sequence[str], pairs: Sequence[Sequence[str]], title_sets: Sequence[Sequence[str]]
 ) -> DataFrame:
     """One row per ``question`` and ``option_no`` with its ``films``, its ``score`` and whether it ``is_answer``.

@@ -8,7 +8,7 @@ from tablecraft.operators.cleaning import normalize_missing
 from tablecraft.operators.distributions import describe
 from tablecraft.plans.movies import collaborations, credits, films, studios
 from tablecraft.plans.movies.answer_sheet import BEST_RATED_TABLE, Focus, answer_sheet
-from tablecraft.plans.movies.candidates import judge_options
+from tablecraft.plans.movies.candidates import weigh_options
 from tablecraft.plans.movies.catalog import per_name, read_film_file, read_films, typed_catalog, with_film_facts
 from tablecraft.sources.csv_files import CsvLayout
 from tablecraft.sources.editions import publish
@@ -190,7 +190,7 @@ def movie_candidate_answers(
 ) -> DataFrame:
     """Pick from given options the most reliably profitable director, the commonest pair and the best-rated titles."""
     members = ([option.split("|") for option in options] for options in (pairs, title_sets))
-    return judge_options(_films(spark, source), directors, *members)
+    return weigh_options(_films(spark, source), directors, *members)
 
 
 def movie_answer_sheet(

@@ -64,7 +64,7 @@ def test_an_imported_file_feeds_the_other_film_jobs(spark, tmp_path):
     assert_rows(jobs.movie_actor_pairs(spark, folder), [("A", "B", 3), ("A", "C", 2), ("B", "C", 2)])
 
 
-def test_options_are_judged_with_ties_and_without_matches(spark, tmp_path):
+def test_options_are_weighed_with_ties_and_without_matches(spark, tmp_path):
     names = ("row_id", "original_title", "director", "actors", "budget", "revenue", "vote_average")
     films = [(1, "Top", "Al Bo|Cy", "X|Y", 1, 2, 9.0), (2, "Low", "Al", "X|Y|Z", 1, None, 1.0), (3, "Top", None, None)]
     data_dir = write_tables(tmp_path, movies=[dict(zip(names, film)) for film in films])
