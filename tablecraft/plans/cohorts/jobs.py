@@ -100,7 +100,7 @@ def cohort_matrix_stream(
     It takes the files that are there and stops. Run again with the same ``output_dir``, it resumes.
     """
     folder = output_folder(spark, output_dir, "streamed_cohort_matrix")
-    matrix = StoredMatrix(Editions(spark, folder, "editions"), _home_cohorts(spark, data_dir))
+    matrix = StoredMatrix(Editions(spark, folder, "editions", sole_writer=True), _home_cohorts(spark, data_dir))
     carts = stream_table(spark, data_dir, "carts", files_per_batch)
     follow_carts(carts, matrix, f"{folder}/progress").awaitTermination()
     return matrix.read().select(*MATRIX_COLUMNS)

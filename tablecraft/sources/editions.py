@@ -70,12 +70,14 @@ class Edition:
 class Editions:
     """The successive editions of the output ``<output_dir>/<name>``.
 
-    Without an ``output_dir`` they go to a new folder on the cluster's shared storage.
+    Without an ``output_dir`` they go to a new folder on the cluster's shared storage. A ``sole_writer``,
+    such as a running stream, lists the folder only once and then keeps track of what it adds.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None, name: str):
+    def __init__(self, spark: SparkSession, output_dir: str | None, name: str, sole_writer: bool = False):
         self.spark = spark
         self.folder = output_folder(spark, output_dir, name)
+        self._tracked = self._listed() if sole_writer else None
 
     def complete(self, label: str | None = None) -> Iterator[Edition]:
         """The complete editions, newest first; with ``label`` only those published under it."""
@@ -105,12 +107,18 @@ class Editions:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label takes only letters, digits, '_', '.' and '-': {label!r}")
         number = 1 + max((int(name["number"]) for name in self._attempts()), default=0)
-        edition = Edition(self.spark, f"{self.folder}/{number:08d}-{label}", label)
+        folder_name = f"{number:08d}-{label}"
+        if self._tracked is not None:
+            self._tracked.append(_FOLDER_NAME.fullmatch(folder_name))
+        edition = Edition(self.spark, f"{self.folder}/{folder_name}", label)
         yield edition
         files.write_json(self.spark, edition.path(COMPLETE_MARK), {"edition": number, "label": label})
         log.info("published %s", edition.folder)
 
     def _attempts(self) -> list[re.Match]:
+        return self._listed() if self._tracked is None else self._tracked
+
+    def _listed(self) -> list[re.Match]:
         names = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.folder))
         return [name for name in names if name]
 

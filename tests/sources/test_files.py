@@ -54,8 +54,9 @@ def test_word_lists(spark, tmp_path, encoding):
     assert_rows(listed_words(lines), [("positive", "naïve", 2), ("positive", "First-rate, truly", 1)])
 
 
-def test_a_rerun_replaces_the_current_edition_and_a_failed_one_does_not(spark, tmp_path):
-    editions = Editions(spark, str(tmp_path), "numbers")
+@pytest.mark.parametrize("sole_writer", [False, True])
+def test_a_rerun_replaces_the_current_edition_and_a_failed_one_does_not(spark, tmp_path, sole_writer):
+    editions = Editions(spark, str(tmp_path), "numbers", sole_writer)
     assert editions.read_table("rows", "id long").isEmpty()
     for rows in (1, 2):
         with editions.publish(f"load-{rows}") as edition:
@@ -73,6 +74,20 @@ def test_a_rerun_replaces_the_current_edition_and_a_failed_one_does_not(spark, t
     assert editions.current().read_table("rows").count() == 3
 
 
+def test_a_sole_writer_continues_earlier_editions_without_listing_them_again(spark, tmp_path, monkeypatch):
+    reader = Editions(spark, str(tmp_path), "numbers")
+    with reader.publish("batch-0"):
+        pass
+    writer = Editions(spark, str(tmp_path), "numbers", sole_writer=True)
+    with monkeypatch.context() as patch:
+        patch.delattr("tablecraft.sources.files.child_names")
+        with writer.publish("batch-1"):
+            assert not writer.has("batch-1")
+        assert [writer.has(f"batch-{number}") for number in range(3)] == [True, True, False]
+    assert reader.current() == writer.current()
+    assert reader.current().folder.endswith("00000002-batch-1")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
