@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnLike, column
 from tablecraft.operators.cleaning import computed_once
-from tablecraft.operators.joins import Lookup, lookup_join
+from tablecraft.operators.joins import Lookup, fits_broadcast, lookup_join
 from tablecraft.sources.workspace import materialize
 
 # A term is filed under its opening characters, as many as the largest of these sizes that it has.
@@ -39,9 +39,12 @@ def substring_matches(texts: DataFrame, terms: DataFrame) -> DataFrame:
         .groupBy("text_no")
         .agg(F.collect_list(F.struct("skipped", "lengths")).alias("hits"))
     )
+    located = numbered.join(hits, "text_no")
+    # A shuffled join reads the candidates twice, first for their hot terms, and must not repeat the joins above.
+    if not fits_broadcast(texts.sparkSession, known.size_in_bytes):
+        located = materialize(located)
     candidates = (
-        numbered.join(hits, "text_no")
-        .selectExpr("text", "inline(hits)")
+        located.selectExpr("text", "inline(hits)")
         .selectExpr("text", "skipped", "explode(lengths) AS length")
         .selectExpr("text", "substring(text, skipped + 1, length) AS term")
     )

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tablecraft.operators import substrings
+from tablecraft.operators import joins, substrings
 from tablecraft.operators.joins import lookup_join, salted_join, set_containment
 from tablecraft.operators.ranges import RangeIndex
 from tablecraft.operators.substrings import substring_matches, with_first_contained_term
@@ -81,6 +81,19 @@ def test_substring_matches_equal_testing_every_term(spark, any_size):
     assert_rows(found, {(text, term) for text in texts for term in terms if term and term in text})
 
 
+def test_substring_matches_repeat_no_join_to_find_hot_keys(spark, as_if_large, monkeypatch):
+    plans, search = [], joins._values_above_share
+
+    def note_and_search(rows, *arguments):
+        plans.append(physical_plan(rows))
+        return search(rows, *arguments)
+
+    monkeypatch.setattr(joins, "_values_above_share", note_and_search)
+    found = substring_matches(frame(spark, [("minivan",)], "text string"), frame(spark, [("van",)], "term string"))
+    assert_rows(found, [("minivan", "van")])
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("inline_terms", [64, 1], ids=["inline", "joined"])
 def test_the_first_term_by_priority_wins(spark, monkeypatch, inline_terms):
     monkeypatch.setattr(substrings, "INLINE_TERMS", inline_terms)
