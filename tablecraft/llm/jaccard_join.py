@@ -6,7 +6,8 @@ The join never lists the pairs within a group, which may hold a third of the cor
 2. Each set is compared with the most typical sets that share its signatures. That is linear work. Its
    links join most of every group, and its near misses gather groups into families of related texts.
 3. Related texts share most signatures whether they link or not, so a family is verified in tiles of
-   bit sets. Links within a group change nothing and are not looked for.
+   bit sets. Links within a group change nothing and are not looked for, and a near miss that shares
+   too little even for its family's smallest possible partner enters no tile.
 4. Signatures that different families share are all followed up. That makes the result exact, whatever
    step 2 missed.
 
@@ -160,12 +161,25 @@ class _Join:
         nodes = scratch.store(self._outward_nodes(grouped, scratch))
         if nodes.isEmpty():
             return nodes.selectExpr("group AS a", "group AS b")
-        groups = nodes.groupBy("family", "group").agg(F.sum(F.col("size") + _WEIGHT_OF_A_SET).alias("weight"))
-        families = groups.groupBy("family").agg(
-            F.sum("weight").alias("weight"), F.max(F.struct("weight", "group")).alias("main")
+        nodes = scratch.store(nodes.join(self._families(nodes, scratch), "family"))
+        undecided = nodes.where(self._is_open()).where("weight > main.weight")
+        return self._links_within_families(undecided).union(self._links_between_families(nodes, scratch))
+
+    def _families(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+        """Each ``family`` with its number of ``members`` and the size of the ``smallest`` ample one.
+
+        Its ``weight``, and that of its heaviest or ``main`` group, count only the open nodes.
+        """
+        smallest = F.min(F.when(self._is_ample(), F.col("size"))).alias("smallest")
+        weight = F.when(self._is_open(), F.col("size") + _WEIGHT_OF_A_SET).otherwise(0)
+        groups = (
+            nodes.join(scratch.store(nodes.groupBy("family").agg(smallest)), "family")
+            .groupBy("family", "smallest", "group")
+            .agg(F.count("*").alias("members"), F.sum(weight).alias("weight"))
         )
-        nodes = scratch.store(nodes.join(scratch.store(families), "family"))
-        return self._links_within_families(nodes).union(self._links_between_families(nodes, scratch))
+        totals = [F.sum(name).alias(name) for name in ("members", "weight")]
+        main = F.max(F.struct("weight", "group")).alias("main")
+        return scratch.store(groups.groupBy("family", "smallest").agg(*totals, main))
 
     def _links_within_families(self, nodes: DataFrame) -> DataFrame:
         """Deal each family into tiles and verify every two tiles, except two of its largest group alone."""
@@ -177,8 +191,7 @@ class _Join:
         partners = F.sequence(F.lit(0), mixed_tiles + F.when(is_apart, 0).otherwise(own_tiles) - 1)
         threshold = self.threshold
         return (
-            nodes.where("weight > main.weight")
-            .withColumn("tile", tile)
+            nodes.withColumn("tile", tile)
             .select("family", "group", "outward", "shingles", "tile", F.explode(partners).alias("partner"))
             .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
             .groupBy("family", "low", "high")
@@ -208,9 +221,8 @@ class _Join:
 
     def _candidate_families(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
         """Each ``node`` with every larger ``family`` with which it shares one of the rarest signatures of both."""
-        # In every link, one set has enough outward shingles even for a partner of its own size.
-        is_ample = self._enough(F.col("outward"), 2 * F.col("size")).alias("is_ample")
-        entries = _signatures(nodes.select("node", "family", "weight", is_ample, "shingles"), self.threshold)
+        is_ample = self._is_ample().alias("is_ample")
+        entries = _signatures(nodes.select("node", "family", "members", is_ample, "shingles"), self.threshold)
         counts = entries.groupBy("signature").agg(_crosses("family"), F.count("*").alias("count"))
         counts = scratch.store(counts.where("crosses").drop("crosses"))
         # Signatures that stay within a family count as the rarest, so those beyond a prefix are all among these.
@@ -219,7 +231,7 @@ class _Join:
             entries.join(counts, "signature")
             .withColumn("place", F.row_number().over(commonest_first))
             .where("place > beyond_prefix")
-            .select("signature", "node", "is_ample", F.struct("weight", "family").alias("own"))
+            .select("signature", "node", "is_ample", F.struct("members", "family").alias("own"))
         )
         holders = prefixes.groupBy("signature", F.col("own").alias("other")).agg(F.max("is_ample").alias("has_ample"))
         return (
@@ -234,6 +246,14 @@ class _Join:
         shared, whole = self.threshold.as_integer_ratio()
         return overlap.cast("long") * (whole + shared) >= both_sizes.cast("long") * shared
 
+    def _is_ample(self) -> Column:
+        """Whether a node has enough outward shingles for a partner of its own size, as the smaller of a link has."""
+        return self._enough(F.col("outward"), 2 * F.col("size"))
+
+    def _is_open(self) -> Column:
+        """Whether a node could link with another group of its family, where no partner is below ``smallest``."""
+        return self._enough(F.col("outward"), F.col("size") + F.col("smallest"))
+
     def _similar(self) -> Column:
         overlap = F.size(F.array_intersect("shingles", "other_shingles"))
         return self._enough(overlap, F.size("shingles") + F.size("other_shingles"))

@@ -108,6 +108,25 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     assert max(sizes) <= 2 * jaccard_join.VOTING_SIGNATURES * len(copies)
 
 
+@pytest.mark.parametrize("with_excerpt", [False, True], ids=["no partner is small enough", "an excerpt is"])
+def test_near_misses_are_verified_only_if_their_family_has_a_small_enough_partner(spark, monkeypatch, with_excerpt):
+    tiled, verify = [], jaccard_join._Join._links_within_families
+
+    def count_and_verify(join, nodes):
+        tiled.append(nodes.count())
+        return verify(join, nodes)
+
+    monkeypatch.setattr(jaccard_join._Join, "_links_within_families", count_and_verify)
+    # Any two share 80 of their 100 shingles, which is too few; the excerpt is just those 80.
+    excerpt = prose(1, 84)
+    texts = [text(excerpt, [f"ending{copy}"] * 4, prose(copy, 15), [f"end{copy}"]) for copy in range(2, 200)]
+    texts += [text(excerpt)] * with_excerpt
+    expected = brute_force(texts)
+    assert len({component for _, _, component in expected}) == (1 if with_excerpt else len(texts))
+    assert_rows(jaccard_components(documents(spark, texts)), expected)
+    assert with_excerpt or tiled == [0]
+
+
 def test_one_row_of_each_group_stays_whatever_its_keys(spark):
     long = prose(1, 150_000)
     stay = [(1, "a b"), (2, text(long)), (None, "c d"), (7, None), (7, None), (7, "its own"), (9, "e f")]
