@@ -43,6 +43,7 @@ VOTING_SIGNATURES = 12
 LEADERS_PER_SET = 2
 NEAR_MISS_SHARE = Fraction(1, 2)
 SHINGLES_PER_TILE = 1 << 19
+SHINGLES_PER_SMALLEST_TILE = 1 << 16
 # A set weighs this many shingles more than it has, which also bounds the number of sets in a tile.
 _WEIGHT_OF_A_SET = 256
 
@@ -168,7 +169,8 @@ class _Join:
     def _families(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
         """Each ``family`` with its number of ``members`` and the size of the ``smallest`` ample one.
 
-        Its ``weight``, and that of its heaviest or ``main`` group, count only the open nodes.
+        Its ``weight``, and that of its heaviest or ``main`` group, count only the open nodes. Its
+        ``tile_weight`` gives it about as large a share of the tasks as it has of all weight to verify.
         """
         smallest = F.min(F.when(self._is_ample(), F.col("size"))).alias("smallest")
         weight = F.when(self._is_open(), F.col("size") + _WEIGHT_OF_A_SET).otherwise(0)
@@ -179,12 +181,17 @@ class _Join:
         )
         totals = [F.sum(name).alias(name) for name in ("members", "weight")]
         main = F.max(F.struct("weight", "group")).alias("main")
-        return scratch.store(groups.groupBy("family", "smallest").agg(*totals, main))
+        families = scratch.store(groups.groupBy("family", "smallest").agg(*totals, main))
+        to_verify = families.where("weight > main.weight").agg(F.sum("weight")).first()[0] or 0
+        per_task = to_verify / int(scratch.spark.conf.get("spark.sql.shuffle.partitions"))
+        # A family of n tiles has about n * n / 2 pairs of them.
+        tile_weight = F.greatest(F.ceil(F.sqrt(F.col("weight") * per_task / 2)), F.lit(SHINGLES_PER_SMALLEST_TILE))
+        return families.withColumn("tile_weight", F.least(tile_weight, F.lit(SHINGLES_PER_TILE)))
 
     def _links_within_families(self, nodes: DataFrame) -> DataFrame:
         """Deal each family into tiles and verify every two tiles, except two of its largest group alone."""
-        own_tiles = F.floor(F.col("main.weight") / SHINGLES_PER_TILE)
-        mixed_tiles = F.ceil(F.col("weight") / SHINGLES_PER_TILE) - own_tiles
+        own_tiles = F.floor(F.col("main.weight") / F.col("tile_weight"))
+        mixed_tiles = F.ceil(F.col("weight") / F.col("tile_weight")) - own_tiles
         is_apart = (F.col("group") == F.col("main.group")) & (own_tiles > 0)
         draw = F.xxhash64("node")
         tile = F.when(is_apart, mixed_tiles + F.pmod(draw, own_tiles)).otherwise(F.pmod(draw, mixed_tiles))

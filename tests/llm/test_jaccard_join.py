@@ -79,8 +79,8 @@ def test_unrelated_sets_share_no_signature():
 
 @pytest.mark.parametrize(
     "setting, value",
-    [("SHINGLES_PER_TILE", 900), ("LEADERS_PER_SET", 0)],
-    ids=["families of several tiles", "signatures alone"],
+    [("SHINGLES_PER_TILE", 900), ("SHINGLES_PER_SMALLEST_TILE", 1), ("LEADERS_PER_SET", 0)],
+    ids=["families of several tiles", "tiles by the family's share", "signatures alone"],
 )
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, setting, value):
     monkeypatch.setattr(jaccard_join, setting, value)
