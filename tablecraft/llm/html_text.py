@@ -3,7 +3,8 @@
 Stripping the markup turns a page into lines: one for each block of text, and blank ones where the page
 moves from one container to another. Summed over a sliding window, the lengths of the lines surge where
 the article begins and dive to zero where it ends. Link text weighs nothing, and whatever the markup
-itself declares to be no part of the article is stripped with it.
+itself declares to be no part of the article is stripped with it. What it declares to be an article or the
+main part weighs a little more, but has to surge like any other text.
 """
 
 import html
@@ -28,6 +29,9 @@ BLANK_LINES_PER_BOUNDARY = 2
 SURGE_SHARE = 0.6
 # Text that goes on from a headline counts this many times, so that a short article outweighs its comments.
 HEADLINE_FACTOR = 4
+# Text in a declared article or main part counts this many times. Below 1 / SURGE_SHARE, an equal text
+# elsewhere still surges beside it, which matters because teasers and comments are declared as articles too.
+DECLARED_FACTOR = 1.5
 
 # Kinds of HTML element.
 _RAW = {"script", "style", "title", "textarea", "noscript", "noframes", "iframe"}
@@ -85,7 +89,7 @@ class Line(NamedTuple):
     """A block of text. ``weight`` is its length outside links, and ``path`` lists the containers around it."""
 
     text: str
-    weight: int
+    weight: float
     path: tuple[_Container, ...] = ()
     standing: int = _ANYWHERE
     is_headline: bool = False
@@ -127,7 +131,7 @@ def extract(page: str, surge_share: float = SURGE_SHARE) -> str:
     return "\n".join(blocks)
 
 
-def surge_and_dive(weights: Sequence[int], surge_share: float = SURGE_SHARE) -> tuple[int, int]:
+def surge_and_dive(weights: Sequence[float], surge_share: float = SURGE_SHARE) -> tuple[int, int]:
     """The first line of the main text and the line after its last.
 
     The window sums form hills between zeros. A hill surges if it reaches ``surge_share`` of both the
@@ -159,20 +163,32 @@ def _main_blocks(page: str, elements: "_OpenElements", surge_share: float) -> li
 
 
 def _spaced_out(lines: list[Line]) -> Iterator[Line]:
-    """The lines with blank ones between containers. If the page declares its article, only that has weight."""
-    best = max((line.standing for line in lines if line.weight), default=_ANYWHERE)
+    """The lines with blank ones between containers, weighing more after a headline and in a declared part."""
     lines_in = Counter(container for line in lines for container in line.path)
-    factor, edge = 1, Line("", 1, path=(_Container(-1, ""),))
+    weight_to_come = Counter()
+    for line in lines:
+        weight_to_come[line.path] += line.weight
+    factor, headline_path, weight_so_far, edge = 1, None, 0, Line("", 1, path=(_Container(-1, ""),))
     for before, line, after in zip([edge, *lines], lines, [*lines[1:], edge]):
-        blanks = min(_boundaries(before.path, line.path, lines_in) * BLANK_LINES_PER_BOUNDARY, WINDOW_LINES)
+        boundaries = _boundaries(before.path, line.path, lines_in)
+        # An article forms a hill of its own, unless it stands amid a headline's text or is the body after its lead.
+        is_body = line.standing == _IN_ARTICLE != before.standing and weight_to_come[line.path] > weight_so_far
+        goes_on = factor > 1 and (is_body or weight_to_come[headline_path])
+        if _IN_ARTICLE in (before.standing, line.standing) and not goes_on:
+            boundaries *= 2
+        blanks = min(boundaries * BLANK_LINES_PER_BOUNDARY, WINDOW_LINES)
         yield from [Line("", 0)] * blanks
-        if line.is_headline or blanks == WINDOW_LINES:
-            factor = HEADLINE_FACTOR if line.is_headline else 1
+        if line.is_headline:
+            factor, headline_path, weight_so_far = HEADLINE_FACTOR, line.path, 0
+        elif blanks == WINDOW_LINES:
+            factor = 1
+        weight_so_far += line.weight
+        weight_to_come[line.path] -= line.weight
         # Several lines of links are a menu, but a single one amid the text belongs to it.
         in_one_container = before.path == line.path == after.path
         amid_text = before.weight and after.weight and (line.standing == _IN_ARTICLE or in_one_container)
         weight = line.weight or int(amid_text)
-        yield line._replace(weight=weight * factor if line.standing == best else 0)
+        yield line._replace(weight=weight * factor * (DECLARED_FACTOR if line.standing else 1))
 
 
 def _boundaries(one: tuple[_Container, ...], other: tuple[_Container, ...], lines_in: Counter) -> int:

@@ -43,6 +43,13 @@ LAYOUTS = {
     "a division per paragraph": f"""
         <div class="a1">{CLUTTER}</div>
         <div class="a2">{"".join(f"<div>{line}</div>" for line in ARTICLE.splitlines())}</div>""",
+    "teaser after the main part": f"<main>{BODY}</main><article><p>{CLUTTER}</p></article>",
+    "teaser in the main part": f"<main>{BODY}<article><p>{CLUTTER}</p></article></main>",
+    "teaser before a division": f"<article><h1>Other</h1><p>{CLUTTER}</p></article><div>{BODY}</div>",
+    "comments as articles": f"<div>{BODY}</div><div>{f'<article><p>{SECOND}</p></article>' * 9}</div>",
+    "story outside the main part": f"<main><p>{CLUTTER}</p></main><div>{BODY}</div>",
+    "article amid the story": f"<h1>Title</h1><p>{FIRST}<p>Short.</p><article><p>{SECOND}</p></article><p>End",
+    "loose text around the article": f"<p>{CLUTTER}</p><article>{BODY}</article><p>{CLUTTER}</p>",
 }
 
 
@@ -75,6 +82,17 @@ def test_the_text_runs_from_the_first_surge_to_the_last_dive():
     assert [weight for weight in weights[surge:dive] if weight] == [2, 90, 1, 5, 80, 3]
 
 
+def test_the_surge_share_decides_between_an_article_and_other_text():
+    page = f"<article><p>{FIRST}</p></article><div><p>{SECOND}</p></div>"
+    assert extract(page, surge_share=0.9) == FIRST
+    assert extract(page, surge_share=0.3) == f"{FIRST}\n{SECOND}"
+
+
+def test_an_article_displaces_neither_an_equal_text_nor_its_own_lead():
+    assert extract(f"<div>{FIRST}</div><article>{FIRST}</article>") == f"{FIRST}\n{FIRST}"
+    assert extract(f"<h1>Title</h1><p>{CLUTTER}</p><article>{FIRST}</article>") == f"Title\n{CLUTTER}\n{FIRST}"
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(["<", ">", "</", "<div", "<p>", "</p>", "<nav>", "<!--", '="', "&#", "x", " ", "\n"])))
 def test_any_markup_gives_trimmed_lines(pieces):
