@@ -96,21 +96,22 @@ class LanguageModel:
 def train(docs: DataFrame, order: int = 3, rows_per_language: int = 5000, max_grams: int = 2_000_000) -> LanguageModel:
     """Learn from the ``text`` of the rows with a ``lang``. Rows with a null or empty one teach nothing.
 
-    A language with more than ``rows_per_language`` rows learns from about that many, chosen by a hash
-    of the text; copies count once. The model is bounded: the languages share ``max_grams`` equally,
+    A language with more than ``rows_per_language`` distinct texts learns from about that many, chosen by
+    a hash of the text; copies count once. The model is bounded: the languages share ``max_grams`` equally,
     and each keeps its most frequent contexts of ``order`` bytes with their next byte.
     """
     if not 0 <= order <= 6:
         raise ValueError("the order must be from 0 to 6")
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL AND text != ''")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
-    sizes = labelled.groupBy("lang").agg(F.count("*"), F.min(draw)).take(MAX_LANGUAGES + 1)
+    draws = labelled.select("lang", draw.alias("draw"))
+    sizes = draws.groupBy("lang").agg(F.count_distinct("draw"), F.min("draw")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not sizes:
         return LanguageModel([], [], order)
-    # The lowest draw is always admitted, or a language made of many copies of few texts could be missed.
-    shares = {language: max(rows_per_language / rows, lowest) for language, rows, lowest in sizes}
+    # The lowest draw is always admitted, or a very small sample could miss a language.
+    shares = {language: max(rows_per_language / texts, lowest) for language, texts, lowest in sizes}
     sample = labelled.where(draw <= recode("lang", shares, "double")).distinct()
 
     def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -98,6 +98,13 @@ def test_a_small_sample_and_a_small_model_still_tell_the_languages_apart(spark,
     assert_rows(docs.select("doc_id", identify("text", small).lang), [(0, "aa"), (1, "bb")])
 
 
+def test_copies_of_one_text_do_not_shrink_the_sample(spark, labelled):
+    copies = frame(spark, [(sentence("aa", 0), "aa")] * 5000, "text string, lang string")
+    plain, crowded = (train(docs, rows_per_language=30) for docs in (labelled, labelled.union(copies)))
+    unseen = [sentence("aa", 100).encode()]
+    assert crowded.code_lengths(unseen).tolist() == plain.code_lengths(unseen).tolist()
+
+
 def test_the_filter_keeps_clear_rows_unchanged(spark, model):
     clear = [(1, sentence("aa", 100)), (1, sentence("aa", 100)), (None, sentence("bb", 100))]
     docs = with_clashing_columns(keyed_documents(spark, [*clear, (2, None), (3, "404"), (4, "совсем другой язык")]))
