@@ -20,6 +20,8 @@ from tablecraft.llm.words import SLICE_BYTES, offsets, slices, utf8
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 5000
+# Clean unseen texts of a learnt language take up to 4 bits a byte. Twice that is what a byte costs with no model.
+MAX_BITS_PER_BYTE = 8.0
 # What stands before the first byte of every text; UTF-8 never uses this byte.
 START = b"\xff"
 
@@ -167,13 +169,13 @@ def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     min_score: float = 0.65,
-    max_bits_per_byte: float = 16.0,
+    max_bits_per_byte: float = MAX_BITS_PER_BYTE,
     languages: Sequence[str] | None = None,
 ) -> DataFrame:
     """The rows, unchanged, whose ``text`` is clearly in a known language, or in one of ``languages``.
 
     Rejected are texts without a letter, texts that fit several languages about as well, and texts
-    that no language codes in ``max_bits_per_byte``, such as those in an unknown script. A model
+    that no language codes in ``max_bits_per_byte``, by default the cost of raw bytes. A model
     that knows no language has no grounds for the last two, and rejects only texts without a letter.
     """
     if not model.languages:

@@ -114,6 +114,16 @@ def test_the_filter_keeps_clear_rows_unchanged(spark, model):
     assert_rows(keep_identified(docs, model, languages=["bb"]).select("doc_id", "text"), clear[2:])
 
 
+def test_an_unlearnt_language_in_a_learnt_script_is_rejected(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    model, held_out = train(docs.where("doc_id % 4 != 0")), docs.where("doc_id % 4 = 0")
+    # A Polish sentence, made up for the test.
+    foreign = documents(spark, ["Wczoraj wieczorem poszliśmy z przyjaciółmi do kina, a potem jedliśmy kolację."])
+    assert keep_identified(foreign, model, max_bits_per_byte=16).count() == 1
+    assert keep_identified(foreign, model).isEmpty()
+    assert keep_identified(held_out, model, min_score=0).count() == held_out.count()
+
+
 def test_without_labels_nothing_is_learnt_and_only_letterless_texts_go(spark, labelled):
     blank, docs = train(labelled.limit(0)), documents(spark, ["word", "1", None])
     assert {row[0] for row in docs.select(identify("text", blank).lang).collect()} == {"und"}
