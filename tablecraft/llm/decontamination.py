@@ -1,17 +1,21 @@
 """Finding and removing passages of benchmark items in training documents.
 
 The documents are streamed past a suffix automaton of the items, so the corpus is not shuffled. An
-automaton is sent to every executor and therefore holds a bounded share of the items. A benchmark that
-needs several takes one pass over the corpus for each, and one join to bring their findings together.
+automaton is loaded by every scanning task and therefore holds a bounded share of the items. Tasks build
+the automata side by side and store them under ``spark.checkpoint.dir``. A benchmark that needs several
+takes one pass over the corpus for each, and one join to bring their findings together.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,18 +24,24 @@ from tablecraft.llm.suffix_automaton import SuffixAutomaton, normalized_words
 from tablecraft.llm.tables import spare_name, with_edited_text
 from tablecraft.llm.words import merge_spans, slices, text_array, utf8
 from tablecraft.operators.joins import lookup_join
+from tablecraft.operators.ordering import running_totals
+from tablecraft.sources.files import child_names
+from tablecraft.sources.workspace import scratch_folder
 
 WINDOW_WORDS = 10
 # An automaton takes about twelve times the size of its items.
 ITEM_BYTES_PER_PASS = 4 << 20
 
+_PIECE_BYTES = 1 << 18
 _FINDINGS = "longest_match: bigint, spans: array<array<bigint>>, items: array<string>"
 _OVERLAP = f"struct<n_words: bigint, n_hit: bigint, {_FINDINGS}, kept_text: string>"
 
 
-class _Item(NamedTuple):
-    item_id: str | None
-    text: bytes
+class _Share(NamedTuple):
+    """The automaton of some items, and their ids in its order."""
+
+    automaton: SuffixAutomaton
+    item_ids: list[str | None]
 
 
 def with_overlap(
@@ -60,22 +70,21 @@ def with_overlap(
         raise ValueError("a window needs at least one word")
     nothing_earlier = F.lit(None).cast(f"struct<{_FINDINGS}>")
     digest = F.unhex(F.sha2("text", 256))
-    shares, earlier_passes = _shares(benchmark, item_bytes_per_pass), []
-    items = next(shares)
-    for next_items in shares:
-        found = docs.select(digest.alias("digest"), _overlap(items, window, nothing_earlier).alias("found"))
+    *earlier_shares, last_share = _stored_shares(benchmark, window, item_bytes_per_pass)
+    earlier_passes = []
+    for share in earlier_shares:
+        found = docs.select(digest.alias("digest"), _overlap(share, nothing_earlier).alias("found"))
         hits = found.where("found.n_hit > 0").select("digest", "found.longest_match", "found.spans", "found.items")
         earlier_passes.append(Scratch.lasting(docs.sparkSession).store(hits.distinct()))
-        items = next_items
     if not earlier_passes:
-        return docs.withColumn(into, _overlap(items, window, nothing_earlier))
+        return docs.withColumn(into, _overlap(last_share, nothing_earlier))
 
     key, earlier = spare_name(docs, "digest"), spare_name(docs, "earlier")
     lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "items"))
     findings = reduce(DataFrame.union, earlier_passes).groupBy(F.col("digest").alias(key))
     findings = findings.agg(F.struct(F.max("longest_match").alias("longest_match"), *lists).alias(earlier))
     informed = lookup_join(docs.withColumn(key, digest), findings, key)
-    return informed.withColumn(into, _overlap(items, window, F.col(earlier))).drop(key, earlier)
+    return informed.withColumn(into, _overlap(last_share, F.col(earlier))).drop(key, earlier)
 
 
 def decontaminate(
@@ -96,25 +105,74 @@ def decontaminate(
     return with_edited_text(marked.where(found.n_hit <= found.n_words * max_coverage), found.kept_text).drop(name)
 
 
-def _shares(benchmark: DataFrame, size: int) -> Iterator[list[_Item]]:
-    """The items in at least one list, each of at most ``size`` bytes unless it is a single item."""
+def _in_shares(benchmark: DataFrame, size: int) -> DataFrame:
+    """The items, each with the number of its ``share``. Without its last item, a share has under ``size`` bytes."""
     items = benchmark.where("text != ''").select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    share, filled = [], 0
-    for item_id, text in items.toLocalIterator():
-        if share and filled + len(text) > size:
-            yield share
-            share, filled = [], 0
-        share.append(_Item(item_id, bytes(text)))
-        filled += len(text)
-    yield share
+    count, total = items.agg(F.count("*"), F.sum(F.length("text"))).first()
+    if not count or total <= size:
+        return items.withColumn("share", F.lit(0).cast("long"))
+    sized = items.distinct().withColumns({"digest": F.sha2("text", 256), "size": F.length("text")})
+    placed = running_totals(sized, ["digest", "item_id"], ["size"])
+    shared = placed.selectExpr("item_id", "text", f"(size_through - size) DIV {max(size, 1)} AS share")
+    # Building takes far longer than the bytes suggest, so Spark must not merge the partitions by their size.
+    return shared.repartition(min(count, total // max(size, 1) + 1), "share")
+
+
+def _stored_shares(benchmark: DataFrame, window: int, size: int) -> list[Callable[[], _Share]]:
+    """Build and store the automata in tasks. Returns at least one function, with which a task loads one of them."""
+
+    def build(items: pa.Table) -> pa.Table:
+        automaton = SuffixAutomaton(items["text"].to_pylist(), window)
+        built = cloudpickle.dumps(_Share(automaton, items["item_id"].to_pylist()))
+        starts = range(0, len(built), _PIECE_BYTES)
+        pieces = [built[start : start + _PIECE_BYTES] for start in starts]
+        return pa.table({"share": pa.repeat(items["share"][0], len(pieces)), "start": list(starts), "piece": pieces})
+
+    spark = benchmark.sparkSession
+    folder, stored = scratch_folder(spark, "automata"), "start bigint, piece binary"
+    automata = _in_shares(benchmark, size).groupBy("share").applyInArrow(build, f"share bigint, {stored}")
+    automata.write.partitionBy("share").parquet(folder, compression="zstd")
+    names = (name for name in child_names(spark, folder) if name.startswith("share="))
+    loaders = [_loader(spark.read.schema(stored).parquet(f"{folder}/{name}")) for name in names]
+    return loaders or [lambda: _Share(SuffixAutomaton([], window), [])]
+
+
+def _loader(pieces: DataFrame) -> Callable[[], _Share]:
+    """Tasks read a stored automaton themselves. From a store that only Spark can open, it is broadcast instead."""
+    files = pieces.inputFiles()
+    if _opens_without_spark(files[0]):
+        return partial(_read_share, files)
+    sent = pieces.sparkSession.sparkContext.broadcast(pieces.toArrow())
+    return lambda: _assembled(sent.value)
+
+
+def _opens_without_spark(file: str) -> bool:
+    try:
+        store, path = fs.FileSystem.from_uri(file)
+        return store.get_file_info(path).is_file
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _read_share(files: list[str]) -> _Share:
+    parts = []
+    for store, path in map(fs.FileSystem.from_uri, files):
+        with store.open_input_file(path) as stream:
+            parts.append(pq.ParquetFile(stream).read(use_threads=False))
+    return _assembled(pa.concat_tables(parts))
+
+
+def _assembled(pieces: pa.Table) -> _Share:
+    return cloudpickle.loads(b"".join(pieces.sort_by("start")["piece"].to_pylist()))
 
 
-def _overlap(items: list[_Item], window: int, earlier: Column) -> Column:
-    """The overlap of ``text`` with these items, together with the findings of ``earlier`` passes."""
-    automaton = SuffixAutomaton([item.text for item in items], window)
-    item_ids = [item.item_id for item in items]
+def _overlap(load: Callable[[], _Share], earlier: Column) -> Column:
+    """The overlap of ``text`` with one share of the items, together with the findings of ``earlier`` passes."""
+    share = None
 
     def scan(texts: list[bytes], known: Iterator[dict | None]) -> Iterator[tuple]:
+        nonlocal share
+        automaton, item_ids = share = share or load()
         words = normalized_words(texts)
         owners = np.repeat(np.arange(len(texts)), words.counts)
         by_text = groupby(automaton.matches(words), lambda match: owners[match.start])

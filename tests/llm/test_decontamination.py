@@ -1,8 +1,10 @@
+import os
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablecraft.llm import jobs, sql
+from tablecraft.llm import decontamination, jobs, sql
 from tablecraft.llm.decontamination import ITEM_BYTES_PER_PASS, decontaminate, with_overlap
 from tablecraft.llm.suffix_automaton import SuffixAutomaton, normalized_words
 from tests.llm.support import (
@@ -69,6 +71,25 @@ def test_overlaps_worked_by_hand(spark, items, per_pass):
     assert_rows(found.select("doc_id", "overlap.*"), expected)
 
 
+@pytest.mark.parametrize("only_spark_opens_the_store", [False, True])
+def test_automata_are_built_in_tasks(spark, items, monkeypatch, only_spark_opens_the_store):
+    own_process, build = os.getpid(), SuffixAutomaton.__init__
+
+    def build_elsewhere(*arguments):
+        if os.getpid() == own_process:
+            raise AssertionError("built outside a task")
+        build(*arguments)
+
+    monkeypatch.setattr(SuffixAutomaton, "__init__", build_elsewhere)
+    if only_spark_opens_the_store:
+        monkeypatch.setattr(decontamination, "_opens_without_spark", lambda _: False)
+    else:
+        for fetch in ("toLocalIterator", "toArrow"):
+            monkeypatch.setattr(type(items), fetch, lambda *_: pytest.fail("fetched from the cluster"))
+    found = with_overlap(documents(spark, [f"{text(ITEM)} red fox owl", "clean"]), items, item_bytes_per_pass=60)
+    assert_rows(found.select("doc_id", "overlap.n_hit", "overlap.items"), [(0, 17, ["10", "3", "9"]), (1, 0, [])])
+
+
 def test_spans_are_cut_and_mostly_covered_documents_dropped(spark, items):
     rows = [(1, "one owl"), (1, "one owl"), (2, "a red fox"), (None, " clean  text "), (3, None)]
     docs = with_clashing_columns(keyed_documents(spark, rows))
