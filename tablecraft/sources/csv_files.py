@@ -11,8 +11,8 @@ from pyspark.sql.types import ArrayType, IntegralType, MapType, StringType, Stru
 from tablecraft.functions.columns import column
 from tablecraft.operators.joins import lookup_join
 from tablecraft.operators.ordering import running_totals
-from tablecraft.sources.files import Locations, first_existing
-from tablecraft.sources.workspace import stage
+from tablecraft.sources.files import Locations, concatenate, data_files, first_existing, temporary_folder
+from tablecraft.sources.workspace import fresh_folder, stage
 
 _DIALECT = {
     "header": "true",
@@ -47,13 +47,32 @@ def _nested_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
 
 
+def _flattened(df: DataFrame) -> DataFrame:
+    return df.withColumns({field.name: F.to_json(column(field.name)) for field in _nested_fields(df.schema)})
+
+
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new folder of CSV parts, nested cells as JSON text, and return it as stored."""
-    as_text = {field.name: F.to_json(column(field.name)) for field in _nested_fields(df.schema)}
-    df.withColumns(as_text).write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
+    _flattened(df).write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
     return read_csv(df.sparkSession, path, df.schema, line_separator="\n")
 
 
+def write_csv_file(df: DataFrame, path: str) -> None:
+    """Write one new CSV file that keeps the order of ``df``. Tasks write it in parts, whose bytes are then joined."""
+    spark = df.sparkSession
+    with temporary_folder(spark, fresh_folder(spark, "csv-parts")) as folder:
+        header, records = f"{folder}/header", f"{folder}/records"
+        _flattened(df).limit(0).write.options(**_WRITE_OPTIONS).csv(header)
+        _flattened(df).write.options(**_WRITE_OPTIONS).option("header", False).csv(records)
+        concatenate(spark, [*_parts_in_order(spark, header), *_parts_in_order(spark, records)], path)
+
+
+def _parts_in_order(spark: SparkSession, folder: str) -> list[str]:
+    # The numbers of the task and of its file may both outgrow their padding.
+    names = sorted(data_files(spark, folder), key=lambda name: (int(name.split("-")[1]), len(name), name))
+    return [f"{folder}/{name}" for name in names]
+
+
 def read_csv(
     spark: SparkSession,
     locations: Locations,
@@ -95,14 +114,19 @@ def import_csv(
     cells = {layout.column_of(name): column(name) for name in texts.columns}
     if missing := [name for name in schema.names if name not in cells and name != key]:
         raise ValueError(f"no header stands for {', '.join(missing)}; the file has {', '.join(texts.columns)}")
-    typed = [_typed(cells[field.name], field) for field in schema if field.name in cells]
+    fields = [field for field in schema if field.name in cells]
     if key in cells:
-        return stage(texts.select(typed))
+        return stage(texts.select([_typed(cells[field.name], field) for field in fields]))
 
     # A task reads each of its splits from start to end, so its serial numbers are consecutive within one.
     split = ["_file", "_start"]
     place = ["_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id()"]
-    records = stage(texts.select(*typed, *(F.expr(sql).alias(name) for sql, name in zip(place, [*split, "_serial"]))))
+    marks = [F.expr(sql).alias(name) for sql, name in zip(place, [*split, "_serial"])]
+    placed = texts.select(*(cells[field.name].alias(field.name) for field in fields), *marks)
+    # One task has to parse a whole file whose cells may span lines, but many can type and store its records.
+    if layout.multiline:
+        placed = placed.repartition("_serial")
+    records = stage(placed.select(*(_typed(column(field.name), field) for field in fields), *split, "_serial"))
     sizes = records.groupBy(split).agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
     shifts = running_totals(sizes, split, ["size"]).selectExpr(*split, "size_through - size - first AS _shift")
     numbered = lookup_join(records, shifts, split).withColumn(key, F.expr(f"_serial + _shift + {first_number}"))

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -75,6 +75,16 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
         raise OSError(f"could not rename {location} to {new_location}")
 
 
+def concatenate(spark: SparkSession, parts: Sequence[str], location: str) -> None:
+    """Stream the bytes of the ``parts``, in order, into a new file; an existing file is an error."""
+    file_system, path = _open(spark, location)
+    with closing(file_system.create(path, False)) as target:
+        for part in parts:
+            part_system, part_path = _open(spark, part)
+            with closing(part_system.open(part_path)) as source:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, target, 1 << 20)
+
+
 def write_json(spark: SparkSession, location: str, value: Any) -> None:
     """Write a small value as a new JSON file; an existing file is an error."""
     text = json.dumps(value, ensure_ascii=False, indent=2, default=str)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tablecraft.session import settings
-from tablecraft.sources.csv_files import CsvLayout, import_csv, read_csv, write_csv
+from tablecraft.sources.csv_files import CsvLayout, import_csv, read_csv, write_csv, write_csv_file
 from tablecraft.sources.editions import Editions
 from tablecraft.sources.word_lists import listed_words, read_list_lines
 from tablecraft.sources.workspace import shared_folder
@@ -105,6 +105,22 @@ def test_records_get_the_same_numbers_however_a_file_is_split(spark, tmp_path):
     assert_rows(rows, [(number, number) for number in range(1, 3001)])
 
 
+def test_records_that_span_lines_are_numbered_in_order_and_stored_by_many_tasks(spark, tmp_path, as_if_large):
+    (tmp_path / "one.csv").write_text("number,note\n" + "".join(f'{number},"a\nb"\n' for number in range(1, 501)))
+    schema = StructType.fromDDL("position bigint, number bigint, note string")
+    rows = import_csv(spark, str(tmp_path / "one.csv"), schema, CsvLayout(), "position")
+    assert len(rows.inputFiles()) > 5
+    assert_rows(rows, [(number, number, "a\nb") for number in range(1, 501)])
+
+
+@pytest.mark.parametrize("count", [0, 500])
+def test_sorted_parts_become_one_file_with_one_header(spark, tmp_path, as_if_large, count):
+    rows = frame(spark, [(number, "a\nb") for number in range(count)], "number bigint, note string")
+    write_csv_file(rows.repartition(3).orderBy("number"), str(tmp_path / "one.csv"))
+    expected = "number,note\n" + "".join(f'{number},"a\nb"\n' for number in range(count))
+    assert (tmp_path / "one.csv").read_text() == expected
+
+
 def test_a_missing_header_is_named(spark, tmp_path):
     (tmp_path / "own.csv").write_text("cast\nA\n")
     with pytest.raises(ValueError, match="no header stands for actors; the file has cast"):
