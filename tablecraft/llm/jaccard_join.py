@@ -330,7 +330,7 @@ def _verify_tiles(members: pa.Table, threshold: Fraction) -> pa.Table:
     """Enough links ``a``, ``b`` between the groups in one or two tiles to connect all that have any."""
     sets = members["shingles"].combine_chunks()
     sizes, outward = pc.list_value_length(sets).to_numpy().astype(np.int64), members["outward"].to_numpy()
-    bits = _bit_sets(sets)
+    bits = bit_sets(sets)
     tiles, partners, groups = (members[name].to_numpy().copy() for name in ("tile", "partner", "group"))
     shared, whole = threshold.as_integer_ratio()
     ends = []
@@ -345,7 +345,7 @@ def _verify_tiles(members: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"a": pa.array(ends[::2], pa.int64()), "b": pa.array(ends[1::2], pa.int64())})
 
 
-def _bit_sets(sets: pa.ListArray) -> np.ndarray:
+def bit_sets(sets: pa.ListArray) -> np.ndarray:
     """A row of bits for each set, with one bit for each shingle that at least two of them have."""
     codes = sets.flatten().dictionary_encode().indices.to_numpy()
     is_repeated = np.bincount(codes) > 1

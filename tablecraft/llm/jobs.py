@@ -1,8 +1,9 @@
 """The corpus operators applied to their tables. Each job takes a session and the folder of input tables.
 
-The tables are ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html), ``benchmark``
-(item_id, text) and ``embeddings`` (vec_id, embedding). These jobs report digests and counts, which can
-be compared between runs; the operators themselves return the texts, ids, spans and files.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role,
+text). These jobs report digests and counts, which can be compared between runs; the operators themselves
+return the texts, ids, spans and files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tablecraft.llm import decontamination, jaccard_join, language_id, licenses, piece_encoding, substring_dedup
 from tablecraft.llm.capture_index import capture_index, write_index
+from tablecraft.llm.conversation_repair import repair_report, repair_segments, repaired_turns
 from tablecraft.llm.html_text import main_text
+from tablecraft.llm.manifest import DOCUMENT_FIELDS, Manifest
+from tablecraft.llm.minhash_dedup import minhash_components
 from tablecraft.llm.permutation_index import PermutationIndex, usable_vectors
 from tablecraft.llm.tables import read_corpus_table, tokenizer_file
 from tablecraft.llm.token_counts import TokenCounter, count_tokens
 from tablecraft.llm.warc import write_archives
-from tablecraft.sources.editions import output_folder, publish
+from tablecraft.sources.editions import Editions, output_folder, publish
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -110,6 +114,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
 
 
+def conversation_repairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every conversation with its turns repaired, and report its faults and the edits that it took."""
+    segments = repair_segments(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+    with publish(spark, output_dir, "repaired_conversations") as edition:
+        edition.write_table("turns", repaired_turns(segments))
+    return repair_report(segments)
+
+
+def document_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a Merkle manifest of the documents: one root, and for each document a proof that it belongs."""
+    manifest = Manifest.of(read_corpus_table(spark, data_dir, "documents", *DOCUMENT_FIELDS))
+    with publish(spark, output_dir, "document_manifest") as edition:
+        return edition.write_table("entries", manifest.entries)
+
+
+def verified_documents(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Tell for every document whether it is unchanged since ``document_manifest`` last wrote to ``output_dir``."""
+    edition = Editions(spark, output_dir, "document_manifest").current()
+    if edition is None:
+        raise FileNotFoundError(f"there is no manifest in {output_dir}")
+    documents = read_corpus_table(spark, data_dir, "documents", *DOCUMENT_FIELDS)
+    return Manifest(edition.read_table("entries")).verify(documents).selectExpr("key AS doc_id", "root", "verified")
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Group close copies by their MinHash signatures, and mark the document of each group that is kept."""
+    return minhash_components(_texts(spark, data_dir), threshold)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents", "doc_id", "text")
 

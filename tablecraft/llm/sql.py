@@ -67,7 +67,9 @@ SELECT doc_id, len(words) AS n_words, count(start) AS n_base, min(start) AS firs
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM docs LEFT JOIN found USING (doc_id) GROUP BY ALL"""
 
-NEAR_DUPLICATE_GROUPS = f"""
+
+def _shingle_components(percent: int) -> str:
+    return f"""
 WITH RECURSIVE docs AS ({_words("documents", "doc_id", _NOT_SPACE)}),
 sets AS (
     SELECT doc_id, list_distinct(
@@ -78,12 +80,17 @@ links AS (
     SELECT one.doc_id AS source, other.doc_id AS target
     FROM members AS one JOIN members AS other USING (shingle)
     GROUP BY one.doc_id, other.doc_id, one.size, other.size
-    HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))),
+    HAVING 100 * count(*) >= {percent} * (one.size + other.size - count(*))),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, target FROM reached JOIN links ON other = source)
 SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id
 FROM sets JOIN reached USING (doc_id) GROUP BY ALL"""
 
+
+NEAR_DUPLICATE_GROUPS = _shingle_components(75)
+
+MINHASH_DUPLICATES = f"SELECT *, doc_id = component_id AS kept FROM ({_shingle_components(85)})"
+
 REPEATED_PASSAGES = f"""
 WITH docs AS ({_words("documents", "doc_id", _NOT_SPACE, lower_case=False)}),
 windows AS (
