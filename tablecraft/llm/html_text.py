@@ -2,18 +2,18 @@
 
 Stripping the markup turns a page into lines: one for each block of text, and blank ones where the page
 moves from one container to another. Summed over a sliding window, the lengths of the lines surge where
-the article begins and dive to zero where it ends. Link text weighs nothing, and whatever the markup
-itself declares to be no part of the article is stripped with it. What it declares to be an article or the
-main part weighs a little more, but has to surge like any other text.
+the article begins and dive to zero where it ends. Link text weighs nothing. What the markup calls a menu,
+an advert or the like weighs much less, and what it calls an article or the main part a little more, but
+it is the surge and the dive that mark the text. Only furniture amid the text is removed by its name.
 """
 
 import html
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, count, groupby
+from dataclasses import dataclass
+from itertools import groupby
 from operator import attrgetter
-from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,10 +32,13 @@ HEADLINE_FACTOR = 4
 # Text in a declared article or main part counts this many times. Below 1 / SURGE_SHARE, an equal text
 # elsewhere still surges beside it, which matters because teasers and comments are declared as articles too.
 DECLARED_FACTOR = 1.5
+# Text counts this many times for each doubt about it. Furniture raises two, and a name that only hints at it one.
+DOUBT_FACTOR = 0.1
 
 # Kinds of HTML element.
 _RAW = {"script", "style", "title", "textarea", "noscript", "noframes", "iframe"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+_WHOLE_PAGE = {"body", "html", "main"}
 _CONTAINERS = {"article", "center", "div", "main", "section", "td"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _WIDGETS = {"audio", "button", "canvas", "datalist", "object", "select", "svg", "template", "video"}
@@ -47,15 +50,19 @@ _ENDED_BY_THEIR_LIKE = {"li", "dt", "dd", "td", "th", "tr"}
 _PHRASING = {"a", "b", "big", "code", "em", "font", "i", "small", "span", "strong", "sub", "sup", "u"}
 
 # Words by which a class, id or role names something around the article.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:"
-    r"nav|navbar|navigation|menu|menubar|breadcrumbs?|pagination|toolbar|search"
-    r"|header|masthead|topbar|footer|contentinfo|copyright"
-    r"|side|sidebar|aside|complementary|widgets?|related|recommended|share|sharing|social"
-    r"|notices?|alert|cookies?|consent|gdpr|banner|popup|modal|dialog|newsletter|subscribe|signup|login"
-    r"|ads?|adverts?|advertisements?|advertising|adsbygoogle|sponsor|sponsored|promo"
-    r"|comments?|commentlist|reply|replies|disqus"
-    r")(?![a-z])"
+_FURNITURE_WORDS = set(
+    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination toolbar search
+    header masthead topbar footer contentinfo copyright
+    side sidebar aside complementary widget widgets related recommended share sharing social
+    notice notices alert cookie cookies consent gdpr banner popup modal dialog newsletter subscribe signup login
+    ad ads advert adverts advertisement advertisements advertising adsbygoogle sponsor sponsored promo
+    comment comments commentlist reply replies disqus""".split()
+)
+# Words that say only where a part is or what shape it has, as in "ad-slot" or "site-footer".
+_PLACE_WORDS = set(
+    """area articles bar block body bottom box buttons col column container content form global icons inner item
+    left links list main outer page panel posts primary right section site slot stories text thread top unit
+    wrap wrapper""".split()
 )
 _OWN_HEADER_NAME = re.compile(r"(?:article|content|entry|post|story)[-_]*header", re.IGNORECASE)
 # Names such as "has-sidebar" or "tag-social" describe the page instead of naming a part of it.
@@ -72,36 +79,41 @@ _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for
 # Eight digits are already beyond Unicode, and Python refuses to read thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Containers nested deeper than this count as one, which keeps the work linear.
-_DEEPEST_PATH = 64
 # Where the markup says that a line stands.
 _ANYWHERE, _IN_MAIN_PART, _IN_ARTICLE = range(3)
 
 
-class _Container(NamedTuple):
+@dataclass(eq=False, repr=False)
+class _Container:
     """One container of a page. Its ``kind`` is its tag and its name, if it has one."""
 
-    number: int
-    kind: str
+    kind: str = ""
+    parent: "_Container | None" = None
+    depth: int = 0
+    doubts: int = 0
+    # The innermost piece of furniture that this container is, or lies in.
+    furniture: "_Container | None" = None
+    # The lines in it, at any depth.
+    lines: int = 0
 
 
 class Line(NamedTuple):
-    """A block of text. ``weight`` is its length outside links, and ``path`` lists the containers around it."""
+    """A block of text in its innermost ``container``. ``weight`` is its length outside links."""
 
     text: str
     weight: float
-    path: tuple[_Container, ...] = ()
+    container: _Container | None = None
     standing: int = _ANYWHERE
     is_headline: bool = False
 
 
 class _Element(NamedTuple):
     tag: str
-    path: tuple[_Container, ...] = ()
+    container: _Container
     standing: int = _ANYWHERE
     in_link: bool = False
-    # The kind of element that keeps this one's text out of the article, if any.
-    stripped_by: str = ""
+    is_invisible: bool = False
+    in_own_header: bool = False
     # How deep the nearest element lies that is more than phrasing.
     block_depth: int = 0
 
@@ -110,7 +122,8 @@ def main_text(page: ColumnLike, surge_share: float = SURGE_SHARE) -> Column:
     """The article of an HTML page of any length, one line for each block, or an empty text if it has none.
 
     Character references are decoded, and white space within a block becomes one space. A null page
-    counts as empty, and broken markup is read leniently; nothing raises an error.
+    counts as empty, and broken or deeply nested markup is read leniently; nothing raises an error. Each
+    page is read by itself, so repeated rows give repeated texts and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -122,13 +135,18 @@ def main_text(page: ColumnLike, surge_share: float = SURGE_SHARE) -> Column:
 
 def extract(page: str, surge_share: float = SURGE_SHARE) -> str:
     """``main_text`` of one page."""
-    elements = _OpenElements()
-    blocks = _main_blocks(page, elements, surge_share)
-    # What holds the headline and all further text is no furniture, whatever it is called.
-    if not blocks and elements.around_headline is not None:
-        uncovered = _main_blocks(page, _OpenElements(spared=elements.around_headline), surge_share)
-        blocks = uncovered if len(uncovered) > 1 else []
-    return "\n".join(blocks)
+    lines = list(_spaced_out(_uninterrupted(_text_lines(page))))
+    surge, dive = surge_and_dive([line.weight for line in lines], surge_share)
+    if surge == dive:
+        return ""
+    # A dive is only a dip, as at a table or a list of links, if the text goes on in the same container.
+    home = max(lines[surge:dive], key=attrgetter("weight")).container
+    if home.depth:
+        at_home = [at for at, line in enumerate(lines) if line.weight and line.container is home]
+        surge, dive = min(surge, at_home[0]), max(dive, at_home[-1] + 1)
+    just_before = [line for line in lines[:surge] if line.weight][-1:]
+    headline = [line for line in just_before if line.is_headline and line.container.furniture is home.furniture]
+    return "\n".join(line.text for line in [*headline, *lines[surge:dive]] if line.weight)
 
 
 def surge_and_dive(weights: Sequence[float], surge_share: float = SURGE_SHARE) -> tuple[int, int]:
@@ -138,8 +156,7 @@ def surge_and_dive(weights: Sequence[float], surge_share: float = SURGE_SHARE) -
     volume and the height of the largest one. The text runs from the foot of the first such hill to
     the dive of the last, so that short lines at its edges and between its parts are kept.
     """
-    running = list(accumulate(weights, initial=0))
-    sums = [running[min(at + WINDOW_LINES, len(weights))] - running[at] for at in range(len(weights))]
+    sums = [sum(weights[at : at + WINDOW_LINES]) for at in range(len(weights))]
     hills = [list(hill) for filled, hill in groupby(range(len(sums)), lambda at: sums[at] > 0) if filled]
     if not hills:
         return 0, 0
@@ -149,77 +166,100 @@ def surge_and_dive(weights: Sequence[float], surge_share: float = SURGE_SHARE) -
     return surging[0][0], surging[-1][-1] + 1
 
 
-def _main_blocks(page: str, elements: "_OpenElements", surge_share: float) -> list[str]:
-    lines = list(_spaced_out(list(_text_lines(page, elements))))
-    surge, dive = surge_and_dive([line.weight for line in lines], surge_share)
-    # A dive is only a dip, as at a table or a list of links, if the text goes on in the same container.
-    home = max(lines[surge:dive], key=attrgetter("weight"), default=Line("", 0)).path
-    at_home = [at for at, line in enumerate(lines) if line.weight and home and line.path == home]
-    if at_home:
-        surge, dive = min(surge, at_home[0]), max(dive, at_home[-1] + 1)
-    just_before = [line for line in lines[:surge] if line.weight][-1:]
-    kept = [*(line for line in just_before if line.is_headline), *lines[surge:dive]]
-    return [line.text for line in kept if line.weight]
+def _uninterrupted(lines: list[Line]) -> list[Line]:
+    """The lines, weighed down by the doubts about them, less the furniture that stands amid the other text.
+
+    Furniture may be what holds the text, if it is a form or has a headline with more to it.
+    """
+    fewest = min((line.container.doubts for line in lines), default=0)
+    lines = [line._replace(weight=line.weight * DOUBT_FACTOR ** (line.container.doubts - fewest)) for line in lines]
+    headed = {line.container.furniture for line in lines if line.is_headline}
+    weights = Counter()
+    for line in lines:
+        piece = line.container.furniture
+        tag = piece and piece.kind.split()[0]
+        if tag in (None, "form") or (tag != "header" and piece in headed and piece.lines > 1):
+            weights[piece] += line.weight
+    holder = max(weights, key=weights.get, default=None)
+    held = [at for at, line in enumerate(lines) if line.weight and line.container.furniture is holder]
+    if not held:
+        return []
+    return [line for at, line in enumerate(lines) if line.container.furniture is holder or not held[0] < at < held[-1]]
 
 
 def _spaced_out(lines: list[Line]) -> Iterator[Line]:
     """The lines with blank ones between containers, weighing more after a headline and in a declared part."""
-    lines_in = Counter(container for line in lines for container in line.path)
-    weight_to_come = Counter()
+    lines_to_come, weight_to_come = Counter(line.container for line in lines if line.weight), Counter()
     for line in lines:
-        weight_to_come[line.path] += line.weight
-    factor, headline_path, weight_so_far, edge = 1, None, 0, Line("", 1, path=(_Container(-1, ""),))
+        weight_to_come[line.container] += line.weight
+    factor, around_headline, weight_so_far, edge = 1, None, 0, Line("", 1)
     for before, line, after in zip([edge, *lines], lines, [*lines[1:], edge]):
-        boundaries = _boundaries(before.path, line.path, lines_in)
+        boundaries = _boundaries(before.container, line.container) if before.container else 2
         # An article forms a hill of its own, unless it stands amid a headline's text or is the body after its lead.
-        is_body = line.standing == _IN_ARTICLE != before.standing and weight_to_come[line.path] > weight_so_far
-        goes_on = factor > 1 and (is_body or weight_to_come[headline_path])
+        is_body = line.standing == _IN_ARTICLE != before.standing and weight_to_come[line.container] > weight_so_far
+        goes_on = factor > 1 and (is_body or lines_to_come[around_headline])
         if _IN_ARTICLE in (before.standing, line.standing) and not goes_on:
             boundaries *= 2
         blanks = min(boundaries * BLANK_LINES_PER_BOUNDARY, WINDOW_LINES)
         yield from [Line("", 0)] * blanks
         if line.is_headline:
-            factor, headline_path, weight_so_far = HEADLINE_FACTOR, line.path, 0
+            factor, around_headline, weight_so_far = HEADLINE_FACTOR, line.container, 0
         elif blanks == WINDOW_LINES:
             factor = 1
         weight_so_far += line.weight
-        weight_to_come[line.path] -= line.weight
+        weight_to_come[line.container] -= line.weight
+        lines_to_come[line.container] -= line.weight > 0
         # Several lines of links are a menu, but a single one amid the text belongs to it.
-        in_one_container = before.path == line.path == after.path
+        in_one_container = before.container is line.container is after.container
         amid_text = before.weight and after.weight and (line.standing == _IN_ARTICLE or in_one_container)
-        weight = line.weight or int(amid_text)
+        weight = line.weight or (min(before.weight, after.weight, 1) if amid_text else 0)
         yield line._replace(weight=weight * factor * (DECLARED_FACTOR if line.standing else 1))
 
 
-def _boundaries(one: tuple[_Container, ...], other: tuple[_Container, ...], lines_in: Counter) -> int:
-    """How many containers end or begin between two lines. Paragraphs and sections of one make count as none."""
-    shared = len(commonprefix([one, other]))
-    ended, begun = one[shared:], other[shared:]
+def _boundaries(one: _Container, other: _Container) -> int:
+    """How many containers end or begin between two lines. Paragraphs and sections of one make count as none.
+
+    The edge of furniture counts twice. Each container begins and ends once, so a page takes linear time.
+    """
+    if one.furniture is not other.furniture:
+        return 2
+    ended, begun = [], []
+    while one is not other:
+        if one.depth >= other.depth:
+            ended.append(one)
+            one = one.parent
+        else:
+            begun.append(other)
+            other = other.parent
     if ended and [container.kind for container in ended] == [container.kind for container in begun]:
-        are_paragraphs = ended[0].kind == "div" and lines_in[ended[0]] == lines_in[begun[0]] == 1
-        if are_paragraphs or ended[0].kind.startswith(("section", "div ")):
+        are_paragraphs = ended[-1].kind == "div" and ended[-1].lines == begun[-1].lines == 1
+        if are_paragraphs or ended[-1].kind.startswith(("section", "div ")):
             return 0
     return len(ended) + len(begun)
 
 
-def _text_lines(page: str, elements: "_OpenElements") -> Iterator[Line]:
-    """The blocks of text that are left when the markup and the page furniture are stripped."""
-    pieces, weight = [], 0
+def _text_lines(page: str) -> list[Line]:
+    """The blocks of text that are left when the markup and what a reader cannot see are stripped."""
+    elements, lines, pieces, weight = _OpenElements(), [], [], 0
     for text, markup in _tokens(page):
         inside = elements.innermost
-        if text and not inside.stripped_by:
+        if text and not inside.is_invisible and not elements.in_byline:
             pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             weight += 0 if inside.in_link else len(" ".join(pieces[-1].split()))
         tag = markup["tag"].lower() if markup else "body"
         if tag in _BLOCKS:
             if block := " ".join("".join(pieces).split()):
-                is_link_list = 5 * weight < len(block)
-                yield Line(block, 0 if is_link_list else weight, inside.path, inside.standing, "h1" in elements)
+                weight = 0 if 5 * weight < len(block) else weight
+                lines.append(Line(block, weight, inside.container, inside.standing, "h1" in elements))
+                inside.container.lines += 1
             pieces, weight = [], 0
         if markup and markup["closing"]:
             elements.close(tag)
         elif markup and tag not in _VOID and not re.search(r"""(?:^|[\s"'])/\Z""", markup["attributes"][-2:]):
             elements.open(tag, markup["attributes"])
+    for container in reversed(elements.containers):
+        container.parent.lines += container.lines
+    return lines
 
 
 def _tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:
@@ -237,18 +277,12 @@ def _tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:
 
 
 class _OpenElements:
-    """The elements around the current place of a page, whose end tags may be missing or out of order.
-
-    Elements are numbered as they open. That numbered ``spared`` is never stripped.
-    """
+    """The elements around the current place of a page, whose end tags may be missing or out of order."""
 
-    def __init__(self, spared: int | None = None):
-        self.around_headline: int | None = None
-        self._spared = spared
-        self._outermost_stripped: int | None = None
-        self._stack = [_Element("")]
+    def __init__(self):
+        self.containers: list[_Container] = []
+        self._stack = [_Element("", _Container())]
         self._open = Counter()
-        self._numbers = count()
 
     def __contains__(self, tag: str) -> bool:
         return self._open[tag] > 0
@@ -257,6 +291,11 @@ class _OpenElements:
     def innermost(self) -> _Element:
         return self._stack[-1]
 
+    @property
+    def in_byline(self) -> bool:
+        """An article's own header holds its headline and lead; any looser text there is about the article."""
+        return self.innermost.in_own_header and self._stack[self.innermost.block_depth].tag not in {"p", *_HEADINGS}
+
     def close(self, tag: str) -> None:
         closed = None
         while self._open[tag] and closed != tag:
@@ -268,25 +307,40 @@ class _OpenElements:
             self.close("p")
         if tag in _ENDED_BY_THEIR_LIKE and self._stack[self.innermost.block_depth].tag == tag:
             self.close(tag)
-        parent, number = self.innermost, next(self._numbers)
+        parent = self.innermost
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
         standing = max(parent.standing, _declared_standing(tag, attributes))
-        path = parent.path
-        is_container = standing > parent.standing or (tag in _CONTAINERS and len(path) < _DEEPEST_PATH)
-        if is_container and parent.standing != _IN_ARTICLE:
-            kind = f"{tag} {attributes.get('class') or attributes.get('id', '')}".strip()
-            path += (_Container(number, kind),)
-        in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        block_depth = parent.block_depth if tag in _PHRASING else len(self._stack)
-        stripped_by = "" if number == self._spared else _stripped_by(parent, tag, attributes)
-        if stripped_by and not parent.stripped_by:
-            self._outermost_stripped = number
-        if tag == "h1" and stripped_by not in ("", "header"):
-            self.around_headline = self._outermost_stripped
-        self._stack.append(_Element(tag, path, standing, in_link, stripped_by, block_depth))
+        is_own_header = (tag == "header" and standing) or _OWN_HEADER_NAME.search(attributes.get("class", ""))
+        doubts = 0 if is_own_header else _doubts(tag, attributes)
+        # An article is one container, whatever divisions it has.
+        divides = parent.standing != _IN_ARTICLE and (standing > parent.standing or tag in _CONTAINERS)
+        container = parent.container
+        if divides or doubts == 2 or tag == "form":
+            container = _within(container, tag, attributes, doubts)
+            self.containers.append(container)
+        element = _Element(
+            tag,
+            container,
+            standing,
+            in_link=parent.in_link or (tag == "a" and "href" in attributes),
+            is_invisible=tag not in _WHOLE_PAGE and (parent.is_invisible or _is_invisible(tag, attributes)),
+            in_own_header=parent.in_own_header or bool(is_own_header),
+            block_depth=parent.block_depth if tag in _PHRASING else len(self._stack),
+        )
+        self._stack.append(element)
         self._open[tag] += 1
 
 
+def _within(parent: _Container, tag: str, attributes: dict[str, str], doubts: int) -> _Container:
+    # The id of a section is its own title, and says nothing of its make.
+    name = attributes.get("class") or ("" if tag == "section" else attributes.get("id", ""))
+    container = _Container(f"{tag} {name}".strip(), parent, parent.depth + 1)
+    if tag not in _WHOLE_PAGE:
+        container.doubts = parent.doubts + doubts
+        container.furniture = container if doubts == 2 or tag == "form" else parent.furniture
+    return container
+
+
 def _declared_standing(tag: str, attributes: dict[str, str]) -> int:
     kinds = (tag, attributes.get("role"), attributes.get("itemprop"))
     if "article" in kinds or "articleBody" in kinds:
@@ -294,25 +348,23 @@ def _declared_standing(tag: str, attributes: dict[str, str]) -> int:
     return _IN_MAIN_PART if "main" in kinds else _ANYWHERE
 
 
-def _stripped_by(parent: _Element, tag: str, attributes: dict[str, str]) -> str:
-    if tag in ("html", "body", "main"):
-        return ""
-    # An article's own header holds its headline, and some sites wrap the whole page in a form.
-    if (parent.stripped_by, tag) in (("own header", "h1"), ("form", "article")):
-        return ""
-    if parent.stripped_by not in ("", "form"):
-        return parent.stripped_by
-    if (tag == "header" and parent.standing) or _OWN_HEADER_NAME.search(attributes.get("class", "")):
-        return "" if tag in _HEADINGS else "own header"
-    if tag in _FURNITURE or tag in _WIDGETS or (attributes and _is_marked_as_furniture(attributes)):
-        return tag
-    return parent.stripped_by
-
-
-def _is_marked_as_furniture(attributes: dict[str, str]) -> bool:
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    names = " ".join(attributes.get(kind, "") for kind in ("class", "id", "role"))
-    names = re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower().split()
-    named = any(_FURNITURE_NAME.search(name) and not _DESCRIPTIVE_NAME.search(name) for name in names)
-    return named or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+def _doubts(tag: str, attributes: dict[str, str]) -> int:
+    """Two for a block that is furniture by its tag or its name, and one for a form or a name that may mean so.
+
+    A class is named by its last word, as "video-ad" is. An id may be a title, such as "binary-search",
+    and counts fully only if it has no other words.
+    """
+    if tag not in _BLOCKS or tag in _WHOLE_PAGE:
+        return 0
+    doubts = 1 if tag == "form" else 2 * (tag in _FURNITURE)
+    for kind in attributes.keys() & {"class", "id", "role"}:
+        for name in re.sub("(?<=[a-z])(?=[A-Z])", "-", attributes[kind]).lower().split():
+            listed = [word in _FURNITURE_WORDS for word in re.findall("[a-z]+", name) if word not in _PLACE_WORDS]
+            if any(listed) and not _DESCRIPTIVE_NAME.search(name):
+                doubts = max(doubts, 1 + (all(listed) if kind == "id" else listed[-1]))
+    return doubts
+
+
+def _is_invisible(tag: str, attributes: dict[str, str]) -> bool:
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    return tag in _WIDGETS or is_hidden or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))

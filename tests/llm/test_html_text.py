@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablecraft.llm import jobs
+from tablecraft.llm import html_text, jobs
 from tablecraft.llm.html_text import extract, main_text, surge_and_dive
 from tests.llm.support import prose, run_sql, text, with_clashing_columns
 from tests.support import assert_rows, frame
@@ -13,6 +13,7 @@ from tests.support import assert_rows, frame
 FIRST, SECOND, CLUTTER = text(prose(1, 50)), text(prose(2, 40)), text(prose(3, 12))
 MENU = "<ul>" + '<li><a href="/x">A rather long entry of a menu</a>' * 30 + "</ul>"
 BODY = f"<h1>Title</h1><p>{FIRST}<p>Short.</p><p>{SECOND}</p><p>End"
+MINOR_BODY = BODY.replace("h1>", "h2>")
 ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd"
 
 LAYOUTS = {
@@ -50,6 +51,16 @@ LAYOUTS = {
     "story outside the main part": f"<main><p>{CLUTTER}</p></main><div>{BODY}</div>",
     "article amid the story": f"<h1>Title</h1><p>{FIRST}<p>Short.</p><article><p>{SECOND}</p></article><p>End",
     "loose text around the article": f"<p>{CLUTTER}</p><article>{BODY}</article><p>{CLUTTER}</p>",
+    "sections named like furniture": f"""
+        <article><h1>Title</h1><section id="binary-search"><p>{FIRST}<p><span class="hljs-comment">Short.</span>
+        </section><section id="social-history"><p>{SECOND}<p>End</section></article>""",
+    "such sections in the main part": f"""
+        <main><h1>Title</h1><section id="intro"><p>{FIRST}<p>Short.</section>
+        <section id="binary-search"><p>{SECOND}<p>End</section></main><footer>{CLUTTER}</footer>""",
+    "article named like furniture": f'<article class="post comments-open">{MINOR_BODY}</article><aside>{FIRST}</aside>',
+    "nothing but a form": f"<form><nav>{CLUTTER}</nav><div>{MINOR_BODY}</div><footer>{CLUTTER}</footer></form>",
+    "lead in the header": f"<article><header><h2>Title</h2><p>{FIRST}</header><p>Short.<p>{SECOND}<p>End</article>",
+    "comments at the end of the article": f'<article>{BODY}<div id="comments"><p>{FIRST * 9}</div></article>',
 }
 
 
@@ -58,6 +69,29 @@ def test_the_article_is_found_in_any_layout(page):
     assert extract(page) == ARTICLE
 
 
+@pytest.mark.parametrize("page", LAYOUTS.values(), ids=LAYOUTS)
+def test_any_number_of_wrappers_changes_nothing(page):
+    assert extract("<div>" * 500 + page) == ARTICLE
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(1, 200), min_size=1, max_size=6), min_size=1, max_size=6))
+def test_nameless_parts_are_chosen_as_by_a_plain_sliding_window(parts):
+    page = "".join(f'<div class="p{at}">{"".join("<p>" + "x" * n for n in own)}</div>' for at, own in enumerate(parts))
+    lengths = [(at, length) for at, own in enumerate(parts) for length in [0, 0, 0, *own]]
+    sums = [(at, sum(length for _, length in lengths[place : place + 3])) for place, (at, _) in enumerate(lengths)]
+    hills = [[total for at, total in sums if at == part] for part in range(len(parts))]
+    volume, height = max((sum(hill), max(hill)) for hill in hills)
+    surging = [at for at, hill in enumerate(hills) if sum(hill) >= 0.6 * volume and max(hill) >= 0.6 * height]
+    assert extract(page).split() == ["x" * length for own in parts[surging[0] : surging[-1] + 1] for length in own]
+
+
+def test_without_surge_and_dive_the_furniture_of_every_sample_page_stays(sample_dir, monkeypatch):
+    pages = {page: extract(page) for (page,) in run_sql(sample_dir, "SELECT html FROM pages")[1]}
+    monkeypatch.setattr(html_text, "surge_and_dive", lambda weights, _: (0, len(weights)))
+    assert all(len(extract(page)) > len(article) for page, article in pages.items() if article)
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [
