@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnLike, column, recode
@@ -95,12 +95,13 @@ class LanguageModel:
         return bits
 
 
-def train(docs: DataFrame, order: int = 3, rows_per_language: int = 5000, max_grams: int = 2_000_000) -> LanguageModel:
+def train(docs: DataFrame, order: int = 3, rows_per_language: int = 5000, max_grams: int = 5_000_000) -> LanguageModel:
     """Learn from the ``text`` of the rows with a ``lang``. Rows with a null or empty one teach nothing.
 
     A language with more than ``rows_per_language`` distinct texts learns from about that many, chosen by
-    a hash of the text; copies count once. The model is bounded: the languages share ``max_grams`` equally,
-    and each keeps its most frequent contexts of ``order`` bytes with their next byte.
+    a hash of the text; copies count once. Every context of ``order`` bytes in that sample is kept with its
+    next byte. Each task gets the whole model, so more than ``max_grams`` of these in all are an error.
+    No rows give a model that knows no language.
     """
     if not 0 <= order <= 6:
         raise ValueError("the order must be from 0 to 6")
@@ -124,15 +125,15 @@ def train(docs: DataFrame, order: int = 3, rows_per_language: int = 5000, max_gr
                         grams, counts = np.unique(grams, return_counts=True)
                         yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
 
-    frequent_first = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     counts = (
         sample.mapInArrow(count_grams, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .withColumn("place", F.row_number().over(frequent_first))
-        .where(F.col("place") <= max(max_grams // len(sizes), 1))
+        .limit(max_grams + 1)
         .toArrow()
     )
+    if len(counts) > max_grams:
+        raise ValueError(f"the model has over {max_grams} grams; raise max_grams, or lower order or rows_per_language")
     languages = sorted(counts["lang"].unique().to_pylist())
     parts = (counts.filter(pc.field("lang") == language) for language in languages)
     trees = [ContextTree(part["gram"].to_numpy(), part["n"].to_numpy(), order) for part in parts]

@@ -92,8 +92,21 @@ def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     assert keep_identified(twins, model).isEmpty()
 
 
-def test_a_small_sample_and_a_small_model_still_tell_the_languages_apart(spark, labelled):
-    small = train(labelled.repartition(5), rows_per_language=10, max_grams=40)
+def test_training_keeps_every_context_or_refuses(spark):
+    training, unseen = sentence("aa", 1, 400), [sentence("aa", 2).encode(), sentence("bb", 2).encode()]
+    docs = frame(spark, [(training, "x")], "text string, lang string")
+    assert train(docs).code_lengths(unseen) == pytest.approx(model_of(training.encode(), 3).code_lengths(unseen))
+    with pytest.raises(ValueError, match="over 40 grams"):
+        train(docs, max_grams=40)
+
+
+def test_the_job_gives_no_rows_for_no_documents(spark, tmp_path):
+    frame(spark, [], "doc_id bigint, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert jobs.document_languages(spark, str(tmp_path)).collect() == []
+
+
+def test_a_small_sample_still_tells_the_languages_apart(spark, labelled):
+    small = train(labelled.repartition(5), rows_per_language=10)
     docs = documents(spark, [sentence("aa", 100), sentence("bb", 100)])
     assert_rows(docs.select("doc_id", identify("text", small).lang), [(0, "aa"), (1, "bb")])
 
