@@ -1,8 +1,9 @@
 """Finding licence notices, with DataFrame operations only.
 
-Known phrases are located word for word. Notices that are worded or ordered a little differently are
-found by an exact set-similarity join of text blocks with templates (Xiao et al., 2008): tokens are
-ordered by their frequency in the corpus, and prefix, length and positional filters leave few pairs to verify.
+Known phrases are located word for word. Notices that are worded a little differently are found by an
+exact set-similarity join of text blocks with templates (Xiao et al., 2008). A token is two neighbouring
+words. Tokens are ordered by their frequency in the corpus, and prefix, length and positional filters leave
+few pairs to verify.
 """
 
 import math
@@ -28,29 +29,53 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Sentences from the usual notices of public licences, and their labels. Those that differ from a
-# relative in a single word have under ten tokens, so that the default threshold asks for all of them.
+# The GNU licences by name and version, and the Creative Commons ones by their short and long names.
+_GNU = {
+    ("General", "2"): "gpl-2",
+    ("General", "3"): "gpl-3",
+    ("Library General", "2"): "lgpl",
+    ("Lesser General", "2.1"): "lgpl",
+    ("Lesser General", "3"): "lgpl",
+    ("Affero General", "3"): "agpl",
+}
+_GNU_WORDINGS = (
+    "GNU {0} Public License, version {1}",
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {0} Public License"
+    " as published by the Free Software Foundation, either version {1} of the License",
+)
+_CREATIVE_COMMONS = {
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+# The granting sentences and usual short notices of public licences, and their labels.
 TEMPLATES = {
     "Released under the MIT License": "mit",
     "SPDX-License-Identifier: MIT": "mit",
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+    ' documentation files (the "Software"), to deal in the Software without restriction': "mit",
     "Licensed under the Apache License, Version 2.0": "apache-2",
     "SPDX-License-Identifier: Apache-2.0": "apache-2",
-    "GNU General Public License, version 2": "gpl-2",
-    "GNU General Public License, version 3": "gpl-3",
-    "GNU Lesser General Public License": "lgpl",
-    "GNU Affero General Public License": "agpl",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
+    " that the following conditions are met": "bsd",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+    " granted, provided that the above copyright notice and this permission notice appear in all copies": "isc",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
-    "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
-    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": "isc",
     "This is free and unencumbered software released into the public domain": "unlicense",
-    "Licensed under CC BY-NC 4.0": "cc-by-nc",
-    "Creative Commons Attribution-NonCommercial": "cc-by-nc",
-    "Licensed under CC BY-SA 4.0": "cc-by-sa",
-    "Creative Commons Attribution-ShareAlike": "cc-by-sa",
+    **{wording.format(*licence): label for licence, label in _GNU.items() for wording in _GNU_WORDINGS},
+    "under version 2 of the GNU General Public License": "gpl-2",
+    "under version 3 of the GNU General Public License": "gpl-3",
+    **{f"CC {short}": f"cc-{short.lower()}" for short in _CREATIVE_COMMONS},
+    **{f"Creative Commons {long}": f"cc-{short.lower()}" for short, long in _CREATIVE_COMMONS.items()},
     "CC0 1.0 Universal": "cc0",
     "All rights reserved": "all-rights-reserved",
 }
+TOKEN_WORDS = 2
+# A match gives way to a better one in its block whose template has this share of its own tokens.
+RELATED_SHARE = 0.75
 THRESHOLD = 0.9
 # The templates are broadcast, so the size of their index is limited: about 32 MB.
 MAX_INDEXED_TOKENS = 8_000_000
@@ -69,6 +94,7 @@ class LicenseScan:
     templates: Mapping[str, str]
     # The templates' tokens, numbered from the one that the fewest blocks of the corpus have.
     ranks: Mapping[str, int]
+    token_words: int
 
     @classmethod
     def of(
@@ -77,6 +103,7 @@ class LicenseScan:
         phrases: Mapping[str, str] = PHRASES,
         templates: Mapping[str, str] = TEMPLATES,
         key: str = "doc_id",
+        token_words: int = TOKEN_WORDS,
     ) -> "LicenseScan":
         """Read the whole of every ``text``; ``phrases`` and ``templates`` map wordings to labels.
 
@@ -84,15 +111,23 @@ class LicenseScan:
         are lowered. A null text counts as empty. Every row is scanned by itself, even if its key is
         null or repeated. Other columns are ignored, and no rows give no rows.
         """
-        if not (phrases and templates and all(map(_tokens, [*phrases, *templates]))):
-            raise ValueError("give at least one phrase and one template, and a word in each")
-        vocabulary = sorted({token for template in templates for token in _tokens(template)})
+        tokens = {template: _tokens(template, token_words) for template in templates}
+        if not (phrases and templates and all(map(_tokens, phrases)) and all(tokens.values())):
+            raise ValueError(f"give phrases and templates, with a word in each and {token_words} in a template")
+        vocabulary = sorted({token for own in tokens.values() for token in own})
+        openers = sorted({token.partition(" ")[0] for token in vocabulary})
         lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
         blocks = F.transform(F.split(lowered, BLOCK_END), lambda block: F.regexp_extract_all(block, F.lit(WORD), 0))
-        # Only the tokens of templates can count towards containment, so a block is cut down to those.
-        token_sets = F.transform(
-            "blocks", lambda words: F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
-        )
+
+        def known_tokens(words: Column) -> Column:
+            """Only the tokens of templates can count towards containment, so a block is cut down to those."""
+
+            def token(word: Column, place: Column) -> Column:
+                return F.when(word.isin(openers), F.array_join(F.slice(words, place + 1, token_words), " "))
+
+            return F.array_distinct(F.filter(F.transform(words, token), lambda found: found.isin(vocabulary)))
+
+        token_sets = F.transform("blocks", known_tokens)
         documents = Scratch.lasting(docs.sparkSession).store(
             docs.select(column(key).alias("key"), blocks.alias("blocks"))
             .withColumn("words", F.flatten("blocks"))
@@ -106,14 +141,14 @@ class LicenseScan:
         )
         counts = dict(documents.select(F.explode(F.flatten("token_sets"))).groupBy("col").count().collect())
         rarest_first = sorted(vocabulary, key=lambda token: counts.get(token, 0))
-        return cls(documents, key, templates, {token: rank for rank, token in enumerate(rarest_first)})
+        return cls(documents, key, templates, {token: rank for rank, token in enumerate(rarest_first)}, token_words)
 
     def matches(self, threshold: float = THRESHOLD) -> DataFrame:
         """Every block that holds at least ``threshold`` of a template's distinct tokens.
 
         Returns the key, the ``block`` counted from 0, the ``template``, its ``label`` and the ``containment``.
         """
-        return self._matches(threshold).drop("row").withColumnRenamed("key", self.key)
+        return self._matches(threshold).drop("row", "wanted").withColumnRenamed("key", self.key)
 
     def report(self, threshold: float = THRESHOLD) -> DataFrame:
         """One row per document, with the key and these columns.
@@ -122,10 +157,14 @@ class LicenseScan:
         - ``n_base``: the places where a phrase stands; ``first_word`` and ``last_word`` are the
           smallest and largest start, counted from 0, or null
         - ``base_labels``: the phrases' labels, and ``labels``: those and the templates', both
-          distinct, sorted and joined by commas
+          distinct, sorted and joined by commas. Of related templates that match one block, only the
+          most fully contained and then the longest counts, so that a licence is not taken for its relative
         - ``score``: 1 for a phrase, else the best containment of a match, else 0
         """
-        matched = self._matches(threshold).groupBy("row")
+        found = F.collect_list(F.struct("containment", "wanted", "label")).alias("found")
+        by_block = self._matches(threshold).repartition("row").groupBy("row", "block").agg(found)
+        best = F.filter("found", lambda match: ~F.exists("found", lambda other: _displaces(other, match)))
+        matched = by_block.select("row", F.inline(best)).groupBy("row")
         matched = matched.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
         base_labels, starts = F.col("places.label"), F.col("places.start")
         return self.documents.join(matched, "row", "left").select(
@@ -166,7 +205,7 @@ class LicenseScan:
         return (
             probes.join(F.broadcast(index), "rank")
             .where(long_enough & enough_left & verified)
-            .select("row", "key", "block", "template", "label", containment.alias("containment"))
+            .select("row", "key", "block", "template", "label", containment.alias("containment"), "wanted")
         )
 
     def _template_prefixes(self, threshold: float) -> list[dict]:
@@ -175,7 +214,7 @@ class LicenseScan:
             raise ValueError("the threshold must be above 0 and at most 1")
         entries = []
         for template, label in self.templates.items():
-            wanted = sorted({self.ranks[token] for token in _tokens(template)})
+            wanted = sorted({self.ranks[token] for token in _tokens(template, self.token_words)})
             needed = math.ceil(Fraction(str(threshold)) * len(wanted))
             facts = {"template": template, "label": label, "wanted": wanted, "needed": needed}
             prefix = wanted[: len(wanted) - needed + 1]
@@ -185,8 +224,15 @@ class LicenseScan:
         return entries
 
 
-def _tokens(wording: str) -> list[str]:
-    return re.findall(WORD, wording.encode().lower().decode())
+def _tokens(wording: str, token_words: int = 1) -> list[str]:
+    words = re.findall(WORD, wording.encode().lower().decode())
+    return [" ".join(words[start : start + token_words]) for start in range(len(words) - token_words + 1)]
+
+
+def _displaces(one: Column, other: Column) -> Column:
+    merits = [F.struct(match["containment"], F.size(match["wanted"])) for match in (one, other)]
+    shared = F.size(F.array_intersect(one["wanted"], other["wanted"]))
+    return (merits[0] > merits[1]) & (shared >= RELATED_SHARE * F.size(other["wanted"]))
 
 
 def _listed(labels: Column) -> Column:

@@ -10,12 +10,17 @@ from tests.llm.support import assert_starts_like_sql, documents, keyed_documents
 from tests.support import assert_rows, physical_plan
 
 
-def test_the_filters_lose_no_match_of_the_brute_force_join(spark):
-    templates = {text(prose(seed, 2 + seed, vocabulary=25)): f"label{seed}" for seed in range(14)}
-    blocks = [[prose(100 + 4 * doc + at, (doc + at) % 30, vocabulary=30) for at in range(4)] for doc in range(90)]
-    scan = LicenseScan.of(documents(spark, [".\n".join(map(text, own)) for own in blocks]), templates=templates)
+@pytest.mark.parametrize("width, vocabulary", [(1, 25), (2, 5)])
+def test_the_filters_lose_no_match_of_the_brute_force_join(spark, width, vocabulary):
+    def tokens(words: list[str]) -> set[tuple]:
+        return set(zip(*(words[start:] for start in range(width))))
+
+    templates = {text(prose(seed, 2 + seed, vocabulary)): f"label{seed}" for seed in range(14)}
+    blocks = [[prose(100 + 4 * doc + at, (doc + at) % 30, vocabulary * 6 // 5) for at in range(4)] for doc in range(90)]
+    docs = documents(spark, [".\n".join(map(text, own)) for own in blocks])
+    scan = LicenseScan.of(docs, templates=templates, token_words=width)
     pairs = [
-        (doc, at, template, label, Fraction(len(set(block) & set(template.split())), len(set(template.split()))))
+        (doc, at, template, label, Fraction(len(tokens(block) & (wanted := tokens(template.split()))), len(wanted)))
         for doc, own in enumerate(blocks)
         for at, block in enumerate(own)
         for template, label in templates.items()
@@ -27,12 +32,13 @@ def test_the_filters_lose_no_match_of_the_brute_force_join(spark):
 
 
 def test_tokens_are_ordered_by_the_number_of_blocks_that_have_them(spark):
-    scan = LicenseScan.of(documents(spark, ["a b b b.\na", "a b c"]), templates={"a b c d": "x"})
+    scan = LicenseScan.of(documents(spark, ["a b b b.\na", "a b c"]), templates={"a b c d": "x"}, token_words=1)
     assert list(scan.ranks) == ["d", "c", "b", "a"]
 
 
 def test_reports_worked_by_hand(spark):
-    reworded = "Permission is granted, free of charge, to any\nperson obtaining a copy of this software"
+    reworded = """Permission is granted, free of charge, to any person obtaining a copy of this software
+        and associated documentation files (the "Software"), to deal in the Software without restriction"""
     rows = [
         (1, None),
         (2, "CC-BY-NC, cc by\n\nnc; Under the MIT License"),
@@ -47,7 +53,7 @@ def test_reports_worked_by_hand(spark):
         (1, 0, 0, None, None, "", "", 0.0),
         (2, 10, 3, 0, 6, "cc-by-nc,mit", "cc-by-nc,mit", 1.0),
         (3, 12, 0, None, None, "", "", 0.0),
-        *[(None, 15, 0, None, None, "", "mit", 14 / 15)] * 2,
+        *[(None, 28, 0, None, None, "", "mit", 25 / 27)] * 2,
         (4, 3, 0, None, None, "", "", 0.0),
         (4, 9, 0, None, None, "", "gpl-3", 1.0),
         (5, 200_005, 1, 200_000, 200_000, "apache-2", "apache-2", 1.0),
@@ -55,6 +61,32 @@ def test_reports_worked_by_hand(spark):
     assert_rows(LicenseScan.of(with_clashing_columns(keyed_documents(spark, rows))).report(), expected)
 
 
+def test_a_notice_gets_its_own_label_and_not_that_of_a_relative(spark):
+    gnu = """This library is free software; you can redistribute it and/or
+        modify it under the terms of the GNU {0} Public License as published by the Free Software
+        Foundation; either version {1} of the License, or (at your option) any later version.
+
+        See the GNU {0} Public License for more details."""
+    combining = """You have permission to link or combine any covered work with a work licensed
+        under version 3 of the GNU Affero General Public License into a single combined work.
+        If this is what you want to do, use the GNU Lesser General Public License instead of this License."""
+    expected = {
+        "We reserved seats for all the human rights speakers.": "",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc,cc-by-nc-sa",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+        gnu.format("Lesser General", "3"): "lgpl",
+        gnu.format("Lesser General", "2.1"): "lgpl",
+        gnu.format("Affero General", "3"): "agpl",
+        gnu.format("General", "2"): "gpl-2",
+        f"GNU GENERAL PUBLIC LICENSE\nVersion 3\n\n{combining}\n\n{gnu.format('General', '3')}": "gpl-3",
+        """Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:""": "bsd",
+        "Choose the GNU General Public License version 2 or CC BY-SA.": "cc-by-sa,gpl-2",
+    }
+    report = LicenseScan.of(documents(spark, expected)).report()
+    assert_rows(report.select("doc_id", "labels"), enumerate(expected.values()))
+
+
 def test_texts_are_split_once_and_no_python_runs_in_tasks(spark, sample_dir, monkeypatch):
     plans, store = [], Scratch.store
     monkeypatch.setattr(Scratch, "store", lambda scratch, df: plans.append(physical_plan(df)) or store(scratch, df))
