@@ -6,6 +6,8 @@ text). These jobs report digests and counts, which can be compared between runs;
 return the texts, ids, spans and files.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tablecraft.llm.conversation_repair import repair_report, repair_segments, r
 from tablecraft.llm.html_text import main_text
 from tablecraft.llm.manifest import DOCUMENT_FIELDS, Manifest
 from tablecraft.llm.minhash_dedup import minhash_components
-from tablecraft.llm.permutation_index import PermutationIndex, usable_vectors
+from tablecraft.llm.permutation_index import nearest_neighbours, usable_vectors
 from tablecraft.llm.tables import read_corpus_table, tokenizer_file
 from tablecraft.llm.token_counts import TokenCounter, count_tokens
 from tablecraft.llm.warc import write_archives
@@ -69,14 +71,21 @@ def nearest_embeddings(
     spark: SparkSession, data_dir: str, neighbours: int = 20, query_every: int = 20, recall: float = 0.97
 ) -> DataFrame:
     """Find the nearest of all embeddings to each one whose id is a multiple of ``query_every``."""
-    index = PermutationIndex.build(usable_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet")))
-    queries = index.vectors.where(F.col("id") % query_every == 0)
-    return index.search(queries, neighbours, index.calibrate(queries, neighbours, recall))
+    vectors = usable_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return nearest_neighbours(vectors, F.col("id") % query_every == 0, neighbours, recall)
+
 
+def license_report(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = licenses.THRESHOLD,
+    templates: Mapping[str, str] = licenses.TEMPLATES,
+) -> DataFrame:
+    """Label every document with the licences whose phrases or notices it contains.
 
-def license_report(spark: SparkSession, data_dir: str, threshold: float = licenses.THRESHOLD) -> DataFrame:
-    """Label every document with the licences whose phrases or notices it contains."""
-    return licenses.LicenseScan.of(_texts(spark, data_dir)).report(threshold)
+    ``templates`` maps the wording of each notice, which should be one sentence, to its label.
+    """
+    return licenses.LicenseScan.of(_texts(spark, data_dir), templates=templates).report(threshold)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = jaccard_join.THRESHOLD) -> DataFrame:

@@ -4,28 +4,40 @@ A vector is represented by its nearest pivots, in order, and posted with those p
 inverted file. Vectors that see the pivots in a similar order are close, so a query ranks the rows by
 Spearman's footrule distance between the orders, and scores only the closest share of them exactly.
 
-The index is cut into shards of bounded size by a hash of the id, each with inverted files of its own.
-No pivot and no cluster of equal vectors can therefore overload a task.
+Across the cluster, each row is filed under the nearest of some coarse pivots, and a query visits only
+the files of its own nearest ones. A file is cut into shards of bounded size by a hash of the id, so no
+cluster of equal vectors can overload a task. Rows get one more component, which makes all equally long,
+so that angles rank inner products (Bachrach et al., 2014).
 """
 
 import math
+import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import column
+from tablecraft.functions.columns import column, constant
 from tablecraft.llm.scratch import Scratch
 from tablecraft.llm.tables import drawn_by_hash
 from tablecraft.llm.words import offsets, ranges
+from tablecraft.operators.joins import Lookup
 
 ROWS_PER_SHARD = 8192
+ROWS_PER_FILE = 2048
+# Vectors of each length have an index of their own.
+MAX_LENGTHS = 100
 _BYTES_PER_SHARD = 8 << 20
+# The coarse pivots travel with the tasks. Beyond this size, files grow instead of multiplying.
+_COARSE_PIVOT_BYTES = 64 << 20
 _SHARD = "shard bigint, ids binary, vectors binary, file_bounds binary, posted_rows binary, posted_positions binary"
-_FOUND = "query_id bigint, vec_id bigint, score double, share_closer double"
+_FOUND = "query_id bigint, vec_id bigint, score double, share_closer double, files_closer bigint"
 
 
 def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -40,18 +52,55 @@ def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddin
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, recall: float = 0.97) -> DataFrame:
+    """``PermutationIndex.search`` for those of some ``usable_vectors`` that are queries, at a measured ``recall``.
+
+    Vectors of different lengths have no inner product, so each query is searched among all vectors of its
+    own length. More than ``MAX_LENGTHS`` lengths are an error, and no rows give no rows.
+    """
+    vectors = Scratch.lasting(vectors.sparkSession).store(vectors)
+    lengths = vectors.where(is_query).select(F.size("vector")).distinct().take(MAX_LENGTHS + 1)
+    if len(lengths) > MAX_LENGTHS:
+        raise ValueError(f"the vectors have more than {MAX_LENGTHS} different lengths")
+
+    def search(length: int) -> DataFrame:
+        index = PermutationIndex.build(vectors.where(F.size("vector") == length))
+        queries = index.vectors.where(is_query)
+        return index.search(queries, k, index.calibrate(queries, k, recall))
+
+    return reduce(DataFrame.union, (search(length) for (length,) in lengths or [(0,)]))
+
+
+class Effort(NamedTuple):
+    """A query visits this many ``files``, and scores this ``share`` of their rows exactly."""
+
+    files: int
+    share: float
+
+
+EXHAUSTIVE = Effort(files=2**31, share=1.0)
+
+
 @dataclass(frozen=True)
 class Pivots:
-    """Unit vectors, of which each row remembers the ``depth`` nearest."""
+    """Unit vectors, of which each row remembers the ``depth`` nearest. No row is longer than ``radius``."""
 
     directions: np.ndarray
     depth: int
+    radius: float
 
-    def nearest(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector the numbers of its nearest pivots by angle, nearest first."""
+    def of_rows(self, vectors: np.ndarray) -> np.ndarray:
+        """For each indexed vector the numbers of its nearest pivots, nearest first."""
+        return self._nearest(_lifted(vectors, self.radius))
+
+    def of_queries(self, vectors: np.ndarray) -> np.ndarray:
+        """The same for queries, whose length does not matter."""
+        return self._nearest(np.pad(vectors / np.abs(vectors).max(axis=1, keepdims=True), [(0, 0), (0, 1)]))
+
+    def _nearest(self, points: np.ndarray) -> np.ndarray:
         orders = []
-        for start in range(0, len(vectors), 1024):
-            remoteness = -(_directions(vectors[start : start + 1024]) @ self.directions.T)
+        for part in np.array_split(points, 1 + (len(points) * len(self.directions) >> 20)):
+            remoteness = -(part @ self.directions.T)
             chosen = np.argpartition(remoteness, self.depth - 1, axis=1)[:, : self.depth]
             orders.append(np.take_along_axis(chosen, np.take_along_axis(remoteness, chosen, 1).argsort(axis=1), 1))
         return np.concatenate(orders)
@@ -72,7 +121,7 @@ class Shard:
         """Index a table of ``id`` and ``vector``."""
         rows = rows.sort_by("id")
         vectors = _matrix(rows["vector"])
-        posted = pivots.nearest(vectors).ravel()
+        posted = pivots.of_rows(vectors).ravel()
         posted_rows, positions = np.divmod(np.argsort(posted, kind="stable"), pivots.depth)
         bounds = offsets(np.bincount(posted, minlength=len(pivots.directions)))
         return cls(rows["id"].to_numpy(), vectors, bounds, posted_rows.astype(np.int32), positions.astype(np.int16))
@@ -122,71 +171,117 @@ class Shard:
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The indexed ``vectors``, as ``id`` and ``vector``, and their stored ``shards``."""
+    """The indexed ``vectors``, as ``id`` and ``vector``, and their stored ``shards``.
+
+    The file of each ``coarse`` pivot has so many rows, and the shards from its ``first_shards`` to the next one's.
+    """
 
     vectors: DataFrame
     shards: DataFrame
-    shard_count: int
-    rows_per_shard: int
     pivots: Pivots
+    coarse: Pivots
+    file_rows: np.ndarray
+    first_shards: np.ndarray
+    rows_per_shard: int
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, pivot_count: int = 1024, depth: int = 64, rows_per_shard: int = ROWS_PER_SHARD
+        cls,
+        vectors: DataFrame,
+        pivot_count: int = 1024,
+        depth: int = 64,
+        rows_per_shard: int = ROWS_PER_SHARD,
+        rows_per_file: int = ROWS_PER_FILE,
     ) -> "PermutationIndex":
-        """Index every one of some ``usable_vectors``; ``pivot_count`` of them, drawn by hash, are the pivots.
+        """Index every one of some ``usable_vectors`` of one length, which are read several times.
 
-        If lengths differ, only the vectors of the most common length take part, the shorter on a tie.
+        Rows drawn by hash are the pivots: ``pivot_count`` of them, and a coarse one for every ``rows_per_file``.
         """
-        scratch = Scratch.lasting(vectors.sparkSession)
-        vectors = scratch.store(vectors)
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = vectors.where(F.size("vector") == dimensions)
-        drawn = drawn_by_hash(vectors, count, pivot_count, "id").toArrow()["vector"]
-        directions = np.unique(_directions(_matrix(drawn)), axis=0) if count else np.ones((1, 1))
-        pivots = Pivots(directions, min(depth, len(directions)))
+        norm = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+        size = F.size("vector")
+        count, radius, dimensions, longest = vectors.agg(F.count("*"), F.max(norm), F.min(size), F.max(size)).first()
+        if dimensions != longest:
+            raise ValueError(f"the vectors have from {dimensions} to {longest} components; see nearest_neighbours")
+        radius, dimensions = min(radius or 1.0, sys.float_info.max), dimensions or 1
+        files = max(min(count // rows_per_file, _COARSE_PIVOT_BYTES // (8 * dimensions)), 1)
+        drawn = drawn_by_hash(vectors, count, max(pivot_count, files), "id").toArrow()["vector"]
+        drawn = _lifted(_matrix(drawn) if count else np.ones((1, 1)), radius)
+        directions = np.unique(drawn[:pivot_count], axis=0)
+        pivots = Pivots(directions, min(depth, len(directions)), radius)
+        coarse = Pivots(np.unique(drawn[:files], axis=0), 1, radius)
+
+        @F.arrow_udf("bigint")
+        def file_of(own: pa.Array) -> pa.Array:
+            return pa.array(coarse.of_rows(_matrix(own))[:, 0])
 
         def index(key: tuple, rows: pa.Table) -> pa.Table:
             return pa.Table.from_pylist([{"shard": key[0].as_py(), **Shard.build(rows, pivots).to_row()}])
 
+        filed = vectors.withColumn("file", file_of("vector").cast("int"))
+        counts = dict(filed.groupBy("file").count().collect())
+        file_rows = np.array([counts.get(file, 0) for file in range(len(coarse.directions))])
         rows_per_shard = min(rows_per_shard, math.ceil(_BYTES_PER_SHARD / (8 * dimensions)))
-        shard_count = max(math.ceil(count / rows_per_shard), 1)
-        shards = vectors.withColumn("shard", _dealt(shard_count)).groupBy("shard").applyInArrow(index, _SHARD)
-        return cls(vectors, scratch.store(shards), shard_count, rows_per_shard, pivots)
+        first_shards = offsets(file_rows // rows_per_shard + 1)
+        first, end = (F.get(constant(first_shards.tolist(), "array<bigint>"), F.col("file") + step) for step in (0, 1))
+        shards = filed.withColumn("shard", first + _dealt(end - first)).groupBy("shard").applyInArrow(index, _SHARD)
+        shards = Scratch.lasting(vectors.sparkSession).store(shards)
+        return cls(vectors, shards, pivots, coarse, file_rows, first_shards, rows_per_shard)
 
-    def calibrate(self, queries: DataFrame, k: int, recall: float = 0.97, sample_size: int = 200) -> float:
-        """The share of the rows that ``search`` must score exactly to reach this ``recall``.
+    def calibrate(self, queries: DataFrame, k: int, recall: float = 0.97, sample_size: int = 200) -> Effort:
+        """The effort that ``search`` needs to reach this ``recall``.
 
-        It is measured: ``sample_size`` of the queries, drawn by hash, are searched exhaustively to see
-        how far down the footrule ranking their true neighbours stand.
+        It is measured: ``sample_size`` of the queries, drawn by hash, are searched exhaustively to see how
+        far down the files and the footrule ranking their true neighbours stand. Each may cause half the misses.
         """
         sample = drawn_by_hash(queries, queries.count(), sample_size, "id", F.lit("calibration"))
-        truth = self._nearest(sample, k, share=1.0)
-        return truth.agg(F.percentile("share_closer", recall)).first()[0] or 0.0
+        reaches = (F.percentile(name, (1 + recall) / 2) for name in ("files_closer", "share_closer"))
+        files, share = self._nearest(sample, k, EXHAUSTIVE).agg(*reaches).first()
+        return Effort(math.ceil(files or 0) + 1, share or 0.0)
 
-    def search(self, queries: DataFrame, k: int, share: float) -> DataFrame:
-        """The ``k`` nearest found for each of some ``usable_vectors``, other than the row with its own id.
+    def search(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+        """The ``k`` nearest found for each of some vectors of the index's length, other than the row with its id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product. Ties
-        go to the smaller id. A query gets all rows if there are no more than ``k``, and none if its
-        length is not that of the index. A ``share`` of 1 is an exhaustive search.
+        go to the smaller id, and a query gets all rows if there are no more than ``k``.
         """
-        return self._nearest(queries, k, share).select("query_id", "rank", "vec_id", "score")
-
-    def _nearest(self, queries: DataFrame, k: int, share: float) -> DataFrame:
-        pivots = self.pivots
-        queries = queries.where(F.size("vector") == pivots.directions.shape[1])
-        batches = max(math.ceil(queries.count() / self.rows_per_shard), 1)
+        return self._nearest(queries, k, effort).select("query_id", "rank", "vec_id", "score")
+
+    def visits(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+        """Each query once for every ``shard`` of its nearest files, and of further ones until they have ``k`` rows."""
+        file_rows, first_shards = self.file_rows, self.first_shards
+        coarse = replace(self.coarse, depth=min(max(effort.files, k + 1 + np.sum(file_rows == 0)), len(file_rows)))
+
+        @F.arrow_udf("array<struct<shard: bigint, files_closer: bigint>>")
+        def route(vectors: pa.Array) -> pa.Array:
+            orders = coarse.of_queries(_matrix(vectors))
+            rows_before = np.cumsum(file_rows[orders], axis=1) - file_rows[orders]
+            places = np.broadcast_to(np.arange(coarse.depth), orders.shape)
+            lengths = np.diff(first_shards)[orders] * ((places < effort.files) | (rows_before <= k))
+            fields = [ranges(first_shards[orders].ravel(), lengths.ravel()), np.repeat(places.ravel(), lengths.ravel())]
+            stops = pa.StructArray.from_arrays(fields, ["shard", "files_closer"])
+            return pa.ListArray.from_arrays(offsets(lengths.sum(axis=1)).astype(np.int32), stops)
+
+        # So marked, the function is not run a second time for a filter on its result.
+        routed = queries.withColumn("stops", route.asNondeterministic()("vector"))
+        return routed.select("id", "vector", F.inline("stops"))
+
+    def _nearest(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+        pivots, names = self.pivots, [field.split()[0] for field in _FOUND.split(",")]
 
         def probe(stored: pa.Table, asked: pa.Table) -> pa.Table:
-            empty = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))
-            found = [empty, *(row for cells in stored.to_pylist() for row in _probe(cells, asked, pivots, k, share))]
-            return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score", "share_closer"])
-
-        shards = self.shards.withColumn("batch", _each_of(batches))
-        asked = queries.withColumn("batch", _dealt(batches)).withColumn("shard", _each_of(self.shard_count))
-        found = shards.groupBy("shard", "batch").cogroup(asked.groupBy("shard", "batch")).applyInArrow(probe, _FOUND)
+            empty = [np.empty(0, kind) for kind in (np.int64, np.int64, float, float, np.int64)]
+            found = (row for cells in stored.to_pylist() for row in _probe(cells, asked, pivots, k, effort.share))
+            return pa.table(list(map(np.concatenate, zip(empty, *found))), names)
+
+        # A shard that many queries visit is copied, so that each copy answers a bounded batch of them.
+        visits = self.visits(queries, k, effort)
+        batches = F.ceil(F.count("*") / self.rows_per_shard).alias("batches")
+        demand = Lookup.of(visits.groupBy("shard").agg(batches), "shard")
+        asked = demand.attach(visits, "inner").withColumn("batch", _dealt(F.col("batches")))
+        shards = demand.attach(self.shards, "inner", even_keys=True)
+        shards = shards.withColumn("batch", F.expr("explode(sequence(0L, batches - 1))"))
+        sides = [side.drop("batches").groupBy("shard", "batch") for side in (shards, asked)]
+        found = sides[0].cogroup(sides[1]).applyInArrow(probe, _FOUND)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
@@ -195,23 +290,20 @@ def _probe(cells: dict, queries: pa.Table, pivots: Pivots, k: int, share: float)
     if not len(queries):
         return
     shard, vectors = Shard.from_row(cells), _matrix(queries["vector"])
-    for query_id, vector, order in zip(queries["id"].to_numpy(), vectors, pivots.nearest(vectors)):
+    asked = zip(queries["id"].to_numpy(), queries["files_closer"].to_numpy(), vectors, pivots.of_queries(vectors))
+    for query_id, files_closer, vector, order in asked:
         ids, scores, closer = shard.search(query_id, vector, order, k, share)
-        yield np.full(len(ids), query_id), ids, scores, closer
-
-
-def _dealt(count: int) -> Column:
-    return F.pmod(F.xxhash64("id", F.lit("shard")), F.lit(count))
+        yield np.full(len(ids), query_id), ids, scores, closer, np.full(len(ids), files_closer)
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _dealt(count: Column) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit("shard")), count)
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
+def _lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
+    scaled = vectors / radius
+    return np.column_stack([scaled, np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))])

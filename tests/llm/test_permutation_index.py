@@ -3,16 +3,29 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft.llm import jobs, sql
-from tablecraft.llm.permutation_index import PermutationIndex, Pivots, Shard, usable_vectors
+from tablecraft.llm.permutation_index import (
+    EXHAUSTIVE,
+    Effort,
+    PermutationIndex,
+    Pivots,
+    Shard,
+    nearest_neighbours,
+    usable_vectors,
+)
 from tests.llm.support import run_sql, with_clashing_columns
 from tests.support import NAN, assert_rows, frame
 
 
-def index_of(spark, rows, **options) -> PermutationIndex:
+def vectors_of(spark, rows):
     table = with_clashing_columns(frame(spark, rows, "vec_id bigint, embedding array<double>"))
-    return PermutationIndex.build(usable_vectors(table.selectExpr("*", "0 AS id", "0 AS vector")), **options)
+    return usable_vectors(table.selectExpr("*", "0 AS id", "0 AS vector")).checkpoint()
+
+
+def index_of(spark, rows, **options) -> PermutationIndex:
+    return PermutationIndex.build(vectors_of(spark, rows), **options)
 
 
 def brute_force(vectors: np.ndarray, every: int, k: int) -> list[tuple]:
@@ -30,10 +43,12 @@ def recall(found, expected) -> float:
 
 def test_inverted_files_give_the_footrule_distance_of_the_truncated_orders():
     draw = np.random.default_rng(1)
-    vectors, pivots = draw.normal(size=(50, 6)), Pivots(draw.normal(size=(20, 6)), depth=5)
+    vectors, directions = draw.normal(size=(50, 6)), draw.normal(size=(20, 6))
+    pivots = Pivots(np.pad(directions, [(0, 0), (0, 1)]), depth=5, radius=10.0)
     shard = Shard.from_row(Shard.build(pa.table({"id": range(50), "vector": vectors.tolist()}), pivots).to_row())
-    positions = np.minimum(np.argsort(np.argsort(-vectors @ pivots.directions.T, axis=1), axis=1), 5)
-    assert shard.footrule(pivots.nearest(vectors)[7]).tolist() == np.abs(positions - positions[7]).sum(axis=1).tolist()
+    positions = np.minimum(np.argsort(np.argsort(-vectors @ directions.T, axis=1), axis=1), 5)
+    distances = shard.footrule(pivots.of_queries(vectors)[7])
+    assert distances.tolist() == np.abs(positions - positions[7]).sum(axis=1).tolist()
 
 
 @pytest.mark.parametrize("spread", [0.0, 0.4], ids=["equal lengths", "unequal lengths"])
@@ -43,25 +58,43 @@ def test_calibrated_search_finds_nine_in_ten_neighbours_without_scoring_most_row
     vectors *= draw.lognormal(0, spread, (4000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
     index = index_of(spark, enumerate(vectors.tolist()), rows_per_shard=1500)
     queries = index.vectors.where("id % 10 = 0")
-    share = index.calibrate(queries, 10, sample_size=50)
-    assert index.shard_count == 3 and share < 0.4
-    assert recall(index.search(queries, 10, share).collect(), brute_force(vectors, 10, 10)) >= 0.9
+    effort = index.calibrate(queries, 10, sample_size=50)
+    assert index.shards.count() == 3 and effort.share < 0.4
+    assert recall(index.search(queries, 10, effort).collect(), brute_force(vectors, 10, 10)) >= 0.9
+
+
+def test_a_query_visits_few_files_of_clustered_vectors(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(41, 24))[np.arange(6000) % 41] + draw.normal(0, 0.3, (6000, 24))
+    index = index_of(spark, enumerate(vectors.tolist()), rows_per_file=60)
+    queries = index.vectors.where("id % 20 = 0")
+    effort = index.calibrate(queries, 10, sample_size=50)
+    assert index.visits(queries, 10, effort).count() <= 0.15 * 300 * index.shards.count()
+    assert recall(index.search(queries, 10, effort).collect(), brute_force(vectors, 20, 10)) >= 0.9
+
+
+def test_each_length_is_searched_among_its_own(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (3, [1.0, 1.0]), (2, [1.0, 2.0, 3.0]), (5, [1.0, 0.0, 1.0])]
+    found = nearest_neighbours(vectors_of(spark, rows), F.col("id") % 2 == 0, 5)
+    assert_rows(found, [(0, 1, 1, 2.0), (0, 2, 3, 1.0), (2, 1, 5, 4.0)])
+    with pytest.raises(ValueError, match="from 2 to 3 components"):
+        index_of(spark, rows)
 
 
 def test_a_third_of_the_rows_being_equal_gives_ties_to_the_smaller_ids(spark):
     vectors = np.random.default_rng(3).normal(size=(300, 8))
     vectors[::3] = 9 * vectors[0]
-    index = index_of(spark, enumerate(vectors.tolist()), rows_per_shard=40)
-    assert_rows(index.search(index.vectors.where("id % 6 = 0"), 5, share=0.0), brute_force(vectors, 6, 5))
-    assert_rows(index.search(index.vectors.where("id % 7 = 0"), 5, share=1.0), brute_force(vectors, 7, 5))
+    index = index_of(spark, enumerate(vectors.tolist()), rows_per_shard=40, rows_per_file=30)
+    assert_rows(index.search(index.vectors.where("id % 6 = 0"), 5, Effort(1, 0.0)), brute_force(vectors, 6, 5))
+    assert_rows(index.search(index.vectors.where("id % 7 = 0"), 5, EXHAUSTIVE), brute_force(vectors, 7, 5))
 
 
 def test_unusable_rows_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (1, [-2.0, 1.0]), (2, [3.0, 3.0]), (2, [3.0, 3.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
-    index = index_of(spark, [*usable, *enumerate(unusable, 10), (None, [5.0, 5.0])])
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [-math.inf, 1.0]]
+    index = index_of(spark, [*usable, *enumerate(unusable, 10), (None, [5.0, 5.0])], rows_per_file=1)
     assert index.vectors.count() == 3
-    assert_rows(index.search(index.vectors.where("id = 0"), 20, 0.0), [(0, 1, 2, 3.0), (0, 2, 1, -2.0)])
+    assert_rows(index.search(index.vectors.where("id = 0"), 20, Effort(1, 0.0)), [(0, 1, 2, 3.0), (0, 2, 1, -2.0)])
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
