@@ -1,5 +1,6 @@
 """Items that occur together in a list column. Every list must be free of repeats and nulls."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,8 @@ from tablecraft.sources.workspace import materialize
 
 # How many items of a long list one task pairs with the items after them.
 STRIP_WIDTH = 32
+# The search for the top pairs divides its threshold by at most this much from one pass to the next.
+THRESHOLD_FALL = 4
 
 
 def _lists_with_pairs(df: DataFrame, items: ColumnLike) -> DataFrame:
@@ -63,12 +66,46 @@ def frequent_pairs(df: DataFrame, key: str, items: ColumnLike, min_lists: int) -
     A pair is no more frequent than either of its items (Agrawal and Srikant, 1994), so rarer items
     leave the lists before any pair is formed. The counts are exact.
     """
-    entries = _lists_with_pairs(df, items).select(column(key).alias("list"), F.explode("items").alias("item"))
-    frequent = entries.groupBy("item").count().where(F.col("count") >= min_lists).select("item")
-    thinned = lookup_join(entries, frequent, "item", "left_semi").groupBy("list").agg(
-        F.collect_list("item").alias("items")
-    )
-    return pair_counts(thinned, "items").where(F.col("lists") >= min_lists)
+    entries = _entries(df, key, items)
+    return _pairs_of_frequent(entries, entries.groupBy("item").count(), min_lists).where(F.col("lists") >= min_lists)
+
+
+def top_pairs(df: DataFrame, key: str, items: ColumnLike, k: int) -> DataFrame:
+    """The ``k`` rows of ``pair_counts`` with the most lists, exactly; ties go to the first items.
+
+    An item's frequency bounds that of its pairs, so only items that reach a threshold are paired. It
+    starts at the most that ``k`` pairs could have and falls until the ``k``-th best pair found reaches it,
+    but never below that pair. Should fewer than ``k`` pairs meet twice, the others are the first by
+    name, and those lie among the first ``k + 1`` items of their lists.
+    """
+    lists = materialize(_lists_with_pairs(df, items).select(column(key).alias("list"), "items"))
+    entries = _entries(lists, "list", "items")
+    frequencies = materialize(entries.groupBy("item").count().where("count > 1"))
+    order, items_needed = [F.desc("lists"), "item_a", "item_b"], math.isqrt(2 * k) + 2
+    commonest = frequencies.select("count").orderBy(F.desc("count")).take(items_needed)
+    threshold = min((count for (count,) in commonest), default=2)
+    while True:
+        best = materialize(_pairs_of_frequent(entries, frequencies, threshold).orderBy(order).limit(k))
+        found, lowest = best.agg(F.count("*"), F.min("lists")).first()
+        reached = lowest if found == k else 0
+        if reached >= threshold:
+            return best.orderBy(order)
+        if threshold == 2:
+            break
+        threshold = max(reached, threshold // THRESHOLD_FALL, 2)
+    earliest = pair_counts(lists, F.slice("items", 1, k + 1)).withColumn("lists", F.lit(1))
+    both = best.union(earliest).groupBy("item_a", "item_b").agg(F.max("lists").alias("lists"))
+    return both.orderBy(order).limit(k)
+
+
+def _entries(df: DataFrame, key: str, items: ColumnLike) -> DataFrame:
+    return _lists_with_pairs(df, items).select(column(key).alias("list"), F.explode("items").alias("item"))
+
+
+def _pairs_of_frequent(entries: DataFrame, frequencies: DataFrame, min_lists: int) -> DataFrame:
+    frequent = frequencies.where(F.col("count") >= min_lists).select("item")
+    thinned = lookup_join(entries, frequent, "item", "left_semi").groupBy("list")
+    return pair_counts(thinned.agg(F.collect_list("item").alias("items")), "items")
 
 
 def repeat_links(df: DataFrame, key: str, items: ColumnLike) -> DataFrame:

@@ -42,14 +42,9 @@ def frequent_partners(films: DataFrame, one_in: int) -> DataFrame:
     return frequent.toDF("actor_a", "actor_b", "films_estimate").withColumn("total_pairs", F.lit(pairings).cast("long"))
 
 
-def closest_partners(films: DataFrame) -> DataFrame:
-    """The one pair with the most shared films; ties go to the first names.
-
-    The best pair among a few stars sets a bar that spares counting pairs of rarely seen actors.
-    """
-    bar = shared_films_of_stars(films, stars=10).agg(F.max("films")).first()[0] or 1
-    contenders = pairs.frequent_pairs(films, "row_id", names("actor"), bar).toDF(*_PAIR_COLUMNS)
-    return contenders.orderBy(F.desc("films"), "actor_a", "actor_b").limit(1)
+def closest_partners(films: DataFrame, count: int = 1) -> DataFrame:
+    """The ``count`` pairs with the most shared films, best first; ties go to the first names."""
+    return pairs.top_pairs(films, "row_id", names("actor"), count).toDF(*_PAIR_COLUMNS)
 
 
 def troupes(films: DataFrame) -> DataFrame:

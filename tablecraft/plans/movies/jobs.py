@@ -159,6 +159,11 @@ def movie_actor_pairs(spark: SparkSession, source: str) -> DataFrame:
     return collaborations.shared_films(read_films(spark, source))
 
 
+def movie_top_pairs(spark: SparkSession, source: str, count: int = 20) -> DataFrame:
+    """Find exactly the pairs of actors with the most films together, without counting all pairs."""
+    return collaborations.closest_partners(read_films(spark, source), count)
+
+
 def movie_listed_pair_counts(
     spark: SparkSession, source: str, stars: int = 10, pairs: Sequence[str] | None = None
 ) -> DataFrame:

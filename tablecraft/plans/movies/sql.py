@@ -203,6 +203,8 @@ MOVIE_DIRECTOR_SEARCH_TOTALS = _search_totals("director", "director")
 
 MOVIE_ACTOR_PAIRS = f"WITH {_PAIRS} SELECT * FROM pairs"
 
+MOVIE_TOP_PAIRS = f"{MOVIE_ACTOR_PAIRS} ORDER BY films DESC, actor_a, actor_b LIMIT 20"
+
 MOVIE_LISTED_PAIR_COUNTS = f"""
 WITH {_PAIRS},
 stars AS (SELECT actor FROM roles GROUP BY actor ORDER BY count(*) DESC, actor LIMIT 10)

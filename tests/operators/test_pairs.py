@@ -4,9 +4,9 @@ from itertools import combinations
 
 import pytest
 
-from tablecraft.operators import components
+from tablecraft.operators import components, pairs
 from tablecraft.operators.components import connected_components
-from tablecraft.operators.pairs import frequent_pairs, listed_pair_counts, pair_counts, repeat_links
+from tablecraft.operators.pairs import frequent_pairs, listed_pair_counts, pair_counts, repeat_links, top_pairs
 from tests.support import assert_rows, frame
 
 
@@ -45,6 +45,31 @@ def test_frequent_pairs_are_exactly_those_at_the_bar(spark, any_size):
     assert_rows(frequent_pairs(as_frame(spark, lists), "id", "members", 2), expected)
 
 
+def best_pairs(lists, k: int) -> list[tuple]:
+    return [(*pair, n) for pair, n in sorted(count_pairs(lists).items(), key=lambda entry: (-entry[1], entry[0]))[:k]]
+
+
+@pytest.mark.parametrize("k, kept", [(1, slice(None)), (30, slice(None)), (40, slice(-2, None)), (9, slice(0))])
+def test_top_pairs_equal_the_best_of_all_pairs(spark, as_if_large, k, kept):
+    lists = random_lists(6)[kept]
+    assert top_pairs(as_frame(spark, lists), "id", "members", k).collect() == best_pairs(lists, k)
+
+
+@pytest.mark.parametrize("meetings", [3, 0])
+def test_top_pairs_expand_no_crowd_when_no_two_stars_have_met(spark, monkeypatch, meetings):
+    lists = [[f"star {film % 12}", *(f"extra {film} {number}" for number in range(60))] for film in range(240)]
+    lists += [["one", "two"]] * meetings
+    formed = []
+
+    def count_and_note(df, items):
+        formed.append(pairs.total_pairs(df, items))
+        return pair_counts(df, items)
+
+    monkeypatch.setattr(pairs, "pair_counts", count_and_note)
+    assert top_pairs(as_frame(spark, lists), "id", "members", 1).collect() == best_pairs(lists, 1)
+    assert sum(formed) <= len(lists)
+
+
 def test_listed_pairs_that_never_meet_count_zero(spark):
     lists = as_frame(spark, [["b", "a", "c"], ["a", "b"], ["c"]])
     found = listed_pair_counts(lists, "members", [("b", "a"), ("a", "b"), ("c", "z")])

@@ -25,6 +25,7 @@ from tests.support import assert_matches_sql, assert_rows, current_edition, jobs
         jobs.movie_studio_search_totals: sql.MOVIE_STUDIO_SEARCH_TOTALS,
         jobs.movie_director_search_totals: sql.MOVIE_DIRECTOR_SEARCH_TOTALS,
         jobs.movie_actor_pairs: sql.MOVIE_ACTOR_PAIRS,
+        jobs.movie_top_pairs: sql.MOVIE_TOP_PAIRS,
         jobs.movie_listed_pair_counts: sql.MOVIE_LISTED_PAIR_COUNTS,
         jobs.movie_frequent_pairs_approx: sql.MOVIE_FREQUENT_PAIRS,
         jobs.movie_actor_troupes: sql.MOVIE_ACTOR_TROUPES,
