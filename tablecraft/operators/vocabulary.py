@@ -7,12 +7,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import ColumnLike, column, quoted, text_literal
+from tablecraft.functions.columns import ColumnLike, column, constant, quoted, text_literal
+from tablecraft.operators.cleaning import computed_once
 from tablecraft.operators.joins import Lookup
 from tablecraft.operators.ordering import ORDINAL, running_totals, with_position
 from tablecraft.sources.tables import constant_table
 
 INLINE_ITEMS = 20_000
+MAX_INDICATOR_COLUMNS = 10_000
 
 
 def rank_items(df: DataFrame, items: ColumnLike) -> DataFrame:
@@ -92,12 +94,21 @@ class WideIndicators:
         self.legend = constant_table(spark, entries, "position bigint, item string, column_name string")
 
     def encode(self, df: DataFrame, items: str) -> DataFrame:
-        """Replace the list by its indicator columns; a null list gives all zeros."""
+        """Replace the list by its indicator columns; a null list gives all zeros.
+
+        Each item of a row is looked up once and sets a bit, from which its column is read.
+        """
+        vocabulary = constant(list(self._items.values()), "array<string>")
+        positions = F.array_distinct(F.transform(column(items), lambda item: F.array_position(vocabulary, item)))
+        bit = "IF(position DIV 64 = word, shiftleft(1L, int(position % 64)), 0)"
+        word = f"zeroifnull(aggregate(_positions, 0L, (bits, position) -> bits | {bit}))"
+        words = F.expr(f"transform(sequence(0, {len(self._items) // 64}), word -> {word})")
         indicators = [
-            f"IF(array_contains({quoted(items)}, {text_literal(item)}), 1, 0) AS {quoted(name)}"
-            for name, item in self._items.items()
+            f"int(getbit(_words[{position // 64}], {position % 64})) AS {quoted(name)}"
+            for position, name in enumerate(self._items, start=1)
         ]
-        return df.selectExpr("*", *indicators).drop(items)
+        marked = computed_once(computed_once(df, "_positions", positions), "_words", words)
+        return marked.selectExpr("*", *indicators).drop(items, "_positions", "_words")
 
     def gather(self, df: DataFrame, output: str) -> DataFrame:
         """Replace the columns of ``encode`` by one 0/1 array in the order of the ``legend``."""
@@ -143,15 +154,18 @@ def fit_indicators(
 ) -> Indicators:
     """Encode the commonest of the ``rank_items`` that reach ``coverage``, or the ``allowed`` of them.
 
-    ``key`` identifies a row of the tables to encode. Every item gets a column unless ``sparse`` is set.
+    ``key`` identifies a row of the tables to encode. Every item gets a column unless ``sparse`` is set,
+    and more than ``MAX_INDICATOR_COLUMNS`` of them are an error.
     """
     chosen = ranked.where(in_head(coverage))
     if allowed is not None:
         chosen = chosen.where(F.col("item").isin(list(allowed)))
     if sparse:
         return SparseIndicators(chosen, key, prefix)
-    vocabulary = [item for _, item in sorted(chosen.select("place", "item").collect())]
-    return WideIndicators(ranked.sparkSession, vocabulary, prefix)
+    placed = chosen.select("place", "item").take(MAX_INDICATOR_COLUMNS + 1)
+    if len(placed) > MAX_INDICATOR_COLUMNS:
+        raise ValueError(f"more than {MAX_INDICATOR_COLUMNS} items cannot each have a column; pass sparse=True")
+    return WideIndicators(ranked.sparkSession, [item for _, item in sorted(placed)], prefix)
 
 
 def _distinct_names(wanted: Sequence[str]) -> list[str]:
