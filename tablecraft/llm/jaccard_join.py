@@ -56,8 +56,8 @@ def jaccard_components(
     A text's set is its distinct runs of ``shingle_words`` words, split at ASCII white space and with
     A to Z lowered; a shorter text is one shingle. Two rows link if their Jaccard similarity is at
     least ``threshold``. A null or wordless text links with nothing. Rows with a null or repeated key
-    take part like any other, but a null names only a component without another key. Other columns are
-    ignored, and no rows give no rows.
+    take part like any other, but a null names only a component without another key. Texts of any length
+    are read whole, other columns are ignored, and no rows give no rows.
     """
     spark, join = docs.sparkSession, _Join.at(threshold)
     with Scratch.passing(spark) as scratch:

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,10 @@ from tablecraft.session import settings
 from tablecraft.sources.files import temporary_folder
 from tablecraft.sources.workspace import fresh_folder, scratch_folder
 
+# Bucketed tables are registered for a moment in the database that this setting names, or else in the current one.
+DATABASE_SETTING = "spark.tablecraft.scratchDatabase"
+
+_LIMITED_TO: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 _WHILE_STORING = {
     # A join of stored tables splits its hot keys over several tasks, even if that takes a further shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -30,8 +35,19 @@ class Scratch:
 
     @classmethod
     def lasting(cls, spark: SparkSession) -> "Scratch":
-        """For tables that a returned DataFrame reads; they stay until the application ends."""
-        return cls(spark, scratch_folder(spark, "corpus"))
+        """For tables that a returned DataFrame reads; they stay until the application or a ``limit`` ends."""
+        return cls(spark, _LIMITED_TO.get() or scratch_folder(spark, "corpus"))
+
+    @classmethod
+    @contextmanager
+    def limit(cls, spark: SparkSession) -> Iterator[None]:
+        """Remove, when the ``with`` block ends, all ``lasting`` tables that this thread stored within it."""
+        with cls.passing(spark) as scratch:
+            token = _LIMITED_TO.set(scratch.folder)
+            try:
+                yield
+            finally:
+                _LIMITED_TO.reset(token)
 
     @classmethod
     @contextmanager
@@ -53,8 +69,10 @@ class Scratch:
         Only a catalog table can be bucketed, so one is registered for the moment. It is external:
         dropping it leaves the files to the returned DataFrame.
         """
-        name = f"tablecraft_{uuid.uuid4().hex}"
-        df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{self.folder}/{name}", compression="zstd")
+        own_name = f"tablecraft_{uuid.uuid4().hex}"
+        name = ".".join(filter(None, [self.spark.conf.get(DATABASE_SETTING, None), own_name]))
+        path = f"{self.folder}/{own_name}"
+        df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
         try:
             return self.spark.table(name)
         finally:

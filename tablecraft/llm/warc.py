@@ -49,7 +49,7 @@ def write_archives(
     a response, and the others are revisits that refer to it. Rows that tie for the largest id are all
     responses, and a null id is smaller than any other. A null page is an empty payload, a null or
     empty address is ``about:blank``, and without a ``fetched_at`` timestamp the date is the start of
-    1970. Other columns are ignored, and no rows give a folder without archives.
+    1970. A page of any length is one record, other columns are ignored, and no rows give no archives.
     """
     moment = F.lit(None) if fetched_at is None else fetched_at
     captures = pages.select(
