@@ -2,10 +2,14 @@
 
 Each stage takes a session, all the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns they were given, extra ones included, with ``n_chars`` kept
-true where a text is cut. Any column may be null and rows may repeat; no rows give no rows.
+true where a text is cut. Any column may be null, rows may repeat, and texts of any length are read whole;
+no rows give no rows. Extra columns may have any name, except that the last stage replaces its own four.
 """
 
 import sys
+from collections.abc import Callable
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +17,8 @@ from pyspark.sql import functions as F
 from tablecraft.cli import main
 from tablecraft.llm import decontamination, jaccard_join, language_id, piece_encoding, substring_dedup
 from tablecraft.llm.scratch import Scratch
-from tablecraft.llm.tables import tokenizer_file
+from tablecraft.llm.tables import spare_name, tokenizer_file
+from tablecraft.sources.editions import Editions
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,11 +42,16 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids``, with ``n_tokens`` and whether decoding them ``is_lossless``."""
+    """Replace each text by ``text_sha256`` and its SentencePiece ``ids``, with ``n_tokens`` and ``is_lossless``.
+
+    The last says whether decoding gives the text back. Columns that already have these names are replaced.
+    """
     model = piece_encoding.PieceModel.load(tokenizer_file())
-    digested = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    set_aside = {name: spare_name(docs, name.lower()) for name in docs.columns if name.lower() == "decoded"}
+    digested = docs.withColumnsRenamed(set_aside).withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     checks = {"n_tokens": F.size("ids").cast("long"), "is_lossless": F.sha2("decoded", 256) == F.col("text_sha256")}
-    return piece_encoding.encode(digested, model, round_trip=True).withColumns(checks).drop("decoded")
+    encoded = piece_encoding.encode(digested, model, round_trip=True).withColumns(checks).drop("decoded")
+    return encoded.withColumnsRenamed({spare: name for name, spare in set_aside.items()})
 
 
 STAGES = [
@@ -53,14 +63,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``<sf_dir>/documents.parquet`` through all stages, each written as Parquet and read back for the next."""
-    scratch = Scratch.lasting(spark)
+def run(spark: SparkSession, sf_dir: str, progress_dir: str | None = None) -> DataFrame:
+    """Take ``<sf_dir>/documents.parquet`` through all stages, each written as Parquet and read back for the next.
+
+    A stage's working tables are removed once its result is stored, and that result once the next one is.
+    With a ``progress_dir`` the results stay there instead, and a run that is given the same folder and
+    input again resumes after the last stage that finished.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = scratch.store(stage(spark, docs, sf_dir))
+    with ExitStack() as predecessor:
+        for name, stage in STAGES:
+            if progress_dir:
+                docs = _resumed(Editions(spark, progress_dir, name), partial(stage, spark, docs, sf_dir))
+                continue
+            with ExitStack() as own:
+                is_last = name == STAGES[-1][0]
+                scratch = Scratch.lasting(spark) if is_last else own.enter_context(Scratch.passing(spark))
+                with Scratch.limit(spark):
+                    docs = scratch.store(stage(spark, docs, sf_dir))
+                predecessor.close()
+                predecessor.push(own.pop_all())
     return docs
 
 
+def _resumed(results: Editions, compute: Callable[[], DataFrame]) -> DataFrame:
+    if results.current() is None:
+        with results.publish() as edition, Scratch.limit(results.spark):
+            edition.write_table("documents", compute())
+    return results.current().read_table("documents")
+
+
 if __name__ == "__main__":
     main(["run", "corpus_pipeline", *sys.argv[1:]], {"corpus_pipeline": run})
