@@ -1,7 +1,12 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.support import CLASHING, prose, text, without_clashing_columns
+from tablecraft.llm.scratch import Scratch
+from tests.llm.support import CLASHING, documents, prose, text, without_clashing_columns
 from tests.support import arrow_table, assert_rows
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -53,3 +58,41 @@ def test_empty_tables_give_no_rows_and_keep_their_columns(spark, tmp_path):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     *filtered, encoded = (stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES)
     assert all(kept.dtypes == docs.dtypes and kept.isEmpty() for kept in filtered) and encoded.isEmpty()
+
+
+def test_a_column_named_like_the_decoded_text_survives(spark):
+    docs = documents(spark, ["some words"]).selectExpr("*", "7 AS Decoded", "'old' AS n_tokens")
+    row = corpus_pipeline.encode_pieces(spark, docs, "").first()
+    assert (row.Decoded, row.n_tokens, row.is_lossless) == (7, len(row.ids), True)
+
+
+@pytest.fixture
+def three_stages(spark, monkeypatch):
+    """Stages that store a working table and count up the ids; gives the files that each one read and stored."""
+    files = []
+
+    def stage(_, docs, sf_dir):
+        working = Scratch.lasting(spark).store(docs.selectExpr("doc_id + 1 AS doc_id"))
+        files.append([Path(urlparse(df.inputFiles()[0]).path) for df in (docs, working)])
+        return working
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abc"])
+    return files
+
+
+def test_only_the_input_and_the_result_outlast_a_run(spark, tmp_path, three_stages):
+    assert_rows(corpus_pipeline.run(spark, corpus(tmp_path, [(0, "x", "xx")], [])), [(3,)])
+    assert [path.exists() for own in three_stages for path in own] == [True] + [False] * 5
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, three_stages, monkeypatch):
+    data_dir, progress = corpus(tmp_path, [(0, "x", "xx")], []), str(tmp_path / "progress")
+
+    def fail(*_):
+        raise OSError("the application was killed")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:2], ("c", fail)])
+        corpus_pipeline.run(spark, data_dir, progress)
+    assert_rows(corpus_pipeline.run(spark, data_dir, progress), [(3,)])
+    assert len(three_stages) == 3
