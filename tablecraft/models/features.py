@@ -5,22 +5,27 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
-from tablecraft.functions.columns import double_literal, number_sql, quoted
-from tablecraft.operators.encoding import CodeBook, target_codes
+from tablecraft.functions.columns import column, double_literal, number_sql, quoted
+from tablecraft.operators.encoding import TargetCodes
+from tablecraft.operators.sampling import SEED, random_fold
 from tablecraft.sources import files
 from tablecraft.sources.workspace import materialize
 
 # A category's code is pulled towards the overall mean as if by this many further rows.
 SMOOTHING = 2.0
+# A training row's codes are learnt from all but one of this many folds.
+CODING_FOLDS = 10
 # The rows that one task trains on alone, and the most that any task holds.
 SINGLE_TASK_ROWS, MAX_TASK_ROWS = 1_000, 2_000_000
 
+FEATURES, LABEL, PREDICTION = "_features", "_label", "_prediction"
 _ENCODED = "_encoded_{}"
-_CODES_SCHEMA = "column_name string, value string, code double"
+_CODES_SCHEMA = "column_name string, value string, codes array<double>"
 
 
 @dataclass(frozen=True)
@@ -28,36 +33,45 @@ class FeatureEncoder:
     """Fills numeric gaps with the training mean and codes text by its mean training target."""
 
     fills: Mapping[str, float]
-    codes: CodeBook | None
+    codes: TargetCodes | None
 
     @classmethod
     def fit(
-        cls, train: DataFrame, features: Sequence[str], target: Column, smoothing: float = SMOOTHING
+        cls, train: DataFrame, features: Sequence[str], target: Column, fold: Column, smoothing: float = SMOOTHING
     ) -> "FeatureEncoder":
-        """Learn fills and codes from the training rows alone.
+        """Learn fills and codes from the training rows alone; ``fold`` is their ``coding_fold``.
 
         Features that never vary there are left out, unless all are such. They say nothing, and a tree
         that draws only constant features for a split stops growing.
         """
         texts = {name for name in features if isinstance(train.schema[name].dataType, StringType)}
         summaries = [F.expr(_summary_sql(name, name in texts)) for name in features]
-        prior, *seen = train.agg(F.avg(target).cast("float"), *summaries).first()
-        if prior is None:
+        labelled, *seen = train.agg(F.count(target), *summaries).first()
+        if not labelled:
             raise ValueError("there are no labelled rows to train on")
         summary_of = dict(zip(features, seen))
         used = [name for name in features if summary_of[name].varies] or features
         coded = [name for name in used if name in texts]
         fills = {name: summary_of[name].mean or 0.0 for name in used if name not in texts}
-        return cls(fills, target_codes(train, coded, target, prior, smoothing) if coded else None)
+        codes = TargetCodes.fit(train, coded, target, fold, CODING_FOLDS, smoothing, "float") if coded else None
+        return cls(fills, codes)
 
     @property
     def outputs(self) -> list[str]:
         """The columns that ``transform`` adds."""
         return [_ENCODED.format(name) for name in [*self.fills, *(self.codes.columns if self.codes else [])]]
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add one double column without gaps for each feature."""
-        coded = self.codes.encode(df, _ENCODED) if self.codes else df
+    def transform(self, df: DataFrame, fold: Column | None = None) -> DataFrame:
+        """Add one double column without gaps for each feature.
+
+        Training rows must be given their ``fold``, which keeps their own targets out of their codes.
+        """
+        coded = df
+        if self.codes:
+            # Codes are missing only if all training rows are in one fold, and then any constant will do.
+            names = [_ENCODED.format(name) for name in self.codes.columns]
+            coded = self.codes.encode(df, _ENCODED, fold)
+            coded = coded.withColumns({name: F.zeroifnull(column(name)) for name in names})
         filled = [
             f"coalesce({number_sql(name)}, {double_literal(fill)}) AS {quoted(_ENCODED.format(name))}"
             for name, fill in self.fills.items()
@@ -69,17 +83,22 @@ class FeatureEncoder:
         description = {"fills": dict(self.fills)}
         if self.codes:
             self.codes.table.write.parquet(f"{folder}/codes")
-            description |= {"coded": self.codes.columns, "prior": self.codes.fallback}
+            description |= {"coded": self.codes.columns, "priors": self.codes.priors}
         files.write_json(spark, f"{folder}/encoder.json", description)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, keys_like: DataFrame | None = None) -> "FeatureEncoder":
-        """Read back a saved encoder. ``keys_like`` may show which categories are hot in the rows to come."""
+    def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
+        """Read back a saved encoder."""
         description = files.read_json(spark, f"{folder}/encoder.json")
         if "coded" not in description:
             return cls(description["fills"], None)
         table = spark.read.schema(_CODES_SCHEMA).parquet(f"{folder}/codes")
-        return cls(description["fills"], CodeBook(table, description["coded"], description["prior"], keys_like))
+        return cls(description["fills"], TargetCodes(table, description["coded"], description["priors"]))
+
+
+def coding_fold(keys: Sequence[str]) -> Column:
+    """The fold whose targets a training row's codes leave out. It is independent of any folds for validation."""
+    return random_fold(keys, CODING_FOLDS, SEED + 1)
 
 
 def _summary_sql(name: str, is_text: bool) -> str:
@@ -97,6 +116,19 @@ def feature_vector(columns: Sequence[str], name: str) -> Column:
     return array_to_vector(values).alias(name, metadata={"ml_attr": {"num_attrs": len(columns)}})
 
 
+def indicator_vector(positions: Column, size: int, name: str) -> Column:
+    """A sparse MLlib vector with ones at some sorted ``positions``, counted from 1; null has none.
+
+    Spark has no function that builds one, but its JSON reader does, and without leaving the JVM.
+    """
+    indices = F.transform(F.coalesce(positions, F.array()), lambda position: position - 1)
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices}
+    fields["values"] = F.array_repeat(F.lit(1), F.size(indices))
+    written = F.to_json(F.struct(F.struct(*(value.alias(field) for field, value in fields.items())).alias("vector")))
+    vector = F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})
+
+
 def training_tasks(rows: int) -> int:
     """How many partitions suit repeated passes over this many rows.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnLike, column, quoted, recode
@@ -12,6 +12,8 @@ from tablecraft.operators.ordering import with_position
 # Codes up to this size, about a hundred categories, are quicker to look up inside the row than to join.
 INLINE_BYTES = 8192
 
+_KEY_PREFIX = "_key_of_"
+
 
 class CodeBook:
     """A table of ``column_name``, ``value`` and ``code``, ready to be applied to rows.
@@ -20,7 +22,9 @@ class CodeBook:
     measured on its own and is then looked up in place, by a broadcast join or by a salted join.
     """
 
-    def __init__(self, table: DataFrame, columns: Sequence[str], fallback: float, keys_like: DataFrame | None = None):
+    def __init__(
+        self, table: DataFrame, columns: Sequence[str], fallback: float | list, keys_like: DataFrame | None = None
+    ):
         """``fallback`` is the code of null and of values that the table lacks."""
         self.columns = list(columns)
         self.fallback = fallback
@@ -55,24 +59,79 @@ def label_codes(df: DataFrame, columns: Sequence[str], code_type: str = "int") -
     return CodeBook(table, columns, -1, keys_like=df)
 
 
-def target_codes(
-    df: DataFrame, columns: Sequence[str], target: ColumnLike, prior: float, smoothing: float
-) -> CodeBook:
-    """Code each text column's values by their mean target (Micci-Barreca, 2001).
+class TargetCodes:
+    """Codes of categories by their mean target (Micci-Barreca, 2001), which no row's own target enters.
 
-    Every mean is pulled towards ``prior`` as if by ``smoothing`` further rows, so that rare categories
-    say little. Null and unseen values get the prior. Codes are rounded, which keeps them the same
-    whatever order the rows were summed in.
+    ``table`` has a ``column_name``, a ``value`` that may be null, and its ``codes``: the first is learnt
+    from all rows, and each further one from all but one fold. ``priors`` are the mean targets of those same
+    rows, which unseen values get. Both are null where there was nothing to learn from.
     """
-    categories = _categories(df.withColumn("_target", column(target)), columns, keep=["_target"])
-    smoothed = (F.sum("_target") + prior * smoothing) / (F.count("_target") + smoothing)
-    table = categories.groupBy("column_name", "value").agg(smoothed.cast("float").cast("double").alias("code"))
-    return CodeBook(table, columns, prior, keys_like=df)
-
 
-def _categories(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    names = [quoted(name) for name in columns]
-    return df.unpivot(list(keep), names, "column_name", "value").where("value IS NOT NULL")
+    def __init__(
+        self, table: DataFrame, columns: Sequence[str], priors: list[float | None], keys_like: DataFrame | None = None
+    ):
+        self.columns, self.priors = list(columns), priors
+        keyed = table.select(
+            F.concat(F.lit(_KEY_PREFIX), "column_name").alias("column_name"),
+            _as_key("value").alias("value"),
+            F.col("codes").alias("code"),
+        )
+        keys_like = None if keys_like is None else self._with_keys(keys_like)
+        self._book = CodeBook(keyed, [_KEY_PREFIX + name for name in columns], priors, keys_like)
+        self.table = self._book.table.selectExpr(
+            f"substr(column_name, {len(_KEY_PREFIX) + 1}) AS column_name",
+            "IF(value = '', NULL, substr(value, 2)) AS value",
+            "code AS codes",
+        )
+
+    @classmethod
+    def fit(
+        cls,
+        df: DataFrame,
+        columns: Sequence[str],
+        target: ColumnLike,
+        fold: ColumnLike,
+        folds: int,
+        smoothing: float,
+        precision: str = "double",
+    ) -> "TargetCodes":
+        """Learn the codes of text columns from rows whose ``fold`` is one of ``folds``, counted from 0.
+
+        Every mean is pulled towards the prior as if by ``smoothing`` further rows, so that rare
+        categories say little. All columns and folds share one pre-aggregated shuffle. A ``precision``
+        of ``float`` keeps the codes the same whatever order the rows were summed in.
+        """
+        rows = df.select(*map(column, columns), column(target).alias("_target"), column(fold).alias("_fold"))
+        taught = [F.col("_target"), *(F.expr(f"IF(_fold = {left_out}, NULL, _target)") for left_out in range(folds))]
+        priors = list(rows.select(*(F.avg(targets).cast(precision) for targets in taught)).first())
+        codes = [
+            F.try_divide(F.zeroifnull(F.sum(targets)) + F.lit(prior) * smoothing, F.count(targets) + smoothing)
+            for targets, prior in zip(taught, priors)
+        ]
+        categories = rows.unpivot(["_target", "_fold"], list(map(quoted, columns)), "column_name", "value")
+        rounded = F.array(*codes).cast(f"array<{precision}>").cast("array<double>")
+        return cls(categories.groupBy("column_name", "value").agg(rounded.alias("codes")), columns, priors, df)
+
+    def encode(self, df: DataFrame, output: str = "{}", fold: ColumnLike | None = None) -> DataFrame:
+        """Put each column's codes in the column named by the template ``output``, by default in place.
+
+        A row with a ``fold`` gets the codes learnt without that fold, and any other those learnt from all rows.
+        """
+        place = F.lit(0) if fold is None else F.zeroifnull(column(fold) + 1).cast("int")
+        codes = {output.format(name): F.get(column(_KEY_PREFIX + name), place) for name in self.columns}
+        return self._book.encode(self._with_keys(df)).withColumns(codes).drop(*self._book.columns)
+
+    def _with_keys(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({_KEY_PREFIX + name: _as_key(name) for name in self.columns})
+
+
+def _as_key(name: str) -> Column:
+    """The value in a form under which null can be looked up too."""
+    return F.coalesce(F.concat(F.lit("="), column(name)), F.lit(""))
+
+
+def _categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.unpivot([], list(map(quoted, columns)), "column_name", "value").where("value IS NOT NULL")
 
 
 def _code_column(name: str) -> str:

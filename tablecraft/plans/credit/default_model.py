@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import flag
-from tablecraft.models.features import FeatureEncoder
+from tablecraft.models.features import FeatureEncoder, coding_fold
 from tablecraft.models.logistic import PENALTIES, BalancedSample, LogisticModel, fold_margins
 from tablecraft.models.trees import Forest
 from tablecraft.operators.cleaning import complete_rows
@@ -34,8 +34,8 @@ def score_applications(applications: DataFrame, forest: Forest = EDUCATION_FORES
     filled = with_education_filled(with_shifted_logs(applications, SKEWED), forest)
     rows = stage(with_split(filled).select(KEY, "split_name", LABEL, *FEATURES))
     train = rows.where("split_name = 'train'")
-    encoder = FeatureEncoder.fit(train, FEATURES, F.col(LABEL), CATEGORY_SMOOTHING)
-    model = BalancedSample(encoder.transform(train), encoder.outputs, LABEL).fit()
+    encoder = FeatureEncoder.fit(train, FEATURES, F.col(LABEL), coding_fold([KEY]), CATEGORY_SMOOTHING)
+    model = BalancedSample(encoder.transform(train, coding_fold([KEY])), encoder.outputs, LABEL).fit()
     if model is None:
         raise ValueError("the training rows need both defaults and repaid credits")
     scored = encoder.transform(rows).select(KEY, "split_name", LABEL, model.probability().alias("probability"))

@@ -4,43 +4,15 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 
-from tablecraft.models.forest_search import cross_validate_forests, draw_forests
+from tablecraft.models import trees
 from tablecraft.models.logistic import PENALTIES, BalancedSample
 from tablecraft.models.trees import Boosting, Forest, Target, TrainingSet, TreeModel
 from tablecraft.operators.evaluation import regression_report
-from tablecraft.operators.sampling import random_fold
 from tablecraft.session import settings
 from tests.models.newton import fit_balanced
+from tests.models.support import FEATURES, relative_error
 from tests.support import NAN, assert_rows, frame
 
-FEATURES = ["size", "kind", "never_known"]
-
-
-@pytest.fixture(scope="module")
-def houses(spark):
-    """The price follows from the size and the kind, with noise."""
-    return spark.range(600).selectExpr(
-        "id",
-        "IF(id % 40 = 0, NULL, double(id % 23)) AS size",
-        "IF(id % 50 = 0, NULL, string(id % 5)) AS kind",
-        "double(NULL) AS never_known",
-        "(10 + id % 23) * (1 + id % 5 * 7 % 5) * (1 + pmod(hash(id), 100) / 300) AS price",
-    )
-
-
-@pytest.fixture(scope="module")
-def training(houses):
-    return TrainingSet(houses.where("id < 450"), ["id"], FEATURES, Target("price", logarithmic=True))
-
-
-@pytest.fixture(scope="module")
-def unseen(houses):
-    return houses.where("id >= 450")
-
-
-def relative_error(model: TreeModel, rows) -> float:
-    return regression_report(model.predict(rows, "guess"), "price", "guess")["mape"]
-
 
 def test_a_forest_learns_and_scores_rows_with_nothing_known(spark, training, unseen):
     model = training.fit(Forest(trees=5, depth=5, feature_subset="all", bootstrap=True))
@@ -67,7 +39,8 @@ def test_training_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch)
     assert_rows(predictions(1), predictions(4))
 
 
-def test_the_errors_after_each_iteration_are_those_of_shorter_fits(training, unseen):
+def test_the_errors_after_each_iteration_are_those_of_shorter_fits(training, unseen, monkeypatch):
+    monkeypatch.setattr(trees, "TREES_PER_PASS", 2)
     boosting = Boosting(iterations=3, depth=2, learning_rate=0.5)
     traced = training.fit(boosting).errors_by_iteration(unseen)
     separate = [relative_error(training.fit(replace(boosting, iterations=count)), unseen) for count in (1, 2, 3)]
@@ -94,20 +67,28 @@ def test_training_without_rows_is_refused(houses):
         TrainingSet(houses.where("id < 0"), ["id"], FEATURES, Target("price"))
 
 
-def test_searched_errors_equal_those_of_separate_fits(houses, training):
-    forests = [Forest(3, 3), Forest(4, 2, bootstrap=True), Forest(5, 3, feature_subset="all")]
-    searched = cross_validate_forests(houses, ["id"], FEATURES, training.target, forests, folds=2)
-    halves = [houses.where(random_fold(["id"], 2) == fold) for fold in range(2)]
-    trained = [TrainingSet(half, ["id"], FEATURES, training.target) for half in reversed(halves)]
-    for forest in forests:
-        errors = [relative_error(other.fit(forest), half) for other, half in zip(trained, halves)]
-        assert searched[forest].mape == pytest.approx(np.mean(errors))
+def test_a_text_that_is_unique_to_each_row_gives_no_training_gain(houses):
+    named = houses.selectExpr("*", "string(id) AS name")
+    training = TrainingSet(named, ["id"], ["name"], Target("price"))
+    fitted = training.fit(Boosting(iterations=3, depth=6)).predict(named, "guess", training.fold)
+    assert regression_report(fitted, "price", "guess")["r2"] < 0.05
+
+
+def test_a_long_run_ends_once_the_held_out_error_has_stalled(spark, training, unseen, tmp_path):
+    boosting = Boosting(iterations=5000, depth=2, learning_rate=0.4)
+    hasty, patient = (training.fit_until_stalled(boosting, unseen, patience) for patience in (0, 6))
+    assert hasty.ensemble.getNumTrees < patient.ensemble.getNumTrees < 100
+
+    patient.save(spark, str(tmp_path / "model"))
+    loaded = TreeModel.load(spark, str(tmp_path / "model"))
+    labelled = loaded.with_vector(unseen).withColumn("label", training.target.label())
+    errors = loaded.ensemble.evaluateEachIteration(labelled, "squared")
+    assert len(errors) == patient.ensemble.getNumTrees and errors[-1] == min(errors)
 
 
-def test_drawn_forests_are_distinct_and_repeatable():
-    grid = {"trees": [1, 2, 3], "depth": [4, 5]}
-    assert draw_forests(grid, 4) == draw_forests(grid, 4)
-    assert [len(set(draw_forests(grid, draws))) for draws in (4, 99)] == [4, 6]
+def test_a_run_that_keeps_improving_or_cannot_be_judged_ends_at_its_limit(training, unseen):
+    slow = Boosting(iterations=3, depth=1, learning_rate=0.01)
+    assert [training.fit_until_stalled(slow, rows).ensemble.getNumTrees for rows in (unseen, unseen.limit(0))] == [3, 3]
 
 
 @pytest.mark.parametrize("penalty", PENALTIES)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tablecraft.operators import vocabulary
 from tablecraft.operators.aggregates import all_leaders, extreme_rows, with_overall
 from tablecraft.operators.cleaning import collapse_unseen, drop_non_numeric, keep_first, stack_train_and_test
-from tablecraft.operators.encoding import label_codes, target_codes
+from tablecraft.operators.encoding import TargetCodes, label_codes
 from tablecraft.operators.scaling import Scaler
 from tablecraft.operators.vocabulary import ItemMarks, fit_indicators, rank_items
 from tests.support import NAN, assert_rows, frame
@@ -18,11 +18,19 @@ def test_label_codes_follow_code_points_and_leave_no_gaps(spark, any_size):
     assert_rows(codes.encode(frame(spark, [("unseen", "😀")], "`first name` string, `a.b` string")), [(-1, 1)])
 
 
-def test_target_codes_shrink_towards_the_prior(spark, any_size):
-    train = frame(spark, [("a", 4.0), ("a", 6.0), ("b", 0.0), (None, 9.0)], "kind string, y double")
-    codes = target_codes(train, ["kind"], "y", prior=3.0, smoothing=2.0)
-    expected = [("a", 4.0), ("b", 2.0), ("c", 3.0), (None, 3.0)]
-    assert_rows(codes.encode(frame(spark, expected, "kind string"), "{}_code"), expected)
+def test_target_codes_shrink_towards_the_prior_and_leave_out_the_own_fold(spark, any_size):
+    rows = [("a", 4.0, 0), ("a", 6.0, 1), ("", 0.0, 0), (None, 10.0, 1)]
+    train = frame(spark, rows, "`a.kind` string, y double, fold int")
+    codes = TargetCodes.fit(train, ["a.kind"], "y", "fold", folds=2, smoothing=2.0)
+    expected = [("a", 5.0), ("", 10 / 3), ("c", 5.0), (None, 20 / 3)]
+    assert_rows(codes.encode(frame(spark, expected, "`a.kind` string"), "{}_code"), expected)
+    assert_rows(codes.encode(train, fold="fold"), [(22 / 3, 4.0, 0), (8 / 3, 6.0, 1), (8.0, 0.0, 0), (2.0, 10.0, 1)])
+
+
+def test_a_fold_with_nothing_to_learn_from_has_no_codes(spark):
+    train = frame(spark, [("a", 4.0, 0)], "kind string, y double, fold int")
+    codes = TargetCodes.fit(train, ["kind"], "y", "fold", folds=3, smoothing=1.0)
+    assert [codes.encode(train, fold=fold).first().kind for fold in ("fold", None)] == [None, 4.0]
 
 
 def test_scalers_keep_gaps_and_flatten_constants(spark):
@@ -59,6 +67,19 @@ def test_wide_and_sparse_indicators_agree(spark, menus, sparse, columns):
     assert_rows(indicators.gather(encoded, "all"), enumerate(expected))
 
 
+def test_indicator_columns_fill_several_words_of_bits_up_to_their_limit(spark, monkeypatch):
+    lists = [[f"item {number:03}" for number in range(0, 130, step)] for step in (1, 1, 63, 64)]
+    rows = frame(spark, enumerate(lists), "id long, items array<string>")
+    ranked = rank_items(rows, "items")
+    indicators = fit_indicators(ranked, "id")
+    legend = [row.item for row in indicators.legend.collect()]
+    expected = [[int(item in own) for item in legend] for own in lists]
+    assert_rows(indicators.gather(indicators.encode(rows, "items"), "all"), enumerate(expected))
+    monkeypatch.setattr(vocabulary, "MAX_INDICATOR_COLUMNS", 129)
+    with pytest.raises(ValueError, match="sparse=True"):
+        fit_indicators(ranked, "id")
+
+
 @pytest.mark.parametrize("inline_items", [vocabulary.INLINE_ITEMS, 1], ids=["inline", "joined"])
 def test_marked_items_count_once_per_row(spark, monkeypatch, inline_items):
     monkeypatch.setattr(vocabulary, "INLINE_ITEMS", inline_items)
