@@ -15,6 +15,7 @@ from tablecraft.operators.profiling import example_values, profile_columns
 from tablecraft.operators.vocabulary import rank_items
 from tablecraft.plans.restaurants import chains, cities, cuisines, exploration, feature_table, loading, prices, reviews
 from tablecraft.plans.restaurants.feature_table import FeatureTable
+from tablecraft.plans.restaurants.item_ratings import PENALTY, fit_item_ratings, predict_from_items, weight_report
 from tablecraft.plans.restaurants.rating_model import RATING_FOREST, predict_ratings
 from tablecraft.sources.csv_files import CsvLayout
 from tablecraft.sources.editions import publish
@@ -241,6 +242,20 @@ def restaurant_feature_correlations(spark: SparkSession, data_dir: str) -> DataF
     return correlations(features.where("is_train = 1"), ["rating", *feature_table.FEATURES])
 
 
+def restaurant_item_weights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = PENALTY
+) -> DataFrame:
+    """Learn what every cuisine and review word adds to a rating, and store the ratings predicted for the test rows.
+
+    The ``penalty`` on the squared weights holds back items that few restaurants have.
+    """
+    rows = _restaurants(spark, data_dir)
+    model = fit_item_ratings(rows, penalty)
+    with publish(spark, output_dir, "restaurant_item_weights") as edition:
+        predictions = predict_from_items(model, rows.where("is_train = 0"))
+        return edition.write_tables({"weights": weight_report(model), "predictions": predictions})["weights"]
+
+
 def restaurant_rating_submission(
     spark: SparkSession,
     data_dir: str,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.models.item_weights import ItemWeights
 from tablecraft.models.trees import Forest, Target, TrainingSet
 from tablecraft.operators.sampling import split_name
 from tablecraft.operators.vocabulary import rank_items
@@ -12,6 +13,8 @@ from tablecraft.plans.restaurants.loading import standardized
 from tablecraft.sources.workspace import stage
 
 RATING_FOREST = Forest(trees=100, depth=10, min_leaf_rows=5, feature_subset="onethird", bootstrap=True)
+# What the forest leaves unexplained is mostly noise, so a cuisine needs many restaurants to be believed.
+CUISINE_PENALTY = 100.0
 MODEL_FEATURES = (*FEATURES, "ranking", "review_count")
 
 
@@ -20,7 +23,8 @@ def predict_ratings(
 ) -> DataFrame:
     """Every row, repeated venues and unknown cities included, with ``split_name`` and ``predicted_rating``.
 
-    The forest learns from the ``train`` split alone. ``rating`` is kept on labelled rows only.
+    A forest reads the engineered features, and sparse indicators of the cuisines explain what it leaves.
+    Both learn from the ``train`` split alone. ``rating`` is kept on labelled rows only.
     """
     located = stage(with_city_facts(standardized(restaurants), gazetteer))
     label = F.when(F.col("is_train") == 1, F.col("rating"))
@@ -31,8 +35,15 @@ def predict_ratings(
             "is_train",
             split_name(["row_id"], label.isNotNull()).alias("split_name"),
             label.alias("rating"),
+            "cuisines",
             *MODEL_FEATURES,
         )
     )
     training = TrainingSet(rows.where("split_name = 'train'"), ["row_id"], MODEL_FEATURES, Target("rating"))
-    return training.fit(forest).predict(rows, "predicted_rating").drop(*MODEL_FEATURES)
+    model = training.fit(forest)
+    rough = stage(model.predict(rows, "by_forest").drop(*MODEL_FEATURES))
+    unexplained = F.col("rating") - F.col("by_forest")
+    cuisines = ItemWeights.fit(rough.where("split_name = 'train'"), "cuisines", unexplained, CUISINE_PENALTY)
+    both = cuisines.predict(rough, "cuisines", "row_id", "by_cuisines")
+    rating = model.on_target_scale(F.col("by_forest") + F.col("by_cuisines"))
+    return both.withColumn("predicted_rating", rating).drop("cuisines", "by_forest", "by_cuisines")

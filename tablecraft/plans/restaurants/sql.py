@@ -173,6 +173,12 @@ SELECT DISTINCT origin, price_level, count(*) OVER (PARTITION BY origin, price_l
        avg(price_level) OVER () AS mean_level, median(price_level) OVER () AS median_level
 FROM levels"""
 
+RESTAURANT_ITEMS = f"""
+WITH {_ALL_ROWS}
+SELECT row_id, is_train, IF(isfinite(rating), rating, NULL) AS rating,
+       list_distinct([('cuisine', c) FOR c IN coalesce(cuisines, [])] || [('word', w) FOR w IN words]) AS items
+FROM parsed"""
+
 RESTAURANT_REVIEW_VOCABULARY = f"""
 WITH {_ALL_ROWS}
 SELECT token, count(*) AS occurrences, row_number() OVER by_count AS place,

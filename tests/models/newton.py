@@ -1,4 +1,6 @@
-"""A single-machine solver that states what the balanced logistic regression must find."""
+"""Single-machine solvers that state what the regressions must find."""
+
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -29,3 +31,14 @@ def fit_balanced(x: np.ndarray, y: np.ndarray, penalty: str = "l2"):
 def roc_auc(y: np.ndarray, scores: np.ndarray) -> float:
     differences = scores[y == 1][:, None] - scores[y == 0]
     return float((differences > 0).mean() + (differences == 0).mean() / 2)
+
+
+def fit_ridge(lists: Sequence[Sequence], y: Sequence[float], penalty: float) -> tuple[float, dict]:
+    """The intercept and the weight of each item, from the normal equations."""
+    places = {item: place for place, item in enumerate({item for items in lists for item in items})}
+    x = np.zeros((len(lists), len(places)))
+    for row, items in zip(x, lists):
+        row[[places[item] for item in items]] = 1
+    centred = x - x.mean(axis=0)
+    weights = np.linalg.solve(centred.T @ centred + penalty * np.eye(len(places)), centred.T @ y)
+    return np.mean(y) - x.mean(axis=0) @ weights, dict(zip(places, weights))

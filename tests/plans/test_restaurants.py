@@ -1,5 +1,6 @@
 import math
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -7,12 +8,14 @@ import pytest
 
 from tablecraft.plans.restaurants import jobs, sql
 from tablecraft.sources.csv_files import read_csv
+from tests.models.newton import fit_ridge
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     current_edition,
     executed_plans,
     jobs_with_sql,
+    run_sql,
     sql_frame,
     write_tables,
 )
@@ -152,4 +155,23 @@ def test_predicted_ratings_beat_the_median_and_are_exported(spark, learnable_dir
     assert error <= 0.8 * (holdout.rating - train.rating.median()).abs().mean()
     edition = current_edition(spark, tmp_path, "restaurant_ratings")
     assert edition.read_report("holdout_errors")["mae"] == pytest.approx(error)
-    assert read_csv(spark, edition.path("submission")).count() == (given.is_train == 0).sum()
+    assert read_csv(spark, edition.csv_path("submission")).count() == (given.is_train == 0).sum()
+
+
+def test_item_weights_and_their_predictions_equal_the_exact_ridge_solution(spark, learnable_dir, tmp_path):
+    rows = run_sql(learnable_dir, sql.RESTAURANT_ITEMS)[1]
+    train = [(items, rating) for _, is_train, rating, items in rows if is_train and rating is not None]
+    intercept, weights = fit_ridge(*zip(*train), penalty=10)
+    found = jobs.restaurant_item_weights(spark, learnable_dir, str(tmp_path)).collect()
+    counts = Counter(item for items, _ in train for item in items)
+    assert {row[:2]: row.restaurants for row in found} == {("intercept", "intercept"): len(train), **counts}
+    expected = {("intercept", "intercept"): intercept, **weights}
+    assert {row[:2]: row.weight for row in found} == pytest.approx(expected, abs=1e-4)
+
+    stored = current_edition(spark, tmp_path, "restaurant_item_weights").read_table("predictions").collect()
+    ratings = {key: intercept + sum(weights.get(item, 0) for item in items) for key, used, _, items in rows if not used}
+    assert {row.row_id: row.predicted_rating for row in stored} == pytest.approx(ratings, abs=1e-3)
+
+
+def test_without_rated_rows_there_is_only_an_unknown_intercept(spark, empty_dir):
+    assert_rows(jobs.restaurant_item_weights(spark, empty_dir), [("intercept", "intercept", 0, None)])
