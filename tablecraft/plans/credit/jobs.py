@@ -1,11 +1,12 @@
 """Credit jobs over ``credit_applications``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.models.classifiers import Candidate
 from tablecraft.operators import distributions
 from tablecraft.operators.association import anova_scores, correlations, mutual_information
 from tablecraft.operators.cleaning import complete_rows
@@ -13,7 +14,7 @@ from tablecraft.operators.evaluation import ScoreRanking, regression_report
 from tablecraft.operators.histograms import histograms
 from tablecraft.operators.profiling import classify_columns
 from tablecraft.operators.reshaping import melt
-from tablecraft.plans.credit import default_model, preparation
+from tablecraft.plans.credit import default_model, preparation, selection
 from tablecraft.plans.credit.columns import BINARY, DISCRETE, FEATURES, KEY, LABEL, NUMERIC
 from tablecraft.plans.credit.preparation import EDUCATION_FOREST
 from tablecraft.session import run_concurrently
@@ -161,6 +162,23 @@ def credit_cross_validation(spark: SparkSession, data_dir: str, folds: int = 10)
     return default_model.scorecard_stability(_applications(spark, data_dir), folds)
 
 
+def credit_model_selection(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: Mapping[str, Candidate] = selection.CANDIDATES,
+    folds: int = 10,
+) -> DataFrame:
+    """Cross-validate any classifiers of default, mark the best, and score new applications from the saved models.
+
+    A candidate is an MLlib classifier, or its class and parameters: ``{"kind": "GBTClassifier", "maxIter": 20}``.
+    Each is saved as a ``PipelineModel`` that carries its own gap filling, category codes and scaling.
+    """
+    with publish(spark, output_dir, "credit_model_selection") as edition:
+        scores = selection.select_model(_applications(spark, data_dir), candidates, folds, edition)
+        return edition.write_table("scores", scores)
+
+
 def credit_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the bureau's score against the real outcomes, as the bar for any model of our own."""
     return _bureau_ranking(spark, data_dir).metrics()

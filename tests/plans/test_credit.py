@@ -3,11 +3,13 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from tablecraft.plans.credit import jobs, sql
 from tablecraft.plans.credit.columns import RISK_SIGNALS, SCORECARD
 from tablecraft.plans.credit.default_model import score_applications
 from tablecraft.plans.credit.preparation import EDUCATION_FOREST, with_split
+from tablecraft.plans.credit.selection import load_best_model
 from tablecraft.sources.tables import read_table
 from tests.models.newton import fit_balanced, roc_auc
 from tests.support import assert_matches_sql, assert_rows, current_edition, jobs_with_sql, write_tables
@@ -179,3 +181,32 @@ def test_default_scores_beat_the_bureau_without_seeing_held_out_outcomes(spark,
     )
     rescored, _ = score_applications(flipped, replace(EDUCATION_FOREST, trees=10, depth=5))
     assert_rows(*(scored.select("client_id", "probability") for scored in (rescored, scores)))
+
+
+def test_the_best_of_the_callers_classifiers_is_saved_and_scores_raw_rows(spark, learnable_dir, applications, tmp_path):
+    candidates = {"tree": DecisionTreeClassifier(maxDepth=3), "logistic": {"kind": "LogisticRegression", "maxIter": 9}}
+    rows = jobs.credit_model_selection(spark, learnable_dir, str(tmp_path), candidates, folds=3).toPandas()
+    labelled = applications[(applications.is_train == 1) & applications.defaulted.notna()]
+    masks = left_out_masks(labelled.defaulted.to_numpy(int), 3)
+    edition = current_edition(spark, tmp_path, "credit_model_selection")
+    reported = edition.read_table("fold_aucs").toPandas().sort_values("fold")
+    for name, own in rows.sort_values("client_id").groupby("candidate"):
+        folds = [fold for _, fold in own.groupby("fold_no")]
+        assert own.client_id.tolist() == applications.client_id.tolist() and own.probability.between(0, 1).all()
+        assert [fold.client_id.tolist() for fold in folds] == [labelled.client_id[mask].tolist() for mask in masks]
+        areas = [roc_auc(fold.defaulted.to_numpy(), fold.probability.to_numpy()) for fold in folds]
+        assert own.mean_auc.unique().tolist() == pytest.approx([np.mean(areas)]) and np.mean(areas) > 0.6
+        assert reported.test_auc[reported.candidate == name].tolist() == pytest.approx(areas)
+    assert (rows.is_best == (rows.mean_auc == rows.mean_auc.max())).all() and reported.train_auc.gt(0.6).all()
+
+    assert edition.read_report("best_model")["parameters"]["maxIter"] == 9
+    raw = read_table(spark, learnable_dir, "credit_applications").where("is_train = 0").drop("defaulted", "is_train")
+    rescored = {row.client_id: row.probability[1] for row in load_best_model(edition).transform(raw).collect()}
+    assert rescored == pytest.approx(rows[rows.is_best].set_index("client_id").probability[list(rescored)].to_dict())
+
+
+def test_without_both_outcomes_no_model_is_selected(spark, tmp_path):
+    rows = [{"client_id": key, "is_train": key % 2, "defaulted": 0} for key in range(3)]
+    scored = jobs.credit_model_selection(spark, write_tables(tmp_path, credit_applications=rows), folds=2)
+    names = ("logistic", "forest")
+    assert_rows(scored, [(key, name, 0, key % 2 or None, None, None, False) for key in range(3) for name in names])
