@@ -1,15 +1,23 @@
 """Segment and cohort jobs over ``shop_users``, ``addresses``, ``geo_places``, ``ip_ranges`` and ``carts``."""
 
+import uuid
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions.columns import text_literal
 from tablecraft.plans.cohorts import conversion, segmentation
 from tablecraft.plans.cohorts.conversion import MATRIX_COLUMNS, MIN_COHORT_SIZE, Cohorts
+from tablecraft.plans.cohorts.periods import MONTH_COLUMN, ShopTables
 from tablecraft.plans.cohorts.stored_matrix import StoredMatrix
 from tablecraft.sources.editions import Editions, output_folder, publish
 from tablecraft.sources.tables import read_table, stream_table
+from tablecraft.sources.warehouse import Period
 from tablecraft.streaming.cohort_matrix import follow_carts
 
+PERIODS = {"2017": ("2017-01", "2017-12"), "2018": ("2018-01", "2018-12"), "all": (None, None)}
+
 
 def _segmented_users(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = (read_table(spark, data_dir, name) for name in ("shop_users", "addresses", "geo_places", "ip_ranges"))
@@ -60,9 +68,32 @@ def cohort_matrix_export(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     matrix = _home_matrix(spark, data_dir).select(*MATRIX_COLUMNS)
     with publish(spark, output_dir, "cohort_matrix") as edition:
-        exported = edition.write_csv("cells", matrix)
-        edition.write_csv("pivot", conversion.conversion_pivot(exported))
-    return exported
+        edition.write_csv("cells", matrix)
+        edition.write_csv("pivot", conversion.conversion_pivot(edition.read_csv("cells", matrix.schema)))
+    return edition.read_csv("cells", matrix.schema)
+
+
+def cohort_period_report(
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    periods: Mapping[str, Sequence[str | None]] = PERIODS,
+    tables: Mapping[str, str] | None = None,
+    month_column: str = MONTH_COLUMN,
+) -> DataFrame:
+    """Report each home cohort's conversion in chosen purchase periods, from named tables of the catalog.
+
+    A period is its first and last month, either of which may be null. ``tables`` gives the qualified name
+    of each of the five inputs, and only the months of carts that the periods ask for are read if their table
+    is partitioned by ``month_column``. Without ``tables``, the inputs of ``data_dir`` are first stored in
+    that form, in a new database under ``output_dir``.
+    """
+    chosen = {name: Period.parse(bounds) for name, bounds in periods.items()}
+    if tables is not None:
+        return ShopTables(spark, tables, month_column).conversion_by_period(chosen)
+    database = f"shop_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {text_literal(output_folder(spark, output_dir, database))}")
+    return ShopTables.store(spark, data_dir, database).conversion_by_period(chosen)
 
 
 def cohort_segment_compare(spark: SparkSession, data_dir: str) -> DataFrame:

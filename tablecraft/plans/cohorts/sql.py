@@ -119,3 +119,10 @@ SELECT strftime(reg_month, '%Y-%m') AS reg_month, coalesce(strftime(purch_month,
 FROM bought JOIN sizes USING (reg_month)
 WHERE is_home
 GROUP BY reg_month, users, ROLLUP (purch_month)"""
+
+COHORT_PERIOD_REPORT = f"""
+WITH {_MATRIX}
+SELECT period_name, reg_month, users, count(DISTINCT id) AS carts, count(DISTINCT id) / users AS convers
+FROM bought JOIN sizes USING (reg_month)
+JOIN (VALUES ('2017'), ('2018'), ('all')) periods(period_name) ON period_name IN ('all', year(purch_month)::VARCHAR)
+WHERE is_home GROUP BY period_name, reg_month, users"""

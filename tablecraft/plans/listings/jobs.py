@@ -25,9 +25,9 @@ def listing_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     counts = [F.count_if(F.col(KIND) == kind).alias(f"{kind}s") for kind in (LISTING, UNREADABLE_PAGE)]
     entries = listings_and_rejects(_pages(spark, data_dir)).observe(written, *counts)
     with publish(spark, output_dir, "listings") as edition:
-        exported = edition.write_csv("rows", entries, partition_by=[KIND])
+        edition.write_csv("rows", entries, partition_by=[KIND])
         edition.write_report("rows_written", written.get)
-    return only(LISTING, exported)
+    return only(LISTING, edition.read_csv("rows", entries.schema))
 
 
 def listing_ingest_stream(

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For each session and setting, its own value under ``None`` and then the value of each open block.
+_OPEN_BLOCKS: dict[tuple[SparkSession, str], dict[object, str]] = {}
+_SETTINGS_LOCK = Lock()
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without ``master`` the launcher chooses it."""
@@ -37,15 +42,26 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings until the ``with`` block ends."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    """Change session settings until the ``with`` block ends.
+
+    Blocks of several threads may overlap and end in any order: the newest open one decides a setting,
+    and the last to end restores it.
+    """
+    block = object()
+    with _SETTINGS_LOCK:
+        for name, value in values.items():
+            _OPEN_BLOCKS.setdefault((spark, name), {None: spark.conf.get(name)})[block] = value
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _SETTINGS_LOCK:
+            for name in values:
+                wanted = _OPEN_BLOCKS[spark, name]
+                del wanted[block]
+                spark.conf.set(name, next(reversed(wanted.values())))
+                if len(wanted) == 1:
+                    del _OPEN_BLOCKS[spark, name]
 
 
 def size_setting(spark: SparkSession, name: str) -> int:

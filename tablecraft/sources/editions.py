@@ -3,6 +3,9 @@
 Each run writes a new numbered folder and marks it complete last. The current edition is the
 highest complete one, so readers never see a half-written result and a failed run changes nothing.
 Superseded editions are left to the storage's retention rules. A folder has one writer at a time.
+
+CSV is for other programs, which know nothing of editions. So the newest CSV files lie in the folder
+``latest`` beside the editions, and go back into their own edition when newer ones take their place.
 """
 
 import logging
@@ -11,19 +14,23 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
+from posixpath import dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablecraft.session import run_concurrently
 from tablecraft.sources import files
-from tablecraft.sources.csv_files import write_csv
+from tablecraft.sources.csv_files import read_csv, write_csv
 from tablecraft.sources.tables import constant_table
 from tablecraft.sources.workspace import fresh_folder, write_table
 
 log = logging.getLogger(__name__)
 
 COMPLETE_MARK = "_COMPLETE"
+LATEST = "latest"
+_EXPORTS, _OWNER_MARK = "exports", "_EDITION"
 _LABEL = r"[A-Za-z0-9_.-]+"
 _FOLDER_NAME = re.compile(rf"(?P<number>[0-9]{{8}})-(?P<label>{_LABEL})")
 
@@ -53,9 +60,18 @@ class Edition:
         """Scan a stored Parquet table."""
         return self.spark.read.parquet(self.path(name))
 
-    def write_csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store CSV with a header and return it as stored."""
-        return write_csv(df, self.path(name), partition_by)
+    def write_csv(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Store CSV with a header, which will be found under ``LATEST`` once the edition is published."""
+        write_csv(df, self.path(f"{_EXPORTS}/{name}"), partition_by)
+
+    def csv_path(self, name: str) -> str:
+        """Where CSV that this edition stored lies at present."""
+        folder = files.first_existing(self.spark, [self.path(_EXPORTS), f"{dirname(self.folder)}/{LATEST}"])
+        return f"{folder}/{name}"
+
+    def read_csv(self, name: str, schema: StructType) -> DataFrame:
+        """Scan stored CSV where it lies at present."""
+        return read_csv(self.spark, self.csv_path(name), schema, line_separator="\n")
 
     def write_report(self, name: str, figures: Any) -> None:
         """Log a handful of figures and store them as ``<name>.json``."""
@@ -113,8 +129,19 @@ class Editions:
         edition = Edition(self.spark, f"{self.folder}/{folder_name}", label)
         yield edition
         files.write_json(self.spark, edition.path(COMPLETE_MARK), {"edition": number, "label": label})
+        if files.exists(self.spark, edition.path(_EXPORTS)):
+            self._hand_over(folder_name)
         log.info("published %s", edition.folder)
 
+    def _hand_over(self, folder_name: str) -> None:
+        """Move an edition's CSV to ``LATEST``. Nothing is deleted, and a folder that no edition made is an error."""
+        latest, exports = f"{self.folder}/{LATEST}", f"{self.folder}/{folder_name}/{_EXPORTS}"
+        files.write_json(self.spark, f"{exports}/{_OWNER_MARK}", folder_name)
+        if files.exists(self.spark, f"{latest}/{_OWNER_MARK}"):
+            owner = files.read_json(self.spark, f"{latest}/{_OWNER_MARK}")
+            files.rename(self.spark, latest, f"{self.folder}/{owner}/{_EXPORTS}")
+        files.rename(self.spark, exports, latest)
+
     def _attempts(self) -> list[re.Match]:
         return self._listed() if self._tracked is None else self._tracked
 

@@ -66,11 +66,13 @@ def temporary_folder(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def rename(spark: SparkSession, location: str, new_location: str) -> None:
-    """Give a file a name that is not yet taken."""
+    """Give a file or folder a name that is not yet taken."""
     file_system, path = _open(spark, location)
     new_path = _open(spark, new_location)[1]
     if file_system.exists(new_path):
         raise FileExistsError(new_location)
+    if not path.getParent().equals(new_path.getParent()):
+        file_system.mkdirs(new_path.getParent())
     if not file_system.rename(path, new_path):
         raise OSError(f"could not rename {location} to {new_location}")
 

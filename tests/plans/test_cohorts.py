@@ -4,8 +4,10 @@ from datetime import date
 import pytest
 
 from tablecraft.plans.cohorts import jobs, sql
+from tablecraft.plans.cohorts.periods import ShopTables
 from tablecraft.sources.csv_files import read_csv
 from tablecraft.sources.editions import Edition
+from tablecraft.sources.tables import read_table
 from tests import awkward_tables
 from tests.awkward_tables import at
 from tests.support import (
@@ -26,6 +28,7 @@ from tests.support import (
         jobs.user_ip_countries: sql.USER_IP_COUNTRIES,
         jobs.cohort_total_conversion: sql.COHORT_TOTAL_CONVERSION,
         jobs.cohort_matrix_export: sql.COHORT_MATRIX,
+        jobs.cohort_period_report: sql.COHORT_PERIOD_REPORT,
         jobs.cohort_segment_compare: sql.COHORT_SEGMENT_COMPARE,
         jobs.cohort_year_over_year: sql.COHORT_YEAR_OVER_YEAR,
         jobs.cohort_matrix_refresh: sql.COHORT_MATRIX_WITH_LOADS,
@@ -57,13 +60,39 @@ def test_a_second_export_replaces_both_files(spark, sample_dir, awkward_dir, tmp
     jobs.cohort_matrix_export(spark, sample_dir, str(tmp_path))
     cells = jobs.cohort_matrix_export(spark, awkward_dir, str(tmp_path))
 
-    export = current_edition(spark, tmp_path, "cohort_matrix")
-    assert_rows(read_csv(spark, export.path("cells")), cells)
-    pivot = read_csv(spark, export.path("pivot"))
+    assert_rows(read_csv(spark, f"{tmp_path}/cohort_matrix/latest/cells"), cells)
+    pivot = read_csv(spark, f"{tmp_path}/cohort_matrix/latest/pivot")
     filled = [(row[0], month, row[month]) for row in pivot.collect() for month in pivot.columns[1:] if row[month]]
     assert_rows(filled, [(row.reg_month, f"{row.purch_month:%Y-%m}", row.convers) for row in cells.collect()])
 
 
+def test_a_period_is_answered_from_named_tables_without_opening_other_months(spark, sample_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE period_shop LOCATION '{tmp_path}'")
+    tables = ShopTables.store(spark, sample_dir, "period_shop").names
+    assert_rows(spark.table(tables["carts"]).drop("purchase_month"), read_table(spark, sample_dir, "carts"))
+    # Every other month is corrupted on purpose, so that reading it would fail.
+    for file in tmp_path.glob("carts/*/*.parquet"):
+        if "=2017-" not in file.parent.name:
+            file.write_bytes(b"not Parquet")
+
+    report = jobs.cohort_period_report(spark, None, periods={"2017": ["2017-01", "2017-12"]}, tables=tables)
+    assert_matches_sql(report, sample_dir, f"FROM ({sql.COHORT_PERIOD_REPORT}) WHERE period_name = '2017'")
+
+
+def test_views_without_months_serve_as_well(spark, awkward_dir):
+    views = {kind: f"own_{kind}" for kind in ("shop_users", "addresses", "geo_places", "ip_ranges", "carts")}
+    for kind, name in views.items():
+        read_table(spark, awkward_dir, kind).selectExpr("1 AS extra", "*").createOrReplaceTempView(name)
+    assert_matches_sql(jobs.cohort_period_report(spark, None, tables=views), awkward_dir, sql.COHORT_PERIOD_REPORT)
+
+
+def test_a_backward_period_and_a_missing_table_are_refused(spark):
+    with pytest.raises(ValueError, match="ends before it begins"):
+        jobs.cohort_period_report(spark, None, periods={"odd": ["2018-02", "2018-01"]})
+    with pytest.raises(ValueError, match="no table is named for shop_users, addresses"):
+        jobs.cohort_period_report(spark, None, tables={"carts": "shop.carts"})
+
+
 def test_refreshes_add_up_to_a_rebuild_through_failures_and_repeats(spark, awkward_dir, tmp_path, monkeypatch):
     output = str(tmp_path / "output")
     early_carts = [cart for cart in awkward_tables.CARTS if cart[-1].year < 2019]

@@ -25,7 +25,7 @@ def test_unreadable_pages_are_set_aside_and_counted(spark, awkward_dir, tmp_path
     written = jobs.listing_ingest(spark, awkward_dir, str(tmp_path)).count()
     edition = current_edition(spark, tmp_path, "listings")
     assert edition.read_report("rows_written") == {"listings": written, "unreadable_pages": len(UNREADABLE_BODIES)}
-    set_aside = read_csv(spark, edition.path("rows/kind=unreadable_page")).select("page_id")
+    set_aside = read_csv(spark, f"{tmp_path}/listings/latest/rows/kind=unreadable_page").select("page_id")
     assert_rows(set_aside, [(100 + index,) for index in range(len(UNREADABLE_BODIES))])
 
 

@@ -1,7 +1,9 @@
 import random
+from contextlib import ExitStack
 from datetime import date, datetime
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.sql.types import StructType
 
@@ -74,6 +76,35 @@ def test_a_rerun_replaces_the_current_edition_and_a_failed_one_does_not(spark, t
     assert editions.current().read_table("rows").count() == 3
 
 
+def test_the_latest_csv_is_at_one_place_and_earlier_ones_stay_in_their_editions(spark, tmp_path):
+    editions = Editions(spark, str(tmp_path), "numbers")
+    for rows in (3, 2):
+        with editions.publish() as edition:
+            edition.write_csv("ids", spark.range(rows))
+    with pytest.raises(OSError), editions.publish() as edition:
+        edition.write_csv("ids", spark.range(9))
+        raise OSError("storage went away")
+    assert_rows(duckdb.sql(f"SELECT id::INT FROM '{tmp_path}/numbers/latest/ids/*.csv'").fetchall(), [(0,), (1,)])
+    assert [read_csv(spark, edition.csv_path("ids")).count() for edition in editions.complete()] == [2, 3]
+
+
+def test_a_folder_of_the_user_is_never_moved_aside(spark, tmp_path):
+    (tmp_path / "numbers/latest").mkdir(parents=True)
+    with pytest.raises(FileExistsError), Editions(spark, str(tmp_path), "numbers").publish() as edition:
+        edition.write_csv("ids", spark.range(1))
+
+
+def test_overlapping_blocks_of_settings_may_end_in_any_order(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    before, first, second = spark.conf.get(name), ExitStack(), ExitStack()
+    first.enter_context(settings(spark, {name: "11"}))
+    second.enter_context(settings(spark, {name: "22"}))
+    first.close()
+    assert spark.conf.get(name) == "22"
+    second.close()
+    assert spark.conf.get(name) == before
+
+
 def test_a_sole_writer_continues_earlier_editions_without_listing_them_again(spark, tmp_path, monkeypatch):
     reader = Editions(spark, str(tmp_path), "numbers")
     with reader.publish("batch-0"):
