@@ -1,21 +1,26 @@
 """Features from the equipment of both listing sources, a JSON object of booleans."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import flag
 from tablecraft.functions.json_fields import document_part, true_keys, with_document
+from tablecraft.models.item_weights import ItemWeights
 from tablecraft.operators.encoding import label_codes
 from tablecraft.plans.cars.harmonize import KEYS
 
+PRICED = ("brand", "model_name", "production_date", "equipment_dict", "hidden", "price")
+
 
-def equipment_lists(rows: DataFrame) -> DataFrame:
-    """The ``KEYS``, the sorted items of ``equipment_dict`` as ``equipment``, and whether that object is missing."""
+def equipment_lists(rows: DataFrame, keep: Sequence[str] = KEYS) -> DataFrame:
+    """Columns to ``keep``, the sorted items of ``equipment_dict`` as ``equipment``, and whether it is missing."""
     objects = with_document(rows, "equipment_dict", "document").select(
-        *KEYS, document_part("document", data_type="map<string,variant>").alias("members")
+        *keep, document_part("document", data_type="map<string,variant>").alias("members")
     )
     items = F.coalesce(true_keys("members"), F.array())
-    return objects.select(*KEYS, items.alias("equipment"), flag(F.isnull("members")).alias("empty_equipment"))
+    return objects.select(*keep, items.alias("equipment"), flag(F.isnull("members")).alias("empty_equipment"))
 
 
 def with_item_codes(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -30,3 +35,17 @@ def with_item_codes(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sort_array(F.collect_list(F.nullif("code", F.lit(codes.fallback)))).alias("item_codes"),
     )
     return coded, codes.table.selectExpr("value AS item", "code")
+
+
+def price_premiums(offers: DataFrame, penalty: float) -> DataFrame:
+    """Each ``item`` of equipment of the visible, priced ``offers``, its ``listings`` and its ``premium``.
+
+    The log price is regressed on indicators of the equipment together with those of brand, model and year,
+    so that an item gets no credit for being common in dear cars. ``offers`` have the ``KEYS`` and ``PRICED``.
+    """
+    rows = equipment_lists(offers.where("NOT hidden AND price > 0"), offers.columns)
+    controls = "array(to_json(struct(brand)), to_json(struct(brand, model_name)), to_json(struct(production_date)))"
+    items = f"concat(transform(equipment, item -> '+' || item), {controls}) AS items"
+    weights = ItemWeights.fit(rows.selectExpr(items, "ln(price) AS log_price"), "items", "log_price", penalty).table
+    fitted = weights.where(F.col("item").startswith("+"))
+    return fitted.selectExpr("substr(item, 2) AS item", "rows AS listings", "expm1(weight) AS premium")

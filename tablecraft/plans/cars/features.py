@@ -9,7 +9,8 @@ from tablecraft.functions.columns import flag
 from tablecraft.functions.numbers import quadratic_terms
 from tablecraft.operators.association import anova_scores, mutual_information
 from tablecraft.operators.cleaning import collapse_unseen
-from tablecraft.operators.encoding import label_codes
+from tablecraft.operators.encoding import TargetCodes, label_codes
+from tablecraft.operators.ordering import with_position
 from tablecraft.operators.quantiles import QUARTILES, summarize
 from tablecraft.operators.scaling import Scaler
 from tablecraft.plans.cars.harmonize import CATEGORIES, FEATURES, FLAGS, KEYS, NUMBERS
@@ -61,3 +62,15 @@ def brand_sizes(merged: DataFrame) -> DataFrame:
     return merged.groupBy("brand").agg(
         F.count("*").alias("listings"), F.count_distinct("source_brand").alias("source_brands")
     )
+
+
+def with_price_codes(listings_table: DataFrame, folds: int, smoothing: float) -> tuple[DataFrame, DataFrame]:
+    """Every listing's ``fold_no`` and a ``*_code`` for each category; and the codes learnt from all prices."""
+    rows = listings_table.select(*KEYS, *CATEGORIES, F.expr("IF(is_train = 1, ln(price), NULL) AS log_price"))
+    priced = with_position(rows.where("log_price IS NOT NULL"), KEYS, "fold")
+    priced = priced.withColumn("fold", (F.col("fold") - 1) % folds)
+    codes = TargetCodes.fit(priced, CATEGORIES, "log_price", "fold", folds, smoothing)
+    everyone = priced.unionByName(rows.where("log_price IS NULL"), allowMissingColumns=True)
+    columns = [*KEYS, "int(fold + 1) AS fold_no", *(f"{name}_code" for name in CATEGORIES)]
+    coded = codes.encode(everyone, "{}_code", "fold").selectExpr(*columns)
+    return coded, codes.table.selectExpr("value", "codes[0] AS code", "column_name")

@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.models.deep_forest import DeepForest
 from tablecraft.models.forest_search import draw_forests
-from tablecraft.models.trees import Boosting, Forest, TreeModel
+from tablecraft.models.trees import PATIENCE, Boosting, TreeModel
 from tablecraft.operators.profiling import classify_columns, profile_columns
 from tablecraft.operators.sampling import SEED, sample_rows
 from tablecraft.plans.cars import equipment, features, harmonize, inspection, pricing, vocabulary
@@ -18,8 +19,9 @@ from tablecraft.sources.editions import Editions, output_folder, publish
 from tablecraft.sources.tables import read_table, stream_table
 from tablecraft.sources.workspace import materialize, stage
 from tablecraft.streaming.car_prices import follow_cars
+from tablecraft.streaming.sinks import read_batches
 
-FOREST_TREES, FOREST_DEPTH = 300, 10
+FOREST_TREES, FOREST_DEPTH = 300, None
 BOOSTING_ITERATIONS, BOOSTING_DEPTH, TUNED_BOOSTING_DEPTH = 50, 6, 12
 
 
@@ -107,6 +109,11 @@ def car_equipment_features(spark: SparkSession, data_dir: str, output_dir: str |
     return coded
 
 
+def car_equipment_premiums(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:
+    """Estimate by what share each item of equipment raises a price, among cars of the same model and year."""
+    return equipment.price_premiums(stage(harmonize.crawled_rows(_pages(spark, data_dir), equipment.PRICED)), penalty)
+
+
 def car_brand_collapse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the listings with brands that are never scored merged into one, and count each brand."""
     merged = features.with_merged_brands(listings(_pages(spark, data_dir)), _cars(spark, data_dir))
@@ -168,6 +175,20 @@ def car_feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_scores(_priced(spark, data_dir))
 
 
+def car_category_price_codes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5, smoothing: float = 1.0
+) -> DataFrame:
+    """Code each category of every car by the log prices of other listings in it, and store the tables of codes.
+
+    Priced listings are dealt into ``folds`` in the order of their keys and learn from the other folds.
+    All other rows, and the stored tables, learn from every priced listing.
+    """
+    coded, codes = features.with_price_codes(stage(_harmonized(spark, data_dir)), folds, smoothing)
+    with publish(spark, output_dir, "car_category_price_codes") as edition:
+        edition.write_table("codes", codes, partition_by=["column_name"])
+    return coded
+
+
 def car_polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the cars' numeric features into all terms up to degree two."""
     return features.polynomial_terms(_cars(spark, data_dir))
@@ -194,11 +215,11 @@ def car_price_forest(
     data_dir: str,
     output_dir: str | None = None,
     trees: int = FOREST_TREES,
-    depth: int = FOREST_DEPTH,
+    depth: int | None = FOREST_DEPTH,
 ) -> DataFrame:
     """Fit and save a price forest, report its held-out error, and price each listing before and after loading it."""
     priced = _priced(spark, data_dir)
-    model = pricing.training_set(priced.where("NOT held_out")).fit(Forest(trees, depth))
+    model = pricing.training_set(priced.where("NOT held_out")).fit(DeepForest(trees, depth))
     with publish(spark, output_dir, "car_price_forest") as edition:
         model.save(spark, edition.path("model"))
         reloaded = TreeModel.load(spark, edition.path("model"))
@@ -272,41 +293,69 @@ def car_price_forest_search(
     output_dir: str | None = None,
     draws: int = 100,
     folds: int = 3,
-    trees: Sequence[int] = (10, 20, 40),
-    depths: Sequence[int] = (4, 6, 8, 10),
+    trees: Sequence[int] = (100, 200, 300, 400),
+    depths: Sequence[int | None] = (5, 7, 9, 11, 13, 15, None),
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Cross-validate randomly drawn settings of the price forest against its present one, and report the best.
 
     The first setting is always the forest that the other jobs use. The draws vary ``trees``, ``depths``,
-    the leaf size, the features per split and the bootstrap; their cost grows with their number of nodes.
+    the rows that a split and a leaf need, the features per split and the bootstrap. All start with a share
+    of their trees and only the finalists get them all, unless the search is ``exhaustive``.
     The held-out fifth takes no part, so it can still test the chosen forest fairly.
     """
     grid = {
         "trees": trees,
         "depth": depths,
+        "min_split_rows": (2, 5, 10),
         "min_leaf_rows": (1, 2, 4),
         "feature_subset": ("all", "sqrt"),
         "bootstrap": (True, False),
     }
-    candidates = list(dict.fromkeys([Forest(FOREST_TREES, FOREST_DEPTH), *draw_forests(grid, draws)]))
-    comparison, forest = pricing.search_forests(_priced(spark, data_dir).where("NOT held_out"), candidates, folds)
+    candidates = list(dict.fromkeys([DeepForest(FOREST_TREES, FOREST_DEPTH), *draw_forests(grid, draws)]))
+    train = _priced(spark, data_dir).where("NOT held_out")
+    comparison, forest = pricing.search_forests(train, candidates, folds, exhaustive)
     with publish(spark, output_dir, "car_price_forest_search") as edition:
         edition.write_report("best_settings", vars(forest))
     return comparison
 
 
+def car_price_model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = FOREST_TREES,
+    iterations: int = 5000,
+    patience: int = PATIENCE,
+    boosting_depth: int = 4,
+    learning_rate: float = 0.05,
+) -> DataFrame:
+    """Rank a long boosting run and a forest of unlimited depth against the naive price, on the same held-out listings.
+
+    Boosting ends before its ``iterations`` once ``patience`` of them have not lowered the held-out error,
+    and is saved as of its best round. Also reports each model's held-out MAPE and running time.
+    """
+    boosting = Boosting(iterations, boosting_depth, learning_rate, feature_subset="onethird")
+    contenders = pricing.compare_models(_priced(spark, data_dir), DeepForest(trees), boosting, patience)
+    figures = {kind: {"trees": own.trees, "mape": own.mape, "seconds": own.seconds} for kind, own in contenders.items()}
+    with publish(spark, output_dir, "car_price_model_comparison") as edition:
+        contenders["boosted"].model.save(spark, edition.path("boosted_model"))
+        edition.write_report("models", figures)
+        return edition.write_table("predictions", pricing.ranked_predictions(contenders))
+
+
 def car_price_blend(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     trees: int = FOREST_TREES,
-    depth: int = FOREST_DEPTH,
+    depth: int | None = FOREST_DEPTH,
     iterations: int = BOOSTING_ITERATIONS,
     boosting_depth: int = BOOSTING_DEPTH,
     folds: int = 3,
 ) -> DataFrame:
     """Price listings and cars by a mix of the forest and the boosted trees, weighted on out-of-fold prices."""
-    models = Forest(trees, depth), Boosting(iterations, boosting_depth)
+    models = DeepForest(trees, depth), Boosting(iterations, boosting_depth)
     blended = pricing.blend(_harmonized(spark, data_dir), *models, folds)
     with publish(spark, output_dir, "car_price_blend") as edition:
         stored = edition.write_table("predictions", blended)
@@ -322,16 +371,17 @@ def car_price_submission(
     output_dir: str | None = None,
     version: int = 1,
     trees: int = FOREST_TREES,
-    depth: int = FOREST_DEPTH,
+    depth: int | None = FOREST_DEPTH,
 ) -> DataFrame:
     """Price every car to score with a forest fitted on all priced listings, and export the prices as CSV.
 
     Each ``version`` is an output of its own, which a rerun of that version replaces.
     """
-    model = pricing.training_set(_priced(spark, data_dir)).fit(Forest(trees, depth))
+    model = pricing.training_set(_priced(spark, data_dir)).fit(DeepForest(trees, depth))
+    prices = pricing.quote_prices(model, _cars(spark, data_dir))
     with publish(spark, output_dir, f"car_prices_v{version}") as edition:
-        exported = edition.write_csv("submission", pricing.quote_prices(model, _cars(spark, data_dir)))
-    return exported
+        edition.write_csv("submission", prices)
+    return edition.read_csv("submission", prices.schema)
 
 
 def car_price_score_stream(
@@ -340,7 +390,7 @@ def car_price_score_stream(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     trees: int = FOREST_TREES,
-    depth: int = FOREST_DEPTH,
+    depth: int | None = FOREST_DEPTH,
 ) -> DataFrame:
     """Append a price for each newly arrived car to a table, and return it beside the batch prices.
 
@@ -351,12 +401,14 @@ def car_price_score_stream(
     models = Editions(spark, folder, "models")
     if models.current() is None:
         with models.publish() as edition:
-            pricing.training_set(_priced(spark, data_dir)).fit(Forest(trees, depth)).save(spark, edition.path("model"))
+            fitted = pricing.training_set(_priced(spark, data_dir)).fit(DeepForest(trees, depth))
+            fitted.save(spark, edition.path("model"))
             edition.write_table("body_types", harmonize.body_types(harmonize.rows_to_score(cars)))
-    model = TreeModel.load(spark, models.current().path("model"), keys_like=harmonize.harmonized_to_score(cars))
+    model = TreeModel.load(spark, models.current().path("model"))
 
     arriving = stream_table(spark, data_dir, "cars_to_score", files_per_batch)
-    follow_cars(arriving, model, f"{folder}/prices", f"{folder}/progress").awaitTermination()
+    prices = Editions(spark, folder, "prices", sole_writer=True)
+    follow_cars(arriving, model, prices, f"{folder}/progress").awaitTermination()
     at_once = pricing.quote_prices(model, cars)
-    streamed = spark.read.schema(at_once.schema).parquet(f"{folder}/prices")
+    streamed = read_batches(prices, "sell_id bigint, price bigint")
     return streamed.join(at_once.select("sell_id", F.col("price").alias("batch_price")), "sell_id", "left")

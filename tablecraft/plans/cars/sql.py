@@ -140,3 +140,21 @@ WITH {_HARMONIZED}
 SELECT is_train, private_seller, showroom, count(*) AS listings,
        round_even(1000 * count(*) FILTER (ownership_months = 0) / count(*), 0) / 10 AS percent_without_ownership
 FROM harmonized GROUP BY ALL"""
+
+
+def _price_code(name: str) -> str:
+    others = f"FROM priced WHERE priced.{name} IS NOT DISTINCT FROM own.{name} AND {_OTHER_FOLDS}"
+    return f"((SELECT coalesce(sum(y), 0) {others}) + prior) / ((SELECT count(*) {others}) + 1) AS {name}_code"
+
+
+_OTHER_FOLDS = "priced.fold_no IS DISTINCT FROM own.fold_no"
+
+CAR_CATEGORY_PRICE_CODES = f"""
+WITH {_HARMONIZED},
+priced AS MATERIALIZED (
+    SELECT *, ln(price) AS y, ((row_number() OVER (ORDER BY source_id, offer_pos) - 1) % 5 + 1)::INT AS fold_no
+    FROM harmonized WHERE is_train = 1 AND price > 0
+),
+folded AS (SELECT harmonized.*, fold_no FROM harmonized LEFT JOIN priced USING (source_id, offer_pos))
+SELECT source_id, offer_pos, fold_no, {", ".join(map(_price_code, CATEGORIES))}
+FROM (SELECT *, (SELECT avg(y) FROM priced WHERE {_OTHER_FOLDS}) AS prior FROM folded AS own) AS own"""

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -6,7 +8,7 @@ from tablecraft.models.trees import TreeModel
 from tablecraft.plans.cars import jobs, sql
 from tablecraft.plans.cars.harmonize import FEATURES, KEYS
 from tablecraft.sources.csv_files import read_csv
-from tests.awkward_tables import at, offer, page
+from tests.awkward_tables import CARS_TO_SCORE, at, offer, page
 from tests.support import assert_rows, current_edition, executed_plans, jobs_with_sql, sql_frame, write_tables
 
 SMALL_FOREST = {"trees": 30, "depth": 10}
@@ -24,6 +26,7 @@ SMALL_BOOSTING = {"iterations": 30, "depth": 4}
         jobs.car_listing_harmonize: sql.HARMONIZED_LISTINGS,
         jobs.car_feature_matrix: sql.CAR_FEATURE_MATRIX,
         jobs.car_seller_mix: sql.CAR_SELLER_MIX,
+        jobs.car_category_price_codes: sql.CAR_CATEGORY_PRICE_CODES,
         jobs.car_polynomial_features: sql.CAR_POLYNOMIAL_FEATURES,
         jobs.car_price_error_metrics: sql.CAR_PRICE_ERROR_METRICS,
     }
@@ -199,16 +202,56 @@ def test_the_blend_takes_the_weight_that_fits_the_folds_best(spark, learnable_di
 
 def test_the_forest_search_tries_different_settings(spark, learnable_dir, monkeypatch):
     monkeypatch.setattr(jobs, "FOREST_TREES", 20)
-    rows = jobs.car_price_forest_search(spark, learnable_dir, draws=11, trees=[4, 16], depths=[5, 9]).toPandas()
-    assert len(rows.drop_duplicates(["trees", "depth", "min_leaf_rows", "feature_subset", "bootstrap"])) == 12
-    assert rows.loc[0, ["trees", "depth"]].tolist() == [20, jobs.FOREST_DEPTH]
-    assert rows.index[rows.is_best].tolist() == [rows.log_mse.idxmin()]
+    rows = jobs.car_price_forest_search(spark, learnable_dir, draws=11, trees=[16, 32], depths=[5, 9]).toPandas()
+    settings = ["trees", "depth", "min_split_rows", "min_leaf_rows", "feature_subset", "bootstrap"]
+    assert len(rows.drop_duplicates(settings)) == 12
+    assert rows.trees[0] == 20 and pd.isna(rows.depth[0]) and rows.is_finalist[0]
+    assert (rows.is_finalist == (rows.trees_fitted == rows.trees)).all() and rows.is_finalist.sum() in (3, 4)
+    assert rows.index[rows.is_best].tolist() == [rows.log_mse[rows.is_finalist].idxmin()]
     assert rows.mape.between(0.05, 0.4).all()
 
 
+def test_both_full_size_models_halve_the_naive_error(spark, learnable_dir, listings, tmp_path):
+    sizes = {"trees": 40, "iterations": 40, "patience": 10, "learning_rate": 0.1}
+    rows = jobs.car_price_model_comparison(spark, learnable_dir, str(tmp_path), **sizes).toPandas()
+    errors = (rows.predicted_price / rows.price - 1).abs().groupby([rows.held_out, rows.model_kind]).mean()
+    models = rows.drop_duplicates(["model_kind", "trees", "mape", "is_best"]).set_index("model_kind")
+    assert len(rows) == 3 * (listings.price > 0).sum() and len(models) == 3
+    assert models.mape.to_dict() == pytest.approx(errors[True].to_dict())
+    assert models.index[models.is_best].tolist() == [models.mape.idxmin()]
+    assert models.mape[["boosted", "forest"]].max() <= models.mape.naive / 2
+    assert errors[False].forest < models.mape.forest / 3
+    edition = current_edition(spark, tmp_path, "car_price_model_comparison")
+    assert TreeModel.load(spark, edition.path("boosted_model")).ensemble.getNumTrees == models.trees.boosted
+    assert all(figures["seconds"] > 0 for figures in edition.read_report("models").values())
+
+
+def test_the_stored_price_codes_are_those_of_the_rows_without_a_price(spark, tmp_path):
+    cars = [car | {"brand": "ALFA"} for car in CARS_TO_SCORE]
+    offers = one_page(offer("a", 100), offer("b", 400))
+    data_dir = write_tables(tmp_path / "tables", cars_to_score=cars, offer_pages=offers)
+    coded = jobs.car_category_price_codes(spark, data_dir, str(tmp_path)).select("fold_no", "brand_code")
+    assert_rows(coded, [(1, math.log(400)), (2, math.log(100)), *[(None, math.log(200))] * len(cars)])
+    stored = current_edition(spark, tmp_path, "car_category_price_codes").read_table("codes")
+    assert_rows(stored.where("column_name = 'brand'"), [("ALFA", math.log(200), "brand")])
+
+
+def test_equipment_gets_no_credit_for_the_model_that_it_comes_with(spark, tmp_path):
+    def equipped(key: int) -> dict:
+        is_dear, has_roof = key % 2, key % 3 == 0
+        built = offer(f"offer {key}", int(500_000 * 4**is_dear * 1.2**has_roof))
+        built["vehicle_info"]["model_info"]["code"] = f"model {is_dear}"
+        built["vehicle_info"]["equipment"] = {"sunroof": has_roof, "leather": (key % 10 < 8) == bool(is_dear)}
+        return built
+
+    data_dir = write_tables(tmp_path, offer_pages=one_page(*map(equipped, range(60))))
+    found = {item: rest for item, *rest in jobs.car_equipment_premiums(spark, data_dir, penalty=0.01).collect()}
+    assert found == {"sunroof": pytest.approx([20, 0.2], abs=0.01), "leather": pytest.approx([30, 0.0], abs=0.01)}
+
+
 def test_submitted_prices_are_near_those_of_comparable_listings(spark, learnable_dir, listings, tmp_path):
     submission = jobs.car_price_submission(spark, learnable_dir, str(tmp_path), version=7, **SMALL_FOREST)
-    assert_rows(read_csv(spark, current_edition(spark, tmp_path, "car_prices_v7").path("submission")), submission)
+    assert_rows(read_csv(spark, f"{tmp_path}/car_prices_v7/latest/submission"), submission)
     assert_near_comparable_listings(submission, listings)
 
 
