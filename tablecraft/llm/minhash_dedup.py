@@ -61,15 +61,18 @@ def minhash_components(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     spark, index = docs.sparkSession, index or MultiIndex.for_threshold(threshold)
+    # This 128-bit hash finds a row again in the second pass, whatever its key.
+    origin = F.struct(*(F.xxhash64(F.lit(half), column(key), "text").alias(half) for half in ("high", "low")))
+    texts = docs.select(column(key).alias("key"), origin.alias("origin"), "text")
     with Scratch.passing(spark) as scratch:
-        profiles = scratch.store(_profiles(docs.select(column(key).alias("key"), "text"), shingle_words, index))
-        firsts = [F.min("row").alias("node"), F.min("key").alias("first"), F.any_value("signature").alias("signature")]
-        nodes = scratch.store(profiles.where("size > 0").groupBy("digest").agg(*firsts))
-        sets = profiles.selectExpr("row AS node", "size", "shingles")
-        join = _Join(Fraction(threshold).limit_denominator(1_000_000), index, scratch)
-        components = join.components(nodes.select("node", "signature"), sets)
-
-        members = scratch.store(_labelled(nodes.drop("signature"), "node", components, "component"))
+        profiles = scratch.store(_profiles(texts, shingle_words, index))
+        example = F.min(F.struct("node", "origin", "signature")).alias("example")
+        nodes = profiles.where("size > 0").groupBy("digest", "size").agg(F.min("key").alias("first"), example)
+        nodes = scratch.store(nodes.select("digest", "size", "first", "example.*"))
+        join = _Join(Fraction(threshold).limit_denominator(1_000_000), index, shingle_words, scratch)
+        components = join.components(nodes.select("node", "origin", "size", "signature"), texts)
+
+        members = scratch.store(_labelled(nodes.select("node", "digest", "first"), "node", components, "component"))
         names = scratch.store(members.groupBy("component").agg(F.min("first").alias("component_id")))
         named = scratch.store(members.join(names, "component").select("digest", "component_id"))
         rows = profiles.where("size > 0").join(named, "digest").select("key", "size", "component_id")
@@ -82,13 +85,14 @@ def minhash_components(
 class _Join:
     threshold: Fraction
     index: MultiIndex
+    shingle_words: int
     scratch: Scratch
 
-    def components(self, signatures: DataFrame, sets: DataFrame) -> DataFrame:
+    def components(self, signatures: DataFrame, texts: DataFrame) -> DataFrame:
         """Each ``node`` that shares a bucket with its ``component``."""
         store = self.scratch.store
-        entries = store(self._shared_buckets(signatures))
-        nodes = store(sets.join(store(signatures.join(entries.select("node").distinct(), "node")), "node"))
+        entries = store(self._shared_buckets(signatures.select("node", "signature")))
+        nodes = store(self._with_shingles(store(signatures.join(entries.select("node").distinct(), "node")), texts))
         close = store(self._close_to_leaders(entries, nodes))
         labels = _labelled(nodes.select("node"), "node", connected_components(close), "cluster")
         labels = store(_labelled(labels, "node", connected_components(store(self._confirmed(close, nodes))), "group"))
@@ -118,6 +122,17 @@ class _Join:
         entries = signatures.mapInArrow(post, "bucket bigint, node bigint").repartitionByRange("bucket", "node")
         return entries.sortWithinPartitions("bucket").mapInArrow(_led, "bucket bigint, node bigint, leader bigint")
 
+    def _with_shingles(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+        """Add the full sets. They take more room than the texts, so only these nodes have theirs kept."""
+        shingle_words = self.shingle_words
+
+        @F.arrow_udf("binary")
+        def packed_shingles(own_texts: pa.Array) -> pa.Array:
+            return pa.array([own.tobytes() for own in shingle_sets(own_texts, shingle_words)], pa.binary())
+
+        found = texts.join(nodes.select("origin", "node"), "origin").select("node", "text").dropDuplicates(["node"])
+        return found.join(nodes.drop("origin"), "node").withColumn("shingles", packed_shingles("text")).drop("text")
+
     def _close_to_leaders(self, entries: DataFrame, nodes: DataFrame) -> DataFrame:
         """Each node ``a`` with the few leaders ``b`` whose signatures are closest to its own, if close enough."""
 
@@ -234,7 +249,7 @@ class _Join:
 
 
 def _profiles(docs: DataFrame, shingle_words: int, index: MultiIndex) -> DataFrame:
-    """Each ``key``, a unique ``row``, and the ``size``, ``digest``, ``signature`` and ``shingles`` of its set."""
+    """In place of each ``text``, the ``size``, ``digest`` and ``signature`` of its set, and a unique ``node``."""
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,18 +258,16 @@ def _profiles(docs: DataFrame, shingle_words: int, index: MultiIndex) -> DataFra
                 sets = shingle_sets(text_array(texts), shingle_words)
                 signatures = iter(index.sign([own for own in sets if len(own)]))
                 columns = {
-                    "key": batch["key"].slice(done, len(sets)),
+                    **{name: batch[name].slice(done, len(sets)) for name in ("key", "origin")},
                     "size": pa.array(map(len, sets), pa.int64()),
                     "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
                     "signature": pa.array([next(signatures).tobytes() if len(own) else b"" for own in sets]),
-                    "shingles": pa.array([own.tobytes() for own in sets]),
                 }
                 done += len(sets)
                 yield pa.record_batch(columns)
 
-    added = ["0L AS size", *(f"binary(NULL) AS {name}" for name in ("digest", "signature", "shingles"))]
-    profiles = docs.mapInArrow(profile, docs.selectExpr("key", *added).schema)
-    return profiles.withColumn("row", F.monotonically_increasing_id())
+    schema = docs.selectExpr("key", "origin", "0L AS size", "X'' AS digest", "X'' AS signature").schema
+    return docs.mapInArrow(profile, schema).withColumn("node", F.monotonically_increasing_id())
 
 
 def _labelled(rows: DataFrame, on: str, components: DataFrame, name: str) -> DataFrame:
