@@ -22,6 +22,7 @@ from tablecraft.sources.workspace import materialize, materialize_observing
 log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1000
+# The weight of a rare item hardly moves the loss, so the solver must go on until that is all but constant.
 TOLERANCE = 1e-12
 # The solver broadcasts its weights in every pass, and this many take 800 MB.
 MAX_ITEMS = 100_000_000
@@ -36,7 +37,9 @@ class ItemWeights:
     rows: int
 
     @classmethod
-    def fit(cls, df: DataFrame, items: ColumnLike, label: ColumnLike, penalty: float) -> "ItemWeights":
+    def fit(
+        cls, df: DataFrame, items: ColumnLike, label: ColumnLike, penalty: float, tolerance: float = TOLERANCE
+    ) -> "ItemWeights":
         """Minimise the sum of squared errors plus ``penalty`` times the sum of squared weights.
 
         The intercept is free and nothing is scaled. An item counts once in a row, a null item never, and
@@ -70,7 +73,7 @@ class ItemWeights:
             standardization=False,
             solver="l-bfgs",
             maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
+            tol=tolerance,
         ).fit(lay_out_for_training(indexed, ["row"], seen["count"], columns))
         if fitted.summary.totalIterations >= MAX_ITERATIONS:
             log.warning("the item weights have not converged in %d iterations", MAX_ITERATIONS)

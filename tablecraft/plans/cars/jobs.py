@@ -328,7 +328,7 @@ def car_price_model_comparison(
     iterations: int = 5000,
     patience: int = PATIENCE,
     boosting_depth: int = 4,
-    learning_rate: float = 0.05,
+    learning_rate: float = 0.1,
 ) -> DataFrame:
     """Rank a long boosting run and a forest of unlimited depth against the naive price, on the same held-out listings.
 

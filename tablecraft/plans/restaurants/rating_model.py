@@ -42,8 +42,8 @@ def predict_ratings(
     training = TrainingSet(rows.where("split_name = 'train'"), ["row_id"], MODEL_FEATURES, Target("rating"))
     model = training.fit(forest)
     rough = stage(model.predict(rows, "by_forest").drop(*MODEL_FEATURES))
-    unexplained = F.col("rating") - F.col("by_forest")
-    cuisines = ItemWeights.fit(rough.where("split_name = 'train'"), "cuisines", unexplained, CUISINE_PENALTY)
+    train, unexplained = rough.where("split_name = 'train'"), F.col("rating") - F.col("by_forest")
+    cuisines = ItemWeights.fit(train, "cuisines", unexplained, CUISINE_PENALTY, tolerance=1e-5)
     both = cuisines.predict(rough, "cuisines", "row_id", "by_cuisines")
     rating = model.on_target_scale(F.col("by_forest") + F.col("by_cuisines"))
     return both.withColumn("predicted_rating", rating).drop("cuisines", "by_forest", "by_cuisines")
