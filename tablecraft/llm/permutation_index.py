@@ -31,6 +31,8 @@ from tablecraft.operators.joins import Lookup
 
 ROWS_PER_SHARD = 8192
 ROWS_PER_FILE = 2048
+# Each wave of a search reaches this many times as far down a query's files as the one before.
+WAVE_GROWTH = 6
 # Vectors of each length have an index of their own.
 MAX_LENGTHS = 100
 _BYTES_PER_SHARD = 8 << 20
@@ -154,10 +156,10 @@ class Shard:
         later = np.maximum(self.posted_positions[postings], np.repeat(np.arange(depth, dtype=np.int16), lengths))
         return depth * (depth + 1) - 2 * np.bincount(self.posted_rows[postings], depth - later, len(self.ids))
 
-    def search(self, query_id: int, vector: np.ndarray, order: np.ndarray, k: int, share: float) -> tuple:
-        """The ids and scores of the ``k`` best among the closest ``share`` of the rows, ties included.
+    def search(self, query_id: int, vector: np.ndarray, order: np.ndarray, k: int, share: float, floor: float) -> tuple:
+        """The ids and scores of the ``k`` best that reach ``floor`` among the closest ``share`` of the rows.
 
-        With them comes the share of the rows that the footrule puts before each.
+        Footrule ties are all scored. With the rows comes the share of rows that the footrule puts before each.
         """
         distances = self.footrule(order)
         last = min(max(int(share * len(self.ids) + 0.5), k), len(self.ids) - 1)
@@ -165,6 +167,7 @@ class Shard:
         # Unlike a matrix product, this gives equal vectors exactly equal scores wherever they stand.
         scores = (self.vectors[candidates] * vector).sum(axis=1)
         best = np.argsort(-scores, kind="stable")[:k]
+        best = best[~(scores[best] < floor)]
         closer = np.searchsorted(np.sort(distances[candidates]), distances[candidates[best]])
         return self.ids[candidates[best]], scores[best], closer / len(self.ids)
 
@@ -235,7 +238,8 @@ class PermutationIndex:
         """
         sample = drawn_by_hash(queries, queries.count(), sample_size, "id", F.lit("calibration"))
         reaches = (F.percentile(name, (1 + recall) / 2) for name in ("files_closer", "share_closer"))
-        files, share = self._nearest(sample, k, EXHAUSTIVE).agg(*reaches).first()
+        visits = self.visits(sample.withColumn("floor", F.lit(-math.inf)), k, EXHAUSTIVE)
+        files, share = _best(self._probed(visits, k, EXHAUSTIVE.share), k).agg(*reaches).first()
         return Effort(math.ceil(files or 0) + 1, share or 0.0)
 
     def search(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
@@ -243,8 +247,22 @@ class PermutationIndex:
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product. Ties
         go to the smaller id, and a query gets all rows if there are no more than ``k``.
+
+        The files are visited in waves, nearest first. A shard reports only rows that reach the query's
+        ``k``-th best score so far, so the reports grow with the number of waves and not of shards.
         """
-        return self._nearest(queries, k, effort).select("query_id", "rank", "vec_id", "score")
+        scratch, place = Scratch.lasting(queries.sparkSession), F.col("files_closer")
+        asking, best, start, end = queries.withColumn("floor", F.lit(-math.inf)), None, 0, 1
+        while True:
+            is_last = end >= min(effort.files, len(self.file_rows))
+            wave = self.visits(asking, k, effort).where((place >= start) & ((place < end) | F.lit(is_last)))
+            found = self._probed(wave, k, effort.share)
+            best = _best(found if best is None else found.union(best.drop("rank")), k)
+            if is_last:
+                return best.select("query_id", "rank", "vec_id", "score")
+            best, start, end = scratch.store(best), end, end * WAVE_GROWTH
+            floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+            asking = queries.join(floors, "id", "left").fillna(-math.inf, "floor")
 
     def visits(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
         """Each query once for every ``shard`` of its nearest files, and of further ones until they have ``k`` rows."""
@@ -263,36 +281,38 @@ class PermutationIndex:
 
         # So marked, the function is not run a second time for a filter on its result.
         routed = queries.withColumn("stops", route.asNondeterministic()("vector"))
-        return routed.select("id", "vector", F.inline("stops"))
+        return routed.select(*queries.columns, F.inline("stops"))
 
-    def _nearest(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+    def _probed(self, visits: DataFrame, k: int, share: float) -> DataFrame:
         pivots, names = self.pivots, [field.split()[0] for field in _FOUND.split(",")]
 
         def probe(stored: pa.Table, asked: pa.Table) -> pa.Table:
             empty = [np.empty(0, kind) for kind in (np.int64, np.int64, float, float, np.int64)]
-            found = (row for cells in stored.to_pylist() for row in _probe(cells, asked, pivots, k, effort.share))
+            found = (row for cells in stored.to_pylist() for row in _probe(cells, asked, pivots, k, share))
             return pa.table(list(map(np.concatenate, zip(empty, *found))), names)
 
         # A shard that many queries visit is copied, so that each copy answers a bounded batch of them.
-        visits = self.visits(queries, k, effort)
         batches = F.ceil(F.count("*") / self.rows_per_shard).alias("batches")
         demand = Lookup.of(visits.groupBy("shard").agg(batches), "shard")
         asked = demand.attach(visits, "inner").withColumn("batch", _dealt(F.col("batches")))
         shards = demand.attach(self.shards, "inner", even_keys=True)
         shards = shards.withColumn("batch", F.expr("explode(sequence(0L, batches - 1))"))
         sides = [side.drop("batches").groupBy("shard", "batch") for side in (shards, asked)]
-        found = sides[0].cogroup(sides[1]).applyInArrow(probe, _FOUND)
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+        return sides[0].cogroup(sides[1]).applyInArrow(probe, _FOUND)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
 def _probe(cells: dict, queries: pa.Table, pivots: Pivots, k: int, share: float) -> Iterator[tuple]:
     if not len(queries):
         return
     shard, vectors = Shard.from_row(cells), _matrix(queries["vector"])
-    asked = zip(queries["id"].to_numpy(), queries["files_closer"].to_numpy(), vectors, pivots.of_queries(vectors))
-    for query_id, files_closer, vector, order in asked:
-        ids, scores, closer = shard.search(query_id, vector, order, k, share)
+    facts = (queries[name].to_numpy() for name in ("id", "floor", "files_closer"))
+    for query_id, floor, files_closer, vector, order in zip(*facts, vectors, pivots.of_queries(vectors)):
+        ids, scores, closer = shard.search(query_id, vector, order, k, share, floor)
         yield np.full(len(ids), query_id), ids, scores, closer, np.full(len(ids), files_closer)
 
 
