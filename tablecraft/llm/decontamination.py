@@ -65,6 +65,7 @@ def with_overlap(
     A null text has no words, on either side. An item with a null id hits words but is not listed,
     and items with one id count as one. Repeated documents get equal results. Other columns pass
     through, except that one named ``into`` is replaced. An empty benchmark hits nothing.
+    Texts of any length are read whole, and no documents give no rows.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

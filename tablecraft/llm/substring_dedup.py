@@ -31,8 +31,9 @@ def with_repeats(docs: DataFrame, window: int = WINDOW_WORDS, into: str = "repea
     included. Every occurrence goes, so repeated rows remove each other. The fields are ``n_words``,
     ``n_removed`` and ``kept_text``, which is null if nothing was removed.
 
-    A null text has no words, and a text shorter than the window is never cut. All other columns
-    pass through, whatever they hold, except that one named ``into`` is replaced. No rows give no rows.
+    A null text has no words, one shorter than the window is never cut, and a long one is read whole.
+    All other columns pass through, whatever they hold, except that one named ``into`` is replaced.
+    No rows give no rows.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
