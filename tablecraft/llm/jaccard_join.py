@@ -3,19 +3,19 @@
 The join never lists the pairs within a group, which may hold a third of the corpus:
 
 1. Documents with too many shingles that occur nowhere else are set aside, and equal sets become one.
-2. Each set is compared with the most typical sets that share its signatures. That is linear work. Its
-   links join most of every group, and its near misses gather groups into families of related texts.
+2. Each set is compared with the most typical sets that share its short signatures. That is linear work.
+   Its links join most of every group, and its near misses gather groups into families of related texts.
 3. Related texts share most signatures whether they link or not, so a family is verified in tiles of
    bit sets. Links within a group change nothing and are not looked for, and a near miss that shares
    too little even for its family's smallest possible partner enters no tile.
-4. Signatures that different families share are all followed up. That makes the result exact, whatever
-   step 2 missed.
+4. Each set probes the other families with its rarest long signatures, and is verified against those that
+   meet several probes. Every smaller partner does, which makes the result exact, whatever step 2 missed.
 
 Hot shingles, signatures and groups are aggregated before they are shuffled. The aggregates are stored
 before they are joined back, because only then can Spark split a hot key of the join over many tasks.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablecraft.functions.columns import column
 from tablecraft.llm.blocks import Blocks
@@ -42,6 +43,10 @@ THRESHOLD = 0.75
 VOTING_SIGNATURES = 12
 LEADERS_PER_SET = 2
 NEAR_MISS_SHARE = Fraction(1, 2)
+# A candidate meets one probe, and one more for each so many shingles, up to the most.
+SHINGLES_PER_PROBE_MET = 20
+MOST_PROBES_MET = 3
+MEMBERS_PER_LOT = 256
 SHINGLES_PER_TILE = 1 << 19
 SHINGLES_PER_SMALLEST_TILE = 1 << 16
 # A set weighs this many shingles more than it has, which also bounds the number of sets in a tile.
@@ -138,7 +143,7 @@ class _Join:
     def _gathered(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """Add the ``group`` and ``family`` that follow from comparing each node with the leaders of its signatures."""
         described = sets.select("node", (F.col("shared") / F.col("size")).alias("typicality"), "shingles")
-        ballots = scratch.store(_signatures(described, self.threshold, VOTING_SIGNATURES))
+        ballots = scratch.store(_voting_signatures(described, self.threshold))
         # Ranges cut a hot signature into pieces, each at other places, and every piece elects its own leader.
         order = ["signature", F.xxhash64("signature", "node")]
         ballots = ballots.select("signature", "node", "typicality").repartitionByRange(*order)
@@ -206,13 +211,17 @@ class _Join:
         )
 
     def _links_between_families(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-        """Verify each node against the members of its ``_candidate_families``."""
-        visited = nodes.selectExpr("family", "group AS b", "outward AS reach", "shingles AS other_shingles")
-        could_link = self._enough(F.least("outward", "reach"), F.col("size") + F.size("other_shingles"))
+        """Verify each node against the members of its ``_candidate_families`` that are no larger, a lot at a time."""
+        lots = F.ceil(F.col("members") / MEMBERS_PER_LOT)
+        visited = nodes.where(self._is_ample()).withColumn("lot", F.pmod(F.xxhash64("node"), lots))
+        visited = visited.selectExpr("family", "lot", "group AS b", "outward AS reach", "shingles AS other_shingles")
+        size, other_size = F.col("size"), F.size("other_shingles")
+        could_link = (other_size <= size) & self._enough(F.least("outward", "reach"), size + other_size)
         return (
             self._candidate_families(nodes, scratch)
             .join(nodes.selectExpr("node", "group AS a", "size", "outward", "shingles"), "node")
-            .join(visited, "family")
+            .withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+            .join(visited, ["family", "lot"])
             .where(could_link & self._similar())
             .select("a", "b")
             .distinct()
@@ -227,25 +236,22 @@ class _Join:
         return nodes.where(self._enough(F.col("outward"), F.col("size") + F.col("outward")))
 
     def _candidate_families(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-        """Each ``node`` with every larger ``family`` with which it shares one of the rarest signatures of both."""
-        is_ample = self._is_ample().alias("is_ample")
-        entries = _signatures(nodes.select("node", "family", "members", is_ample, "shingles"), self.threshold)
-        counts = entries.groupBy("signature").agg(_crosses("family"), F.count("*").alias("count"))
-        counts = scratch.store(counts.where("crosses").drop("crosses"))
-        # Signatures that stay within a family count as the rarest, so those beyond a prefix are all among these.
-        commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("count"), "signature")
-        prefixes = scratch.store(
-            entries.join(counts, "signature")
-            .withColumn("place", F.row_number().over(commonest_first))
-            .where("place > beyond_prefix")
-            .select("signature", "node", "is_ample", F.struct("members", "family").alias("own"))
-        )
-        holders = prefixes.groupBy("signature", F.col("own").alias("other")).agg(F.max("is_ample").alias("has_ample"))
-        return (
-            prefixes.join(scratch.store(holders), "signature")
-            .where("own < other AND (is_ample OR has_ample)")
-            .select("node", "other.family")
-            .distinct()
+        """Each ``node`` with every other ``family``, of so many ``members``, that meets enough of its probes."""
+        scheme = PartEnum(self.threshold)
+        described = nodes.select("node", "family", "members", "size", self._is_ample().alias("is_ample"), "shingles")
+        entries = _joining_signatures(described, scheme).where("is_ample OR in_own_band")
+        counts = entries.groupBy("signature").agg(_crosses("family"), F.count_if("is_ample").alias("count"))
+        counts = scratch.store(counts.where("crosses AND count > 0").drop("crosses"))
+        crossing = scratch.store(entries.join(counts, "signature"))
+        probes = scratch.store(_rarest_probes(crossing.where("in_own_band"), scheme.parts))
+        holders = crossing.where("is_ample").groupBy("signature", "family", "members")
+        return scratch.store(
+            probes.join(scratch.store(holders.agg(F.min("size").alias("smallest"))), "signature")
+            .where("own_family != family AND smallest <= size")
+            .groupBy("node", "needed", "family", "members")
+            .agg(F.count_distinct("probe").alias("met"))
+            .where("met >= needed")
+            .select("node", "family", "members")
         )
 
     def _enough(self, overlap: Column, both_sizes: Column) -> Column:
@@ -293,27 +299,68 @@ def _profiles(blocks: Blocks, shingle_words: int, threshold: Fraction, key: str)
     return profiles.select("block", "row", blocks.original(key).alias("key"), "result.*")
 
 
-def _signatures(sets: DataFrame, threshold: Fraction, smallest: int | None = None) -> DataFrame:
-    """In place of ``shingles``, a row for each ``signature`` of each ``band``, or for the ``smallest`` so many."""
-    scheme = PartEnum(threshold)
+def _voting_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """In place of ``shingles``, the smallest few of each band's short signatures, which near misses share too."""
+    scheme, count = PartEnum(threshold, parts=3, partitions_per_difference=Fraction(1)), VOTING_SIGNATURES
+
+    def smallest(shingles: np.ndarray) -> list[np.ndarray]:
+        return [np.concatenate([np.sort(values[filled])[:count] for _, values, filled in scheme.signatures(shingles)])]
+
+    return _explode_sets(sets, smallest, "signature bigint")
+
+
+def _joining_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """In place of ``shingles``, every ``signature`` with its ``partition``, and the set's ``assured`` probes."""
+
+    def every(shingles: np.ndarray) -> list[np.ndarray]:
+        own, following = scheme.signatures(shingles)
+        values = np.concatenate([own.values, following.values]).ravel()
+        partitions = np.arange(len(values)) // scheme.parts
+        assured = np.full(len(values), scheme.assured_probes(len(shingles)))
+        return [values, partitions, partitions < len(own.values), assured]
 
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _explode_sets(sets, every, "signature bigint, partition bigint, in_own_band boolean, assured bigint")
+
+
+def _explode_sets(sets: DataFrame, columns_of: Callable[[np.ndarray], list[np.ndarray]], fields: str) -> DataFrame:
+    """In place of each row's ``shingles``, the rows of the ``fields`` that ``columns_of`` makes of them."""
+    schema = StructType([*sets.drop("shingles").schema, *StructType.fromDDL(fields)])
+
+    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             portions = np.cumsum(pc.list_value_length(batch["shingles"]).to_numpy()) >> 17
             for start, end in pairwise(offsets(np.unique(portions, return_counts=True)[1])):
-                signed = [
-                    (row, band, len(values) - prefix, np.sort(values)[:smallest])
-                    for row, shingles in enumerate(batch["shingles"][start:end], start)
-                    for band, values, prefix in scheme.signatures(shingles.values.to_numpy().view(np.uint64))
-                ]
-                *facts, values = zip(*signed)
-                rows, bands, beyond = (np.repeat(fact, [len(part) for part in values]) for fact in facts)
-                given = batch.drop_columns("shingles").take(rows)
-                columns = [*given.columns, bands, beyond, np.concatenate(values).view(np.int64)]
-                yield pa.record_batch(columns, [*given.column_names, "band", "beyond_prefix", "signature"])
-
-    schema = sets.drop("shingles").selectExpr("*", "0L AS band", "0L AS beyond_prefix", "0L AS signature").schema
-    return sets.mapInArrow(sign, schema)
+                made = [columns_of(one.values.to_numpy().view(np.uint64)) for one in batch["shingles"][start:end]]
+                rows = np.repeat(np.arange(start, end), [len(columns[0]) for columns in made])
+                added = (new.view(np.int64) if new.dtype == np.uint64 else new for new in map(np.hstack, zip(*made)))
+                yield pa.record_batch([*batch.drop_columns("shingles").take(rows).columns, *added], schema.names)
+
+    return sets.mapInArrow(explode, schema)
+
+
+def _rarest_probes(crossing: DataFrame, parts: int) -> DataFrame:
+    """Each ``signature`` of each ``probe`` of a node: just so many probes that a partner meets the ``needed`` number.
+
+    The rarest signature of a partition is one probe, and the others are the second. Signatures that stay
+    within a family count as the rarest and have no row, so the probes to leave out are all among these.
+    """
+    siblings, rarity = Window.partitionBy("node", "partition"), F.struct("count", "signature")
+    is_rarest = (F.count("*").over(siblings) == parts) & (rarity == F.min(rarity).over(siblings))
+    of_node = Window.partitionBy("node")
+    ranks = {
+        "probe": F.row_number().over(of_node.orderBy(F.desc("count"), "partition", "is_rarest")),
+        "probes": F.count("*").over(of_node),
+        "needed": F.least(F.floor(F.col("size") / SHINGLES_PER_PROBE_MET) + 1, F.lit(MOST_PROBES_MET), "assured"),
+    }
+    return (
+        crossing.repartition("node")
+        .withColumn("is_rarest", is_rarest)
+        .groupBy("node", "family", "size", "assured", "partition", "is_rarest")
+        .agg(F.sum("count").alias("count"), F.collect_list("signature").alias("signatures"))
+        .withColumns(ranks)
+        .where("probes >= assured AND probe > assured - needed")
+        .selectExpr("node", "family AS own_family", "size", "needed", "probe", "explode(signatures) AS signature")
+    )
 
 
 def _elect_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

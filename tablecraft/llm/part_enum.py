@@ -2,77 +2,85 @@
 
 Sets that are similar enough have similar sizes, and differ in a bounded number of features. Sizes are
 cut into bands. For each band the feature domain is hashed into partitions, and each partition into
-``PARTS`` parts. A signature hashes what a set holds in one subset of all but ``SPARED`` parts of a
-partition, so two sets that differ in at most ``SPARED`` features of a partition share one.
+parts. A signature hashes what a set holds in one subset of all but one part of a partition. So two sets
+share all signatures of a partition in which they agree, and one if they differ there in one feature.
 
-Signatures of empty subsets would match unrelated sets and are left out. To make up for that, there are
-more partitions than differences. The rare set that still has too few signatures adds its features
-themselves, which keeps the guarantee: two similar sets always share a signature.
+A set looks for its smaller partners with *probes*: it splits the signatures of each partition into two
+probes in any way, and a partner meets a probe by having one of its signatures. Each difference spoils
+at most one probe. There are more probes than differences, so the set may leave its commonest ones out.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 
 from tablecraft.llm.words import mix
 
-PARTS = 3
-SPARED = 1
-_SUBSETS = np.array(list(combinations(range(PARTS), PARTS - SPARED)))
-_SIGNATURES_PER_FEATURE = math.comb(PARTS - 1, SPARED)
+# These let even a small set do without its empty subsets, whose signatures match unrelated sets.
+_SPARE_PARTITIONS = 4
 
 
 class Signatures(NamedTuple):
-    """A set's signatures for one band.
-
-    Under any order of all signatures, two similar sets share one among the first ``prefix`` of each.
-    """
+    """A set's signatures for one band, with a row for each partition, and which of them cover a feature."""
 
     band: int
     values: np.ndarray
-    prefix: int
+    filled: np.ndarray
 
 
 @dataclass(frozen=True)
 class PartEnum:
-    """The signature scheme for a Jaccard similarity of at least ``threshold``."""
+    """The signature scheme for a Jaccard similarity of at least ``threshold``.
+
+    More ``parts`` and fewer partitions make signatures longer. At a threshold of 0.75 the default ones
+    cover about four features, which seldom all lie in one passage that two texts share.
+    """
 
     threshold: Fraction
+    parts: int = 5
+    partitions_per_difference: Fraction = Fraction(2, 3)
+
+    def __post_init__(self):
+        if self.parts < 2 or 2 * self.partitions_per_difference < 1:
+            raise ValueError("a partition needs at least two parts, and can absorb at most two differences")
 
     def bands(self, size: int) -> tuple[int, int]:
-        """A size's own band and the next, each named by its largest size. Similar sets have one in common."""
+        """A size's own band and the next, each named by its largest size. A larger partner's own is one of them."""
         own = 0
         while own < size:
             own = self._largest_partner(own + 1)
         return own, self._largest_partner(own + 1)
 
     def signatures(self, features: np.ndarray) -> Iterator[Signatures]:
-        """The signatures of a non-empty set of unsigned features, for each of its bands."""
-        size = len(features)
-        for band in self.bands(size):
-            cells = (self._most_differences(band, band) + 1) * PARTS
+        """The signatures of a non-empty set of unsigned features, for its own band and then the next."""
+        for band in self.bands(len(features)):
+            cells = self._partitions(band) * self.parts
             cell = (features % cells).astype(np.intp)
             sums = np.zeros(cells, np.uint64)
             np.add.at(sums, cell, features)
-            contents = sums.reshape(-1, PARTS)[:, _SUBSETS].sum(axis=2).ravel()
-            filled = np.flatnonzero(np.bincount(cell, minlength=cells).reshape(-1, PARTS)[:, _SUBSETS].any(axis=2))
-            values = mix(contents[filled] + mix(filled.astype(np.uint64) + (band << 32)))
+            places = mix(np.arange(cells, dtype=np.uint64) + (band << 32)).reshape(-1, self.parts)
+            filled = self._without_each_part(np.bincount(cell, minlength=cells)) > 0
+            yield Signatures(band, mix(self._without_each_part(sums) + places), filled)
+
+    def assured_probes(self, size: int) -> int:
+        """How many of the probes of a set's own band every partner meets that is no larger than the set."""
+        return 2 * self._partitions(self.bands(size)[0]) - self._most_differences(size)
+
+    def _without_each_part(self, cells: np.ndarray) -> np.ndarray:
+        partitions = cells.reshape(-1, self.parts)
+        return partitions.sum(axis=1, keepdims=True) - partitions
 
-            partner = min(self._largest_partner(size), band)
-            most_lost = _SIGNATURES_PER_FEATURE * self._most_differences(size, partner)
-            if len(values) > most_lost:
-                yield Signatures(band, values, most_lost + 1)
-            else:
-                yield Signatures(band, np.concatenate([values, mix(features + band)]), len(values) + size)
+    def _partitions(self, band: int) -> int:
+        return math.ceil(self._most_differences(band) * self.partitions_per_difference) + _SPARE_PARTITIONS
 
     def _largest_partner(self, size: int) -> int:
         return size * self.threshold.denominator // self.threshold.numerator
 
-    def _most_differences(self, size: int, other_size: int) -> int:
+    def _most_differences(self, size: int) -> int:
+        """The most features in which two similar sets of at most this size differ."""
         shared, whole = self.threshold.as_integer_ratio()
-        return (size + other_size) * (whole - shared) // (whole + shared)
+        return 2 * size * (whole - shared) // (whole + shared)

@@ -39,6 +39,15 @@ def edited(words: list[str], changes: int, seed: int) -> list[str]:
     return [f"edit{seed}" if at in places else word for at, word in enumerate(words)]
 
 
+def templated_pages(count: int) -> list[str]:
+    """Pages of 8 paragraphs from a pool of 200. Every tenth is the page before it with another ending."""
+    draw, pool = random.Random(count), [prose(seed, 30 + seed % 25) for seed in range(200)]
+    pages = [draw.sample(pool, 8) for _ in range(count)]
+    for at in range(1, count, 10):
+        pages[at] = [*pages[at - 1][:7], pages[at][7]]
+    return [text(*paragraphs) for paragraphs in pages]
+
+
 def families() -> list[str | None]:
     """Stars, a chain and nested texts, with many pairs on either side of the threshold."""
     stars = [text(edited(prose(seed % 3, 70), seed % 4, seed)) for seed in range(60)]
@@ -53,27 +62,24 @@ def families() -> list[str | None]:
 
 @settings(deadline=None, database=None, max_examples=1500)
 @given(st.sampled_from(["1/2", "3/4", "9/10", "1"]).map(Fraction), st.integers(1, 150), st.floats(0, 1), st.randoms())
-def test_similar_sets_share_a_signature_within_any_prefix(threshold, common, split, draw):
+def test_a_smaller_partner_meets_the_assured_probes_however_they_are_split(threshold, common, split, draw):
     differing = int(common / threshold) - common
-    features = np.random.default_rng(draw.getrandbits(32)).integers(0, 2**64, common + differing, np.uint64)
+    numbers = np.random.default_rng(draw.getrandbits(32))
+    features = numbers.integers(0, 2**64, common + differing, np.uint64)
     only_first = int(differing * split)
+    smaller, larger = sorted((features[: only_first + common], features[only_first:]), key=len)
     scheme = PartEnum(threshold)
-    first, second = (
-        {signed.band: signed for signed in scheme.signatures(own)}
-        for own in (features[: only_first + common], features[only_first:])
-    )
-
-    def meet(band: int) -> bool:
-        shared = set(first[band].values) & set(second[band].values)
-        return bool(shared) and all(len(own[band].values) - len(shared) < own[band].prefix for own in (first, second))
+    probing = next(scheme.signatures(larger))
+    shared = probing.values == {band: values for band, values, _ in scheme.signatures(smaller)}[probing.band]
+    alone = np.arange(scheme.parts) == numbers.integers(0, scheme.parts, (len(shared), 1))
+    met = (shared & alone).any(axis=1).sum() + (shared & ~alone).any(axis=1).sum()
+    assert met >= scheme.assured_probes(len(larger)) > 0
 
-    assert any(map(meet, first.keys() & second.keys()))
 
-
-def test_unrelated_sets_share_no_signature():
+def test_unrelated_sets_share_no_signature_that_covers_a_feature():
     draw, scheme = np.random.default_rng(1), PartEnum(Fraction(3, 4))
     sets = [draw.integers(0, 2**64, size, np.uint64) for size in [1, 2, 3, 5, 8, 30, 31] * 20]
-    values = np.concatenate([signed.values for features in sets for signed in scheme.signatures(features)])
+    values = np.concatenate([values[filled] for features in sets for _, values, filled in scheme.signatures(features)])
     assert len(set(values)) == len(values)
 
 
@@ -93,6 +99,32 @@ def test_another_threshold_and_width_on_the_paths_of_large_tables(spark, as_if_l
     assert_rows(found, brute_force(texts, Fraction(3, 5), 2))
 
 
+def test_families_split_into_lots_lose_no_link(spark, monkeypatch, as_if_large):
+    def scattered(join, sets, scratch):
+        return sets.withColumns({"group": sets.node, "family": sets.node % 3})
+
+    monkeypatch.setattr(jaccard_join._Join, "_gathered", scattered)
+    monkeypatch.setattr(jaccard_join, "MEMBERS_PER_LOT", 7)
+    assert_rows(jaccard_components(documents(spark, families())), brute_force(families()))
+
+
+def test_pages_that_share_paragraphs_are_verified_in_proportion_to_their_links(spark, monkeypatch):
+    verified, find = [], jaccard_join._Join._candidate_families
+
+    def find_and_count(join, nodes, scratch):
+        candidates = find(join, nodes, scratch)
+        verified.append(candidates.groupBy().sum("members").first()[0])
+        return candidates
+
+    monkeypatch.setattr(jaccard_join._Join, "_candidate_families", find_and_count)
+    monkeypatch.setattr(jaccard_join, "LEADERS_PER_SET", 0)
+    expected = brute_force(templated_pages(1000))
+    assert 900 < len({component for _, _, component in expected}) < 950
+    assert_rows(jaccard_components(documents(spark, templated_pages(1000))), expected)
+    jaccard_components(documents(spark, templated_pages(8000)))
+    assert verified[0] <= 1000 / 8 and verified[1] <= 8000 / 8
+
+
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
     sizes, store = [], Scratch.store
 
