@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablecraft.functions.columns import column
+from tablecraft.llm.bloom import MAX_BLOCKS, possible_matches
 from tablecraft.llm.piece_encoding import MARKER, PieceModel
 from tablecraft.llm.scratch import Scratch
 from tablecraft.llm.words import offsets, slices, utf8
-from tablecraft.operators.joins import Lookup, salted_join
+from tablecraft.operators.joins import Lookup, fits_broadcast, salted_join
 from tablecraft.sources.files import exists
 from tablecraft.sources.tables import constant_table
 
@@ -62,9 +63,13 @@ class CountCache:
         """The part of ``cache_dir`` that belongs to ``counter``; it need not exist yet."""
         return cls(spark, f"{cache_dir}/tokenizer={counter.version}")
 
+    def is_new(self) -> bool:
+        """Whether nothing was ever appended."""
+        return not exists(self.spark, self.folder)
+
     def entries(self) -> DataFrame:
         """Rows of ``digest`` and ``n_tokens``. An interrupted or concurrent run may have stored one twice."""
-        if not exists(self.spark, self.folder):
+        if self.is_new():
             return constant_table(self.spark, [], _CACHE_SCHEMA)
         return self.spark.read.schema(_CACHE_SCHEMA).parquet(self.folder)
 
@@ -73,12 +78,16 @@ class CountCache:
         entries.write.parquet(self.folder, mode="append")
 
 
-def count_tokens(docs: DataFrame, counter: TokenCounter, cache_dir: str, key: str = "doc_id") -> DataFrame:
+def count_tokens(
+    docs: DataFrame, counter: TokenCounter, cache_dir: str, key: str = "doc_id", filter_blocks: int = MAX_BLOCKS
+) -> DataFrame:
     """For each row its ``key``, the UTF-8 size ``n_bytes`` of its ``text``, and ``n_tokens``.
 
     Only the distinct texts that the cache lacks are encoded, whole and without special tokens, and
-    their counts are appended to it. When few are missing, no other text is shuffled. A null text
-    counts as empty, a key may be null or repeated, other columns are ignored, and no rows give no rows.
+    their counts are appended to it. Cached texts are turned away at the scan and not shuffled: by the
+    missing digests if those fit a broadcast, and else by a Bloom filter of at most ``filter_blocks``.
+    A null text counts as empty, a key may be null or repeated, other columns are ignored, and no rows
+    give no rows.
     """
     spark = docs.sparkSession
     cache = CountCache.open(spark, cache_dir, counter)
@@ -95,8 +104,10 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache_dir: str, key: st
 
     misses = Lookup.of(wanted.select("digest").distinct().join(cache.entries(), "digest", "left_anti"), "digest")
     if misses.size_in_bytes:
-        distinct_texts = contents.select("digest", "content").dropDuplicates(["digest"])
-        new_texts = misses.attach(distinct_texts, "left_semi", even_keys=True)
+        texts = contents.select("digest", "content")
+        if not (cache.is_new() or fits_broadcast(spark, misses.size_in_bytes)):
+            texts = possible_matches(texts, misses.table, "digest", filter_blocks)
+        new_texts = misses.attach(texts.dropDuplicates(["digest"]), "left_semi", even_keys=True)
         cache.append(new_texts.select("digest", n_tokens("content").alias("n_tokens")))
 
     counts = cache.entries().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))

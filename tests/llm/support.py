@@ -42,6 +42,19 @@ def without_clashing_columns(df: DataFrame) -> DataFrame:
     return df.drop(*CLASHING)
 
 
+def shuffled_bytes(df: DataFrame) -> int:
+    """Compute the rows, and add up the sizes of all that their plan shuffled."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for name in ("documents", "pages", "benchmark", "embeddings"):

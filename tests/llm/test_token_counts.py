@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from tablecraft.llm import jobs
 from tablecraft.llm.tables import tokenizer_file
 from tablecraft.llm.token_counts import CountCache, TokenCounter, count_tokens
-from tests.llm.support import documents, keyed_documents, prose, run_sql, text, with_clashing_columns
+from tests.llm.support import documents, keyed_documents, prose, run_sql, shuffled_bytes, text, with_clashing_columns
 from tests.support import assert_rows
 
 
@@ -31,6 +31,30 @@ def test_a_second_run_encodes_and_appends_only_the_new_texts(spark, counter, tmp
     assert CountCache.open(spark, str(tmp_path), counter).entries().count() == 3
 
 
+def test_a_warm_cache_shuffles_little_more_than_the_missed_texts(spark, counter, tmp_path, monkeypatch, any_size):
+    shuffled, append = [], CountCache.append
+
+    def measure_and_append(cache, entries):
+        shuffled.append(shuffled_bytes(entries))
+        append(cache, entries)
+
+    monkeypatch.setattr(CountCache, "append", measure_and_append)
+    documents(spark, [text(prose(seed, 150)) for seed in range(4000)]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    count_tokens(docs.where("doc_id >= 40"), counter, str(tmp_path / "cache"))
+    assert count_tokens(docs, counter, str(tmp_path / "cache")).where("n_tokens > 150").count() == 4000
+    cold, warm = shuffled
+    assert 0.009 < warm / cold < 0.013
+
+
+def test_an_overfull_filter_changes_no_count(spark, counter, library, tmp_path, as_if_large):
+    texts = [text(prose(seed, 1 + seed % 5)) for seed in range(1500)]
+    count_tokens(documents(spark, texts[:500]), counter, str(tmp_path))
+    counts = count_tokens(documents(spark, texts), counter, str(tmp_path), filter_blocks=2)
+    assert_rows(counts.drop("n_bytes"), enumerate(map(len, library.encode(texts))))
+    assert CountCache.open(spark, str(tmp_path), counter).entries().count() == len(set(texts))
+
+
 def test_entries_stored_twice_do_not_multiply_rows(spark, counter, tmp_path):
     docs, cache = documents(spark, ["one"]), CountCache.open(spark, str(tmp_path), counter)
     count_tokens(docs, counter, str(tmp_path))
