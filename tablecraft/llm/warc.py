@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 
 from tablecraft.llm.words import slices
 from tablecraft.operators.joins import Lookup
-from tablecraft.sources import files
 
-SUFFIX = ".warc.gz"
+# The archives of other writers, and those of ``write_archives``.
+ARCHIVE_NAMES = "{*.warc.gz,part-*}"
 # An archive is written and read in one piece, so its size bounds the memory of a task.
 ARCHIVE_BYTES = 32 << 20
 SMALLEST_REVISITED_BYTES = 1000
@@ -50,6 +50,9 @@ def write_archives(
     responses, and a null id is smaller than any other. A null page is an empty payload, a null or
     empty address is ``about:blank``, and without a ``fetched_at`` timestamp the date is the start of
     1970. A page of any length is one record, other columns are ignored, and no rows give no archives.
+
+    The archives keep the names that their tasks commit, ``part-*.txt``, and the capture index lists them
+    by those. Giving them the usual suffix would copy every one of them again on an object store.
     """
     moment = F.lit(None) if fetched_at is None else fetched_at
     captures = pages.select(
@@ -75,8 +78,6 @@ def write_archives(
     # row with a separator, so every archive is handed over without its last byte, a zero.
     archives = Lookup.of(originals, "digest").attach(captures).drop("digest").mapInArrow(pack, "content binary")
     archives.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, lineSep="\0")
-    for number, name in enumerate(files.data_files(pages.sparkSession, folder)):
-        files.rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/pages-{number:08d}{SUFFIX}")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +105,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``name`` and ``content`` of each archive in a folder."""
-    archives = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}")
+    archives = spark.read.load(folder, "binaryFile", pathGlobFilter=ARCHIVE_NAMES)
     return archives.select(F.substring_index("path", "/", -1).alias("name"), "content")
 
 

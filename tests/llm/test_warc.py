@@ -40,7 +40,7 @@ def test_pages_come_back_as_they_were_written(spark, tmp_path, any_size):
     records = read_archives(spark, str(tmp_path / "out"))
     assert_rows(records["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"], expected)
 
-    plain = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "out").glob("*.warc.gz"))
+    plain = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "out").glob("part-*"))
     referred_to = set(re.findall(rb"WARC-Refers-To: (\S+)", plain))
     assert len(referred_to) == 1 and referred_to < set(re.findall(rb"response\r\nWARC-Record-ID: (\S+)", plain))
 
@@ -51,6 +51,22 @@ def test_a_very_large_page_is_stored_whole(spark, tmp_path):
     assert_rows(read_archives(spark, str(tmp_path / "out")).select(F.sha1("payload")), pages.select(F.sha1("html")))
 
 
+def test_archives_keep_their_committed_names_and_are_all_in_the_index(spark, tmp_path):
+    pages = spark.range(60, numPartitions=3).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+    write_archives(pages, str(tmp_path / "out"), archive_bytes=1)
+    names = [(path.name,) for path in (tmp_path / "out").glob("part-*")]
+    assert len(names) == 60
+    assert_rows(capture_index(spark, str(tmp_path / "out")).select("archive"), names)
+
+
+def test_archives_of_other_writers_are_read_and_other_files_are_not(spark, tmp_path):
+    # A record made up for the test.
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(record))
+    (tmp_path / "notes.txt").write_text("not an archive")
+    assert_rows(read_archives(spark, str(tmp_path)).select("archive", "payload"), [("crawl.warc.gz", b"ok")])
+
+
 def test_damaged_archives_are_refused():
     # A record made up for the test, with the digest of another payload.
     digest = hashlib.sha1(b"no").hexdigest()
