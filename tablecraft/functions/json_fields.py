@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnLike, column, quoted
+from tablecraft.session import settings
 
 # For each kind of field, the SQL that reads variant {0} only if it has the matching JSON type.
 _READERS = {
@@ -22,7 +23,10 @@ _READERS = {
     "double": "IF(schema_of_variant({0}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({0} AS double))",
     "object": "IF(try_cast({0} AS struct<any_key:variant>) IS NULL, NULL, try_cast({0} AS string))",
 }
-_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+_STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No valid text of up to this size exceeds the variant parser's limits on a string or on a whole value.
+_SURE_TO_FIT_BYTES = 16 << 20
 
 
 class JsonField(NamedTuple):
@@ -39,12 +43,16 @@ def with_document(df: DataFrame, text: ColumnLike, output: str) -> DataFrame:
     therefore parsed between two copies of its own digest, which it cannot imitate; the second is in
     place only if nothing came between.
 
-    An object may repeat a key, and its last value counts. Spark allows that only by a setting that it
-    reads when the plan runs, so this turns the setting on for the session.
+    An object may repeat a key, and its last value counts. ``try_parse_json`` allows that only by a setting
+    that it reads when the plan runs, whereas ``from_json`` keeps the setting that it was planned with but
+    raises on bad input. So a text that the first refuses goes to the second if its syntax is right, and the
+    session is left as it was. A text of over 16 MiB gets no second try and counts as unreadable.
     """
-    df.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
     marked = F.format_string('["%1$s",%2$s,"%1$s"]', F.sha2(column(text), 256), column(text))
-    return df.withColumn(output, F.try_parse_json(marked))
+    is_valid = F.array_size(F.from_json(marked, "array<string>", _STANDARD_SYNTAX)) == 3
+    second_try = F.when((F.octet_length(column(text)) <= _SURE_TO_FIT_BYTES) & is_valid, marked)
+    with settings(df.sparkSession, {REPEATED_KEYS_SETTING: "true"}):
+        return df.withColumn(output, F.coalesce(F.try_parse_json(marked), F.from_json(second_try, "variant")))
 
 
 def document_part(document: ColumnLike, path: str = "", data_type: str = "variant") -> Column:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.functions import columns, dates, lists, network, numbers, text
-from tablecraft.functions.json_fields import JsonField, JsonShape, document_part, with_document
+from tablecraft.functions.json_fields import REPEATED_KEYS_SETTING, JsonField, JsonShape, document_part, with_document
 from tablecraft.session import settings
 from tests.support import NAN, frame
 
@@ -128,3 +128,24 @@ def test_a_wrong_json_type_nulls_only_its_own_field(spark):
     parsed = with_document(frame(spark, [(case,) for case in cases], "x string"), "x", "document")
     records = parsed.select(document_part("document", "r", shape.data_type()).alias("record"))
     assert records.select(*shape.columns("record")).collect() == list(cases.values())
+
+
+@pytest.mark.parametrize("session_allows", ["false", "true"])
+def test_repeated_json_keys_are_read_whatever_the_session_allows_and_leave_it_as_it_was(spark, session_allows):
+    # The malformed texts are made up for the test.
+    odd_values = ["'x'", "NaN", "-Infinity", "01", "+1", ".5", '"\t"', r'"\q"', r'"\u12"', "[1,]", "/* x */ 1", "tru"]
+    cases = {
+        '{"a": 1}': 1,
+        '{"a": 1, "a": 2}': 2,
+        '{"a": 3, "b": [{"c": 1, "c": 1e400}]}': 3,
+        '{"a": 1, "a": 2} and more': None,
+        '{"a": 1, "a": 2}, "x"]': None,
+        '{"a": 1, "a": 2': None,
+        "": None,
+        None: None,
+        **{f'{{"a": 1, "a": 2, "b": {value}}}': None for value in [*odd_values, "[" * 1100 + "]" * 1100, "1" * 1100]},
+    }
+    with settings(spark, {REPEATED_KEYS_SETTING: session_allows}):
+        parsed = with_document(frame(spark, [(case,) for case in cases], "x string").repartition(2), "x", "document")
+        assert spark.conf.get(REPEATED_KEYS_SETTING) == session_allows
+        assert dict(parsed.select("x", document_part("document", "a", "int")).collect()) == cases
