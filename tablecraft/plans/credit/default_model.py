@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import flag
+from tablecraft.models.deep_forest import DeepForest
 from tablecraft.models.features import FeatureEncoder, coding_fold
 from tablecraft.models.logistic import PENALTIES, BalancedSample, LogisticModel, fold_margins
-from tablecraft.models.trees import Forest
 from tablecraft.operators.cleaning import complete_rows
 from tablecraft.operators.evaluation import ScoreRanking, confusion_metrics
 from tablecraft.operators.sampling import with_stratified_fold
@@ -25,7 +25,9 @@ from tablecraft.sources.workspace import materialize, stage
 CATEGORY_SMOOTHING = 100.0
 
 
-def score_applications(applications: DataFrame, forest: Forest = EDUCATION_FOREST) -> tuple[DataFrame, LogisticModel]:
+def score_applications(
+    applications: DataFrame, forest: DeepForest = EDUCATION_FOREST
+) -> tuple[DataFrame, LogisticModel]:
     """Every application's ``split_name``, ``probability`` of default and 0/1 ``predicted`` outcome; and the model.
 
     Missing education comes from a forest, skewed amounts become logarithms, categories their default

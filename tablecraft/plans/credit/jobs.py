@@ -123,7 +123,7 @@ def credit_education_impute(
     data_dir: str,
     output_dir: str | None = None,
     trees: int = EDUCATION_FOREST.trees,
-    depth: int = EDUCATION_FOREST.depth,
+    depth: int | None = EDUCATION_FOREST.depth,
 ) -> DataFrame:
     """Fill missing education levels from the other features, and report the error on held-out levels."""
     forest = replace(EDUCATION_FOREST, trees=trees, depth=depth)
@@ -199,7 +199,7 @@ def credit_default_scoring(
     data_dir: str,
     output_dir: str | None = None,
     trees: int = EDUCATION_FOREST.trees,
-    depth: int = EDUCATION_FOREST.depth,
+    depth: int | None = EDUCATION_FOREST.depth,
 ) -> DataFrame:
     """Give every application a probability of default, and store the model, the held-out metrics and the curves.
 
