@@ -140,11 +140,15 @@ def document_manifest(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def verified_documents(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Tell for every document whether it is unchanged since ``document_manifest`` last wrote to ``output_dir``."""
-    edition = Editions(spark, output_dir, "document_manifest").current()
-    if edition is None:
-        raise FileNotFoundError(f"there is no manifest in {output_dir}")
     documents = read_corpus_table(spark, data_dir, "documents", *DOCUMENT_FIELDS)
-    return Manifest(edition.read_table("entries")).verify(documents).selectExpr("key AS doc_id", "root", "verified")
+    return _stored_manifest(spark, output_dir).verify(documents).selectExpr("key AS doc_id", "root", "verified")
+
+
+def changed_documents(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """List the documents that were added, removed or changed since ``document_manifest`` wrote to ``output_dir``."""
+    stored = _stored_manifest(spark, output_dir)
+    present = Manifest.of(read_corpus_table(spark, data_dir, "documents", *DOCUMENT_FIELDS))
+    return stored.changes(present).withColumnRenamed("key", "doc_id")
 
 
 def minhash_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
@@ -156,5 +160,12 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents", "doc_id", "text")
 
 
+def _stored_manifest(spark: SparkSession, output_dir: str) -> Manifest:
+    edition = Editions(spark, output_dir, "document_manifest").current()
+    if edition is None:
+        raise FileNotFoundError(f"there is no manifest in {output_dir}")
+    return Manifest(edition.read_table("entries"))
+
+
 def _list_digest(values: Column) -> Column:
     return F.sha2(F.array_join(values, ","), 256)

@@ -89,6 +89,27 @@ class Manifest:
             .withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
         )
 
+    def changes(self, later: "Manifest") -> DataFrame:
+        """Each ``key`` whose rows differ in a ``later`` manifest, with its ``rows_before`` and ``rows_after``.
+
+        Unlike ``verify``, this also finds rows that are lost or repeated. The ``change`` is ``added`` for a
+        new key, ``removed`` for one that is gone, and else ``changed``. A null key counts like any other.
+        Groups with equal subroots hold equal leaves, so only those of the other groups are compared.
+        """
+        if tuple(self.fields) != tuple(later.fields):
+            raise ValueError("the manifests hash different fields")
+        scratch = Scratch.lasting(self.entries.sparkSession)
+        settled = Lookup.of(self.entries.select("subroot").intersect(later.entries.select("subroot")), "subroot")
+        before = self.entries.selectExpr("struct(key) AS owner", "leaf", "subroot", "true AS is_before")
+        both = before.union(later.entries.selectExpr("struct(key)", "leaf", "subroot", "false"))
+        counts = F.count_if("is_before").alias("rows_before"), F.count_if(~F.col("is_before")).alias("rows_after")
+
+        leaves = settled.attach(both, "left_anti").groupBy("owner", "leaf").agg(*counts)
+        differing = scratch.store(leaves.where("rows_before != rows_after").select("owner").distinct())
+        keys = Lookup.of(differing, "owner").attach(both, "left_semi").groupBy("owner").agg(*counts)
+        change = "CASE 0 WHEN rows_before THEN 'added' WHEN rows_after THEN 'removed' ELSE 'changed' END AS change"
+        return keys.selectExpr("owner.key", change, "rows_before", "rows_after")
+
 
 def leaf(fields: Sequence[str]) -> Column:
     """The digest of a row. Each value is written as ``-`` if null, or else as ``<its bytes>:<its text>``."""

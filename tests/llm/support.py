@@ -57,7 +57,7 @@ def shuffled_bytes(df: DataFrame) -> int:
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
-        for name in ("documents", "pages", "benchmark", "embeddings"):
+        for name in ("documents", "pages", "benchmark", "embeddings", "conversations"):
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")

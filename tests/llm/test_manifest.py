@@ -69,6 +69,19 @@ def test_only_unchanged_rows_are_verified(spark):
     assert_rows(failed, [(93, True), (86, True), (None, True), (12345, False)])
 
 
+def test_changes_name_every_key_that_was_added_lost_edited_moved_or_repeated(spark, any_size):
+    untouched = [(key, "web", "de", 1, "x") for key in (1, 2, 3)]
+    english = {key: (key, "web", "en", 1, "y") for key in (3, 4, 5, 6, 7, 8, None)}
+    before = [*untouched, *english.values()]
+    after = [*untouched, english[4], english[5], english[5], (6, "web", None, 1, "y"), (7, "web", "en", 1, "z")]
+    manifests = [Manifest.of(frame(spark, rows, SCHEMA)) for rows in (before, [*after, (9, *[None] * 4)])]
+    changed = [(3, "changed", 2, 1), (5, "changed", 1, 2), (6, "changed", 1, 1), (7, "changed", 1, 1)]
+    others = [(8, "removed", 1, 0), (None, "removed", 1, 0), (9, "added", 0, 1)]
+    with executed_plans(spark) as plans:
+        assert_rows(manifests[0].changes(manifests[1]), changed + others)
+    assert_scalable("".join(plans))
+
+
 def test_a_lone_row_is_its_own_root(spark):
     row = (1, "web", "en", 2, "hi")
     table = frame(spark, [row], SCHEMA)
@@ -78,7 +91,8 @@ def test_a_lone_row_is_its_own_root(spark):
 
 def test_no_rows_give_no_entries(spark):
     empty = frame(spark, [], SCHEMA)
-    assert Manifest.of(empty).verify(empty).collect() == []
+    nothing = Manifest.of(empty)
+    assert nothing.verify(empty).collect() == nothing.changes(nothing).collect() == []
 
 
 def test_a_stored_manifest_verifies_its_documents(spark, sample_dir, tmp_path):
@@ -86,3 +100,5 @@ def test_a_stored_manifest_verifies_its_documents(spark, sample_dir, tmp_path):
     assert_rows(jobs.document_manifest(spark, sample_dir, str(tmp_path)), expected_entries(rows))
     checked = jobs.verified_documents(spark, sample_dir, str(tmp_path))
     assert_rows(checked.groupBy("verified").count(), [(True, len(rows))])
+    frame(spark, map(tuple, rows[1:]), SCHEMA).write.parquet(f"{tmp_path}/copy/documents.parquet")
+    assert_rows(jobs.changed_documents(spark, f"{tmp_path}/copy", str(tmp_path)), [(rows[0].doc_id, "removed", 1, 0)])
