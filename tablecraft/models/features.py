@@ -56,10 +56,15 @@ class FeatureEncoder:
         codes = TargetCodes.fit(train, coded, target, fold, CODING_FOLDS, smoothing, "float") if coded else None
         return cls(fills, codes)
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that ``transform`` reads."""
+        return [*self.fills, *(self.codes.columns if self.codes else [])]
+
     @property
     def outputs(self) -> list[str]:
         """The columns that ``transform`` adds."""
-        return [_ENCODED.format(name) for name in [*self.fills, *(self.codes.columns if self.codes else [])]]
+        return [_ENCODED.format(name) for name in self.inputs]
 
     def transform(self, df: DataFrame, fold: Column | None = None) -> DataFrame:
         """Add one double column without gaps for each feature.

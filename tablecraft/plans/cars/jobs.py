@@ -11,7 +11,7 @@ from tablecraft.models.forest_search import draw_forests
 from tablecraft.models.trees import PATIENCE, Boosting, TreeModel
 from tablecraft.operators.profiling import classify_columns, profile_columns
 from tablecraft.operators.sampling import SEED, sample_rows
-from tablecraft.plans.cars import equipment, features, harmonize, inspection, pricing, vocabulary
+from tablecraft.plans.cars import appraisal, equipment, features, harmonize, inspection, pricing, vocabulary
 from tablecraft.plans.cars.harmonize import FEATURES, KEYS
 from tablecraft.plans.listings.offers import LISTING_COLUMNS, listings
 from tablecraft.session import run_concurrently
@@ -229,6 +229,34 @@ def car_price_forest(
     return stored
 
 
+def car_price_importances(
+    spark: SparkSession, data_dir: str, trees: int = FOREST_TREES, depth: int | None = FOREST_DEPTH
+) -> DataFrame:
+    """Rank the features by how much the price forest's held-out MAPE rises when each is shuffled among listings."""
+    return appraisal.price_importances(_priced(spark, data_dir), DeepForest(trees, depth))
+
+
+def car_price_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    coverage: float = 0.9,
+    trees: int = FOREST_TREES,
+    depth: int | None = FOREST_DEPTH,
+) -> DataFrame:
+    """Quote a range of prices for each car to score and held-out listing, and mark asking prices outside theirs.
+
+    The ranges hold the share ``coverage`` of real prices. Saves the calibrated forest, and reports the
+    share reached on listings that neither fitted nor calibrated it.
+    """
+    ranges, calibrated = appraisal.price_ranges(_harmonized(spark, data_dir), DeepForest(trees, depth), coverage)
+    with publish(spark, output_dir, "car_price_ranges") as edition:
+        calibrated.save(spark, edition.path("model"))
+        stored = edition.write_table("ranges", ranges)
+        edition.write_report("holdout_coverage", appraisal.range_report(stored))
+    return stored
+
+
 def car_price_boosted(
     spark: SparkSession,
     data_dir: str,

@@ -249,6 +249,24 @@ def test_equipment_gets_no_credit_for_the_model_that_it_comes_with(spark, tmp_pa
     assert found == {"sunroof": pytest.approx([20, 0.2], abs=0.01), "leather": pytest.approx([30, 0.0], abs=0.01)}
 
 
+def test_every_feature_has_an_importance_and_the_first_is_beyond_doubt(spark, learnable_dir):
+    found = jobs.car_price_importances(spark, learnable_dir, **SMALL_FOREST).toPandas()
+    assert sorted(found.feature) == sorted(FEATURES) and found.error_increase.is_monotonic_decreasing
+    assert found.error_increase[0] > 3 * found.standard_error[0]
+
+
+def test_price_ranges_hold_most_unseen_prices_and_cover_every_car(spark, learnable_dir, listings, tmp_path):
+    rows = jobs.car_price_ranges(spark, learnable_dir, str(tmp_path), coverage=0.8, **SMALL_FOREST).toPandas()
+    unpriced, holdout = (rows[rows.split_name == name] for name in ("score", "holdout"))
+    assert len(unpriced) == len(listings) - (listings.price > 0).sum() and unpriced.asking_price.isna().all()
+    assert rows.predicted_price.between(rows.low_price, rows.high_price).all()
+    is_inside = holdout.price.between(holdout.low_price, holdout.high_price)
+    assert (is_inside == (holdout.asking_price == "within")).all()
+    assert is_inside.mean() == pytest.approx(0.8, abs=0.12)
+    report = current_edition(spark, tmp_path, "car_price_ranges").read_report("holdout_coverage")
+    assert report["coverage"] == pytest.approx(is_inside.mean())
+
+
 def test_submitted_prices_are_near_those_of_comparable_listings(spark, learnable_dir, listings, tmp_path):
     submission = jobs.car_price_submission(spark, learnable_dir, str(tmp_path), version=7, **SMALL_FOREST)
     assert_rows(read_csv(spark, f"{tmp_path}/car_prices_v7/latest/submission"), submission)
