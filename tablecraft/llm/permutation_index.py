@@ -14,7 +14,8 @@ import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -144,6 +145,18 @@ class Shard:
         """Each array as a binary cell."""
         return {name: values.tobytes() for name, values in vars(self).items()}
 
+    @cached_property
+    def _inverted_files(self) -> list[tuple[bytes, bytes]]:
+        """Each pivot's rows and positions as bytes, which join far faster than arrays can be gathered."""
+        return [
+            (self.posted_rows[start:end].tobytes(), self.posted_positions[start:end].tobytes())
+            for start, end in pairwise(self.file_bounds.tolist())
+        ]
+
+    @cached_property
+    def _largest_component(self) -> float:
+        return np.abs(self.vectors).max()
+
     def footrule(self, order: np.ndarray) -> np.ndarray:
         """Each row's footrule distance from an order of pivots; a pivot that an order lacks comes just after it.
 
@@ -152,9 +165,10 @@ class Shard:
         """
         depth = len(order)
         lengths = self.file_bounds[order + 1] - self.file_bounds[order]
-        postings = ranges(self.file_bounds[order], lengths)
-        later = np.maximum(self.posted_positions[postings], np.repeat(np.arange(depth, dtype=np.int16), lengths))
-        return depth * (depth + 1) - 2 * np.bincount(self.posted_rows[postings], depth - later, len(self.ids))
+        rows, positions = map(b"".join, zip(*map(self._inverted_files.__getitem__, order.tolist())))
+        later = np.maximum(np.frombuffer(positions, np.int16), np.arange(depth, dtype=np.int16).repeat(lengths))
+        room = np.bincount(np.frombuffer(rows, np.int32), depth - later, len(self.ids))
+        return depth * (depth + 1) - 2 * room.astype(np.int32)
 
     def search(self, query_id: int, vector: np.ndarray, order: np.ndarray, k: int, share: float, floor: float) -> tuple:
         """The ids and scores of the ``k`` best that reach ``floor`` among the closest ``share`` of the rows.
@@ -164,12 +178,21 @@ class Shard:
         distances = self.footrule(order)
         last = min(max(int(share * len(self.ids) + 0.5), k), len(self.ids) - 1)
         candidates = np.flatnonzero((distances <= np.partition(distances, last)[last]) & (self.ids != query_id))
+        contenders = self._contenders(candidates, vector, k, floor)
         # Unlike a matrix product, this gives equal vectors exactly equal scores wherever they stand.
-        scores = (self.vectors[candidates] * vector).sum(axis=1)
-        best = np.argsort(-scores, kind="stable")[:k]
+        scores = (self.vectors[contenders] * vector).sum(axis=1)
+        best = (-scores).argsort(kind="stable")[:k]
         best = best[~(scores[best] < floor)]
-        closer = np.searchsorted(np.sort(distances[candidates]), distances[candidates[best]])
-        return self.ids[candidates[best]], scores[best], closer / len(self.ids)
+        closer = (distances[candidates] < distances[contenders[best], None]).sum(axis=1)
+        return self.ids[contenders[best]], scores[best], closer / len(self.ids)
+
+    def _contenders(self, rows: np.ndarray, vector: np.ndarray, k: int, floor: float) -> np.ndarray:
+        """The rows that a quick matrix product cannot rule out, allowing for all its rounding."""
+        rough = self.vectors.take(rows, axis=0) @ vector
+        if len(rows) > k and floor == -math.inf:
+            floor = np.partition(rough, -k)[-k]
+        slack = 4 * len(vector) * math.ulp(self._largest_component * np.abs(vector).sum())
+        return rows[~(rough < floor - slack)]
 
 
 @dataclass(frozen=True)

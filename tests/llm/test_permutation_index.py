@@ -41,6 +41,21 @@ def recall(found, expected) -> float:
     return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in expected}) / len(expected)
 
 
+@pytest.mark.parametrize("dimensions", [3, 64, 769])
+@pytest.mark.parametrize("scale", [1e-160, 1.0, 1e150])
+def test_rows_that_differ_only_by_rounding_are_ranked_by_their_exact_scores(dimensions, scale):
+    draw = np.random.default_rng(dimensions)
+    original, query = scale * draw.normal(size=(2, dimensions))
+    vectors = np.tile(original * (1 + 1e-16 * draw.normal(size=(100, dimensions))), (3, 1))
+    pivots = Pivots(np.eye(dimensions + 1)[:2], 2, scale * dimensions)
+    shard = Shard.build(pa.table({"id": range(len(vectors)), "vector": list(vectors)}), pivots)
+    exact = (vectors * query).sum(axis=1)
+    nearest = np.argsort(-exact, kind="stable")[:20]
+    for floor in (-math.inf, exact[nearest[-1]]):
+        ids, scores, _ = shard.search(-1, query, np.arange(2), 20, 1.0, floor)
+        assert ids.tolist() == nearest.tolist() and scores.tolist() == exact[nearest].tolist()
+
+
 def test_inverted_files_give_the_footrule_distance_of_the_truncated_orders():
     draw = np.random.default_rng(1)
     vectors, directions = draw.normal(size=(50, 6)), draw.normal(size=(20, 6))
