@@ -144,6 +144,27 @@ def test_records_that_span_lines_are_numbered_in_order_and_stored_by_many_tasks(
     assert_rows(rows, [(number, number, "a\nb") for number in range(1, 501)])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_large_file_is_parsed_by_many_tasks_exactly_as_by_one(spark, tmp_path, line_end):
+    # Made up for the test: stray quotes, cells that look like records, and one that is longer than several splits.
+    notes = ['"a\nb"', '5" disk', '"x"",\n""y"', '"\n7,""\n\n"', '"half"way "', "", '""', " é\uffff\\ ", '"a\r\nb,"']
+    notes = [*notes * 40, '"' + "1,2\n" * 2000 + '"', *["plain"] * 400, *notes * 20]
+    records = ["number,note", *(f"{number},{note}" for number, note in enumerate(notes, 1))]
+    folder = tmp_path / "own files"
+    folder.mkdir()
+    (folder / "b 1.csv").write_text(line_end.join([*records[:300], "", *records[300:]]), newline="")
+    for name in ("a.csv", "c.csv"):
+        (folder / name).write_text(f"number,note\n0,{name}\n")
+    schema = StructType.fromDDL("position bigint, number bigint, note string")
+    whole = import_csv(spark, str(folder), schema, CsvLayout(), "position")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        shared = import_csv(spark, str(folder), schema, CsvLayout(), "position")
+    parsed_together = spark.read.parquet(*shared.inputFiles()).groupBy("_file", "_start").count()
+    assert parsed_together.where("count > 150").isEmpty()
+    assert_rows(shared, whole)
+    assert shared.where("position = number + 1").count() == len(notes) + 1
+
+
 @pytest.mark.parametrize("count", [0, 500])
 def test_sorted_parts_become_one_file_with_one_header(spark, tmp_path, as_if_large, count):
     rows = frame(spark, [(number, "a\nb") for number in range(count)], "number bigint, note string")
