@@ -33,7 +33,7 @@ def score_applications(
     Missing education comes from a forest, skewed amounts become logarithms, categories their default
     rates, and other gaps the mean. Only the ``train`` split's outcomes reach the model.
     """
-    filled = with_education_filled(with_shifted_logs(applications, SKEWED), forest)
+    filled = with_education_filled(with_shifted_logs(applications, SKEWED), forest, gaps_only=True)
     rows = stage(with_split(filled).select(KEY, "split_name", LABEL, *FEATURES))
     train = rows.where("split_name = 'train'")
     encoder = FeatureEncoder.fit(train, FEATURES, F.col(LABEL), coding_fold([KEY]), CATEGORY_SMOOTHING)

@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
+from tablecraft.models.trees import TreeModel
 from tablecraft.plans.credit import jobs, sql
 from tablecraft.plans.credit.columns import RISK_SIGNALS, SCORECARD
 from tablecraft.plans.credit.default_model import score_applications
-from tablecraft.plans.credit.preparation import EDUCATION_FOREST, with_split
+from tablecraft.plans.credit.preparation import EDUCATION_FOREST, with_education_filled, with_split
 from tablecraft.plans.credit.selection import load_best_model
 from tablecraft.sources.tables import read_table
 from tests.models.newton import fit_balanced, roc_auc
@@ -110,6 +111,24 @@ def test_filled_education_beats_the_median(spark, learnable_dir, applications):
     assert (holdout.education - holdout.predicted_education).abs().mean() <= 0.75 * naive_error
 
 
+def test_default_scoring_predicts_only_the_missing_levels_and_fills_them_alike(
+    spark, learnable_dir, applications, monkeypatch
+):
+    table, forest = read_table(spark, learnable_dir, "credit_applications"), replace(EDUCATION_FOREST, trees=2, depth=4)
+    fills = (with_education_filled(table, forest, gaps_only) for gaps_only in (True, False))
+    assert_rows(*(filled.select("client_id", "was_filled", "education") for filled in fills))
+
+    asked, predict = [], TreeModel.predict
+
+    def counting(model, rows, output):
+        asked.append(rows.count())
+        return predict(model, rows, output)
+
+    monkeypatch.setattr(TreeModel, "predict", counting)
+    scored, _ = score_applications(table, forest)
+    assert asked == [applications.education.isna().sum()] and scored.count() == len(applications)
+
+
 def test_scorecard_coefficients(spark, learnable_dir, scorecard):
     found = jobs.credit_logistic_coefficients(spark, learnable_dir).toPandas()
     assert found.term.tolist() == [*SCORECARD, "intercept"]
