@@ -3,8 +3,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from tablecraft.models import trees
+from tablecraft.models.features import PREDICTION
 from tablecraft.models.logistic import PENALTIES, BalancedSample
 from tablecraft.models.trees import Boosting, Forest, Target, TrainingSet, TreeModel
 from tablecraft.operators.evaluation import regression_report
@@ -22,6 +24,16 @@ def test_a_forest_learns_and_scores_rows_with_nothing_known(spark, training, uns
     assert [low <= row.guess <= high for row in model.predict(odd, "guess").collect()] == [True, True]
 
 
+@pytest.mark.parametrize("depth", [0, 9])
+def test_a_forest_is_scored_from_flat_arrays_exactly_as_by_mllib(houses, training, monkeypatch, depth):
+    model = training.fit(Forest(trees=7, depth=depth, feature_subset="all", bootstrap=True))
+    rows = houses.union(houses.withColumn("size", F.col("size") + 0.5))
+    by_mllib = model.ensemble.transform(model.with_vector(rows)).select(model.on_target_scale(F.col(PREDICTION)))
+    monkeypatch.setattr(model.ensemble, "transform", None)
+    assert model.predict(rows, "guess").select("guess").collect() == by_mllib.collect()
+    assert model.predict(rows.where("id < 0"), "guess").collect() == []
+
+
 def test_training_does_not_depend_on_the_layout_of_the_rows(houses, training, unseen):
     shuffled = TrainingSet(houses.where("id < 450").repartition(5), ["id"], FEATURES, training.target)
     forest = Forest(trees=3, depth=3, bootstrap=True)
