@@ -1,11 +1,11 @@
 """Fitting and cross-validating any of MLlib's classifiers, each behind a ``Preparation`` of its own rows."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.ml import Estimator, Model, PipelineModel, classification
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer, classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +23,22 @@ from tablecraft.sources.workspace import fresh_folder, stage
 Candidate = Estimator | Mapping[str, Any]
 Models = dict[str, PipelineModel | None]
 
+# Every running fit caches its own copy of the rows, so folds run side by side only up to this many rows in all.
+ROWS_AT_ONCE = 4_000_000
+# One fold's tasks fill the cluster while another is being planned.
+_FEWEST_AT_ONCE, _MOST_AT_ONCE = 2, 8
+
 
 def classifier(candidate: Candidate) -> Estimator:
-    """The classifier that a candidate stands for. Unless it has a seed of its own, it gets a fixed one."""
+    """The classifier that a candidate stands for. Unless it has a seed of its own, it gets a fixed one.
+
+    Unless told otherwise, a forest remembers each row's nodes instead of walking from the roots at every level.
+    """
     if isinstance(candidate, Mapping):
         params = dict(candidate)
         candidate = getattr(classification, params.pop("kind"))(**params)
+    if isinstance(candidate, classification.RandomForestClassifier) and not candidate.isSet("cacheNodeIds"):
+        candidate = candidate.copy({candidate.cacheNodeIds: True})
     is_unseeded = candidate.hasParam("seed") and not candidate.isSet("seed")
     return candidate.copy({candidate.getParam("seed"): SEED}) if is_unseeded else candidate
 
@@ -58,22 +68,23 @@ def probabilities(models: Models, rows: DataFrame, label: str) -> DataFrame:
     """The rows once for each ``candidate``, with its ``probability`` of label 1, which is null without a model.
 
     A classifier that gives only margins has them mapped to 0 to 1 by the logistic function.
+    The rows are prepared once for all models that share a preparation.
     """
     # Without their label, all rows are prepared as new ones.
     unlabelled = rows.withColumnRenamed(label, "_withheld")
     kept = [F.col("_withheld").alias(label) if name == label else column(name) for name in rows.columns]
 
-    def scored(name: str, model: PipelineModel | None) -> DataFrame:
-        result, probability = unlabelled, F.lit(None).cast("double")
-        if model is not None:
-            result, last = model.transform(unlabelled), model.stages[-1]
-            if last.hasParam("probabilityCol"):
-                probability = vector_to_array(quoted(last.getProbabilityCol()))[1]
-            else:
-                probability = 1 / (1 + F.exp(-vector_to_array(quoted(last.getRawPredictionCol()))[1]))
-        return result.select(*kept, F.lit(name).alias("candidate"), probability.alias("probability"))
+    def scored(preparation: tuple[Transformer, ...], names: list[str]) -> DataFrame:
+        result, outcomes = PipelineModel(list(preparation)).transform(unlabelled), []
+        for number, name in enumerate(names):
+            result = _with_probability(result, models[name], own := f"_probability_{number}")
+            outcomes.append(F.struct(F.lit(name).alias("candidate"), F.col(own).alias("probability")))
+        return result.select(*kept, F.inline(F.array(*outcomes)))
 
-    return reduce(DataFrame.union, (scored(name, model) for name, model in models.items()))
+    by_preparation = defaultdict(list)
+    for name, model in models.items():
+        by_preparation[tuple(model.stages[:-1]) if model else ()].append(name)
+    return reduce(DataFrame.union, (scored(*alike) for alike in by_preparation.items()))
 
 
 def cross_validate(
@@ -91,7 +102,8 @@ def cross_validate(
         marks = [(F.col("fold") == fold).alias("is_test"), F.lit(fold).alias("fold"), "candidate", "probability"]
         return stage(probabilities(models, folded, label).select(*map(column, [*keys, label]), *marks))
 
-    parts = run_concurrently(folded.sparkSession, [partial(score_without, fold) for fold in range(folds)])
+    at_once = min(max(ROWS_AT_ONCE // max(folded.count(), 1), _FEWEST_AT_ONCE), _MOST_AT_ONCE)
+    parts = run_concurrently(folded.sparkSession, [partial(score_without, fold) for fold in range(folds)], at_once)
     scores = reduce(DataFrame.union, parts)
     areas = ScoreRanking(scores, label, "probability", ["candidate", "fold", "is_test"]).metrics()
     by_fold = areas.groupBy("candidate", "fold").agg(
@@ -100,6 +112,18 @@ def cross_validate(
     return scores.where("is_test").drop("is_test"), by_fold
 
 
+def _with_probability(prepared: DataFrame, model: PipelineModel | None, output: str) -> DataFrame:
+    """Add the probability of label 1 by the model's last stage, and none of that stage's own columns."""
+    if model is None:
+        return prepared.withColumn(output, F.lit(None).cast("double"))
+    last = model.stages[-1]
+    if last.hasParam("probabilityCol"):
+        probability = vector_to_array(quoted(last.getProbabilityCol()))[1]
+    else:
+        probability = 1 / (1 + F.exp(-vector_to_array(quoted(last.getRawPredictionCol()))[1]))
+    return last.transform(prepared).select(*map(quoted, prepared.columns), probability.alias(output))
+
+
 def _without_summary(spark: SparkSession, model: Model) -> Model:
     """A training summary refers to the session, which cannot be sent to tasks once it has observed any metric.
 

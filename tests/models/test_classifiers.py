@@ -1,11 +1,14 @@
+import time
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC
 
+from tablecraft.models import classifiers
 from tablecraft.models.classifiers import cross_validate, fit_pipelines, probabilities
 from tablecraft.models.stages import Preparation
-from tests.support import NAN, assert_rows, frame
+from tests.support import NAN, assert_rows, frame, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +42,31 @@ def test_left_out_rows_are_scored_as_by_a_separate_fit_that_never_saw_them(label
     expected = probabilities(separate, labelled.where("fold = 0").drop("label"), "label")
     assert_rows(*(rows.select("id", "candidate", "probability") for rows in (scores.where("fold = 0"), expected)))
     assert areas.where("least(train_auc, test_auc) > 0.9").count() == 4
+
+
+def test_a_forest_remembers_its_nodes_and_shares_one_pass_with_the_other_candidates(labelled, preparation):
+    forest = {"kind": "RandomForestClassifier", "numTrees": 3}
+    models = fit_pipelines(labelled, preparation, {"plain": forest, "forgetful": forest | {"cacheNodeIds": False}})
+    assert [model.stages[-1].getCacheNodeIds() for model in models.values()] == [True, False]
+
+    together = probabilities(models, labelled, "label")
+    assert "Union" not in physical_plan(together)
+    raw = models["forgetful"].transform(labelled.drop("label")).collect()
+    expected = sorted((row.id, name, row.probability[1]) for row in raw for name in models)
+    assert sorted(map(tuple, together.select("id", "candidate", "probability").collect())) == expected
+
+
+def test_the_folds_of_a_large_table_are_fitted_two_at_a_time(labelled, preparation, monkeypatch):
+    running, seen = [], []
+
+    def fit_nothing(rows, _, candidates):
+        running.append(rows)
+        time.sleep(0.5)
+        seen.append(len(running))
+        running.pop()
+        return dict.fromkeys(candidates)
+
+    monkeypatch.setattr(classifiers, "fit_pipelines", fit_nothing)
+    monkeypatch.setattr(classifiers, "ROWS_AT_ONCE", 100, raising=False)
+    scores, _ = cross_validate(labelled, preparation, {"margins": LinearSVC()}, folds=4)
+    assert len(seen) == 4 and max(seen) <= 2 and scores.count() == labelled.count()
