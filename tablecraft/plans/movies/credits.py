movie_slice_leaders: shuffle each credit once, not once per slice

Symptom: The job shuffled 108 MB for an 18 MB table of 100,000 films.
Evidence: Every credit was repeated for each genre, year and season before the shuffle, and most names are too rare to combine in a map task, so 2,621,762 rows crossed it.
Fix: Shuffle credits by name, then expand and total them in that task; a sketch pass sizes the tasks and finds hot names, which are still combined before their shuffle.
Effect: at 1 GB of input CPU 313 -> 267 s, shuffle 1.24 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.22 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 1437 -> 917 s, shuffle 5.44 -> 2.55 GB, spill 3.96 -> 0.00 GB, read 0.47 -> 1.35 GB, longest task 60 -> 8 s, peak JVM execution memory of a task 1141 -> 268 MB; with hot keys, at 1 GB of input CPU 358 -> 297 s, shuffle 1.22 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.22 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -9,6 +9,7 @@ from tablecraft.functions.lists import split_names
 from tablecraft.operators.aggregates import all_leaders, best, is_above_mean, value_counts
 from tablecraft.operators.joins import lookup_join
 from tablecraft.operators.ordering import with_shared_place
+from tablecraft.operators.partitioning import KeySpread
 from tablecraft.operators.reshaping import labelled
 from tablecraft.operators.substrings import substring_matches
 from tablecraft.plans.movies.catalog import CREDIT_COLUMNS, names, per_name, per_subject
@@ -65,14 +66,23 @@ def overall_leaders(films: DataFrame) -> DataFrame:
 
 
 def slice_leaders(films: DataFrame) -> DataFrame:
-    """The leading actor, director and studio of each genre, year and season, on three measures."""
+    """The leading actor, director and studio of each genre, year and season, on three measures.
+
+    A credit is shuffled once, by its name, and only then repeated for each slice of its film.
+    """
     keys = ["slice_kind", "slice_value", "subject"]
     measures = {"films": F.count("*"), "total_revenue": F.sum("revenue"), "total_profit": F.sum("profit")}
-    sliced = per_subject(films, "genre", "year", "season", kind="slice_kind", name="slice_value")
+
+    def slice_totals(credited: DataFrame) -> DataFrame:
+        sliced = per_subject(credited, "genre", "year", "season", kind="slice_kind", name="slice_value")
+        return sliced.groupBy(*keys, "leader").agg(*(measure.alias(name) for name, measure in measures.items()))
+
+    # A film has a slice for each genre, one for its year and one for its season.
+    counted = films.withColumn("_slices", F.size(names("genre")) + 2)
+    credited = per_subject(counted, "actor", "director", "studio", name="leader")
     return (
-        per_subject(sliced, "actor", "director", "studio", name="leader")
-        .groupBy(*keys, "leader")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        KeySpread.of(credited, ["subject", "leader"], growth=F.col("_slices"))
+        .aggregate(credited, slice_totals)
         .groupBy(*keys)
         .agg(*(best(F.struct("leader", F.col(name).alias("amount")), name, "leader").alias(name) for name in measures))
         .select(*keys, labelled("measure", "leading", list(measures)))

@@ -1,7 +1,15 @@
 from datetime import date
 
 from tablecraft.plans.movies import jobs, sql
-from tests.support import assert_matches_sql, assert_rows, current_edition, jobs_with_sql, run_sql, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    current_edition,
+    jobs_with_sql,
+    run_sql,
+    shuffled,
+    write_tables,
+)
 
 
 @jobs_with_sql(
@@ -35,6 +43,27 @@ def test_matches_sql(compare_with_sql, job, statement):
     compare_with_sql(job, statement)
 
 
+def test_a_credit_is_shuffled_once_however_many_slices_its_film_has(spark, tmp_path):
+    common = {"genres": "A|B|C|D", "release_year": 2001, "release_date": "6/9/2001", "production_companies": "Big"}
+    films = [common | {"row_id": at, "actors": f"a{at}|b{at}", "revenue": at, "budget": 7} for at in range(1000)]
+    data_dir = write_tables(tmp_path, movies=films)
+    assert shuffled(jobs.movie_slice_leaders(spark, data_dir)) < 2.5 * len(films)
+    assert_matches_sql(jobs.movie_slice_leaders(spark, data_dir), data_dir, sql.MOVIE_SLICE_LEADERS)
+
+
+def test_slice_leaders_count_repeated_films_and_skip_what_is_missing(spark, tmp_path):
+    names = ("row_id", "actors", "director", "genres", "release_year", "budget", "revenue")
+    films = [(1, "X|X||Y", "X", "G|G", None, None, 5)] * 2 + [(2, "Y", "", "G", None, 9, 1), (3, "Z", None, "", 1999)]
+    data_dir = write_tables(tmp_path, movies=[dict(zip(names, film)) for film in [*films, (4, "Q"), (5,)]])
+    expected = {
+        ("genre", "G", "actor"): [("films", "Y", 3), ("total_revenue", "Y", 11), ("total_profit", "Y", -8)],
+        ("genre", "G", "director"): [("films", "X", 2), ("total_revenue", "X", 10)],
+        ("year", "1999", "actor"): [("films", "Z", 1)],
+    }
+    found = jobs.movie_slice_leaders(spark, data_dir)
+    assert_rows(found, [(*key, *row) for key, rows in expected.items() for row in rows])
+
+
 def test_the_film_file_loads_with_quotes_line_breaks_and_bad_dates(spark, tmp_path):
     film_file = tmp_path / "films.csv"
     film_file.write_text(

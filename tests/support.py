@@ -158,6 +158,19 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(df: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Run the query, and add up a metric over all of its shuffles."""
+
+    def total(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(index)) for index in range(node.children().size()))
+
+    df.collect()
+    return total(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def current_edition(spark: SparkSession, output_dir: Path, name: str) -> Edition:
     return Editions(spark, str(output_dir), name).current()
 
