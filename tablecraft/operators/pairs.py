movie_actor_pairs: form the pairs after the shuffle

Symptom: The job shuffled 45 MB for an 18 MB table of 100,000 films.
Evidence: Few pairs of actors repeat, so map tasks combined almost nothing: 1,437,325 pair rows (37 MB) were shuffled for 1,404,530 results.
Fix: Send each actor of a distinct cast to one task with their partners as one pipe-separated text, and pair them there; a hot actor's pairs are still combined first and spread by pair.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 198 -> 193 s, shuffle 0.56 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.08 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 239 -> 185 MB; at 6 GB of input CPU 708 -> 556 s, shuffle 3.16 -> 1.82 GB, spill 1.98 -> 0.00 GB, read 0.24 -> 0.47 GB, longest task 37 -> 6 s, peak JVM execution memory of a task 1003 -> 235 MB; with hot keys, at 1 GB of input CPU 203 -> 204 s, shuffle 0.56 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.08 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 239 -> 185 MB.

@@ -1,6 +1,7 @@
 """Items that occur together in a list column. Every list must be free of repeats and nulls."""
 
 import math
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.columns import ColumnLike, column, constant
 from tablecraft.operators.cleaning import computed_once
 from tablecraft.operators.joins import lookup_join
+from tablecraft.operators.partitioning import KeySpread
 from tablecraft.sources.tables import constant_table
 from tablecraft.sources.workspace import materialize
 
@@ -29,24 +31,46 @@ def total_pairs(df: DataFrame, items: ColumnLike) -> int:
     return lengths.selectExpr("zeroifnull(sum(n * (n - 1) DIV 2))").first()[0]
 
 
-def pair_counts(df: DataFrame, items: ColumnLike) -> DataFrame:
+def pair_counts(df: DataFrame, items: ColumnLike, separator: str | None = None) -> DataFrame:
     """For each ``item_a`` before ``item_b`` that ever meet, the number of ``lists`` holding both.
 
     A sorted list is cut into strips, and strips are grouped by content before any pair is formed.
     That one shuffle spreads a long list over many tasks and expands any number of equal lists once.
+
+    The pairs of a few items combine before they are shuffled, but those of many names seldom do. For
+    these pass a ``separator``, a character that no name contains. No pairs are then shuffled, except a hot
+    name's: a name goes to its task with all its partners as one text. Finding hot names scans ``df`` again.
     """
+
+    # Separated text compresses much better than an array, which has an offset for every item.
+    def joined(names: Column) -> Column:
+        return F.array_join(names, separator) if separator else names
+
+    def parted(names: Column) -> Column:
+        return F.split(names, re.escape(separator)) if separator else names
+
+    def count_pairs(partnered: DataFrame) -> DataFrame:
+        paired = partnered.select("copies", "item_a", F.explode(parted(F.col("partners"))).alias("item_b"))
+        return paired.groupBy("item_a", "item_b").agg(F.sum("copies").alias("lists"))
+
+    lists = _lists_with_pairs(df, items)
     strips = (
-        _lists_with_pairs(df, items)
-        .selectExpr("items", f"explode(sequence(1, size(items) - 1, {STRIP_WIDTH})) AS start")
-        .groupBy(F.expr("slice(items, start, size(items))").alias("strip"))
+        lists.selectExpr("items", f"explode(sequence(1, size(items) - 1, {STRIP_WIDTH})) AS start")
+        .groupBy(joined(F.expr("slice(items, start, size(items))")).alias("strip"))
         .agg(F.count("*").alias("copies"))
+        .withColumn("strip", parted(F.col("strip")))
     )
-    return (
+    partnered = (
         strips.selectExpr("*", f"posexplode(slice(strip, 1, {STRIP_WIDTH})) AS (position, item_a)")
-        .selectExpr("copies", "item_a", "explode(slice(strip, position + 2, size(strip))) AS item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("copies").alias("lists"))
+        .where("position < size(strip) - 1")
+        .select("copies", "item_a", joined(F.expr("slice(strip, position + 2, size(strip))")).alias("partners"))
     )
+    if not separator:
+        return count_pairs(partnered)
+    # The load is measured on the lists, since reading the strips would repeat their shuffle.
+    placed = lists.selectExpr("size(items) - 1 AS last", "posexplode(items) AS (position, item_a)")
+    spread = KeySpread.of(placed.where("position < last"), "item_a", growth=F.expr("last - position"))
+    return spread.aggregate(partnered, count_pairs)
 
 
 def listed_pair_counts(df: DataFrame, items: ColumnLike, pairs: Iterable[tuple[str, str]]) -> DataFrame:

@@ -17,7 +17,8 @@ _PAIR_COLUMNS = ("actor_a", "actor_b", "films")
 
 def shared_films(films: DataFrame) -> DataFrame:
     """Every two actors who share a film, and how many they share."""
-    return pairs.pair_counts(films, names("actor")).toDF(*_PAIR_COLUMNS)
+    # Casts are split at pipes, so no name holds one.
+    return pairs.pair_counts(films, names("actor"), separator="|").toDF(*_PAIR_COLUMNS)
 
 
 def shared_films_of(films: DataFrame, candidates: Iterable[Sequence[str]]) -> DataFrame:

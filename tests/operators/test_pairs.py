@@ -39,6 +39,15 @@ def test_pair_counts_equal_enumeration(spark):
     assert_rows(pair_counts(as_frame(spark, lists), "members"), [(*pair, n) for pair, n in count_pairs(lists).items()])
 
 
+@pytest.mark.parametrize("separator", ["|", "\t"])
+def test_pairs_of_separated_names_equal_enumeration(spark, any_size, separator):
+    odd = [["", " ", "a,b", "\\", "é", "😀"], ["", " "], [], None]
+    lists = [*random_lists(1), *odd, *(["Duo 1", "Duo 2", f"item {number}"] for number in range(2000))]
+    expected = [(*pair, n) for pair, n in count_pairs(filter(None, lists)).items()]
+    assert_rows(pair_counts(as_frame(spark, lists), "members", separator), expected)
+    assert pair_counts(as_frame(spark, [[], None, ["alone"]]), "members", separator).collect() == []
+
+
 def test_frequent_pairs_are_exactly_those_at_the_bar(spark, any_size):
     lists = random_lists(2)
     expected = [(*pair, n) for pair, n in count_pairs(lists).items() if n >= 2]

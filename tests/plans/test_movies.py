@@ -64,6 +64,13 @@ def test_slice_leaders_count_repeated_films_and_skip_what_is_missing(spark, tmp_
     assert_rows(found, [(*key, *row) for key, rows in expected.items() for row in rows])
 
 
+def test_actor_pairs_shuffle_a_row_per_credit_and_equal_casts_once(spark, tmp_path):
+    casts = ["|".join(f"actor {film} {part}" for part in range(10)) for film in range(200)]
+    data_dir = write_tables(tmp_path, movies=[{"row_id": 1, "actors": cast} for cast in [*casts * 3, None, "", "|"]])
+    assert shuffled(jobs.movie_actor_pairs(spark, data_dir)) <= 10 * len(casts)
+    assert_rows(jobs.movie_actor_pairs(spark, data_dir).groupBy("films").count(), [(3, 45 * len(casts))])
+
+
 def test_the_film_file_loads_with_quotes_line_breaks_and_bad_dates(spark, tmp_path):
     film_file = tmp_path / "films.csv"
     film_file.write_text(
