@@ -4,6 +4,9 @@ Conditional aggregates spread the children of every parent into one column for e
 together hash to the parent, and all but a child's own are its siblings. A block of neighbouring nodes
 holds whole subtrees, so one shuffle serves many levels, and only the tops of the blocks climb on. No
 group, however large, meets in one task.
+
+Proofs lengthen as the table grows, but only above the blocks, where all rows of a block have the same
+steps. Those are kept once for each block, and a row gets them after its last shuffle.
 """
 
 from collections.abc import Sequence
@@ -17,11 +20,13 @@ from tablecraft.functions.columns import column
 from tablecraft.llm.scratch import Scratch
 from tablecraft.operators.joins import Lookup, salted_join
 from tablecraft.operators.ordering import GROUP_SIZE, ORDINAL, running_totals
+from tablecraft.operators.partitioning import KeySpread
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # A block has at least this many nodes. That decides only the number of shuffles, never the result.
 BLOCK_NODES = 1024
 
+_BLOCK = ["tree", "block"]
 _NO_STEPS = "CAST(array() AS array<struct<left: string, right: string>>)"
 
 
@@ -36,6 +41,7 @@ class Manifest:
 
     entries: DataFrame
     fields: Sequence[str] = DOCUMENT_FIELDS
+    _blocks: "_Blocks | None" = None
 
     @classmethod
     def of(
@@ -56,15 +62,18 @@ class Manifest:
         with Scratch.passing(rows.sparkSession) as scratch:
             leaves = scratch.store(rows.select(column(fields[0]).alias("key"), leaf(fields).alias("leaf"), owner))
             leaves = running_totals(leaves, ["key", "leaf"], group_by=["tree"])
-        paths, subroots = tree.climb(leaves.selectExpr("*", f"{ORDINAL} - 1 AS index", "leaf AS node"))
+        paths, tops = tree.climb_blocks(leaves.selectExpr("*", f"{ORDINAL} - 1 AS index", "leaf AS node"))
+        upper, subroots = tree.climb(tops)
 
         subroots = running_totals(subroots.selectExpr("tree AS member", "node AS subroot", "node"), ["member"])
         crown, _ = tree.climb(subroots.selectExpr("*", f"{ORDINAL} - 1 AS index", "0 AS tree"))
         crown = crown.selectExpr("member AS tree", "subroot", "node AS root", "proof AS above")
-        entries = Lookup.of(crown, "tree", keys_like=leaves).attach(paths, "inner")
-        entries = entries.withColumn("proof", F.concat("proof", "above"))
-        columns = ["key", "tree.name AS group", f"{ORDINAL} AS position", "leaf", "subroot", "root", "proof"]
-        return cls(entries.selectExpr(*columns), fields)
+        shared = Lookup.of(crown, "tree", keys_like=tops).attach(upper, "inner")
+        shared = shared.selectExpr("tree", "index AS block", "subroot", "root", "concat(proof, above) AS above")
+        paths = paths.selectExpr(*_BLOCK, "key", "tree.name AS group", f"{ORDINAL} AS position", "leaf", "proof")
+        blocks = _Blocks(paths, Lookup.of(shared, _BLOCK))
+        columns = ["key", "group", "position", "leaf", "subroot", "root", "proof"]
+        return cls(blocks.completed(paths).select(*columns), fields, blocks)
 
     def verify(self, rows: DataFrame) -> DataFrame:
         """Each row's entry, the ``folded_root`` that its proof gives for the row, and whether it is ``verified``.
@@ -74,7 +83,8 @@ class Manifest:
         """
         # An entry is found under two names: its leaf, and a digest of its key, which may be null.
         named = F.sha2(F.to_json(F.struct("key")), 256).alias("name")
-        entries = self.entries.withColumn("entry", F.struct("group", "position"))
+        blocks = self._blocks or _Blocks.of(self.entries)
+        entries = blocks.paths.withColumn("entry", F.struct(*_BLOCK, "position"))
         by_name = entries.select(F.explode(F.array("leaf", named)).alias("name"), "entry")
         by_name = Lookup.of(by_name.groupBy("name").agg(F.min("entry").alias("entry")), "name")
 
@@ -84,7 +94,7 @@ class Manifest:
         changed = by_name.attach(given.where("entry IS NULL").select("key", "given", named)).drop("name")
         given = scratch.store(given.where("entry IS NOT NULL").unionByName(changed))
         return (
-            salted_join(given, entries.drop("key"), "entry")
+            blocks.attach(given.select("key", "given", "entry.*"))
             .select(*self.entries.columns, fold(F.col("given"), F.col("proof")).alias("folded_root"))
             .withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
         )
@@ -128,6 +138,44 @@ def siblings(proof: Column) -> Column:
     return F.array_join(F.transform(proof, lambda step: F.concat(step["left"], step["right"])), "")
 
 
+@dataclass(frozen=True)
+class _Blocks:
+    """Entries as ``paths`` with a ``tree`` and a ``block``, less what ``shared`` holds once for each block."""
+
+    paths: DataFrame
+    shared: Lookup | None = None
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> "_Blocks":
+        """The blocks of entries that are already complete, such as stored ones."""
+        return cls(entries.selectExpr("*", "struct(group) AS tree", f"(position - 1) DIV {BLOCK_NODES} AS block"))
+
+    def completed(self, paths: DataFrame) -> DataFrame:
+        """Paths with their ``subroot``, their ``root`` and their whole ``proof``."""
+        if self.shared is None:
+            return paths
+        return self.shared.attach(paths, even_keys=True).withColumn("proof", F.concat("proof", "above")).drop("above")
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Give each row the entry, but for its key, at its ``tree``, ``block`` and ``position``; or else nulls.
+
+        A join would scatter the entries, and with them the siblings that neighbours have in common. So rows
+        and paths are shuffled together by block, where those repeats compress, and each row copies its path.
+        Only the blocks that too many rows ask for are joined.
+        """
+        place, paths = [*_BLOCK, "position"], self.paths.drop("key")
+        both = rows.withColumn("is_asking", F.lit(True)).unionByName(paths, allowMissingColumns=True)
+        # A path holds a step for each level of its block.
+        spread = KeySpread.of(both, _BLOCK, growth=F.expr(f"IF(is_asking, 1, log2({BLOCK_NODES}))"))
+
+        lacking = [name for name in paths.columns if name not in place]
+        copies = {name: F.first(name, ignorenulls=True).over(Window.partitionBy(*place)) for name in lacking}
+        dealt = both.where(~spread.is_hot).repartition(spread.tasks, *_BLOCK)
+        copied = dealt.withColumns(copies).where("is_asking").drop("is_asking")
+        joined = salted_join(rows.where(spread.is_hot), self.completed(paths.where(spread.is_hot)), place)
+        return self.completed(copied).unionByName(joined)
+
+
 @dataclass(frozen=True)
 class _Tree:
     fanout: int
@@ -138,12 +186,25 @@ class _Tree:
 
         ``index`` numbers the ``GROUP_SIZE`` nodes of a tree from 0.
         """
-        return self._climb(nodes, self._height(nodes.agg(F.max(GROUP_SIZE)).first()[0] or 1))
+        return self._climb(nodes, self._tallest(nodes))
+
+    def climb_blocks(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``climb`` only to the top of each row's ``block``. Those tops are numbered as nodes that can climb on."""
+        return self._climb_levels(nodes, min(self._tallest(nodes), self._height(BLOCK_NODES)))
 
     def _climb(self, nodes: DataFrame, height: int) -> tuple[DataFrame, DataFrame]:
         levels = min(height, self._height(BLOCK_NODES))
+        paths, tops = self._climb_levels(nodes, levels)
+        if levels == height:
+            return paths, tops.select("tree", "node")
+        upper, roots = self._climb(tops, height - levels)
+        upper = Lookup.of(upper.selectExpr("tree", "index AS block", "node", "proof AS above"), _BLOCK)
+        paths = upper.attach(paths.drop("node"), "inner", even_keys=True)
+        return paths.withColumn("proof", F.concat("proof", "above")).drop("above"), roots
+
+    def _climb_levels(self, nodes: DataFrame, levels: int) -> tuple[DataFrame, DataFrame]:
         span = self.fanout**levels
-        paths = nodes.selectExpr("*", f"index DIV {span} AS block").repartition("tree", "block")
+        paths = nodes.selectExpr("*", f"index DIV {span} AS block").repartition(*_BLOCK)
         for level in range(levels):
             paths = self._with_parent(paths, level)
         steps = [f"step_{level}" for level in range(levels)]
@@ -151,13 +212,8 @@ class _Tree:
         paths = self.scratch.store(paths.withColumn("proof", proof).drop(*steps))
 
         tops = paths.where(F.col("index") % span == 0)
-        if levels == height:
-            return paths, tops.select("tree", "node")
         tops = tops.selectExpr("tree", "node", "block AS index", f"({GROUP_SIZE} - 1) DIV {span} + 1 AS {GROUP_SIZE}")
-        upper, roots = self._climb(tops, height - levels)
-        upper = Lookup.of(upper.selectExpr("tree", "index AS block", "node", "proof AS above"), ["tree", "block"])
-        paths = upper.attach(paths.drop("node"), "inner", even_keys=True)
-        return paths.withColumn("proof", F.concat("proof", "above")).drop("above"), roots
+        return paths, tops
 
     def _with_parent(self, paths: DataFrame, level: int) -> DataFrame:
         """Replace each ``node`` by its parent and note its siblings, unless it is all that is left of its tree."""
@@ -176,5 +232,8 @@ class _Tree:
         }
         return paths.withColumns(children).withColumns(above).drop("slot", "parent", *children)
 
+    def _tallest(self, nodes: DataFrame) -> int:
+        return self._height(nodes.agg(F.max(GROUP_SIZE)).first()[0] or 1)
+
     def _height(self, nodes: int) -> int:
         return next(height for height in count() if self.fanout**height >= nodes)

@@ -1,4 +1,5 @@
 import hashlib
+from functools import reduce
 from itertools import batched
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from tablecraft.llm import jobs, manifest
 from tablecraft.llm.manifest import DOCUMENT_FIELDS, Manifest, siblings
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_rows, assert_scalable, executed_plans, frame
+from tests.support import assert_rows, assert_scalable, executed_plans, frame, shuffled
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 
@@ -44,6 +45,24 @@ def expected_entries(rows: list[tuple], fanout: int = 2) -> list[tuple]:
     ]
 
 
+def expected_verdicts(rows: list[tuple], given: list[tuple]) -> list[tuple]:
+    entries, verdicts = expected_entries(rows), []
+    for row in given:
+        own = leaf_of(row)
+        found = [entry for entry in entries if entry[3] == own] or [entry for entry in entries if entry[0] == row[0]]
+        if found:
+            *_, root, proof = found[0]
+            folded = reduce(lambda node, step: digest(step[0], node, step[1]), proof, own)
+            verdicts.append((*found[0], folded, folded == root))
+        else:
+            verdicts.append((row[0], *[None] * 7, False))
+    return verdicts
+
+
+def numbered_rows(spark, size: int):
+    return frame(spark, [(key, "web", "en", 1, "x") for key in range(size)], SCHEMA)
+
+
 def odd_rows() -> list[tuple]:
     sizes = {"en": 70, "de": 16, "fr": 17, None: 3, "": 2, "é": 1, "Z": 4, "￮": 1, "😀": 1}
     rows = [(100 - 7 * at, "web", lang, at, f"tëxt {at}") for lang, size in sizes.items() for at in range(size)]
@@ -69,6 +88,29 @@ def test_only_unchanged_rows_are_verified(spark):
     assert_rows(failed, [(93, True), (86, True), (None, True), (12345, False)])
 
 
+@pytest.mark.parametrize("is_stored", [False, True], ids=["built", "stored"])
+def test_repeated_null_and_unknown_keys_get_their_entries(spark, monkeypatch, tmp_path, any_size, is_stored):
+    monkeypatch.setattr(manifest, "BLOCK_NODES", 4)
+    rows = odd_rows()[:-1]
+    crowds = [*[rows[20]] * 100, *((None, "web", "en", at, "") for at in range(100)), *[(777, *[None] * 4)] * 3]
+    given = [*rows[5:], (93, "web", "fr", 1, "edited"), (-320, "web", "de", 60, "tëxt 60"), *crowds]
+    built = Manifest.of(frame(spark, rows, SCHEMA))
+    if is_stored:
+        built.entries.write.parquet(f"{tmp_path}/entries")
+        built = Manifest(spark.read.parquet(f"{tmp_path}/entries"))
+    assert_rows(built.verify(frame(spark, given, SCHEMA)), expected_verdicts(rows, given))
+
+
+def test_a_taller_tree_shuffles_no_more_for_each_verified_row(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(manifest, "BLOCK_NODES", 32)
+
+    def bytes_per_row(size: int) -> float:
+        table = numbered_rows(spark, size)
+        return shuffled(Manifest.of(table).verify(table).select("verified"), "dataSize") / size
+
+    assert bytes_per_row(16_384) < 1.05 * bytes_per_row(1024)
+
+
 def test_changes_name_every_key_that_was_added_lost_edited_moved_or_repeated(spark, any_size):
     untouched = [(key, "web", "de", 1, "x") for key in (1, 2, 3)]
     english = {key: (key, "web", "en", 1, "y") for key in (3, 4, 5, 6, 7, 8, None)}
