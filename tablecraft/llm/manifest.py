@@ -205,8 +205,10 @@ class _Tree:
     def _climb_levels(self, nodes: DataFrame, levels: int) -> tuple[DataFrame, DataFrame]:
         span = self.fanout**levels
         paths = nodes.selectExpr("*", f"index DIV {span} AS block").repartition(*_BLOCK)
+        parents = {f"parent_{level}": F.expr(f"index DIV {self.fanout ** (level + 1)}") for level in range(levels)}
+        paths = paths.withColumns(parents)
         for level in range(levels):
-            paths = self._with_parent(paths, level)
+            paths = self._with_parent(paths, level, ancestors=list(parents)[level:])
         steps = [f"step_{level}" for level in range(levels)]
         proof = F.array_compact(F.array(*steps)) if steps else F.expr(_NO_STEPS)
         paths = self.scratch.store(paths.withColumn("proof", proof).drop(*steps))
@@ -215,13 +217,15 @@ class _Tree:
         tops = tops.selectExpr("tree", "node", "block AS index", f"({GROUP_SIZE} - 1) DIV {span} + 1 AS {GROUP_SIZE}")
         return paths, tops
 
-    def _with_parent(self, paths: DataFrame, level: int) -> DataFrame:
-        """Replace each ``node`` by its parent and note its siblings, unless it is all that is left of its tree."""
+    def _with_parent(self, paths: DataFrame, level: int, ancestors: Sequence[str]) -> DataFrame:
+        """Replace each ``node`` by its parent and note its siblings, unless it is all that is left of its tree.
+
+        The columns ``ancestors`` number a row's parent and the nodes above it. A family is named by all of
+        them from the top down, so the sort of the lowest level serves every other, and no steps are sorted.
+        """
         below, slots = self.fanout**level, range(self.fanout)
-        paths = paths.selectExpr(
-            "*", f"index DIV {below} % {self.fanout} AS slot", f"index DIV {below * self.fanout} AS parent"
-        )
-        slot, family = F.col("slot"), Window.partitionBy("tree", "block", "parent")
+        paths = paths.selectExpr("*", f"index DIV {below} % {self.fanout} AS slot")
+        slot, family = F.col("slot"), Window.partitionBy(*_BLOCK, *reversed(ancestors))
         children = {f"child_{place}": F.max(F.when(slot == place, F.col("node"))).over(family) for place in slots}
         left = F.concat_ws("", *(F.when(slot > place, F.col(child)) for place, child in enumerate(children)))
         right = F.concat_ws("", *(F.when(slot < place, F.col(child)) for place, child in enumerate(children)))
@@ -230,7 +234,7 @@ class _Tree:
             "node": F.when(has_parent, F.sha2(F.concat_ws("", *children), 256)).otherwise(F.col("node")),
             f"step_{level}": F.when(has_parent, F.struct(left.alias("left"), right.alias("right"))),
         }
-        return paths.withColumns(children).withColumns(above).drop("slot", "parent", *children)
+        return paths.withColumns(children).withColumns(above).drop("slot", ancestors[0], *children)
 
     def _tallest(self, nodes: DataFrame) -> int:
         return self._height(nodes.agg(F.max(GROUP_SIZE)).first()[0] or 1)

@@ -1,4 +1,5 @@
 import hashlib
+import re
 from functools import reduce
 from itertools import batched
 
@@ -78,6 +79,13 @@ def test_entries_equal_a_tree_built_in_memory(spark, monkeypatch, any_size, fano
     assert_scalable("".join(plans))
 
 
+def test_all_levels_of_a_block_share_one_sort(spark):
+    with executed_plans(spark) as plans:
+        Manifest.of(numbered_rows(spark, manifest.BLOCK_NODES))
+    after_shuffle = [plan.partition("Exchange")[0] for plan in plans if "step_0" in plan]
+    assert [re.findall(r"(Window|Sort) \(\d+\)", plan) for plan in after_shuffle] == [["Window"] * 10 + ["Sort"]]
+
+
 def test_only_unchanged_rows_are_verified(spark):
     changed = [(93, "web", "en", 1, "text 1"), (86, "we", "ben", 2, "tëxt 2"), (None, None, None, None, "")]
     unknown = [(12345, "web", "en", 1, "new")]
