@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column
 from tablecraft.llm.scratch import Scratch
-from tablecraft.operators.joins import Lookup, salted_join
+from tablecraft.operators.joins import Lookup, lookup_join, salted_join
 from tablecraft.operators.ordering import GROUP_SIZE, ORDINAL, running_totals
 from tablecraft.operators.partitioning import KeySpread
 
@@ -81,18 +81,19 @@ class Manifest:
         A row that was changed gets the first entry with its key, and fails. One with an unknown key has
         nulls for an entry and fails too. A proof shows that a row belongs, not how often.
         """
-        # An entry is found under two names: its leaf, and a digest of its key, which may be null.
-        named = F.sha2(F.to_json(F.struct("key")), 256).alias("name")
         blocks = self._blocks or _Blocks.of(self.entries)
-        entries = blocks.paths.withColumn("entry", F.struct(*_BLOCK, "position"))
-        by_name = entries.select(F.explode(F.array("leaf", named)).alias("name"), "entry")
-        by_name = Lookup.of(by_name.groupBy("name").agg(F.min("entry").alias("entry")), "name")
+        # A leaf covers its key, so leaves need comparing only where a key has several entries.
+        named, first = _framed("key").alias("name"), F.min(F.struct(*_BLOCK, "position"))
+        entries = blocks.paths.select("*", named)
+        by_key = Lookup.of(entries.groupBy("name").agg(first.alias("entry"), F.count("*").alias("entries")), "name")
+        repeated = lookup_join(entries, by_key.table.where("entries > 1").select("name"), "name", "left_semi")
+        by_leaf = Lookup.of(repeated.groupBy(F.col("leaf").alias("given")).agg(first.alias("equal_entry")), "given")
 
         scratch = Scratch.lasting(rows.sparkSession)
         given = scratch.store(rows.select(column(self.fields[0]).alias("key"), leaf(self.fields).alias("given")))
-        given = scratch.store(by_name.attach(given.withColumn("name", F.col("given"))).drop("name"))
-        changed = by_name.attach(given.where("entry IS NULL").select("key", "given", named)).drop("name")
-        given = scratch.store(given.where("entry IS NOT NULL").unionByName(changed))
+        given = given.select("*", named)
+        given = by_key.expecting(given).attach(by_leaf.attach(given))
+        given = scratch.store(given.select("key", "given", F.coalesce("equal_entry", "entry").alias("entry")))
         return (
             blocks.attach(given.select("key", "given", "entry.*"))
             .select(*self.entries.columns, fold(F.col("given"), F.col("proof")).alias("folded_root"))
@@ -123,9 +124,12 @@ class Manifest:
 
 def leaf(fields: Sequence[str]) -> Column:
     """The digest of a row. Each value is written as ``-`` if null, or else as ``<its bytes>:<its text>``."""
-    texts = [column(name).cast("string") for name in fields]
-    framed = [F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts]
-    return F.sha2(F.concat(*framed), 256)
+    return F.sha2(F.concat(*map(_framed, fields)), 256)
+
+
+def _framed(name: str) -> Column:
+    text = column(name).cast("string")
+    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
 
 def fold(start: Column, proof: Column) -> Column:

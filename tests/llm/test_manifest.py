@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.llm import jobs, manifest
 from tablecraft.llm.manifest import DOCUMENT_FIELDS, Manifest, siblings
+from tablecraft.operators.joins import Lookup
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, assert_scalable, executed_plans, frame, shuffled
 
@@ -119,6 +120,21 @@ def test_a_taller_tree_shuffles_no_more_for_each_verified_row(spark, monkeypatch
     assert bytes_per_row(16_384) < 1.05 * bytes_per_row(1024)
 
 
+def test_leaves_are_looked_up_only_for_repeated_keys(spark, monkeypatch):
+    rows = [(key, "web", "en", at, "x") for at, key in enumerate([*range(100), 7, None, None])]
+    table, lookup_of, sizes = frame(spark, rows, SCHEMA), Lookup.of, []
+    built = Manifest.of(table)
+
+    def build_and_note(*args, **kwargs):
+        lookup = lookup_of(*args, **kwargs)
+        sizes.append(lookup.table.count())
+        return lookup
+
+    monkeypatch.setattr(Lookup, "of", build_and_note)
+    assert_rows(built.verify(table), expected_verdicts(rows, rows))
+    assert sum(sizes) < 1.1 * len(rows)
+
+
 def test_changes_name_every_key_that_was_added_lost_edited_moved_or_repeated(spark, any_size):
     untouched = [(key, "web", "de", 1, "x") for key in (1, 2, 3)]
     english = {key: (key, "web", "en", 1, "y") for key in (3, 4, 5, 6, 7, 8, None)}
